@@ -8,6 +8,7 @@ import io
 from datetime import date, datetime, timedelta
 from random import Random
 
+from tillflow.functions.csv_text import BYTE_ORDER_MARK
 from tillflow.sources.landing import USUAL_NAME_LINE
 
 _EXTREME_IDS = [-(2**63), -7, 0, 2**53 + 1, 2**63 - 1]
@@ -19,11 +20,12 @@ _DATE_SHAPES = [
     "%Y-%m-%dT%H:%M:%S.987654321",
     "%Y/%m/%d %H:%M:%SZ",
     "%Y.%m.%dT%H:%M-05:00",
-    "\t%Y%m%d %H:%M:%S ",
+    "\t%Y%m%d %H:%M:%S\xa0",
     "%Y-%m-%d",
     "%m/%d/%Y %H:%M:%S",
 ]
-_ODD_DATES = [None, "", "NA", " ", "2024-02-30", "9999-12-31", "202403", '3, "4"\r\n5\\', "27/3/2024", "2024-03-31 02:30"]
+_NOT_DATES = [None, "", "NA", " ", "2024-02-30", "9999-12-31", "202403", '3, "4"\r\n5\\']
+_ODD_DATES = [*_NOT_DATES, "27/3/2024", "2024-03-31 02:30"]
 _STARTS = [datetime(2024, 1, 31, 23, 59, 30), datetime(2024, 3, 31, 1, 59, 40), datetime(2024, 5, 6, 12)]
 _STORES = [
     (1, "Alder"),
@@ -77,7 +79,8 @@ def _date_text(random: Random) -> str | None:
 
 def _amount(random: Random, key: int) -> float | None:
     """One key always gets the same kind of non-amount: which of NaN and null represents equal rows is open."""
-    return random.choices([random.choice(_AMOUNTS), round(random.paretovariate(0.8) * 20, 2), _NOT_AMOUNTS[key % 4]], [7, 2, 1])[0]
+    common, rare = random.choice(_AMOUNTS), round(random.paretovariate(0.8) * 20, 2)
+    return random.choices([common, rare, _NOT_AMOUNTS[key % 4]], [7, 2, 1])[0]
 
 
 def _header(random: Random, key: int) -> tuple:
@@ -87,7 +90,8 @@ def _header(random: Random, key: int) -> tuple:
 
 
 def _detail(random: Random, key: int | None, parent: int | None) -> tuple:
-    product = random.choice([1, 2, 3, 10, -5, None, random.randrange(20, 60), 100 + (parent or 0) % 9 + random.randrange(2)])
+    rare, chained = random.randrange(20, 60), 100 + (parent or 0) % 9 + random.randrange(2)
+    product = random.choice([1, 2, 3, 10, -5, None, rare, chained])
     quantity, price = random.choice([1, 1, 2, 3, 0, -1, None]), _amount(random, key or 0)
     total = random.choice([price, price, _amount(random, key or 0)])
     return key, parent, product, random.choice([None, None, None, 1, 2]), quantity, total, price
@@ -97,7 +101,8 @@ def _batch(random: Random, headers: list[tuple], details: list[tuple]) -> tuple[
     ids = [*range(370, 470), *_EXTREME_IDS, 900]
     staged_headers = random.sample(headers, 40) + [_header(random, random.choice(ids)) for _ in range(120)]
     keys = [*range(1250, 1500), None, None, None]
-    staged_details = random.sample(details, 80) + [_detail(random, random.choice(keys), random.choice(ids)) for _ in range(200)]
+    staged_details = random.sample(details, 80)
+    staged_details += [_detail(random, random.choice(keys), random.choice(ids)) for _ in range(200)]
     staged_details = [detail for detail in staged_details if detail[1] is not None]
     return staged_headers + random.sample(staged_headers, 20), staged_details + random.sample(staged_details, 30)
 
@@ -145,7 +150,8 @@ def _export(random: Random, ids: range) -> list[list]:
 
 def _files(random: Random) -> list[tuple]:
     texts = [_file_text(random, _export(random, range(2 * number, 2 * number + 4))) for number in range(10, 90)]
-    texts += ["", "\n\r\n", "﻿", ",".join(USUAL_NAME_LINE), "a,a,a.1,,a,NA,\n1", *random.sample(texts, 5)]
+    copies = random.sample(texts, 5)
+    texts += ["", "\n\r\n", BYTE_ORDER_MARK, ",".join(USUAL_NAME_LINE), "a,a,a.1,,a,NA,\n1", *copies]
     return [(key, "export.csv", datetime(2024, 5, random.randrange(1, 6)), text) for key, text in enumerate(texts)]
 
 
@@ -163,4 +169,4 @@ def _file_text(random: Random, rows: list[list]) -> str:
     text = io.StringIO(newline="")
     quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     csv.writer(text, quoting=quoting, lineterminator=random.choice(["\n", "\r\n", "\n\n"])).writerows(table)
-    return random.choice(["", "﻿", "\n"]) + random.choice([text.getvalue(), text.getvalue().rstrip("\r\n")])
+    return random.choice(["", BYTE_ORDER_MARK, "\n"]) + random.choice([text.getvalue(), text.getvalue().rstrip("\r\n")])

@@ -1,8 +1,11 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -82,3 +85,26 @@ def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
         return exact, doubles
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
+
+
+def data_files(*folders: str | Path) -> set[Path]:
+    """The data files under some folders. Spark never reuses a name, so equal sets mean that nothing was written."""
+    return {file for folder in folders for file in Path(folder).rglob("part-*")}
+
+
+class Stop(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, calls_done: int) -> Iterator[None]:
+    """Let ``calls_done`` calls of a method through, and raise ``Stop`` instead of the next."""
+    original, calls = getattr(owner, method), count()
+
+    def limited(*arguments, **options):
+        if next(calls) >= calls_done:
+            raise Stop
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, limited):
+        yield

@@ -34,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     load = command("load", _load, "delivery", "warehouse")
-    load.add_argument("--day", type=date.fromisoformat, help="the delivery date; default: from its folder name, or today")
+    load.add_argument("--day", type=date.fromisoformat, help="default: the date in the folder name, or else today")
     command("catch-up", _catch_up, "landing", "warehouse")
     watch = command("watch", _watch, "landing", "warehouse")
     watch.add_argument("--every", help='how often to look, such as "5 minutes"; default: load what is there and stop')
@@ -92,5 +92,6 @@ def _run(options: argparse.Namespace) -> None:
 
 def _report(outcomes: Sequence[daily.Outcome]) -> int:
     for outcome in outcomes:
-        print(f"{outcome.delivery_date} {outcome.status}: +{outcome.headers_added} headers, +{outcome.details_added} details")
+        added = f"+{outcome.headers_added} headers, +{outcome.details_added} details"
+        print(f"{outcome.delivery_date} {outcome.status}: {added}")
     return int(any(outcome.rejected for outcome in outcomes))

@@ -8,14 +8,24 @@ constant stack however long a field is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED}(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)"
-_LINE = rf"(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_START = rf"(?:\A{BYTE_ORDER_MARK})?+"
+_LINE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def csv_lines(text: str) -> Column:
     """The non-empty lines of a file, without byte order mark; a break inside quotes doesn't end a line."""
-    return F.expr(f"array_remove(regexp_extract_all({text}, r'{_LINE}', 1), '')")
+    plain = rf"split(replace({text}, '\r\n', '\n'), '\n')"
+    needs_pattern = f"""contains({text}, '"') OR startswith({text}, '{BYTE_ORDER_MARK}')"""
+    return F.expr(f"array_remove(IF({needs_pattern}, regexp_extract_all({text}, r'{_START}{_LINE}', 1), {plain}), '')")
+
+
+def csv_name_line(text: str) -> Column:
+    """The first of ``csv_lines``, or null, without reading on."""
+    return F.expr(rf"nullif(regexp_extract({text}, r'\A{_START}(?:\r?\n)*+{_LINE}', 1), '')")
 
 
 def csv_fields(line: str) -> Column:

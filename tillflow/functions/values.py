@@ -35,7 +35,12 @@ _AMOUNT = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 def present(text: str) -> Column:
     """The text itself, or null if it is a missing marker."""
-    return F.expr(f"CASE WHEN {text} NOT IN ({_MARKER_LIST}) THEN {text} END")
+    return F.expr(f"CASE WHEN {is_present_sql(text)} THEN {text} END")
+
+
+def is_present_sql(text: str) -> str:
+    """A condition as SQL text: true if the text is neither null nor a missing marker."""
+    return f"{text} NOT IN ({_MARKER_LIST})"
 
 
 def is_missing(text: str) -> Column:

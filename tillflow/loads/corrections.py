@@ -57,6 +57,7 @@ def upsert_batch(
             lambda: merge(detail_keys, stored_details, DETAIL_KEY, DETAILS, "stored_details"),
             lambda: save(set_aside, target, "merge_quarantine"),
         )
+    warehouse.carry_log_to(target)
     return merged_headers, merged_details
 
 

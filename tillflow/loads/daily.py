@@ -18,13 +18,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillflow.execution import literal_rows, materialize, run_together
-from tillflow.operators.backlog import delivered_on, is_new, key_rejections, sending_days
+from tillflow.operators.backlog import is_new, key_rejections, sending_days
 from tillflow.operators.delta import compare_with_stored, unseen
-from tillflow.operators.feed import delivery_faults, distinct_headers, read_lines
+from tillflow.operators.feed import delivered_on, delivery_faults, distinct_headers, read_lines
 from tillflow.schemas import DETAILS, HEADER_KEY, HEADERS
 from tillflow.sources.landing import Delivery, delivery_folders, open_delivery, read_deliveries
 from tillflow.sources.storage import scratch_folder
@@ -135,7 +137,7 @@ def staged_load(feed: DataFrame, warehouse: Warehouse) -> Iterator[StagedLoad]:
             return
 
         rejected, new_headers, new_details = _stage_new_rows(lines, sound_days, warehouse, staging)
-        added = _rows_per_day(new_headers, new_details)
+        added = _rows_per_day(new_headers, new_details, sound_days, warehouse)
         outcomes = []
         for day, feed_rows, fault in deliveries:
             status = fault or ("duplicate_key" if day in rejected else "loaded" if day in added else "nothing_new")
@@ -164,10 +166,24 @@ def _stage_new_rows(
     )
 
 
-def _rows_per_day(new_headers: DataFrame, new_details: DataFrame) -> dict[date, tuple[int, int]]:
-    headers = new_headers.selectExpr("loaded_on", "1 AS headers", "0 AS details")
-    counts = headers.union(new_details.selectExpr("loaded_on", "0", "1")).groupBy("loaded_on").sum("headers", "details")
-    return {day: (header_count, detail_count) for day, header_count, detail_count in counts.collect()}
+def _rows_per_day(
+    new_headers: DataFrame, new_details: DataFrame, days: list[date], warehouse: Warehouse
+) -> dict[date, tuple[int, int]]:
+    """The numbers of headers and details of each delivery that adds any.
+
+    Rows that a stopped run appended but never logged count too, so a restart doesn't change the log.
+    """
+    sources = [
+        new_headers.selectExpr("loaded_on AS delivery_date", "true AS staged", "1 AS headers", "0 AS details"),
+        new_details.selectExpr("loaded_on", "true", "0", "1"),
+        warehouse.headers.read().selectExpr("loaded_on", "false", "1", "0"),
+        warehouse.details.read().selectExpr("loaded_on", "false", "0", "1"),
+        warehouse.run_log.read().selectExpr("delivery_date", "false", "-headers_added", "-details_added"),
+    ]
+    per_day = reduce(DataFrame.union, sources).where(delivered_on(days)).groupBy("delivery_date")
+    staged_or_unlogged = "sum(IF(staged, {0}, 0)) + greatest(sum(IF(staged, 0, {0})), 0)"
+    counts = per_day.agg(*(F.expr(staged_or_unlogged.format(kind)) for kind in ("headers", "details")))
+    return {day: (headers, details) for day, headers, details in counts.collect() if headers}
 
 
 def _outcome_without_rows(delivery: Delivery) -> Outcome:

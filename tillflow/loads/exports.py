@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tillflow.execution import materialize, run_together
 from tillflow.functions.money import money_sum
 from tillflow.operators import activity, store_sales
-from tillflow.operators.backlog import delivered_on
-from tillflow.operators.feed import delivery_faults, distinct_headers, read_lines
-from tillflow.operators.records import with_sale_time
+from tillflow.operators.feed import delivered_on, delivery_faults, distinct_headers, read_lines
+from tillflow.operators.records import filled, with_sale_time
 from tillflow.schemas import DETAILS, HEADER_KEY, HEADERS, Schema
 from tillflow.sources import tables
 from tillflow.sources.csv_tables import read_csv, write_csv
@@ -63,7 +62,7 @@ def export_months(headers: DataFrame, details: DataFrame, output: str, months: S
     A header without details gives one line. With ``months``, only those folders are written again.
     """
     month = F.expr("coalesce(substring(CAST(sale_day AS STRING), 1, 7), 'undated') AS folder")
-    filed = with_sale_time(headers).select(*HEADERS, month)
+    filed = with_sale_time(filled(headers, HEADER_KEY)).select(*HEADERS, month)
     if months is not None:
         filed = filed.where(F.col("folder").isin(*months))
     # Spark can split a huge transaction across tasks in an inner join, but not on the far side of a left join.

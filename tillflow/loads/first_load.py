@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.execution import materialize
 from tillflow.functions.values import varies_sql
 from tillflow.loads.batch import BatchOutcome, load_batch
-from tillflow.operators.feed import HEADER_AS_READ, gravest_fault, read_lines, stored_form
+from tillflow.operators.feed import HEADER_VALUES, gravest_fault, read_lines, stored_form
 from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS
 from tillflow.sources.archive import refused_files, scan_files
 from tillflow.sources.storage import scratch_folder
@@ -50,8 +50,8 @@ def _content_faults(lines: DataFrame) -> DataFrame:
 
 
 def _first_headers(accepted_lines: DataFrame) -> DataFrame:
-    values = [name for name in HEADER_AS_READ if name != HEADER_KEY]
-    first = accepted_lines.groupBy(HEADER_KEY).agg(F.min(F.struct("landed_at", "file_id", *values)).alias("first"))
+    earliest = F.min(F.struct("landed_at", "file_id", *HEADER_VALUES))
+    first = accepted_lines.groupBy(HEADER_KEY).agg(earliest.alias("first"))
     return stored_form(first.select(HEADER_KEY, "first.*")).select("file_id", *HEADERS)
 
 

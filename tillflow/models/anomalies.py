@@ -9,7 +9,7 @@ The model is a table with one row per store, hour and size band, so it doesn't g
 the windows over it see at most 25 hours times 130 bands per store.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.execution import lookup_table, materialize
@@ -17,10 +17,10 @@ from tillflow.functions.dates import midnight_of
 from tillflow.functions.values import finite
 from tillflow.operators.basket_sizes import item_counts
 from tillflow.operators.ordering import with_position
-from tillflow.operators.records import with_sale_time
+from tillflow.operators.records import filled, with_sale_time
 
-# The chain's distribution weighs as much as this many of a store's own transactions.
-_CHAIN_WEIGHT = 50
+# The chain's amounts weigh as much as this many of a store's own.
+_CHAIN_AMOUNTS = 50
 # Log amounts follow Student's t with these degrees of freedom and at least this variance.
 _FREEDOM = 8
 _MIN_VARIANCE = 0.01
@@ -57,9 +57,10 @@ def fit_normal_behaviour(features: DataFrame) -> DataFrame:
         F.expr("coalesce(sum(log_amount * log_amount), 0) AS squares"),
     )
     cells = materialize(cells.select("*", "cell.*"))
-    return _with_amount_model(_with_rarity(_with_rarity(cells, "hour_no"), "band")).select(
-        "cell", "hour_no_bits", "band_bits", "centre", "variance"
-    )
+    model = _amount_model(cells)
+    for feature in ("hour_no", "band"):
+        model = model.join(_rarity(cells, feature), "cell")
+    return model
 
 
 def rank_unusual(headers: DataFrame, details: DataFrame) -> DataFrame:
@@ -85,21 +86,42 @@ def rank_unusual(headers: DataFrame, details: DataFrame) -> DataFrame:
     return with_position(scored, [F.desc("score"), "transaction_id"], "unusual_rank")
 
 
-def _with_rarity(cells: DataFrame, feature: str) -> DataFrame:
-    """Add ``<feature>_bits``: how much rarer the cell's value is in its store than the commonest value."""
-    chain = cells.where(f"{feature} IS NOT NULL").groupBy(feature).agg(F.sum("n").alias("chain_n"))
+def _rarity(cells: DataFrame, feature: str) -> DataFrame:
+    """Per cell, ``<feature>_bits``: how much rarer its value is in its store than the commonest value.
+
+    One transaction is taken off every count, so that an oddity can't vouch for itself.
+    """
+    chain = filled(cells, feature).groupBy(feature).agg(F.sum("n").alias("chain_n"))
     chain_shares = chain.selectExpr(feature, "chain_n / sum(chain_n) OVER () AS chain_share")
-    weight = F.sum("n").over(Window.partitionBy("store_id", feature)) + F.expr(f"{_CHAIN_WEIGHT} * chain_share")
+    weight = f"sum(n) OVER (PARTITION BY store_id, {feature}) - 1 + {_chain_weight(cells, feature)}D * chain_share"
     return (
         cells.join(F.broadcast(chain_shares), feature, "left")
-        .withColumn("weight", weight)
-        .withColumn(f"{feature}_bits", F.expr("coalesce(log2(max(weight) OVER (PARTITION BY store_id) / weight), 0)"))
-        .drop("chain_share", "weight")
+        .withColumn("weight", F.expr(weight))
+        .selectExpr("cell", f"coalesce(log2(max(weight) OVER (PARTITION BY store_id) / weight), 0) AS {feature}_bits")
+    )
+
+
+def _chain_weight(cells: DataFrame, feature: str) -> float:
+    """As how many of a store's own transactions the chain's distribution of a feature should count.
+
+    This is the moment estimate of a Dirichlet prior: the more the stores differ beyond chance, the fewer.
+    """
+    counts = filled(cells, "store_id", feature).groupBy("store_id", feature).agg(F.sum("n").alias("n"))
+    total, stores, values, closeness = (
+        counts.selectExpr("*", "n / sum(n) OVER (PARTITION BY store_id) AS share")
+        .groupBy(feature)
+        .agg(F.sum("n").alias("n"), F.sum("share").alias("stores"), F.expr("sum(n * share) / sum(n) AS closeness"))
+        .selectExpr("sum(n)", "round(sum(stores))", "count(*)", "round(sum(closeness), 9)")
+        .first()
     )
+    if not total:
+        return 1.0
+    excess = total * (closeness - 1) - (stores - 1) * (values - 1)
+    return max((values - 1) * (total - stores) * (1 - 1 / stores) / max(excess, 1.0) - 1, 1.0)
 
 
-def _with_amount_model(cells: DataFrame) -> DataFrame:
-    """Add the ``centre`` and ``variance`` of log amounts for the cell's store and size band."""
+def _amount_model(cells: DataFrame) -> DataFrame:
+    """Per cell, the ``centre`` and ``variance`` of log amounts for its store and size band."""
     chain = cells.groupBy(F.col("band").alias("chain_band")).agg(
         F.expr("try_divide(sum(total), sum(amounts)) AS chain_total"),
         F.expr("try_divide(sum(squares), sum(amounts)) AS chain_squares"),
@@ -107,10 +129,10 @@ def _with_amount_model(cells: DataFrame) -> DataFrame:
     own = "OVER (PARTITION BY store_id, band)"
 
     def blended(moment: str) -> str:
-        return f"(sum({moment}) {own} + {_CHAIN_WEIGHT} * chain_{moment}) / (sum(amounts) {own} + {_CHAIN_WEIGHT})"
+        return f"(sum({moment}) {own} + {_CHAIN_AMOUNTS} * chain_{moment}) / (sum(amounts) {own} + {_CHAIN_AMOUNTS})"
 
     return (
         cells.join(F.broadcast(chain), F.expr("band <=> chain_band"))
         .selectExpr("*", f"{blended('total')} AS centre", f"{blended('squares')} AS mean_square")
-        .selectExpr("*", f"greatest(mean_square - centre * centre, {_MIN_VARIANCE}D) AS variance")
+        .selectExpr("cell", "centre", f"greatest(mean_square - centre * centre, {_MIN_VARIANCE}D) AS variance")
     )

@@ -6,6 +6,8 @@ independent like the rows, and every row counts. A small store's buckets are its
 plain bootstrap. Either way a store's resampling is a piece of work of fixed size.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,29 +33,29 @@ def mean_intervals(
     bucket = f"IF(amount_count <= {buckets}, transaction_id, pmod(xxhash64(transaction_id), {buckets}))"
     sums = (
         amounts.join(stores, "store_id")
-        .groupBy("store_id", F.expr(bucket))
+        .groupBy("store_id", F.expr(f"{bucket} AS bucket"))
         .agg(money_sum("total_amount").alias("total"), F.count("*").alias("size"))
     )
-    tail = (1 - confidence) / 2
-    bounds = _resampled_means(sums, resamples).groupBy("store_id").agg(F.percentile("mean", [tail, 1 - tail]).alias("ends"))
-    return bounds.join(stores, "store_id").selectExpr(
+    bounded = _percentile_bounds(sums, confidence, resamples).join(stores, "store_id")
+    return bounded.selectExpr(
         "store_id",
         "amount_count",
         "mean_amount",
-        "coalesce(only_amount, ends[0]) AS lower_bound",
-        "coalesce(only_amount, ends[1]) AS upper_bound",
+        "coalesce(only_amount, lower) AS lower_bound",
+        "coalesce(only_amount, upper) AS upper_bound",
     )
 
 
-def _resampled_means(sums: DataFrame, resamples: int) -> DataFrame:
-    """Draws are hashes and the buckets are sorted, so neither row order nor a retried task changes them."""
-    return (
-        sums.repartition(task_count(sums.sparkSession), "store_id")
-        .groupBy("store_id")
-        .agg(F.sort_array(F.collect_list(F.struct("total", "size"))).alias("buckets"))
-        .selectExpr("*", f"explode(sequence(1, {resamples})) AS resample")
-        .selectExpr("*", "explode(sequence(1, size(buckets))) AS draw")
-        .selectExpr("*", "buckets[int(pmod(xxhash64(store_id, resample, draw), size(buckets)))] AS drawn")
-        .groupBy("store_id", "resample")
-        .agg(F.expr("sum(drawn.total) / sum(drawn.size) AS mean"))
-    )
+def _percentile_bounds(sums: DataFrame, confidence: float, resamples: int) -> DataFrame:
+    """The store seeds the draws and its buckets are sorted, so neither row order nor a retry changes them."""
+
+    def resample(buckets: pa.Table) -> pa.Table:
+        buckets = buckets.sort_by([("total", "ascending"), ("size", "ascending")])
+        store_id = buckets["store_id"][0].as_py()
+        drawn = np.random.default_rng(store_id % 2**64).integers(len(buckets), size=(resamples, len(buckets)))
+        means = buckets["total"].to_numpy()[drawn].sum(axis=1) / buckets["size"].to_numpy()[drawn].sum(axis=1)
+        lower, upper = np.quantile(means, [(1 - confidence) / 2, (1 + confidence) / 2])
+        return pa.table({"store_id": [store_id], "lower": [lower], "upper": [upper]})
+
+    stores = sums.repartition(task_count(sums.sparkSession), "store_id").groupBy("store_id")
+    return stores.applyInArrow(resample, "store_id bigint, lower double, upper double")

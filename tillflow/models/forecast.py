@@ -55,9 +55,8 @@ def forecast(counts: DataFrame, first_day: date, days: int = 28) -> DataFrame:
         stores.withColumn("chain", chain)
         .selectExpr("*", f"explode(sequence(0, {days - 1})) AS day_no")
         .selectExpr("*", f"date_add(DATE '{first_day}', day_no) AS sale_day")
-        .selectExpr(
-            "store_id", "sale_day", "baseline", f"IF(is_open, round(level * chain.momentum * {share}, 6), 0) AS forecast"
-        )
+        .selectExpr("*", f"IF(is_open, round(level * chain.momentum * {share}, 6), 0) AS forecast")
+        .select("store_id", "sale_day", "baseline", "forecast")
     )
 
 

@@ -69,10 +69,20 @@ def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     return ranked.where(f"product_rank <= {count}")
 
 
-def count_hits(recommended: DataFrame, bought_later: DataFrame) -> int:
-    """How many customers went on to buy at least one product that was recommended to them."""
-    hits = recommended.join(bought_later, ["customer_id", "product_id"], "left_semi")
-    return hits.select("customer_id").distinct().count()
+def hit_rates(recommended: DataFrame, bought_later: DataFrame, count: int = 10) -> DataFrame:
+    """For each ``list_length`` up to ``count``: of the customers with a list who bought anything later, how many
+    bought one of the list's first so many products."""
+    later = bought_later.select("customer_id", "product_id").distinct().withColumn("hit", F.lit(True))
+    return (
+        recommended.join(later.select("customer_id").distinct(), "customer_id", "left_semi")
+        .join(later, ["customer_id", "product_id"], "left")
+        .groupBy("customer_id")
+        .agg(F.expr("min(product_rank) FILTER (WHERE hit) AS first_hit"))
+        .selectExpr("first_hit", f"explode(sequence(1, {count})) AS list_length")
+        .groupBy("list_length")
+        .agg(F.count("*").alias("active_customers"), F.expr("count_if(first_hit <= list_length) AS hit_customers"))
+        .selectExpr("*", "100 * hit_customers / active_customers AS hit_percent")
+    )
 
 
 def _popularity(bought: DataFrame) -> DataFrame:

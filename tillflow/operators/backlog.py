@@ -29,14 +29,10 @@ def sending_days(headers: DataFrame) -> DataFrame:
     )
 
 
-def delivered_on(days: Collection[date]) -> Column:
-    """Whether a row is from one of these deliveries."""
-    return F.expr(f"array_contains({_date_array(days)}, delivery_date)")
-
-
 def is_new(rejected: Collection[date]) -> Column:
     """Whether a row is from the first delivery that holds its transaction and isn't rejected."""
-    return F.expr(f"delivery_date = array_min(array_except(sent_on, {_date_array(rejected)}))")
+    accepted = F.array_except("sent_on", F.lit(sorted(rejected)).cast("array<date>"))
+    return F.col("delivery_date") == F.array_min(accepted)
 
 
 def key_rejections(details: DataFrame, days: Collection[date]) -> set[date]:
@@ -68,8 +64,3 @@ def _first_faulty_day(new_claims: DataFrame) -> date | None:
     first_fault = """least(min(delivery_date) FILTER (WHERE faulty),
                            get(sort_array(collect_list(delivery_date)), 1)) AS day"""
     return per_day.groupBy(DETAIL_KEY).agg(F.expr(first_fault)).agg(F.min("day")).first()[0]
-
-
-def _date_array(days: Collection[date]) -> str:
-    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return f"CAST(array({literals}) AS ARRAY<DATE>)"

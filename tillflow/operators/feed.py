@@ -1,22 +1,39 @@
 """From the flat, all-text feed to typed lines, headers and details."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.execution import with_column_once
 from tillflow.functions.dates import format_seconds, read_iso_date
-from tillflow.functions.values import present, read_number
-from tillflow.schemas import DETAIL_KEY, FEED_NUMBERS, FEED_TYPES, HEADER_KEY, HEADERS, LINE_PARENT, require_columns
+from tillflow.functions.values import is_present_sql, present, read_number
+from tillflow.schemas import (
+    DETAIL_KEY,
+    DETAILS,
+    FEED_NUMBERS,
+    FEED_TYPES,
+    HEADER_KEY,
+    HEADERS,
+    LINE_PARENT,
+    require_columns,
+)
 
 HEADER_NUMBERS = [name for name in HEADERS if name in FEED_NUMBERS]
 HEADER_AS_READ = [*HEADER_NUMBERS, "sold_at"]
+HEADER_VALUES = [name for name in HEADER_AS_READ if name != HEADER_KEY]
+LINE_AS_READ = [name for name in DETAILS if name != HEADER_KEY]
 
 # What can break a row, the gravest first.
 FAULTS = ("long_record", "id_mismatch", "bad_value")
 
 
+def delivered_on(days: Iterable[date]) -> Column:
+    """Whether a row is from one of these deliveries."""
+    return F.col("delivery_date").isin(sorted(days))
+
+
 def ids_match() -> Column:
     """Whether a raw row's two transaction ids are both there and equal as text; never null."""
     return F.coalesce(present(HEADER_KEY) == F.col(LINE_PARENT), F.lit(False))
@@ -37,21 +54,20 @@ def read_lines(feed: DataFrame) -> DataFrame:
     typed = feed.select(
         *(name for name in feed.columns if name not in FEED_TYPES),
         *(read_number(name, kind).alias(name) for name, kind in numbers.items()),
-        *(present(name).alias(f"{name}_text") for name in numbers),
         read_iso_date("transaction_date").alias("sold_at"),
         F.struct(*FEED_TYPES).alias("raw"),
         ids_match().alias("ids_match"),
     )
     over_long = "over_long" if "over_long" in feed.columns else "false"
-    unreadable = " OR ".join(f"({name} IS NULL AND {name}_text IS NOT NULL)" for name in numbers)
+    unreadable = " OR ".join(f"({name} IS NULL AND {is_present_sql(f'raw.{name}')})" for name in numbers)
     fault = f"""CASE WHEN {over_long} THEN 'long_record'
                      WHEN NOT ids_match THEN 'id_mismatch'
                      WHEN {DETAIL_KEY} IS NULL OR {unreadable} THEN 'bad_value' END"""
-    spelling = ", ".join(f"coalesce({name}_text, '')" for name in HEADER_NUMBERS)
+    spelling = ", ".join(f"IF({name} IS NULL, '', raw.{name})" for name in HEADER_NUMBERS)
     return (
         with_column_once(typed, "fault", F.expr(fault))
         .withColumn("spelling", F.expr(f"concat_ws('|', {spelling})"))
-        .drop("ids_match", "over_long", *(f"{name}_text" for name in numbers))
+        .drop("ids_match", "over_long")
     )
 
 

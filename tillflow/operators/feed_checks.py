@@ -1,24 +1,14 @@
-"""Findings about the raw feed: what stops a delivery from loading, and how deliveries differ."""
+"""Findings about the raw feed: what stops a delivery from loading, and how late purchases arrive."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.execution import materialize
 from tillflow.functions.dates import format_seconds, read_iso_date, strip_space
 from tillflow.functions.values import is_missing, labels_where, present, read_amount, read_integer, varies_sql
 from tillflow.operators.delta import stored_ids, unseen
-from tillflow.operators.feed import HEADER_AS_READ, HEADER_NUMBERS, ids_match, sound_lines
-from tillflow.schemas import (
-    DETAIL_KEY,
-    DETAILS,
-    FEED_KEYS,
-    FEED_NUMBERS,
-    FEED_TYPES,
-    HEADER_KEY,
-    HEADERS,
-    LINE_PARENT,
-    Schema,
-)
+from tillflow.operators.feed import HEADER_NUMBERS, ids_match, read_lines, sound_lines
+from tillflow.schemas import DETAIL_KEY, FEED_KEYS, FEED_NUMBERS, FEED_TYPES, HEADER_KEY, HEADERS, LINE_PARENT, Schema
 
 
 def date_spellings(feed: DataFrame) -> DataFrame:
@@ -44,8 +34,9 @@ def bad_numbers(feed: DataFrame) -> DataFrame:
     """One row per value that is ``unreadable`` as its column's number type, or is a ``missing_key``."""
     context = ["delivery_date", HEADER_KEY, DETAIL_KEY]
     key_names = ", ".join(f"'{name}'" for name in FEED_KEYS)
+    broken = read_lines(feed).where("fault IS NOT NULL").select("delivery_date", "raw.*")
     return (
-        _classified(_cells(feed, context, FEED_NUMBERS))
+        _classified(_cells(broken, context, FEED_NUMBERS))
         .where(f"unreadable OR (missing AND column_name IN ({key_names}))")
         .selectExpr(*context, "column_name", "raw_value", "IF(missing, 'missing_key', 'unreadable') AS problem")
     )
@@ -89,43 +80,6 @@ def header_conflicts(feed: DataFrame, stored_headers: DataFrame) -> DataFrame:
     return conflicts.join(stored, HEADER_KEY, "left").selectExpr(*conflicts.columns, "stored IS TRUE AS already_stored")
 
 
-def delivery_changes(feed: DataFrame) -> DataFrame:
-    """The transactions that each delivery ``added``, ``dropped`` or changed (``header``, ``details``, ``both``)
-    against the delivery before it. Broken rows are skipped and values are compared as read.
-
-    No transaction's lines are gathered. Each distinct header and line gets the set of deliveries that hold
-    it, which is bounded by the calendar, and it is a change wherever a run of those deliveries starts or ends.
-    """
-    calendar = feed.select("delivery_date").distinct()
-    numbered = F.broadcast(calendar.withColumn("delivery_no", F.row_number().over(Window.orderBy("delivery_date"))))
-    header, detail = f"struct({', '.join(HEADER_AS_READ)})", f"struct({', '.join(DETAILS)})"
-    following = "transform(held_by, n -> n + 1)"
-    turns = (
-        sound_lines(feed)
-        .join(numbered, "delivery_date")
-        .selectExpr(
-            HEADER_KEY,
-            "delivery_no",
-            f"""stack(3, 'presence', NULL, NULL, 'header', {header}, NULL, 'details', NULL, {detail})
-                AS (part, header, detail)""",
-        )
-        .groupBy(HEADER_KEY, "part", "header", "detail")
-        .agg(F.collect_set("delivery_no").alias("held_by"))
-        .selectExpr(
-            HEADER_KEY,
-            "part",
-            "held_by",
-            f"explode(concat(array_except(held_by, {following}), array_except({following}, held_by))) AS delivery_no",
-        )
-    )
-    change_type = """CASE WHEN any(part = 'presence' AND array_contains(held_by, delivery_no)) THEN 'added'
-                          WHEN any(part = 'presence') THEN 'dropped'
-                          WHEN every(part = 'header') THEN 'header'
-                          WHEN every(part = 'details') THEN 'details'
-                          ELSE 'both' END AS change_type"""
-    return turns.join(numbered, "delivery_no").groupBy("delivery_date", HEADER_KEY).agg(F.expr(change_type))
-
-
 def arrival_delays(feed: DataFrame, stored_headers: DataFrame) -> DataFrame:
     """How many transactions that aren't stored first reached the feed so many days after the purchase.
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.dates import wall_clock_seconds
 from tillflow.functions.values import varies_sql
-from tillflow.operators.feed import HEADER_AS_READ, sound_lines, stored_form
+from tillflow.operators.feed import HEADER_VALUES, sound_lines, stored_form
 from tillflow.schemas import HEADER_KEY, HEADERS
 
 HISTORY = {HEADER_KEY: "bigint", "version_no": "int", "valid_from": "date", "valid_to": "date", **HEADERS}
@@ -14,16 +15,14 @@ _STATE = [name for name in HEADERS if name != HEADER_KEY]
 
 def delivered_states(feed: DataFrame) -> DataFrame:
     """Each transaction's header in each delivery whose sound rows agree on it, to the whole second."""
-    return (
-        stored_form(sound_lines(feed).select("delivery_date", *HEADER_AS_READ).distinct())
+    disputed = " OR ".join(varies_sql("second_no" if name == "sold_at" else name) for name in HEADER_VALUES)
+    states = (
+        sound_lines(feed)
+        .withColumn("second_no", wall_clock_seconds("sold_at"))
         .groupBy(HEADER_KEY, "delivery_date")
-        .agg(
-            *(F.min(name).alias(name) for name in _STATE),
-            F.expr(" OR ".join(varies_sql(name) for name in _STATE)).alias("disputed"),
-        )
-        .where("NOT disputed")
-        .drop("disputed")
+        .agg(*(F.min(name).alias(name) for name in HEADER_VALUES), F.expr(disputed).alias("disputed"))
     )
+    return stored_form(states.where("NOT disputed")).select("delivery_date", *HEADERS)
 
 
 def changed_versions(history: DataFrame, states: DataFrame) -> DataFrame:

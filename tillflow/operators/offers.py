@@ -1,29 +1,31 @@
 """Weigh each transaction of each delivery on its own, instead of accepting or rejecting whole deliveries.
 
 An offer is all rows of one delivery with the same transaction id; rows without a readable id form one
-offer per delivery, with a null id. The windows here see at most one row per delivery.
+offer per delivery, with a null id. The window here sees at most one row per delivery.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.execution import lookup_table
 from tillflow.functions.values import varies_sql
 from tillflow.operators.delta import near_batch, stored_ids
-from tillflow.operators.feed import HEADER_AS_READ
+from tillflow.operators.feed import HEADER_VALUES
 from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY
 
 OFFER = ["delivery_date", HEADER_KEY]
 SET_ASIDE = ("broken", "conflict", "key_clash")
 KEY_CLAIMS = {DETAIL_KEY: "bigint", "lowest_id": "bigint", "highest_id": "bigint", "delivery_date": "date"}
 
-_HEADER_VALUES = [name for name in HEADER_AS_READ if name != HEADER_KEY]
 _DETAIL_VALUES = [name for name in DETAILS if name not in (HEADER_KEY, DETAIL_KEY)]
 
 
 def offered_lines(lines: DataFrame) -> DataFrame:
     """One row per offer and detail key, with its values, ``feed_rows``, and whether its rows are ``broken``
     or in ``conflict``. The values mean something only if they are neither."""
-    values = [*_HEADER_VALUES, *_DETAIL_VALUES]
+    values = [*HEADER_VALUES, *_DETAIL_VALUES]
     return lines.groupBy(*OFFER, DETAIL_KEY).agg(
         *(F.expr(f"min({name}) AS {name}") for name in values),
         F.count("*").alias("feed_rows"),
@@ -51,13 +53,13 @@ def offer_outcomes(
     transaction. ``resent``: it is stored, or an earlier offer of it is loaded. Otherwise ``loaded``.
     """
     objection = f"""CASE WHEN any(broken) THEN 'broken'
-                         WHEN any(conflict) OR {_any_varies(_HEADER_VALUES)} THEN 'conflict'
+                         WHEN any(conflict) OR {_any_varies(HEADER_VALUES)} THEN 'conflict'
                          WHEN any(clashes_from <= delivery_date) THEN 'key_clash' END AS objection"""
     offers = (
-        offered.join(_clashing_keys(claims, offered, stored_details), DETAIL_KEY, "left")
+        offered.join(lookup_table(_clashing_keys(claims, offered, stored_details)), DETAIL_KEY, "left")
         .groupBy(*OFFER)
         .agg(
-            *(F.expr(f"min({name}) AS {name}") for name in _HEADER_VALUES),
+            *(F.expr(f"min({name}) AS {name}") for name in HEADER_VALUES),
             F.sum("feed_rows").alias("feed_rows"),
             F.expr(objection),
         )
@@ -71,20 +73,28 @@ def offer_outcomes(
             *OFFER,
             "coalesce(objection, IF(stored OR first_clean < delivery_date, 'resent', 'loaded')) AS outcome",
             "feed_rows",
-            *_HEADER_VALUES,
+            *HEADER_VALUES,
         )
     )
 
 
 def _clashing_keys(claims: DataFrame, offered: DataFrame, stored_details: DataFrame) -> DataFrame:
-    """The detail keys that have more than one owner, and in ``clashes_from`` the day since when."""
-    stored = near_batch(stored_details, offered, DETAIL_KEY).selectExpr(DETAIL_KEY, f"struct({HEADER_KEY}) AS stored")
-    first_owner = F.first("lowest_id").over(Window.partitionBy(DETAIL_KEY).orderBy("delivery_date"))
+    """The offered detail keys that have a second or a null owner, and in ``clashes_from`` the day since when.
+
+    A stored detail counts as a claim from before all deliveries.
+    """
+    stored_claims = stored_details.selectExpr(DETAIL_KEY, HEADER_KEY, HEADER_KEY, f"DATE '{date.min}'")
+    claims = near_batch(claims.select(*KEY_CLAIMS).union(stored_claims), offered, DETAIL_KEY)
+    contested = (
+        claims.groupBy(DETAIL_KEY)
+        .agg(
+            F.expr("min_by(lowest_id, delivery_date) AS owner"),
+            F.expr("min(lowest_id) < max(highest_id) OR count(lowest_id) < count(*) AS contested"),
+        )
+        .where("contested")
+    )
     return (
-        near_batch(claims, offered, DETAIL_KEY)
-        .join(stored, DETAIL_KEY, "left")
-        .withColumn("first_owner", first_owner)
-        .selectExpr("*", f"IF(stored IS NULL, first_owner, stored.{HEADER_KEY}) AS owner")
+        claims.join(lookup_table(contested), DETAIL_KEY)
         .where("NOT (lowest_id <=> owner AND highest_id <=> owner)")
         .groupBy(DETAIL_KEY)
         .agg(F.min("delivery_date").alias("clashes_from"))

@@ -14,8 +14,8 @@ from tillflow.operators.ordering import running_totals
 
 # The fences lie 1.5 interquartile ranges outside the quartiles. A value must pass one by more than the
 # tolerance, so that floating-point noise can't turn a value on the fence into an outlier.
-FENCE_REACH = "1.5D"
-FENCE_TOLERANCE = "0.000001D"
+FENCE_REACH = 1.5
+FENCE_TOLERANCE = 0.000001
 
 
 def ranked_values(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -65,7 +65,7 @@ def box_fences(ranked: DataFrame, groups: Sequence[str], skipped: str = "0", siz
             quantile(0.75, skipped, size).alias("q3"),
         )
         .selectExpr(
-            "*", f"q1 - {FENCE_REACH} * (q3 - q1) AS low_fence", f"q3 + {FENCE_REACH} * (q3 - q1) AS high_fence"
+            "*", f"q1 - {FENCE_REACH}D * (q3 - q1) AS low_fence", f"q3 + {FENCE_REACH}D * (q3 - q1) AS high_fence"
         )
     )
 
@@ -73,8 +73,8 @@ def box_fences(ranked: DataFrame, groups: Sequence[str], skipped: str = "0", siz
 def outlier_side(value: str) -> Column:
     """``low`` or ``high`` if the value lies beyond the row's ``low_fence`` or ``high_fence``, else null."""
     return F.expr(
-        f"""CASE WHEN {value} < low_fence - {FENCE_TOLERANCE} THEN 'low'
-                 WHEN {value} > high_fence + {FENCE_TOLERANCE} THEN 'high' END"""
+        f"""CASE WHEN {value} < low_fence - {FENCE_TOLERANCE}D THEN 'low'
+                 WHEN {value} > high_fence + {FENCE_TOLERANCE}D THEN 'high' END"""
     )
 
 

@@ -1,20 +1,33 @@
 """Each store's ordinary range of amounts, found by removing box-plot outliers until none is left.
 
-The number of passes isn't known beforehand. A store whose amounts are counted to fit in one array makes
-all its passes inside a single row. Larger stores stay spread over the cluster and make theirs together,
+The number of passes isn't known beforehand. A store whose amounts are counted to fit in a small array makes
+all its passes inside one task. Larger stores stay spread over the cluster and make theirs together,
 one Spark query per pass. Both ways give the same result.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.execution import lookup_table, materialize
-from tillflow.functions.money import money_mean, money_sum
+from tillflow.functions.money import money_sum
 from tillflow.operators.quantiles import FENCE_REACH, FENCE_TOLERANCE, box_fences, outlier_side, ranked_values
 from tillflow.operators.records import priced
+from tillflow.schemas import ddl
 
 ARRAY_AMOUNTS = 100_000
 
+_TRIMMED = {
+    "store_id": "bigint",
+    "round_count": "int",
+    "kept_count": "bigint",
+    "removed_count": "bigint",
+    "min_amount": "double",
+    "max_amount": "double",
+    "mean_amount": "double",
+}
+
 
 def trim_store_amounts(headers: DataFrame, array_amounts: int = ARRAY_AMOUNTS) -> DataFrame:
     """Per store: the passes that removed something, the amounts kept and removed, and the kept ones' range
@@ -28,37 +41,19 @@ def trim_store_amounts(headers: DataFrame, array_amounts: int = ARRAY_AMOUNTS) -
 
 
 def _trim_in_arrays(amounts: DataFrame) -> DataFrame:
-    """Every pass but the last removes an amount, so folding over the amounts allows enough of them."""
-    box = f"named_struct('q1', {_array_quantile('state.kept', 0.25)}, 'q3', {_array_quantile('state.kept', 0.75)})"
-    within_fences = f"""filter(state.kept, amount ->
-        amount >= box.q1 - {FENCE_REACH} * (box.q3 - box.q1) - {FENCE_TOLERANCE} AND
-        amount <= box.q3 + {FENCE_REACH} * (box.q3 - box.q1) + {FENCE_TOLERANCE})"""
-    one_pass = f"transform(array({box}), box -> {within_fences})[0]"
-    all_passes = f"""aggregate(
-        amounts,
-        named_struct('kept', amounts, 'size_before', 0, 'passes', 0),
-        (state, unused) -> IF(size(state.kept) = state.size_before, state,
-            named_struct('kept', {one_pass}, 'size_before', size(state.kept), 'passes', state.passes + 1)))"""
-    return (
-        amounts.groupBy("store_id")
-        .agg(F.sort_array(F.collect_list("total_amount")).alias("amounts"))
-        .selectExpr("store_id", "size(amounts) AS amount_count", f"inline(array({all_passes}))")
-        .selectExpr("store_id", "amount_count", "passes - 1 AS round_count", "explode(kept) AS value")
-        .groupBy("store_id", "round_count")
-        .agg(
-            F.count("*").alias("kept_count"),
-            F.expr("max(amount_count) - count(*) AS removed_count"),
-            F.min("value").alias("min_amount"),
-            F.max("value").alias("max_amount"),
-            money_mean("value").alias("mean_amount"),
-        )
-    )
-
-
-def _array_quantile(values: str, fraction: float) -> str:
-    position = f"({fraction}D * (size({values}) - 1))"
-    lower, upper = f"{values}[int(floor({position}))]", f"{values}[int(ceil({position}))]"
-    return f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))"
+    def trim(store: pa.Table) -> pa.Table:
+        kept, passes = np.sort(store["total_amount"]), 0
+        while True:
+            q1, q3 = np.quantile(kept, [0.25, 0.75])
+            reach = FENCE_REACH * (q3 - q1)
+            outside = (kept < q1 - reach - FENCE_TOLERANCE) | (kept > q3 + reach + FENCE_TOLERANCE)
+            if not outside.any():
+                break
+            kept, passes = kept[~outside], passes + 1
+        figures = [np.int32(passes), len(kept), len(store) - len(kept), kept[0], kept[-1], kept.mean()]
+        return pa.table([store["store_id"][:1], *([figure] for figure in figures)], list(_TRIMMED))
+
+    return amounts.groupBy("store_id").applyInArrow(trim, ddl(_TRIMMED))
 
 
 def _trim_across_tasks(amounts: DataFrame) -> DataFrame:

@@ -29,6 +29,16 @@ def customer_segments(spark: SparkSession, data_dir: str, output: str | None = N
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products new to each customer, learned without the last four weeks so those can measure the hits."""
-    bought = recommendations.purchases(stored_headers(spark, data_dir), stored_details(spark, data_dir))
-    earlier, _ = recommendations.hold_out(bought)
+    earlier, _ = _split_purchases(spark, data_dir)
     return recommendations.recommend(earlier)
+
+
+def recommendation_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers bought a recommended product in those four weeks, by length of the list."""
+    earlier, later = _split_purchases(spark, data_dir)
+    return recommendations.hit_rates(recommendations.recommend(earlier), later)
+
+
+def _split_purchases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    bought = recommendations.purchases(stored_headers(spark, data_dir), stored_details(spark, data_dir))
+    return recommendations.hold_out(bought)

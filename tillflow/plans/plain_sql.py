@@ -16,7 +16,12 @@ def jobs_with_sql() -> list[str]:
 
 
 def plain_sql(job: str) -> str:
-    """One self-contained statement for a job, with the views that it needs in front."""
+    """One self-contained statement for a job."""
+    return with_views((_FOLDER / f"{job}.sql").read_text())
+
+
+def with_views(statement: str) -> str:
+    """The statement with the shared views that it needs in front."""
     views = {path.stem: path.read_text() for path in sorted(_FOLDER.glob("views/*.sql"))}
     needed: dict[str, str] = {}
 
@@ -26,7 +31,6 @@ def plain_sql(job: str) -> str:
                 add_views_of(view)
                 needed[name] = view
 
-    statement = (_FOLDER / f"{job}.sql").read_text()
     add_views_of(statement)
     steps = ",\n".join(f"{name} AS MATERIALIZED (\n{view})" for name, view in needed.items())
     return f"WITH {steps}\nSELECT * FROM (\n{statement})" if needed else statement

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import feed_checks
+from tillflow.operators import feed, feed_changes, feed_checks
 from tillflow.plans.workspace import output_folder
 from tillflow.sources import archive, tables
 
@@ -29,6 +29,17 @@ def parse_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.date_spellings(tables.feed(spark, data_dir))
 
 
+def cast_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row with its values typed, and the fault that breaks it, if any."""
+    lines = feed.read_lines(tables.feed(spark, data_dir))
+    return lines.select("delivery_date", *feed.HEADER_AS_READ, *feed.LINE_AS_READ, "fault")
+
+
+def distinct_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct headers in each delivery's sound rows, whether or not the delivery would be accepted."""
+    return feed.distinct_headers(feed.sound_lines(tables.feed(spark, data_dir)), ["delivery_date"])
+
+
 def check_id_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows whose two transaction ids disagree; one is enough to reject a delivery."""
     return feed_checks.id_mismatches(tables.feed(spark, data_dir))
@@ -51,7 +62,12 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which transactions each delivery added, dropped or changed against the one before it."""
-    return feed_checks.delivery_changes(tables.feed(spark, data_dir))
+    return feed_changes.delivery_changes(tables.feed(spark, data_dir))
+
+
+def withdrawn_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that the source took back, which an append-only load would go on counting as sales."""
+    return feed_changes.withdrawals(tables.feed(spark, data_dir))
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,16 @@ def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_sales.sales_by_store(_store_totals(spark, data_dir), stores(spark, data_dir))
 
 
+def sales_by_store_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and sales per store in order of id; this needs no store list."""
+    return _store_totals(spark, data_dir).where("store_id IS NOT NULL").drop("amount_count").orderBy("store_id")
+
+
+def sales_by_store_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per store name in order of name; a name without any known amount shows 0."""
+    return store_sales.sales_by_name(_store_totals(spark, data_dir), stores(spark, data_dir)).orderBy("store_name")
+
+
 def mean_store_total_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the store totals under each store name."""
     return store_sales.mean_total_by_name(_store_totals(spark, data_dir), stores(spark, data_dir))

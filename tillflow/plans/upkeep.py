@@ -8,6 +8,7 @@ from tillflow.loads.derived import DailySummary, HeaderHistory
 from tillflow.operators.records import as_records
 from tillflow.plans.workspace import output_folder, working_copy
 from tillflow.sources import tables
+from tillflow.sources.csv_tables import read_csv, write_csv
 from tillflow.sources.warehouse import Warehouse
 
 
@@ -61,3 +62,16 @@ def csv_export_typed_read(spark: SparkSession, data_dir: str, output: str | None
     """Write both stored tables as CSV for hand-over, and return what a typed read of the files gives."""
     headers, details = tables.stored_headers(spark, data_dir), tables.stored_details(spark, data_dir)
     return as_records(*exports.export_csv(headers, details, output_folder(spark, output)))
+
+
+def csv_scan_typed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hand the waiting lines over as CSV, and return what a receiver gets who has to infer the types."""
+    folder = output_folder(spark, output)
+    write_csv(tables.staged_details(spark, data_dir), folder, "staged_details")
+    return read_csv(spark, folder, "staged_details")
+
+
+def compact_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the stored tables as few files in key order, so that loads can skip most; returns all their rows."""
+    compacted = Warehouse(spark, data_dir).compact_to(f"{output_folder(spark, output)}/warehouse")
+    return as_records(compacted.headers.read(), compacted.details.read())

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.execution import materialize, with_column_once
-from tillflow.functions.csv_text import csv_fields, csv_lines, csv_widths
+from tillflow.functions.csv_text import csv_fields, csv_lines, csv_name_line, csv_widths
 from tillflow.functions.values import present
 from tillflow.schemas import CSV_NAMES, HEADER_KEY, LINE_PARENT
 
+LARGE_FILE_BYTES = 4_000_000
+
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """Add each file's ``records``, the ``positions`` of the twelve columns (from 1, 0 if absent), the counts
@@ -15,6 +17,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     all_names = ", ".join(f"'{name}'" for name in CSV_NAMES.values())
     laid_out = (
         _with_name_line(files)
+        .withColumn("lines", csv_lines("csv_text"))
         .withColumn("records", F.expr("slice(lines, 2, size(lines))"))
         .withColumn("positions", F.expr(f"array({', '.join(_position(column) for column in CSV_NAMES)})"))
         .withColumn("widths", csv_widths("records"))
@@ -40,21 +43,22 @@ def refused_files(files: DataFrame) -> DataFrame:
     return refused.selectExpr("file_id", "file_name", "status AS reason")
 
 
-def scan_files(files: DataFrame) -> DataFrame:
+def scan_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """One row per record of every file that isn't refused: ``file_id``, ``landed_at`` and the feed's twelve
-    columns as text. Missing markers and the absent fields of a short record are null."""
-    records = (
-        inspect_files(files)
-        .where("status = 'ok'")
-        .select("file_id", "landed_at", "positions", F.explode_outer("records").alias("record"))
-        .withColumn("fields", csv_fields("record"))
-        .selectExpr(
-            "file_id",
-            "landed_at",
-            *(f"get(fields, positions[{index}] - 1) AS {column}" for index, column in enumerate(CSV_NAMES)),
-        )
-    )
-    return records.withColumns({column: present(column) for column in CSV_NAMES})
+    columns as text. Missing markers and the absent fields of a short record are null.
+
+    Most files are taken apart where they are read. The records of a large one are first dealt out to all tasks.
+    """
+    is_large = F.octet_length("csv_text") > large_file_bytes
+    dealt_out = _records(files.where(is_large)).repartition("file_id", "record_no")
+    fields = _records(files.where(~is_large)).union(dealt_out).withColumn("fields", csv_fields("record"))
+    picked = (f"get(fields, positions[{index}] - 1) AS {column}" for index, column in enumerate(CSV_NAMES))
+    return fields.selectExpr("file_id", "landed_at", *picked).withColumns({name: present(name) for name in CSV_NAMES})
+
+
+def _records(files: DataFrame) -> DataFrame:
+    usable = inspect_files(files).where("status = 'ok'")
+    return usable.selectExpr("file_id", "landed_at", "positions", "posexplode_outer(records) AS (record_no, record)")
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -98,8 +102,8 @@ def unique_column_names(files: DataFrame) -> DataFrame:
 
 
 def _with_name_line(files: DataFrame) -> DataFrame:
-    lined = with_column_once(files, "lines", csv_lines("csv_text"))
-    return lined.withColumn("names", F.coalesce(csv_fields("get(lines, 0)"), F.array()))
+    found = with_column_once(files, "name_line", csv_name_line("csv_text"))
+    return found.withColumn("names", F.coalesce(csv_fields("name_line"), F.array()))
 
 
 def _position(column: str) -> str:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.functions.values import present
 from tillflow.schemas import Schema, ddl
@@ -29,8 +30,17 @@ def write_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[st
 def read_csv(spark: SparkSession, folder: str, name: str, schema: Schema | None = None) -> DataFrame:
     """Read such a subfolder with the given types, or inferred ones; missing markers in text become null.
 
-    A name line that doesn't match the schema, or a value that doesn't fit its type, fails the read.
+    A name line that doesn't match the schema, or a value that doesn't fit its type, fails the read. Inferred
+    integers are always 64 bits wide, so that the types don't change as ids grow.
     """
     reader = spark.read.options(**READ_OPTIONS, mode="FAILFAST", enforceSchema="false")
-    rows = (reader.schema(ddl(schema)) if schema else reader.option("inferSchema", "true")).csv(f"{folder}/{name}")
-    return rows.withColumns({column: present(f"`{column}`") for column, kind in rows.dtypes if kind == "string"})
+    if schema:
+        rows = reader.csv(f"{folder}/{name}", ddl(schema))
+    else:
+        rows = reader.csv(f"{folder}/{name}", inferSchema=True)
+        rows = rows.withColumns({column: F.expr(f"bigint(`{column}`)") for column in _of_type(rows, "int")})
+    return rows.withColumns({column: present(f"`{column}`") for column in _of_type(rows, "string")})
+
+
+def _of_type(rows: DataFrame, kind: str) -> list[str]:
+    return [column for column, found in rows.dtypes if found == kind]

@@ -93,7 +93,8 @@ def stream_deliveries(spark: SparkSession, landing: str, names: Sequence[str] =
 
 def land_feed(feed: DataFrame, landing: str) -> None:
     """Write a kept feed table to a new landing folder as the exports it came from, to load them again."""
-    exports = feed.select(*CSV_NAMES, "delivery_date").toDF(*USUAL_NAME_LINE, "delivery_date")
+    rows = feed.select(*CSV_NAMES, "delivery_date").hint("rebalance", "delivery_date")
+    exports = rows.toDF(*USUAL_NAME_LINE, "delivery_date")
     exports.write.options(**WRITE_OPTIONS).partitionBy("delivery_date").csv(landing)
 
 

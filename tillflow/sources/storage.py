@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+from tillflow.functions.csv_text import BYTE_ORDER_MARK
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -94,7 +94,7 @@ def _first_line_of_file(spark: SparkSession, system, file) -> str | None:
     text = _java(spark, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
     reader = _java(spark, "java.io.BufferedReader")(text)
     try:
-        lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
+        lines = (line.removeprefix(BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
         return next(filter(None, lines), None)
     finally:
         reader.close()

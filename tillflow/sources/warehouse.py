@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.execution import run_together
-from tillflow.schemas import DETAILS, HEADERS, Schema
+from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS, Schema
 from tillflow.sources.storage import exists
-from tillflow.sources.tables import no_rows, read_if_present, table_path
+from tillflow.sources.tables import no_rows, read_if_present, save, table_path
 
 # The delivery that added a row; null for rows that came in some other way.
 PROVENANCE = {"loaded_on": "date"}
@@ -75,10 +75,29 @@ class Warehouse:
 
     def copy_to(self, folder: str) -> "Warehouse":
         """A new warehouse with the same headers and details, for a run that must leave this one as it is."""
-        copy = Warehouse(self.spark, folder)
+        return self._written_to(folder, self.headers.read(), self.details.read())
+
+    def compact_to(self, folder: str) -> "Warehouse":
+        """The warehouse's next generation, in a new folder, with each table in few files and in key order.
+
+        Daily appends leave many small files whose key ranges overlap. After this, a load's look-up of its keys
+        can skip all the Parquet row groups outside their range.
+        """
+        headers, details = self.headers.read().orderBy(HEADER_KEY), self.details.read().orderBy(DETAIL_KEY)
+        compacted = self._written_to(folder, headers, details)
+        self.carry_log_to(folder)
+        return compacted
+
+    def carry_log_to(self, folder: str) -> None:
+        """Give a next generation the run log, so that it doesn't take finished deliveries for pending ones."""
+        if exists(self.spark, self.run_log.path):
+            save(self.run_log.read(), folder, "run_log")
+
+    def _written_to(self, folder: str, headers: DataFrame, details: DataFrame) -> "Warehouse":
+        target = Warehouse(self.spark, folder)
         run_together(
             self.spark,
-            lambda: self.headers.read().write.parquet(copy.headers.path),
-            lambda: self.details.read().write.parquet(copy.details.path),
+            lambda: headers.write.parquet(target.headers.path),
+            lambda: details.write.parquet(target.details.path),
         )
-        return copy
+        return target

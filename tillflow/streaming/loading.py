@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.values import nulls_last_sql
 from tillflow.loads.daily import load_feed, logged_days
-from tillflow.operators.backlog import delivered_on
-from tillflow.operators.feed import sound_lines, stored_form
+from tillflow.operators.feed import delivered_on, sound_lines, stored_form
 from tillflow.operators.records import as_records
 from tillflow.schemas import DETAIL_KEY, HEADER_KEY, HEADERS
 from tillflow.sources.batched import KeyedTable

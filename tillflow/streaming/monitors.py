@@ -3,18 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.execution import lookup_table, materialize, run_together
-from tillflow.functions.values import is_missing
+from tillflow.execution import lookup_table, materialize
+from tillflow.functions.values import is_present_sql
 from tillflow.operators.amounts import OUTLIER_COLUMNS, store_fences
 from tillflow.operators.delta import unseen
-from tillflow.operators.feed import read_lines, sound_lines
+from tillflow.operators.feed import delivered_on, read_lines, sound_lines
 from tillflow.operators.quantiles import beyond_fences
 from tillflow.operators.records import priced
 from tillflow.schemas import DETAIL_KEY, FEED, HEADER_KEY
 from tillflow.sources.batched import BatchedTable
 from tillflow.streaming.job import StreamJob, aggregate_with_first_sight
 
-_QUALITY_COUNTS = ["feed_rows", "mismatch_rows", "broken_rows", "undated_rows", "no_amount_rows"]
+_QUALITY_COUNTS = {
+    "feed_rows": "true",
+    "mismatch_rows": "fault <=> 'id_mismatch'",
+    "broken_rows": "fault IS NOT NULL",
+    "undated_rows": "sold_at IS NULL",
+    "no_amount_rows": f"({is_present_sql('raw.total_amount')}) IS NOT TRUE",
+}
 _LATE_LINES = {
     HEADER_KEY: "bigint",
     DETAIL_KEY: "bigint",
@@ -34,20 +40,15 @@ class FeedQuality(StreamJob):
         self.counts = BatchedTable(spark, f"{folder}/feed_quality", counts)
         self.quarantine = BatchedTable(spark, f"{folder}/quarantine", {**FEED, "reason": "string"})
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return read_lines(stream).selectExpr("raw.*", "delivery_date", "fault AS reason", "sold_at IS NULL AS undated")
-
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        flags = rows.withColumn("no_amount", is_missing("total_amount")).selectExpr(
-            "delivery_date", "1", "int(reason <=> 'id_mismatch')", "int(reason IS NOT NULL)", "int(undated)", "int(no_amount)"
-        )
+        flags = read_lines(rows).selectExpr("delivery_date", *(f"int({test})" for test in _QUALITY_COUNTS.values()))
         deliveries = self.counts.read(before=batch).union(flags).groupBy("delivery_date")
-        counts = deliveries.agg(*(F.sum(name).alias(name) for name in _QUALITY_COUNTS))
-        run_together(
-            self.spark,
-            lambda: self.quarantine.append(rows.where("reason IS NOT NULL"), batch),
-            lambda: self.counts.replace(counts, batch),
-        )
+        self.counts.replace(deliveries.agg(*(F.sum(name).alias(name) for name in _QUALITY_COUNTS)), batch)
+
+        # Only the deliveries that have broken rows are parsed a second time.
+        affected = [row.delivery_date for row in self.counts.read().where("broken_rows > 0").collect()]
+        broken = read_lines(rows.where(delivered_on(affected))).where("fault IS NOT NULL")
+        self.quarantine.append(broken.selectExpr("raw.*", "delivery_date", "fault AS reason"), batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()

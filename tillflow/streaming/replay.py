@@ -23,7 +23,7 @@ def replay_as_csv(feed: DataFrame, job: StreamJob, waves: int = 2) -> None:
 
 def replay_feed(feed: DataFrame, job: StreamJob, waves: int = 2) -> None:
     """Hand the job the feed's rows exactly as kept, whole deliveries in date order."""
-    feed.write.partitionBy("delivery_date").parquet(_waiting(job))
+    feed.hint("rebalance", "delivery_date").write.partitionBy("delivery_date").parquet(_waiting(job))
     _run_in_waves(job, waves, _parquet_stream(job, FEED))
 
 

@@ -38,7 +38,8 @@ class SalesByStore(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The transactions whose first row came in this micro-batch."""
-        first_row = f"min(struct(delivery_date, {DETAIL_KEY}, {nulls_last_sql('store_id', 'total_amount')}, batch_time))"
+        values = nulls_last_sql("store_id", "total_amount")
+        first_row = f"min(struct(delivery_date, {DETAIL_KEY}, {values}, batch_time))"
         transactions = aggregate_with_first_sight(
             sound_lines(stream), [HEADER_KEY], F.expr(f"{first_row} AS first_row"), F.max("batch_time").alias("now")
         )
