@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import NO_BROADCASTS, session_with, write_tables
 from tillflow.session import build_session
 
 
@@ -14,9 +14,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Small tables must still span several tasks, or logic across partitions would go untested.
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -29,6 +29,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark):
+    """A session in which no table counts as small, so that jobs take the paths meant for very large ones."""
+    return session_with(spark, NO_BROADCASTS)
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""

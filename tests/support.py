@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
+from tillflow.joins import BROADCAST_SETTING
 from tillflow.schemas import Schema
 
 TABLES = {
@@ -24,6 +25,7 @@ TABLES = {
     "landed_files": schemas.LANDED_FILES,
     "stores": schemas.STORES,
 }
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "-1"}
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -33,6 +35,14 @@ _ARROW_TYPES = {
 }
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same executors, so that its settings reach no other test."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def _arrow(rows: Sequence[Sequence], schema: Schema) -> pa.Table:
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in schema.items()])
     return pa.Table.from_pylist([dict(zip(schema, row, strict=True)) for row in rows], fields)

@@ -10,9 +10,9 @@ from tests import brute_force
 from tests.support import assert_same_rows, frame
 from tillflow.operators import baskets
 from tillflow.operators.components import connected_components
-from tillflow.operators.pairs import shared_baskets
+from tillflow.operators.pairs import Baskets, counted_pairs
 
-MEMBERS = {"basket": "bigint", "product_id": "bigint"}
+MEMBERS = {"transaction_id": "bigint", "product_id": "bigint"}
 
 
 @pytest.fixture(scope="module")
@@ -31,14 +31,16 @@ def members(spark, contents):
 def test_pair_counts_do_not_depend_on_which_baskets_count_as_long(members, contents, min_baskets, short_basket):
     counts = Counter(pair for products in contents for pair in combinations(products, 2))
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
-    assert_same_rows(shared_baskets(members, min_baskets, short_basket), expected)
+    with_repeated_lines = members.union(members.where("product_id < 0"))
+    found = counted_pairs(Baskets.of(with_repeated_lines, short_basket), min_baskets, tile_size=short_basket)
+    assert_same_rows(found.select("product_a", "product_b", "basket_count"), expected)
 
 
 def test_frequent_sets_against_counting_every_subset(members, contents):
     counts = Counter(chosen for products in contents for size in (2, 3, 4) for chosen in combinations(products, size))
     expected = [(",".join(map(str, ids)), len(ids), n, n / len(contents)) for ids, n in counts.items() if n >= 5]
     assert {row[1] for row in expected} == {2, 3, 4}
-    assert_same_rows(baskets.frequent_sets(members.toDF("transaction_id", "product_id")), expected)
+    assert_same_rows(baskets.frequent_sets(members), expected)
 
 
 def test_two_baskets_with_the_whole_range_count_without_being_paired_up(spark):

@@ -9,12 +9,14 @@ from random import Random
 import pytest
 
 from tests import odd_tables
-from tests.support import Stop, assert_same_rows, data_files, frame, run_sql, stop_at, write_tables
+from tests.support import Stop, assert_same_rows, data_files, frame, run_sql, session_with, stop_at, write_tables
+from tillflow.execution import task_count
+from tillflow.functions.csv_text import BYTE_ORDER_MARK
 from tillflow.loads import daily
 from tillflow.operators.records import as_records
 from tillflow.plans.plain_sql import plain_sql
 from tillflow.schemas import DETAILS, FEED, HEADERS
-from tillflow.sources.landing import USUAL_NAME_LINE, land_feed
+from tillflow.sources.landing import USUAL_NAME_LINE, land_feed, open_delivery, read_deliveries
 from tillflow.sources.storage import shared_folder
 from tillflow.sources.warehouse import Table, Warehouse
 
@@ -107,6 +109,40 @@ def test_columns_are_found_by_name_in_a_single_compressed_file(warehouse, tmp_pa
     assert_same_rows(warehouse.headers.read(), [(*DAY_ONE_HEADERS[0], date(2024, 5, 9))])
 
 
+def test_each_part_of_a_delivery_is_read_by_its_own_name_line(warehouse, tmp_path):
+    folder = Path(deliver(tmp_path, 1, DAY_ONE[:2]))
+    swapped = NAME_LINE.replace("StoreID,CustomerID", "CustomerID,StoreID")
+    (folder / "more [2].csv").write_text(f"{swapped}\n3,11,3,2024-03-31T14:07:09,400.0,31,3,102,,4,400.0,100.0")
+    (folder / "nothing.csv").touch()
+
+    assert daily.load_delivery(str(folder), warehouse).status == "loaded"
+    assert_same_rows(warehouse.headers.read().select(*HEADERS), [DAY_ONE_HEADERS[0], DAY_ONE_HEADERS[2]])
+
+
+@pytest.mark.parametrize("date_text", ['a "b", c', "a\r\nb"])
+def test_a_large_export_is_shared_among_tasks_and_gives_the_same_rows(spark, tmp_path, monkeypatch, date_text):
+    quoted = '"' + date_text.replace('"', '""') + '"'
+    records = [record(key, key).replace("2024-04-03", quoted) for key in range(200)] + ["", "1,2", record(0, 0) + ",x"]
+    delivery = open_delivery(spark, deliver(tmp_path, 1, records, f"{BYTE_ORDER_MARK}{NAME_LINE}"))
+    as_small = read_deliveries(spark, [delivery]).collect()
+    assert len(as_small) == 202 and as_small[0].transaction_date == date_text
+
+    monkeypatch.setattr("tillflow.sources.landing.LARGE_PART_BYTES", 1000)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(delivery.parts[0].size // 5 + 1)})
+    as_large = read_deliveries(session, [delivery])
+    assert_same_rows(as_large, as_small)
+    tasks = as_large.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == (task_count(spark) if "\n" in date_text else 5)
+
+
+def test_files_that_a_killed_append_left_uncommitted_are_not_stored_by_the_restart(spark, warehouse, tmp_path):
+    # Where Hadoop's committer keeps the output of a finished task until its job ends.
+    finished_task = f"{warehouse.details.path}/_temporary/0/task_202405010000_0001_m_000000"
+    frame(spark, [(71, 7, 100, None, 1, 5.0, 5.0)], DETAILS).write.parquet(finished_task)
+    daily.load_delivery(deliver(tmp_path, 1, [record(7, 71)]), warehouse)
+    assert warehouse.details.read().count() == 1
+
+
 def test_a_delivery_without_records_leaves_two_empty_typed_tables(spark, warehouse, tmp_path):
     daily.load_delivery(deliver(tmp_path, 1, []), warehouse)
     for table in (warehouse.headers, warehouse.details):

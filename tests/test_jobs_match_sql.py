@@ -1,4 +1,7 @@
-"""Every exact job against its plain SQL, on sample tables, on awkward ones and on empty ones."""
+"""Every exact job against its plain SQL, on sample tables, on awkward ones and on empty ones.
+
+The awkward tables are run a second time with broadcasts turned off.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,27 +13,28 @@ from tillflow.plans.plain_sql import jobs_with_sql, plain_sql
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request):
     """Starts all selected cases side by side, since on small tables a job mostly waits for scheduling."""
 
-    def run(job: str, folder: str):
+    def run(job: str, spark, folder: str):
         result = all_jobs()[job](spark, folder)
         return result.columns, result.collect()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["job"], case["tables"]): pool.submit(run, case["job"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
+    keys = [(case["job"], case["session"], case["tables"]) for case in cases]
+    yield {key: pool.submit(run, key[0], *map(request.getfixturevalue, key[1:])) for key in keys}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize(
+    "session, tables",
+    [("spark", "sample_dir"), ("spark", "odd_dir"), ("spark", "empty_dir"), ("spark_at_scale", "odd_dir")],
+)
 @pytest.mark.parametrize("job", jobs_with_sql())
-def test_job_matches_its_sql(request, results, job, tables):
+def test_job_matches_its_sql(request, results, job, session, tables):
     expected_columns, expected_rows = run_sql(request.getfixturevalue(tables), plain_sql(job))
-    columns, rows = results[job, tables].result()
+    columns, rows = results[job, session, tables].result()
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
     assert rows or tables == "empty_dir"

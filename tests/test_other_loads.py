@@ -8,7 +8,6 @@ import pytest
 from tests import odd_tables
 from tests.support import Stop, assert_same_rows, data_files, frame, stop_at, table_rows
 from tillflow.loads import batch, corrections, quarantine
-from tillflow.operators.delta import near_batch
 from tillflow.operators.offers import SET_ASIDE
 from tillflow.plans import loading
 from tillflow.schemas import DETAILS, FEED, HEADERS
@@ -82,14 +81,6 @@ def test_without_a_stored_table_everything_is_new_and_staging_is_replaced(spark,
     assert (table_rows(output, "new_headers"), table_rows(output, "new_details")) == ([header(2)], [detail(10, 2)])
 
 
-@pytest.mark.parametrize("wanted", [[], [None], [5], [-(2**63), 0, 2**63 - 1], [3, 4, 2**40, None]])
-def test_narrowing_the_stored_rows_never_loses_a_match(spark, wanted):
-    schema = {"key": "bigint"}
-    stored = frame(spark, [(key,) for key in [-(2**63), 0, 3, 4, 5, 2**39, 2**40, 2**62, 2**63 - 1]], schema)
-    kept = {row.key for row in near_batch(stored, frame(spark, [(key,) for key in wanted], schema), "key").collect()}
-    assert set(wanted) - {None} <= kept and 2**62 not in kept
-
-
 def test_quarantine_holds_the_raw_rows_and_a_rerun_adds_nothing(spark, odd_dir, tmp_path):
     warehouse, feed = Warehouse(spark, odd_dir).copy_to(str(tmp_path)), tables.feed(spark, odd_dir)
     outcomes = quarantine.load_with_quarantine(feed, warehouse)

@@ -11,7 +11,7 @@ from tillflow.plans.plain_sql import plain_sql
 from tillflow.schemas import FEED, HEADERS, ddl
 from tillflow.sources import tables
 from tillflow.sources.batched import BatchedTable
-from tillflow.sources.landing import land_feed, stream_deliveries
+from tillflow.sources.landing import USUAL_NAME_LINE, land_feed, stream_deliveries
 from tillflow.sources.storage import matching, move_into
 from tillflow.sources.warehouse import Table, Warehouse
 from tillflow.streaming.loading import IncrementalLoad, LatestHeaders
@@ -100,8 +100,8 @@ def test_amount_alerts_are_not_repeated_for_resent_rows(spark, odd_dir, tmp_path
 
 
 def test_incremental_load(spark, odd_dir, tmp_path):
-    job = IncrementalLoad(Warehouse(spark, odd_dir).copy_to(f"{tmp_path}/warehouse"), str(tmp_path))
     feed, landing = tables.feed(spark, odd_dir), f"{tmp_path}/landing"
+    job = IncrementalLoad(landing, Warehouse(spark, odd_dir).copy_to(f"{tmp_path}/warehouse"), str(tmp_path))
     first_day = min(row[-1] for row in table_rows(odd_dir, "transaction_feed"))
     land_feed(feed.where(delivered_on([first_day])), landing)
     land_feed(feed.where(~delivered_on([first_day])), f"{tmp_path}/waiting")
@@ -119,3 +119,27 @@ def test_incremental_load(spark, odd_dir, tmp_path):
 
     assert_same_rows(job.result(), expected(odd_dir, "stream_incremental_load"))
     assert_same_rows(job.warehouse.run_log.read(), expected(odd_dir, "etl_run_report"))
+
+
+def test_a_running_load_reads_a_delivery_with_other_columns_by_name(spark, tmp_path):
+    usual, landing = ",".join(USUAL_NAME_LINE), tmp_path / "landing"
+    exports = [
+        f"{usual}\n1,7,50,,5,10,1",
+        f"{usual.replace('StoreID,CustomerID', 'CustomerID,StoreID')}\n2,50,7,,5,20,2",
+        f"{usual.replace('StoreID', 'Shop')}\n3,7,50,,5,30,3",
+    ]
+    landing.mkdir()
+    job = IncrementalLoad(str(landing), Warehouse(spark, f"{tmp_path}/warehouse"), str(tmp_path))
+    query = job.start(stream_deliveries(spark, str(landing)), every="100 milliseconds")
+    try:
+        for day, export in enumerate(exports, start=1):
+            delivery = tmp_path / f"delivery_date=2024-05-0{day}"
+            delivery.mkdir()
+            (delivery / "export.csv").write_text(export)
+            move_into(spark, str(delivery), str(landing))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert_same_rows(job.warehouse.headers.read().select(*HEADERS), [(1, 7, 50, None, 5.0), (2, 7, 50, None, 5.0)])
+    assert_same_rows(job.warehouse.run_log.read().select("status"), [("loaded",), ("loaded",), ("missing_columns",)])

@@ -60,7 +60,7 @@ def _catch_up(options: argparse.Namespace) -> int:
 def _watch(options: argparse.Namespace) -> None:
     """Load deliveries as a stream, as they land."""
     spark = build_session()
-    job = IncrementalLoad(Warehouse(spark, options.warehouse), f"{options.warehouse}/stream")
+    job = IncrementalLoad(options.landing, Warehouse(spark, options.warehouse), f"{options.warehouse}/stream")
     job.start(stream_deliveries(spark, options.landing), options.every).awaitTermination()
 
 

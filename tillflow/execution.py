@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from tillflow.schemas import Schema, ddl
 from tillflow.sources.storage import shared_folder
 
-BROADCAST_ROWS = 1_000_000
-
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into the shared checkpoint folder, where losing an executor can't harm them."""
@@ -23,16 +21,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute the narrow side of a join and broadcast it if its counted size allows.
-
-    Spark can't estimate the size of an aggregate, and would shuffle the large side before finding out.
-    Beyond ``BROADCAST_ROWS`` the join does shuffle, and adaptive execution splits its hot keys.
-    """
-    table = materialize(rows)
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a costly value that a later step filters on.
 
@@ -43,8 +31,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give work that is heavy for its input size, which Spark would coalesce."""
-    return max(spark.sparkContext.defaultParallelism, 2)
+    """How many tasks a shuffle starts with, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: Schema) -> DataFrame:

@@ -44,5 +44,12 @@ def csv_widths(lines: str) -> Column:
     return F.expr(f"transform({lines}, line -> {width})")
 
 
+def is_whole_record(line: str) -> Column:
+    """Whether a line of text is empty, or has values and no quotes but those that enclose whole fields."""
+    field = rf'(?:{_QUOTED}|[^,"]*+)'
+    is_blank = rf"{line} RLIKE r'\A[\x00- ]++\z'"
+    return F.expr(rf"""IF(contains({line}, '"'), {line} RLIKE r'\A{field}(?:,{field})*+\z', NOT {is_blank})""")
+
+
 def _raw_fields(line: str) -> str:
     return f"regexp_extract_all(concat({line}, ','), r'({_QUOTED}|[^,]*+),', 1)"

@@ -11,9 +11,10 @@ _SPACE = r"\p{IsWhite_Space}"
 # The years 1678 to 2261. Anything else is a till's placeholder, such as 0001-01-01 or 9999-12-31.
 _YEAR = r"(?<year>2[01]\d\d|1[7-9]\d\d|167[89]|16[89]\d|22[0-5]\d|226[01])"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_TIME = rf"(?:[T ](?<time>{_CLOCK}(?::[0-5]\d(?:\.\d{{1,9}})?)?)(?:Z|[+-]{_CLOCK})?)?"
+_SECONDS = r"(?::[0-5]\d(?:\.\d{1,9})?)?"
+_TIME = rf"(?:[T ](?<time>{_CLOCK}{_SECONDS})(?:Z|[+-]{_CLOCK})?)?"
 
-_USUAL = rf"\A{_YEAR}-\d\d-\d\d(?:[T ]{_CLOCK}:[0-5]\d)?\z"
+_USUAL = rf"\A{_YEAR}-\d\d-\d\d(?:[T ]{_CLOCK}{_SECONDS})?\z"
 _YEAR_FIRST = rf"{_YEAR}(?<mark>[-/.]?)(?<month>\d\d)\k<mark>(?<day>\d\d)"
 _MONTH_FIRST = rf"(?<month>1[0-2]|0?\d)/(?<day>\d\d?)/{_YEAR}"
 _DAY_FIRST = rf"(?<day>\d\d)/(?<month>\d\d?)/{_YEAR}"

@@ -31,6 +31,9 @@ MISSING_MARKERS = (
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 _INTEGER = r"\A *+[+-]?\d++(?:\.0++)? *+\z"
 _AMOUNT = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# Nearly all numbers have these shapes, which can be cast as they are.
+_USUAL_INTEGER = r"\A\d++\z"
+_USUAL_AMOUNT = r"\A\d{1,15}+\.\d++\z"
 
 
 def present(text: str) -> Column:
@@ -50,12 +53,17 @@ def is_missing(text: str) -> Column:
 
 def read_integer(text: str) -> Column:
     """The 64-bit integer that the text means: ``7``, `` 07`` and ``7.0`` are 7, ``1.5`` and ``1e3`` are null."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast(substring_index({text}, '.', 1) AS BIGINT) END")
+    return F.expr(
+        f"""try_cast(CASE WHEN {text} RLIKE r'{_USUAL_INTEGER}' THEN {text}
+                          WHEN {text} RLIKE r'{_INTEGER}' THEN substring_index({text}, '.', 1) END AS BIGINT)"""
+    )
 
 
 def read_amount(text: str) -> Column:
     """The finite double that the text means; ``12,50``, ``49.9d`` and ``inf`` are null."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_AMOUNT}' THEN {finite_sql(f'try_cast({text} AS DOUBLE)')} END")
+    is_finite = f"abs(try_cast({text} AS DOUBLE)) < double('infinity')"
+    readable = f"{text} RLIKE r'{_USUAL_AMOUNT}' OR {text} RLIKE r'{_AMOUNT}' AND {is_finite}"
+    return F.expr(f"CASE WHEN {readable} THEN try_cast({text} AS DOUBLE) END")
 
 
 def read_number(text: str, kind: str) -> Column:

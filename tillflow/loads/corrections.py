@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.execution import materialize, run_together
+from tillflow.joins import join_lookup
 from tillflow.operators.delta import stored_ids
 from tillflow.operators.merges import apply_changes, effective_changes, late_lines
 from tillflow.operators.records import as_records, one_row_per_key
@@ -35,10 +36,9 @@ def upsert_batch(
     reason = f"""CASE WHEN {DETAIL_KEY} IS NULL THEN 'null_key'
                       WHEN NOT agreed THEN 'conflicting_rows'
                       WHEN has_header IS NULL THEN 'no_header' END AS reason"""
+    placed = join_lookup(details, parents.distinct().withColumn("has_header", F.lit(True)), HEADER_KEY, "left")
     detail_keys = materialize(
-        one_row_per_key(details, DETAIL_KEY, DETAILS)
-        .join(parents.distinct().withColumn("has_header", F.lit(True)), HEADER_KEY, "left")
-        .selectExpr(*DETAILS, reason)
+        one_row_per_key(placed, DETAIL_KEY, {**DETAILS, "has_header": "boolean"}).selectExpr(*DETAILS, reason)
     )
     set_aside = as_records(
         _set_aside(headers, header_keys, HEADER_KEY), _set_aside(details, detail_keys, DETAIL_KEY), trailing=["reason"]
@@ -47,7 +47,6 @@ def upsert_batch(
     with scratch_folder(spark, "staging") as staging:
 
         def merge(keys: DataFrame, stored: DataFrame, key: str, schema: Schema, name: str) -> DataFrame:
-            # Written out, the changes have a known size, so the stored table isn't shuffled if they are few.
             changes = save(effective_changes(keys.where("reason IS NULL"), stored, key, schema), staging, name)
             return save(apply_changes(stored, changes, key), target, name)
 
@@ -70,5 +69,7 @@ def append_late_lines(details: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _set_aside(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    refused = keys.where("reason IS NOT NULL").selectExpr(f"{key} AS refused_key", "reason")
-    return rows.join(refused, F.expr(f"{key} <=> refused_key"))
+    """The key is joined as a struct, in which null equals null."""
+    null_safe = F.struct(key).alias("refused_key")
+    refused = keys.where("reason IS NOT NULL").select(null_safe, "reason")
+    return join_lookup(rows.select("*", null_safe), refused, "refused_key")

@@ -4,7 +4,7 @@ A delivery is accepted or rejected whole, in date order. Stored rows never chang
 transaction and lines that come after it are ignored. Every delivery gets a line in the run log, with the
 first status that applies:
 
-``missing_columns``  its name line lacks one of the twelve columns
+``missing_columns``  a name line lacks one of the twelve columns
 ``long_record``      a record has more values than the name line
 ``id_mismatch``      a row's two transaction ids differ as text, or one is missing
 ``bad_value``        a row has no detail key, or an unreadable number
@@ -23,9 +23,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.execution import literal_rows, materialize, run_together
+from tillflow.execution import literal_rows, run_together
+from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.backlog import is_new, key_rejections, sending_days
-from tillflow.operators.delta import compare_with_stored, unseen
+from tillflow.operators.delta import compare_with_stored, stored_ids
 from tillflow.operators.feed import delivered_on, delivery_faults, distinct_headers, read_lines
 from tillflow.schemas import DETAILS, HEADER_KEY, HEADERS
 from tillflow.sources.landing import Delivery, delivery_folders, open_delivery, read_deliveries
@@ -95,16 +96,11 @@ def load_pending(landing: str, warehouse: Warehouse) -> list[Outcome]:
 
 def pending_deliveries(landing: str, warehouse: Warehouse) -> list[Delivery]:
     """The deliveries of a landing folder that no run has finished, in date order."""
-    finished = logged_days(warehouse)
+    finished = {row.delivery_date for row in warehouse.run_log.read().select("delivery_date").distinct().collect()}
     folders = delivery_folders(warehouse.spark, landing)
     return [open_delivery(warehouse.spark, location) for day, location in folders.items() if day not in finished]
 
 
-def logged_days(warehouse: Warehouse) -> set[date]:
-    """The delivery dates in the run log."""
-    return {row.delivery_date for row in warehouse.run_log.read().select("delivery_date").distinct().collect()}
-
-
 def load_deliveries(deliveries: Sequence[Delivery], warehouse: Warehouse) -> list[Outcome]:
     """Load CSV deliveries of different days, with the result of loading them one by one in date order."""
     warehouse.create()
@@ -151,13 +147,14 @@ def _stage_new_rows(
     """Of the sound deliveries ``days``: those rejected for their keys, and the rows that the others add."""
     sound = lines.where(delivered_on(days))
     headers = save(distinct_headers(sound, ["delivery_date"]), staging, "normalized_headers")
-    unstored = materialize(sending_days(unseen(headers, warehouse.headers.read())))
-    candidates = sound.select("delivery_date", *DETAILS).join(unstored, HEADER_KEY)
-    details = materialize(compare_with_stored(candidates, warehouse.details.read()))
-    rejected = key_rejections(details, days)
+    stored = stored_ids(warehouse.headers.read(), headers)
+    unstored = Lookup.of(sending_days(headers).join(stored, HEADER_KEY, "left_anti"))
+    candidates = join_lookup(sound.select("delivery_date", *DETAILS), unstored, HEADER_KEY)
+    details = compare_with_stored(save(candidates, staging, "unstored_details"), warehouse.details.read())
+    rejected = key_rejections(details)
 
     provenance = "delivery_date AS loaded_on"
-    new_headers = headers.join(unstored, HEADER_KEY).where(is_new(rejected)).selectExpr(*HEADERS, provenance)
+    new_headers = join_lookup(headers, unstored, HEADER_KEY).where(is_new(rejected)).selectExpr(*HEADERS, provenance)
     new_details = details.where(is_new(rejected)).where("same_as_stored IS NULL").selectExpr(*DETAILS, provenance)
     return rejected, *run_together(
         warehouse.spark,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.execution import materialize
 from tillflow.functions.values import varies_sql
+from tillflow.joins import Lookup, join_lookup
 from tillflow.loads.batch import BatchOutcome, load_batch
 from tillflow.operators.feed import HEADER_VALUES, gravest_fault, read_lines, stored_form
 from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS
@@ -13,6 +14,8 @@ from tillflow.sources.storage import scratch_folder
 from tillflow.sources.tables import save
 from tillflow.sources.warehouse import Warehouse
 
+_ORIGIN = ["file_id", HEADER_KEY]
+
 
 def load_archive(files: DataFrame, warehouse: Warehouse) -> BatchOutcome:
     """Load each transaction from the first accepted file that holds it, by ``landed_at`` and ``file_id``.
@@ -24,14 +27,15 @@ def load_archive(files: DataFrame, warehouse: Warehouse) -> BatchOutcome:
     with scratch_folder(warehouse.spark, "staging") as staging:
         lines = save(read_lines(scan_files(files)).drop("raw"), staging, "normalized_lines")
         faults = refused_files(files).select("file_id", "reason").unionByName(_content_faults(lines))
-        accepted = lines.join(save(faults, warehouse.folder, "rejected_files"), "file_id", "left_anti")
+        rejected = Lookup.of_written(save(faults, warehouse.folder, "rejected_files"))
 
-        headers = materialize(_first_headers(accepted))
-        details = materialize(lines.join(headers, ["file_id", HEADER_KEY], "left_semi").select("file_id", *DETAILS))
-        left_out = save(_key_sharers(details), warehouse.folder, "left_out_transactions")
+        headers = materialize(_first_headers(join_lookup(lines, rejected, "file_id", "left_anti")))
+        origins = Lookup.of_written(headers.select(*_ORIGIN))
+        details = materialize(join_lookup(lines, origins, _ORIGIN, "left_semi").select("file_id", *DETAILS))
+        left_out = Lookup.of_written(save(_key_sharers(details), warehouse.folder, "left_out_transactions"))
         return load_batch(
-            headers.join(left_out, HEADER_KEY, "left_anti").select(*HEADERS),
-            details.join(left_out, HEADER_KEY, "left_anti").select(*DETAILS),
+            join_lookup(headers, left_out, HEADER_KEY, "left_anti").select(*HEADERS),
+            details.select(*DETAILS),
             warehouse,
         )
 
@@ -58,7 +62,7 @@ def _first_headers(accepted_lines: DataFrame) -> DataFrame:
 def _key_sharers(details: DataFrame) -> DataFrame:
     shared_keys = details.groupBy(DETAIL_KEY).count().where("count > 1")
     return (
-        details.join(shared_keys, DETAIL_KEY, "left_semi")
+        join_lookup(details, shared_keys, DETAIL_KEY, "left_semi")
         .groupBy(HEADER_KEY, "file_id")
         .agg(F.lit("shared_detail_key").alias("reason"), F.min(DETAIL_KEY).alias(DETAIL_KEY))
     )

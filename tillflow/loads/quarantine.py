@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.execution import materialize, run_together
 from tillflow.functions.values import read_integer
+from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.delta import near_batch
 from tillflow.operators.feed import read_lines, stored_form
 from tillflow.operators.offers import KEY_CLAIMS, OFFER, SET_ASIDE, key_claims, offer_outcomes, offered_lines
@@ -46,17 +47,18 @@ def read_quarantine(warehouse: Warehouse) -> DataFrame:
 
 
 def _set_aside(feed: DataFrame, offers: DataFrame) -> DataFrame:
-    refused = offers.where(F.col("outcome").isin(*SET_ASIDE)).selectExpr(
-        "delivery_date AS offer_day", f"{HEADER_KEY} AS offer_id", "outcome AS reason"
-    )
-    same_offer = F.expr("delivery_date = offer_day AND id_as_read <=> offer_id")
-    return feed.withColumn("id_as_read", read_integer(HEADER_KEY)).join(refused, same_offer).select(*FEED, "reason")
+    """The offer is joined as a struct, in which a null id equals a null id."""
+    refused = offers.where(F.col("outcome").isin(*SET_ASIDE))
+    reasons = refused.select(F.struct(*OFFER).alias("offer"), F.col("outcome").alias("reason"))
+    offer = F.struct("delivery_date", read_integer(HEADER_KEY).alias(HEADER_KEY))
+    return join_lookup(feed.withColumn("offer", offer), reasons, "offer").select(*FEED, "reason")
 
 
 def _append(loaded: DataFrame, offered: DataFrame, warehouse: Warehouse, staging: str) -> None:
-    if loaded.isEmpty():
+    accepted = Lookup.of_written(loaded.select(*OFFER))
+    if accepted.size == 0:
         return
-    details = offered.join(loaded, OFFER, "left_semi").selectExpr(*DETAILS, "delivery_date AS loaded_on")
+    details = join_lookup(offered, accepted, OFFER, "left_semi").selectExpr(*DETAILS, "delivery_date AS loaded_on")
     stored_keys = near_batch(warehouse.details.read().select(DETAIL_KEY), offered, DETAIL_KEY)
     new_details = save(details.join(stored_keys, DETAIL_KEY, "left_anti"), staging, "new_details")
     warehouse.append(stored_form(loaded).withColumnRenamed("delivery_date", "loaded_on"), new_details)

@@ -12,9 +12,10 @@ the windows over it see at most 25 hours times 130 bands per store.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.execution import lookup_table, materialize
+from tillflow.execution import materialize
 from tillflow.functions.dates import midnight_of
 from tillflow.functions.values import finite
+from tillflow.joins import join_lookup
 from tillflow.operators.basket_sizes import item_counts
 from tillflow.operators.ordering import with_position
 from tillflow.operators.records import filled, with_sale_time
@@ -69,7 +70,7 @@ def rank_unusual(headers: DataFrame, details: DataFrame) -> DataFrame:
     features = materialize(transaction_features(headers, details))
     deviation = f"pow(log_amount - centre, 2) / (variance * {_FREEDOM - 2})"
     scored = (
-        features.join(lookup_table(fit_normal_behaviour(features)), "cell")
+        join_lookup(features, fit_normal_behaviour(features), "cell")
         .selectExpr("*", f"coalesce({(_FREEDOM + 1) / 2}D * log2(1 + {deviation}), 0) AS amount_bits")
         .selectExpr(
             "transaction_id",

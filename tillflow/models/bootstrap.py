@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.execution import lookup_table, task_count
+from tillflow.execution import task_count
 from tillflow.functions.money import money_mean, money_sum
+from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.records import priced
 
 
@@ -21,7 +22,7 @@ def mean_intervals(
 ) -> DataFrame:
     """Per store with at least ``min_amounts`` amounts: their number, exact mean and percentile interval."""
     amounts = priced(headers, "store_id")
-    stores = lookup_table(
+    stores = Lookup.of(
         amounts.groupBy("store_id")
         .agg(
             F.count("*").alias("amount_count"),
@@ -32,11 +33,11 @@ def mean_intervals(
     )
     bucket = f"IF(amount_count <= {buckets}, transaction_id, pmod(xxhash64(transaction_id), {buckets}))"
     sums = (
-        amounts.join(stores, "store_id")
+        join_lookup(amounts, stores, "store_id")
         .groupBy("store_id", F.expr(f"{bucket} AS bucket"))
         .agg(money_sum("total_amount").alias("total"), F.count("*").alias("size"))
     )
-    bounded = _percentile_bounds(sums, confidence, resamples).join(stores, "store_id")
+    bounded = _percentile_bounds(sums, confidence, resamples).join(stores.rows, "store_id")
     return bounded.selectExpr(
         "store_id",
         "amount_count",

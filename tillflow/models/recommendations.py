@@ -11,9 +11,10 @@ popularity, so scoring the voted products and enough of the most popular ones gi
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.execution import lookup_table, materialize, task_count
-from tillflow.operators.baskets import counted_pairs
+from tillflow.execution import materialize, task_count
+from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.ordering import running_totals
+from tillflow.operators.pairs import Baskets, counted_pairs
 from tillflow.operators.records import dated, filled
 
 _RULE_BASKETS = 3
@@ -39,31 +40,27 @@ def hold_out(bought: DataFrame, days: int = 28) -> tuple[DataFrame, DataFrame]:
 
 def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     """For each customer of ``purchases``, the ``count`` best products that they haven't bought, with scores."""
+    pair = ["customer_id", "product_id"]
     history = materialize(
-        bought.groupBy("customer_id", "product_id")
+        bought.groupBy(*pair)
         .agg(F.count("*").alias("times"))
         .repartition(task_count(bought.sparkSession), "customer_id")
     )
-    popularity = lookup_table(_popularity(bought))
-    by_rule = history.join(lookup_table(_rules(bought)), "product_id").selectExpr(
+    popularity = Lookup.of(_popularity(bought))
+    by_rule = join_lookup(history, _rules(bought), "product_id").selectExpr(
         "customer_id", "suggested AS product_id", "times * confidence AS votes", "false AS owned"
     )
-    by_popularity = (
-        history.groupBy("customer_id")
-        .count()
-        .selectExpr("customer_id", f"explode(sequence(1, count + {count})) AS popularity_rank")
-        .join(popularity, "popularity_rank")
-        .selectExpr("customer_id", "product_id", "0D", "false")
-    )
-    scores = (
-        by_rule.union(by_popularity)
-        .union(history.selectExpr("customer_id", "product_id", "0D", "true"))
-        .groupBy("customer_id", "product_id")
+    ranks_needed = F.expr(f"explode(sequence(1, count + {count})) AS popularity_rank")
+    popular = history.groupBy("customer_id").count().select("customer_id", ranks_needed)
+    candidates = (
+        by_rule.union(join_lookup(popular, popularity, "popularity_rank").selectExpr(*pair, "0D", "false"))
+        .union(history.selectExpr(*pair, "0D", "true"))
+        .groupBy(*pair)
         .agg(F.sum("votes").alias("votes"), F.bool_or("owned").alias("owned"))
         .where("NOT owned")
-        .join(popularity, "product_id")
-        .selectExpr("customer_id", "product_id", f"votes + {_PRIOR_LINES} * line_share AS score")
     )
+    score = f"votes + {_PRIOR_LINES} * line_share AS score"
+    scores = join_lookup(candidates, popularity, "product_id").selectExpr(*pair, score)
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     ranked = scores.select("customer_id", rank.alias("product_rank"), "product_id", "score")
     return ranked.where(f"product_rank <= {count}")
@@ -96,7 +93,7 @@ def _rules(bought: DataFrame) -> DataFrame:
     """Confidences are multiples of 2**-20, so that votes add up exactly in any order."""
     both_ways = "stack(2, product_a, product_b, baskets_a, product_b, product_a, baskets_b)"
     return (
-        counted_pairs(bought.select("basket", "product_id"), _RULE_BASKETS)
+        counted_pairs(Baskets.of(bought.withColumnRenamed("basket", "transaction_id")), _RULE_BASKETS)
         .selectExpr("basket_count", f"{both_ways} AS (product_id, suggested, baskets)")
         .selectExpr("product_id", "suggested", f"floor(basket_count / baskets * {2**20}) / {2**20} AS confidence")
         .where(f"confidence >= {_RULE_CONFIDENCE}")

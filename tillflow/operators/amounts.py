@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.execution import lookup_table
+from tillflow.joins import join_lookup
 from tillflow.operators.quantiles import beyond_fences, box_fences, outlier_side, ranked_values
 from tillflow.operators.records import priced
 
@@ -70,7 +70,7 @@ def store_fences(headers: DataFrame) -> DataFrame:
 
 def store_outliers(headers: DataFrame) -> DataFrame:
     """The headers whose amount lies beyond the fences of their own store, with that store's median."""
-    fenced = priced(headers, "store_id").join(lookup_table(store_fences(headers)), "store_id")
+    fenced = join_lookup(priced(headers, "store_id"), store_fences(headers), "store_id")
     return beyond_fences(fenced, "total_amount").selectExpr(*OUTLIER_COLUMNS, "median AS store_median")
 
 

@@ -13,8 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.execution import materialize
+from tillflow.joins import Lookup, join_lookup
 from tillflow.schemas import DETAIL_KEY, HEADER_KEY
 
+# Over the lines that have one detail key in one delivery: whether they break a primary key if they are new.
+_FAULTY = "count(*) > 1 OR any(same_as_stored IS FALSE OR array_contains(disputed_on, delivery_date)) AS faulty"
+
 
 def sending_days(headers: DataFrame) -> DataFrame:
     """One row per transaction: ``sent_on``, and ``disputed_on``, the days on which it had several headers."""
@@ -35,32 +39,52 @@ def is_new(rejected: Collection[date]) -> Column:
     return F.col("delivery_date") == F.array_min(accepted)
 
 
-def key_rejections(details: DataFrame, days: Collection[date]) -> set[date]:
-    """Those of the deliveries ``days`` whose new rows would break a primary key.
+def key_rejections(details: DataFrame) -> set[date]:
+    """The deliveries whose new rows would break a primary key.
 
-    ``details`` are their lines of transactions that aren't stored, with the columns of ``sending_days``
-    and ``same_as_stored``. The earliest delivery with a fault is rejected for sure. That makes its
-    transactions new in later deliveries, so the search is repeated, each time on the few doubtful keys only.
+    ``details`` are the lines of transactions that aren't stored, with the columns of ``sending_days`` and
+    ``same_as_stored``. A rejection makes a delivery's transactions new in later ones, so the search is repeated until
+    it finds nothing, each time on the few doubtful keys only. On an ordinary day there are none.
     """
-    doubtful = materialize(_doubtful_claims(details))
+    doubtful_keys = Lookup.of(_doubtful_keys(details))
+    if doubtful_keys.size == 0:
+        return set()
+    claims = materialize(
+        join_lookup(details, doubtful_keys, DETAIL_KEY, "left_semi")
+        .groupBy(DETAIL_KEY, "delivery_date", "sent_on")
+        .agg(F.expr(_FAULTY))
+    )
     rejected: set[date] = set()
-    while max(days) not in rejected and (day := _first_faulty_day(doubtful.where(is_new(rejected)))):
-        rejected.add(day)
+    while found := _surely_rejected(claims.where(is_new(rejected))):
+        rejected |= found
     return rejected
 
 
-def _doubtful_claims(details: DataFrame) -> DataFrame:
-    """A claim is a transaction's use of a detail key on one day. It is doubtful if it is ``faulty`` by
-    itself whenever the transaction is new, or if another transaction claims the same key."""
-    faulty = "count(*) > 1 OR any(same_as_stored IS FALSE OR array_contains(disputed_on, delivery_date)) AS faulty"
-    claims = details.groupBy(DETAIL_KEY, "delivery_date", HEADER_KEY, "sent_on").agg(F.expr(faulty))
-    owners = details.groupBy(DETAIL_KEY).agg(F.expr(f"min({HEADER_KEY}) != max({HEADER_KEY}) AS contested"))
-    return claims.join(owners.where("contested"), DETAIL_KEY, "left").where("faulty OR contested")
+def _doubtful_keys(details: DataFrame) -> DataFrame:
+    """The detail keys that are faulty in some delivery if they are new in it, or that two transactions use."""
+    return (
+        details.groupBy(DETAIL_KEY, "delivery_date")
+        .agg(F.expr(_FAULTY), F.min(HEADER_KEY).alias("lowest_id"), F.max(HEADER_KEY).alias("highest_id"))
+        .groupBy(DETAIL_KEY)
+        .agg(F.expr("any(faulty) OR min(lowest_id) < max(highest_id) AS doubtful"))
+        .where("doubtful")
+        .select(DETAIL_KEY)
+    )
 
 
-def _first_faulty_day(new_claims: DataFrame) -> date | None:
-    """The first day with a faulty claim, or on which some key is claimed for the second time."""
-    per_day = new_claims.groupBy(DETAIL_KEY, "delivery_date").agg(F.expr("count(*) > 1 OR any(faulty) AS faulty"))
-    first_fault = """least(min(delivery_date) FILTER (WHERE faulty),
-                           get(sort_array(collect_list(delivery_date)), 1)) AS day"""
-    return per_day.groupBy(DETAIL_KEY).agg(F.expr(first_fault)).agg(F.min("day")).first()[0]
+def _surely_rejected(new_claims: DataFrame) -> set[date]:
+    """The deliveries that are rejected however the others turn out.
+
+    What is new stays new when an earlier delivery falls, so a fault within a delivery is final. A key that an earlier
+    delivery took is a fault only if that one stands, which is sure for the earliest such case if nothing else falls.
+    """
+    days = (
+        new_claims.groupBy(DETAIL_KEY, "delivery_date")
+        .agg(F.expr("count(*) > 1 OR any(faulty) AS faulty"))
+        .selectExpr("*", f"delivery_date > min(delivery_date) OVER (PARTITION BY {DETAIL_KEY}) AS taken")
+        .groupBy("delivery_date")
+        .agg(F.bool_or("faulty"), F.bool_or("taken"))
+        .collect()
+    )
+    faulty_days = {day for day, faulty, _ in days if faulty}
+    return faulty_days or set(sorted(day for day, _, taken in days if taken)[:1])

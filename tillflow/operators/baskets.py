@@ -6,43 +6,21 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.execution import BROADCAST_ROWS, lookup_table, materialize
+from tillflow.execution import materialize
+from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.components import connected_components
-from tillflow.operators.pairs import PAIR, shared_baskets
-from tillflow.operators.records import filled
-
-
-def basket_members(details: DataFrame) -> DataFrame:
-    """One row per ``basket`` and ``product_id``, computed once for the several passes that follow."""
-    members = filled(details, "transaction_id", "product_id").selectExpr("transaction_id AS basket", "product_id")
-    return materialize(members.distinct())
-
-
-def basket_total(members: DataFrame) -> int:
-    """The number of baskets."""
-    return members.select("basket").distinct().count()
-
-
-def counted_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
-    """The pairs that share at least ``min_baskets`` baskets, with ``baskets_a`` and ``baskets_b``, the number
-    of baskets of each product. Products in fewer baskets than that are dropped before pairing."""
-    products = lookup_table(members.groupBy("product_id").count().where(f"count >= {min_baskets}"))
-    return (
-        shared_baskets(members.join(products, "product_id", "left_semi"), min_baskets)
-        .join(products.toDF("product_a", "baskets_a"), "product_a")
-        .join(products.toDF("product_b", "baskets_b"), "product_b")
-    )
+from tillflow.operators.pairs import PAIR, Baskets, counted_pairs
 
 
 def product_pairs(details: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs bought together in at least ``min_baskets`` baskets, with both confidences and the lift."""
-    members = basket_members(details)
-    return counted_pairs(members, min_baskets).selectExpr(
+    baskets = Baskets.of(details)
+    return counted_pairs(baskets, min_baskets).selectExpr(
         *PAIR,
         "basket_count",
         "basket_count / baskets_a AS confidence_a",
         "basket_count / baskets_b AS confidence_b",
-        f"basket_count * {basket_total(members)}D / (double(baskets_a) * baskets_b) AS lift",
+        f"basket_count * {baskets.count()}D / (double(baskets_a) * baskets_b) AS lift",
     )
 
 
@@ -52,11 +30,11 @@ def product_groups(details: DataFrame, min_baskets: int = 3, one_in: int = 20) -
     Two products are linked if they share ``min_baskets`` baskets and at least one in ``one_in`` of the baskets
     of the more frequent one. A product without links is a group of one.
     """
-    members = basket_members(details)
+    baskets = Baskets.of(details)
     strong = f"basket_count * {one_in} >= greatest(baskets_a, baskets_b)"
-    links = materialize(counted_pairs(members, min_baskets).where(strong).select(*PAIR))
+    links = materialize(counted_pairs(baskets, min_baskets).where(strong).select(*PAIR))
     link_ends = links.selectExpr("explode(array(product_a, product_b)) AS product_id", "1 AS links")
-    products = link_ends.union(members.selectExpr("product_id", "0")).groupBy("product_id")
+    products = link_ends.union(baskets.product_counts().selectExpr("product_id", "0")).groupBy("product_id")
     groups = connected_components(links).withColumnRenamed("node", "product_id")
     return (
         products.agg(F.sum("links").alias("link_count"))
@@ -78,22 +56,21 @@ def frequent_sets(
     Sets grow level by level, as in Apriori. Within a basket only a frequent set is extended, and only by
     products that form a frequent pair with each of its members, so a long basket never yields all its subsets.
     """
-    members = basket_members(details)
-    total = basket_total(members)
+    baskets = Baskets.of(details)
+    total = baskets.count()
     needed = max(min_baskets, math.ceil(total * min_support))
-    pairs = materialize(counted_pairs(members, needed).select(*PAIR, "basket_count"))
-    partners = pairs.groupBy(F.col("product_a").alias("product_id")).agg(F.collect_list("product_b").alias("partners"))
-    if pairs.count() <= BROADCAST_ROWS:
-        partners = F.broadcast(partners)
+    pairs = materialize(counted_pairs(baskets, needed).select(*PAIR, "basket_count"))
+    lists = pairs.groupBy(F.col("product_a").alias("product_id")).agg(F.collect_list("product_b").alias("partners"))
+    partners = Lookup(materialize(lists), size=pairs.count())
 
     found = pairs.selectExpr("array(product_a, product_b) AS chosen", "basket_count")
-    held = _extend(_extend(_paired_baskets(members, pairs), partners), partners)
+    held = _extend(_extend(_unopened_baskets(baskets, pairs), partners), partners)
     for _ in range(3, max_size + 1):
         held = _extend(held, partners)
         counts = held.groupBy("chosen").agg(F.count("*").alias("basket_count"))
-        level = lookup_table(counts.where(f"basket_count >= {needed}"))
-        found = found.union(level)
-        held = held.join(level, "chosen", "left_semi")
+        level = Lookup.of(counts.where(f"basket_count >= {needed}"))
+        found = found.union(level.rows)
+        held = join_lookup(held, level, "chosen", "left_semi")
     return found.selectExpr(
         "array_join(CAST(chosen AS ARRAY<STRING>), ',') AS product_ids",
         "size(chosen) AS set_size",
@@ -102,21 +79,24 @@ def frequent_sets(
     )
 
 
-def _paired_baskets(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The baskets cut down to the products of frequent pairs, each with nothing ``chosen`` yet.
+def _unopened_baskets(baskets: Baskets, pairs: DataFrame) -> DataFrame:
+    """Each basket of three or more products, with all of them ``eligible`` and none ``chosen`` yet.
 
-    There are at most (mean basket size / minimum support) such products, which bounds each array.
+    A long basket is first cut down to the products of frequent pairs. There are at most (mean basket size / minimum
+    support) of those, which bounds its array.
     """
-    paired = lookup_table(pairs.selectExpr("explode(array(product_a, product_b)) AS product_id").distinct())
-    baskets = members.join(paired, "product_id", "left_semi").groupBy("basket")
-    contents = baskets.agg(F.collect_list("product_id").alias("eligible")).where("size(eligible) > 2")
-    return materialize(contents.selectExpr("CAST(array() AS ARRAY<BIGINT>) AS chosen", "eligible"))
+    contents = baskets.short
+    if baskets.long_count:
+        paired = pairs.selectExpr("explode(array(product_a, product_b)) AS product_id").distinct()
+        cut_down = join_lookup(baskets.long, paired, "product_id", "left_semi").groupBy("basket")
+        contents = contents.union(cut_down.agg(F.collect_list("product_id")).drop("basket"))
+    unopened = contents.selectExpr("CAST(array() AS ARRAY<BIGINT>) AS chosen", "products AS eligible")
+    return unopened.where("size(eligible) > 2")
 
 
-def _extend(held: DataFrame, partners: DataFrame) -> DataFrame:
+def _extend(held: DataFrame, partners: Lookup) -> DataFrame:
     """Add each ``eligible`` product to the ``chosen`` ones; only its larger partners stay eligible."""
-    return (
-        held.selectExpr("chosen", "eligible", "explode(eligible) AS product_id")
-        .join(partners, "product_id", "left")
-        .selectExpr("concat(chosen, array(product_id)) AS chosen", "array_intersect(eligible, partners) AS eligible")
+    steps = held.selectExpr("chosen", "eligible", "explode(eligible) AS product_id")
+    return join_lookup(steps, partners, "product_id", "left").selectExpr(
+        "concat(chosen, array(product_id)) AS chosen", "array_intersect(eligible, partners) AS eligible"
     )

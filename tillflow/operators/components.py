@@ -9,24 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.execution import materialize
+from tillflow.joins import Lookup, join_lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per ``node`` of a two-column edge table, with its ``component``, named by its smallest node,
     and the ``component_size``."""
     edges = edges.toDF("a", "b")
-    merges = [materialize(_merge_targets(edges, 0))]
+    merges = [Lookup.of(_merge_targets(edges, 0))]
     while not (edges := materialize(_contract(edges, merges[-1]))).isEmpty():
-        merges.append(materialize(_merge_targets(edges, len(merges))))
+        merges.append(Lookup.of(_merge_targets(edges, len(merges))))
 
     # Follow the merges backwards, from the smallest table to the largest.
     roots = merges.pop()
     for merge in reversed(merges):
-        later = roots.toDF("target", "root")
-        roots = merge.join(later, "target", "left").selectExpr("node", "coalesce(root, target) AS target")
-    roots = materialize(roots)
-    named = roots.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return roots.join(named, "target").drop("target")
+        followed = join_lookup(merge.rows, roots.renamed("target", "root"), "target", "left")
+        roots = Lookup(followed.selectExpr("node", "coalesce(root, target) AS target"), merge.size)
+    nodes = materialize(roots.rows)
+    named = nodes.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return join_lookup(nodes, named, "target").drop("target")
 
 
 def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
@@ -38,10 +39,10 @@ def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
+    one_end = join_lookup(edges, merge.renamed("a", "target_a"), "a")
     return (
-        edges.join(merge.toDF("a", "target_a"), "a")
-        .join(merge.toDF("b", "target_b"), "b")
+        join_lookup(one_end, merge.renamed("b", "target_b"), "b")
         .where("target_a != target_b")
         .selectExpr("least(target_a, target_b) AS a", "greatest(target_a, target_b) AS b")
         .distinct()

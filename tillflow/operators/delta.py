@@ -3,26 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.joins import join_lookup
+from tillflow.operators.key_blocks import KeyBlocks
 from tillflow.operators.records import comparable
 from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY
 
-_BLOCK_BITS = 20
-
 
 def near_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Drop stored rows that can't match the batch, before a join has to shuffle years of history.
 
-    The batch's key range goes to the Parquet scan. That range is also cut into at most 2**20 + 1 blocks,
-    a size that is always safe to broadcast, and only rows in blocks that the batch touches are kept.
     Every row whose key is in the batch survives; some others may.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    if lowest is None:
-        return stored.limit(0)
-    block = F.shiftright(key, max((highest - lowest).bit_length() - _BLOCK_BITS, 0))
-    touched = batch.select(block.alias("touched_block")).distinct()
-    in_range = stored.where(F.col(key).between(lowest, highest))
-    return in_range.join(F.broadcast(touched), block == F.col("touched_block"), "left_semi")
+    return KeyBlocks.of(batch, key).inside(stored)
 
 
 def stored_ids(stored_headers: DataFrame, batch: DataFrame) -> DataFrame:
@@ -32,19 +24,20 @@ def stored_ids(stored_headers: DataFrame, batch: DataFrame) -> DataFrame:
 
 def unseen(rows: DataFrame, stored_headers: DataFrame) -> DataFrame:
     """The rows whose transaction has no stored header. Only the id counts, never the date or the values."""
-    return rows.join(stored_ids(stored_headers, rows), HEADER_KEY, "left_anti")
+    return join_lookup(rows, stored_ids(stored_headers, rows), HEADER_KEY, "left_anti")
 
 
 def details_of(details: DataFrame, headers: DataFrame) -> DataFrame:
     """The details that belong to one of ``headers``; a repeated header doesn't multiply them."""
-    return details.join(headers.select(HEADER_KEY).distinct(), HEADER_KEY, "left_semi").select(*details.columns)
+    ids = headers.select(HEADER_KEY).distinct()
+    return join_lookup(details, ids, HEADER_KEY, "left_semi").select(*details.columns)
 
 
 def compare_with_stored(details: DataFrame, stored_details: DataFrame) -> DataFrame:
     """Add ``same_as_stored``: null if the detail's key isn't stored, else whether all its values are equal."""
     stored = near_batch(stored_details, details, DETAIL_KEY).select(DETAIL_KEY, comparable(DETAILS).alias("stored"))
     same = (comparable(DETAILS) == F.col("stored")).alias("same_as_stored")
-    return details.join(stored, DETAIL_KEY, "left").select(*details.columns, same)
+    return join_lookup(details, stored, DETAIL_KEY, "left").select(*details.columns, same)
 
 
 def key_faults(new_headers: DataFrame, compared_details: DataFrame) -> DataFrame:

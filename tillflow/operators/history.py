@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.dates import wall_clock_seconds
 from tillflow.functions.values import varies_sql
+from tillflow.operators.delta import near_batch
 from tillflow.operators.feed import HEADER_VALUES, sound_lines, stored_form
 from tillflow.schemas import HEADER_KEY, HEADERS
 
@@ -31,7 +32,7 @@ def changed_versions(history: DataFrame, states: DataFrame) -> DataFrame:
     States up to the start of a transaction's current version are in the history already and are ignored,
     so merging the same deliveries again yields nothing. The windows see one row per delivery at most.
     """
-    current = history.where("valid_to IS NULL").join(states.select(HEADER_KEY), HEADER_KEY, "left_semi")
+    current = near_batch(history, states, HEADER_KEY).where("valid_to IS NULL")
     observed = states.withColumnRenamed("delivery_date", "valid_from").unionByName(current, allowMissingColumns=True)
     transaction = Window.partitionBy(HEADER_KEY)
     in_order = transaction.orderBy("valid_from")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tillflow.execution import materialize
+from tillflow.joins import join_lookup
 from tillflow.operators.delta import near_batch, stored_ids
+from tillflow.operators.key_blocks import KeyBlocks
 from tillflow.operators.records import comparable, undisputed
 from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, Schema
 
@@ -20,18 +22,22 @@ def effective_changes(incoming: DataFrame, stored: DataFrame, key: str, schema:
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The table after ``effective_changes``. Every other stored row is ``kept``, with all its columns."""
-    kept = stored.join(changes.select(key), key, "left_anti").selectExpr("*", "'kept' AS merge_action")
-    return kept.unionByName(changes, allowMissingColumns=True)
+    """The table after ``effective_changes``. Every other stored row is ``kept``, with all its columns.
+
+    Only the stored rows near an updated key are shuffled, and none at all if the updates are few.
+    """
+    updated = changes.where("merge_action = 'updated'").select(key)
+    blocks = KeyBlocks.of(updated, key)
+    kept = blocks.outside(stored)
+    if blocks.bits > 0:
+        kept = kept.unionByName(blocks.inside(stored).join(updated, key, "left_anti"))
+    return kept.selectExpr("*", "'kept' AS merge_action").unionByName(changes, allowMissingColumns=True)
 
 
 def late_lines(staged_details: DataFrame, stored_headers: DataFrame, stored_details: DataFrame) -> DataFrame:
     """The undisputed staged lines that stored transactions lack, with each one's count of ``lines_before``."""
     taken_keys = near_batch(stored_details.select(DETAIL_KEY), staged_details, DETAIL_KEY)
-    lacking = materialize(
-        undisputed(staged_details, DETAIL_KEY, DETAILS)
-        .join(taken_keys, DETAIL_KEY, "left_anti")
-        .join(stored_ids(stored_headers, staged_details), HEADER_KEY, "left_semi")
-    )
+    unstored = undisputed(staged_details, DETAIL_KEY, DETAILS).join(taken_keys, DETAIL_KEY, "left_anti")
+    lacking = materialize(join_lookup(unstored, stored_ids(stored_headers, staged_details), HEADER_KEY, "left_semi"))
     counts = near_batch(stored_details.select(HEADER_KEY), lacking, HEADER_KEY).groupBy(HEADER_KEY).count()
-    return lacking.join(counts, HEADER_KEY, "left").selectExpr(*DETAILS, "coalesce(count, 0) AS lines_before")
+    return join_lookup(lacking, counts, HEADER_KEY, "left").selectExpr(*DETAILS, "coalesce(count, 0) AS lines_before")

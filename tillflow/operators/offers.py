@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.execution import lookup_table
 from tillflow.functions.values import varies_sql
+from tillflow.joins import join_lookup
 from tillflow.operators.delta import near_batch, stored_ids
 from tillflow.operators.feed import HEADER_VALUES
 from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY
@@ -56,7 +56,7 @@ def offer_outcomes(
                          WHEN any(conflict) OR {_any_varies(HEADER_VALUES)} THEN 'conflict'
                          WHEN any(clashes_from <= delivery_date) THEN 'key_clash' END AS objection"""
     offers = (
-        offered.join(lookup_table(_clashing_keys(claims, offered, stored_details)), DETAIL_KEY, "left")
+        join_lookup(offered, _clashing_keys(claims, offered, stored_details), DETAIL_KEY, "left")
         .groupBy(*OFFER)
         .agg(
             *(F.expr(f"min({name}) AS {name}") for name in HEADER_VALUES),
@@ -94,7 +94,7 @@ def _clashing_keys(claims: DataFrame, offered: DataFrame, stored_details: DataFr
         .where("contested")
     )
     return (
-        claims.join(lookup_table(contested), DETAIL_KEY)
+        join_lookup(claims, contested, DETAIL_KEY)
         .where("NOT (lowest_id <=> owner AND highest_id <=> owner)")
         .groupBy(DETAIL_KEY)
         .agg(F.min("delivery_date").alias("clashes_from"))

@@ -61,9 +61,15 @@ def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str])
 
 
 def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Add each row's position, from 1, in the order of the whole table."""
-    counted = running_totals(rows.withColumn("one", F.lit(1)), [], order, ["one"])
-    return counted.selectExpr(*rows.columns, f"one_before + 1 AS {name}")
+    """Add each row's position, from 1, in the order of the whole table. The sort is the only shuffle of the rows."""
+    numbering = {_SLICE: F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
+    numbered = materialize(rows.orderBy(*order).withColumns(numbering))
+    shifts = (
+        numbered.groupBy(_SLICE)
+        .agg(F.count("*").alias("slice_rows"), F.max("row_no").alias("last_no"))
+        .selectExpr(_SLICE, f"sum(slice_rows) OVER (ORDER BY {_SLICE}) - last_no AS shift")
+    )
+    return numbered.join(F.broadcast(shifts), _SLICE).selectExpr(*rows.columns, f"row_no + shift AS {name}")
 
 
 def _sliced(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

@@ -10,10 +10,14 @@ steps, after the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kau
 3. For the pairs found, the withheld baskets are looked up and added to the count.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.execution import lookup_table, materialize, task_count
+from tillflow.execution import materialize, task_count
+from tillflow.joins import Lookup, join_lookup
+from tillflow.operators.records import filled
 
 SHORT_BASKET = 512
 PAIR = ["product_a", "product_b"]
@@ -21,37 +25,76 @@ PAIR = ["product_a", "product_b"]
 _MOST_WITHHELD = 8
 
 
-def shared_baskets(members: DataFrame, min_baskets: int, short_basket: int = SHORT_BASKET) -> DataFrame:
-    """Every pair ``product_a < product_b`` whose ``basket_count`` is at least ``min_baskets``.
+@dataclass(frozen=True)
+class Baskets:
+    """The distinct products of every transaction, computed once for the several passes that follow.
 
-    ``members`` has one row per ``basket`` and ``product_id`` and is read several times. Baskets with more
-    than ``short_basket`` products count as long; the result doesn't depend on that number.
+    A ``short`` basket is one row with a sorted array of ``products``. The ``long_count`` other baskets are never
+    gathered: ``long`` has one row per ``basket`` and ``product_id``.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("basket_size"))
-    long_baskets = lookup_table(sizes.where(f"basket_size > {short_basket}"))
-    if long_baskets.isEmpty():
-        return _counted(_pairs_within(members)).where(f"basket_count >= {min_baskets}")
 
-    long_members = materialize(members.join(long_baskets, "basket"))
-    withheld = materialize(_largest_baskets(long_members, min(min_baskets - 1, _MOST_WITHHELD)))
-    offered = long_members.join(withheld, "product_id", "left").where("array_contains(withheld, basket) IS NOT TRUE")
-    short_pairs = _pairs_within(members.join(long_baskets, "basket", "left_anti"))
-    found = materialize(_counted(short_pairs.union(_pairs_by_tile(offered, short_basket))))
-    both = found.unionByName(_withheld_hits(found, withheld, long_members, min_baskets))
-    return both.groupBy(*PAIR).agg(F.sum("basket_count").alias("basket_count")).where(f"basket_count >= {min_baskets}")
+    short: DataFrame
+    long: DataFrame
+    long_count: int
 
+    @classmethod
+    def of(cls, details: DataFrame, short_basket: int = SHORT_BASKET) -> "Baskets":
+        """Transactions with more than ``short_basket`` lines count as long; no result depends on that number."""
+        lines = filled(details, "transaction_id", "product_id").selectExpr("transaction_id AS basket", "product_id")
+        long_ids = Lookup.of(lines.groupBy("basket").count().where(f"count > {short_basket}"))
+        short = join_lookup(lines, long_ids, "basket", "left_anti").groupBy("basket")
+        arrays = short.agg(F.sort_array(F.collect_set("product_id")).alias("products")).drop("basket")
+        long = join_lookup(lines, long_ids, "basket", "left_semi").distinct()
+        return cls(materialize(arrays), materialize(long) if long_ids.size else long.limit(0), long_ids.size)
 
-def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias("basket_count"))
+    def count(self) -> int:
+        """The number of baskets."""
+        return self.short.count() + self.long_count
 
+    def product_counts(self) -> DataFrame:
+        """Each ``product_id`` with its number of ``baskets``."""
+        members = self.short.select(F.explode("products").alias("product_id")).union(self.long.select("product_id"))
+        return members.groupBy("product_id").agg(F.count("*").alias("baskets"))
 
-def _pairs_within(short_members: DataFrame) -> DataFrame:
-    return (
-        short_members.groupBy("basket")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-        .selectExpr("products", "posexplode(products) AS (place, product_b)")
-        .selectExpr("explode(slice(products, 1, place)) AS product_a", "product_b")
-    )
+
+def counted_pairs(baskets: Baskets, min_baskets: int, tile_size: int = SHORT_BASKET) -> DataFrame:
+    """Every pair ``product_a < product_b`` whose ``basket_count`` is at least ``min_baskets``, with ``baskets_a``
+    and ``baskets_b``, the number of baskets of each product."""
+    common = Lookup.of(baskets.product_counts().where(f"baskets >= {min_baskets}"))
+    pairs = _pairs_within(baskets.short, common)
+    if baskets.long_count:
+        long_members = join_lookup(baskets.long, common, "product_id", "left_semi")
+        pairs = _with_long_baskets(pairs, long_members, min_baskets, tile_size)
+    pairs = _summed(pairs).where(f"basket_count >= {min_baskets}")
+    if not common.is_small:
+        pairs = materialize(pairs)
+    pairs = join_lookup(pairs, common.renamed("product_a", "baskets_a"), "product_a")
+    return join_lookup(pairs, common.renamed("product_b", "baskets_b"), "product_b")
+
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*PAIR).agg(F.sum("basket_count").alias("basket_count"))
+
+
+def _pairs_within(short: DataFrame, common: Lookup) -> DataFrame:
+    """Products too rare to be in any wanted pair are dropped on the way, where that takes no shuffle."""
+
+    def without_rare(rows: DataFrame, column: str) -> DataFrame:
+        return join_lookup(rows, common.renamed(column, "baskets"), column, "left_semi") if common.is_small else rows
+
+    larger = without_rare(short.selectExpr("products", "posexplode(products) AS (place, product_b)"), "product_b")
+    pairs = larger.selectExpr("explode(slice(products, 1, place)) AS product_a", "product_b", "1L AS basket_count")
+    return without_rare(pairs, "product_a")
+
+
+def _with_long_baskets(short_pairs: DataFrame, members: DataFrame, min_baskets: int, tile_size: int) -> DataFrame:
+    """Partial counts that add up to the true count for every pair that reaches ``min_baskets``."""
+    sizes = members.groupBy("basket").agg(F.count("*").alias("basket_size"))
+    members = materialize(join_lookup(members, sizes, "basket"))
+    withheld = Lookup.of(_largest_baskets(members, min(min_baskets - 1, _MOST_WITHHELD)))
+    offered = join_lookup(members, withheld, "product_id", "left").where("array_contains(withheld, basket) IS NOT TRUE")
+    found = materialize(_summed(short_pairs.unionByName(_pairs_by_tile(offered, tile_size))))
+    return found.unionByName(_withheld_hits(found, withheld, members, min_baskets))
 
 
 def _largest_baskets(long_members: DataFrame, count: int) -> DataFrame:
@@ -74,17 +117,17 @@ def _pairs_by_tile(long_members: DataFrame, tile_size: int) -> DataFrame:
         .selectExpr("tile = other_tile AS same_tile", "other_products", "explode(products) AS one")
         .selectExpr("same_tile", "one", "explode(other_products) AS other")
         .where("NOT same_tile OR one < other")
-        .selectExpr("least(one, other) AS product_a", "greatest(one, other) AS product_b")
+        .selectExpr("least(one, other) AS product_a", "greatest(one, other) AS product_b", "1L AS basket_count")
     )
 
 
-def _withheld_hits(found: DataFrame, withheld: DataFrame, long_members: DataFrame, min_baskets: int) -> DataFrame:
+def _withheld_hits(found: DataFrame, withheld: Lookup, long_members: DataFrame, min_baskets: int) -> DataFrame:
     """One row per pair and basket that one of its products withheld and the other is in as well."""
     lookups = """concat(transform(by_a, basket -> struct(basket, product_b AS product_id)),
                         transform(array_except(by_b, by_a), basket -> struct(basket, product_a AS product_id)))"""
+    one_side = join_lookup(found, withheld.renamed("product_a", "by_a"), "product_a")
     return (
-        found.join(withheld.toDF("product_a", "by_a"), "product_a")
-        .join(withheld.toDF("product_b", "by_b"), "product_b")
+        join_lookup(one_side, withheld.renamed("product_b", "by_b"), "product_b")
         .where(f"basket_count + size(array_union(by_a, by_b)) >= {min_baskets}")
         .selectExpr(*PAIR, f"inline({lookups}) AS (basket, product_id)")
         .join(long_members, ["basket", "product_id"], "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.execution import materialize
+from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.ordering import running_totals
 
 # The fences lie 1.5 interquartile ranges outside the quartiles. A value must pass one by more than the
@@ -30,7 +31,7 @@ def with_standings(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """For each named, non-null numeric expression, add a struct that places the row among all rows:
     ``below`` have a smaller value, ``tied`` the same one (itself included), out of ``total``.
 
-    ``rows`` is read twice, so materialize it if it is costly.
+    ``rows`` is read several times, so materialize it if it is costly.
     """
     pairs = ", ".join(f"'{name}', CAST({value} AS DOUBLE)" for name, value in measures.items())
     stacked = rows.selectExpr(f"stack({len(measures)}, {pairs}) AS (measure, value)")
@@ -39,7 +40,8 @@ def with_standings(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
         standing = ranked.where(f"measure = '{name}'").selectExpr(
             "value", f"struct(copies_before AS below, copies AS tied, copies_total AS total) AS {name}"
         )
-        rows = rows.selectExpr("*", f"CAST({value} AS DOUBLE) AS value").join(standing, "value").drop("value")
+        measured = rows.selectExpr("*", f"CAST({value} AS DOUBLE) AS value")
+        rows = join_lookup(measured, Lookup.of_written(standing), "value").drop("value")
     return rows
 
 

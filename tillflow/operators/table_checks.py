@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.dates import wall_clock_seconds
 from tillflow.functions.money import money_sum_or_null
 from tillflow.functions.values import finite, labels_where
+from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.delta import near_batch, stored_ids
 from tillflow.operators.ordering import with_previous
 from tillflow.operators.records import comparable, dated, filled, priced, with_sale_time
@@ -23,7 +24,7 @@ def primary_key_violations(
     that isn't stored, so that a load would really try to insert it.
     """
     staged_ids = staged_headers.select(HEADER_KEY).union(staged_details.select(HEADER_KEY))
-    known = stored_ids(stored_headers, staged_ids).withColumn("known", F.lit(True))
+    known = Lookup.of(stored_ids(stored_headers, staged_ids).withColumn("known", F.lit(True)))
     taken = near_batch(stored_details, staged_details, DETAIL_KEY).selectExpr(
         f"{DETAIL_KEY} AS record_id", "true AS taken"
     )
@@ -35,12 +36,11 @@ def primary_key_violations(
     )
 
 
-def _staged_keys(rows: DataFrame, record_type: str, key: str, schema: Schema, known: DataFrame) -> DataFrame:
+def _staged_keys(rows: DataFrame, record_type: str, key: str, schema: Schema, known: Lookup) -> DataFrame:
     return (
-        rows.select(F.col(key).alias("record_id"), HEADER_KEY, comparable(schema).alias("version"))
-        .groupBy("record_id", HEADER_KEY, "version")
+        join_lookup(rows, known, HEADER_KEY, "left")
+        .groupBy(F.col(key).alias("record_id"), comparable(schema).alias("version"), "known")
         .count()
-        .join(known, HEADER_KEY, "left")
         .groupBy("record_id")
         .agg(
             F.lit(record_type).alias("record_type"),

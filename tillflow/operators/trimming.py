@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.execution import lookup_table, materialize
+from tillflow.execution import materialize
 from tillflow.functions.money import money_sum
+from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.quantiles import FENCE_REACH, FENCE_TOLERANCE, box_fences, outlier_side, ranked_values
 from tillflow.operators.records import priced
 from tillflow.schemas import ddl
@@ -33,11 +34,11 @@ def trim_store_amounts(headers: DataFrame, array_amounts: int = ARRAY_AMOUNTS) -
     """Per store: the passes that removed something, the amounts kept and removed, and the kept ones' range
     and mean. Stores with more than ``array_amounts`` amounts are never gathered in one task."""
     amounts = priced(headers, "store_id").select("store_id", "total_amount")
-    large_stores = lookup_table(amounts.groupBy("store_id").count().where(f"count > {array_amounts}"))
-    if large_stores.isEmpty():
+    large_stores = Lookup.of(amounts.groupBy("store_id").count().where(f"count > {array_amounts}"))
+    if large_stores.size == 0:
         return _trim_in_arrays(amounts)
-    small = _trim_in_arrays(amounts.join(large_stores, "store_id", "left_anti"))
-    return small.unionByName(_trim_across_tasks(amounts.join(large_stores, "store_id", "left_semi")))
+    small = _trim_in_arrays(join_lookup(amounts, large_stores, "store_id", "left_anti"))
+    return small.unionByName(_trim_across_tasks(join_lookup(amounts, large_stores, "store_id", "left_semi")))
 
 
 def _trim_in_arrays(amounts: DataFrame) -> DataFrame:
@@ -60,15 +61,15 @@ def _trim_across_tasks(amounts: DataFrame) -> DataFrame:
     """What a store keeps is always one run of its sorted amounts: ``kept_count`` of them after the
     ``skipped`` smallest. So the amounts are ranked once, and a pass only moves the two ends of that run."""
     ranked = materialize(ranked_values(amounts, ["store_id"], "total_amount"))
-    runs = lookup_table(
+    runs = materialize(
         ranked.where("copies_before = 0").selectExpr(
             "store_id", "0L AS skipped", "copies_total AS kept_count", "0 AS round_count", "true AS shrinking"
         )
     )
-    while not runs.where("shrinking").isEmpty():
-        runs = lookup_table(_shrink(ranked, runs.where("shrinking")).unionByName(runs.where("NOT shrinking")))
+    while (shrinking := Lookup.of_written(runs.where("shrinking"))).size > 0:
+        runs = materialize(_shrink(ranked, shrinking).unionByName(runs.where("NOT shrinking")))
     return (
-        _kept(ranked, runs)
+        _kept(ranked, Lookup.of_written(runs))
         .groupBy("store_id", "round_count", "kept_count")
         .agg(
             F.expr("max(copies_total) - kept_count AS removed_count"),
@@ -79,11 +80,11 @@ def _trim_across_tasks(amounts: DataFrame) -> DataFrame:
     )
 
 
-def _shrink(ranked: DataFrame, runs: DataFrame) -> DataFrame:
+def _shrink(ranked: DataFrame, runs: Lookup) -> DataFrame:
     state = ["store_id", "skipped", "kept_count", "round_count"]
     fenced_runs = box_fences(_kept(ranked, runs), state, skipped="skipped", size="kept_count")
     return (
-        _kept(ranked, fenced_runs)
+        _kept(ranked, Lookup(fenced_runs, runs.size))
         .where(F.isnull(outlier_side("value")))
         .groupBy("store_id")
         .agg(
@@ -95,5 +96,6 @@ def _shrink(ranked: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _kept(ranked: DataFrame, runs: DataFrame) -> DataFrame:
-    return ranked.join(runs, "store_id").where("copies_before >= skipped AND copies_before < skipped + kept_count")
+def _kept(ranked: DataFrame, runs: Lookup) -> DataFrame:
+    in_run = "copies_before >= skipped AND copies_before < skipped + kept_count"
+    return join_lookup(ranked, runs, "store_id").where(in_run)

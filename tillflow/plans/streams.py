@@ -14,7 +14,7 @@ from tillflow.streaming.reports import HourlyActivity, SalesByStore
 def stream_incremental_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The daily load as a stream of landing CSV deliveries; returns the rows that each one appended."""
     folder = output_folder(spark, output)
-    job = IncrementalLoad(working_copy(spark, data_dir, folder), folder)
+    job = IncrementalLoad(replay.inbox_of(folder), working_copy(spark, data_dir, folder), folder)
     replay.replay_as_csv(tables.feed(spark, data_dir), job)
     return job.result()
 

@@ -10,6 +10,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop checkpoint files once no DataFrame reads them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpoints are written and read with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # A load, and each micro-batch, repeats a few dozen plans. Keep their compiled code, and share it with streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Don't record a Python call site for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

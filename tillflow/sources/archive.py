@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.execution import materialize, with_column_once
 from tillflow.functions.csv_text import csv_fields, csv_lines, csv_name_line, csv_widths
 from tillflow.functions.values import present
+from tillflow.joins import join_lookup
 from tillflow.schemas import CSV_NAMES, HEADER_KEY, LINE_PARENT
 
 LARGE_FILE_BYTES = 4_000_000
@@ -73,7 +74,8 @@ def check_files(files: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(landed_at, file_id)).file_id AS original_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    return checked.join(originals, "digest", "left").selectExpr(*findings, "nullif(original_id, file_id) AS copy_of")
+    compared = join_lookup(checked, originals, "digest", "left")
+    return compared.selectExpr(*findings, "nullif(original_id, file_id) AS copy_of")
 
 
 def unique_column_names(files: DataFrame) -> DataFrame:

@@ -1,43 +1,67 @@
 """The landing folder: one subfolder of CSV files per delivery, named ``delivery_date=YYYY-MM-DD``.
 
-A delivery is one export, perhaps in several parts that all start with the same name line. Its folder
-should appear whole, for example by being written elsewhere and then moved in.
+A delivery is one export, perhaps in several parts that each start with a name line. Its folder should
+appear whole, for example by being written elsewhere and then moved in.
 """
 
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.execution import task_count
+from tillflow.functions.csv_text import is_whole_record
 from tillflow.schemas import CSV_NAMES, HEADER_KEY, LINE_PARENT
-from tillflow.sources.csv_tables import READ_OPTIONS, WRITE_OPTIONS
-from tillflow.sources.storage import first_line, matching
+from tillflow.sources.csv_tables import DIALECT, READ_OPTIONS, WRITE_OPTIONS
+from tillflow.sources.storage import data_files, first_line, matching, without_wildcards
 
 # The export joins two tables, so its name line has TransactionID twice.
 USUAL_NAME_LINE = tuple(CSV_NAMES[HEADER_KEY if column == LINE_PARENT else column] for column in CSV_NAMES)
+# A part above this size is more than one task's work.
+LARGE_PART_BYTES = 256 * 2**20
 
 _FOLDER = re.compile(r"(?P<landing>.*)/delivery_date=(?P<day>\d{4}-\d\d-\d\d)/?")
 
 
+@dataclass(frozen=True)
+class Part:
+    """One CSV file: its size in bytes and the fields of its name line."""
+
+    path: str
+    size: int
+    names: tuple[str, ...]
+
+    @property
+    def is_large(self) -> bool:
+        """Whether the file should be shared out among tasks."""
+        return self.size > LARGE_PART_BYTES
+
+
 @dataclass(frozen=True)
 class Delivery:
-    """One fetched export: where it lies, the day it came, and the fields of its name line."""
+    """One fetched export: where it lies, the day it came, and those of its files that have a name line."""
 
     location: str
     day: date
-    names: tuple[str, ...]
+    parts: tuple[Part, ...]
 
     @property
     def missing_columns(self) -> list[str]:
-        """Those of the twelve columns that the export lacks."""
-        found = column_positions(self.names)
-        return [name for column, name in CSV_NAMES.items() if column not in found]
+        """Those of the twelve columns that a part lacks; all of them if there is no part."""
+        layouts = [column_positions(part.names) for part in self.parts] or [{}]
+        return [name for column, name in CSV_NAMES.items() if any(column not in layout for layout in layouts)]
+
+    @property
+    def is_usual(self) -> bool:
+        """Whether ``stream_deliveries`` is fit to read it: no part is large or has another name line."""
+        return all(part.names == USUAL_NAME_LINE and not part.is_large for part in self.parts)
 
 
 def column_positions(names: Sequence[str]) -> dict[str, int]:
@@ -51,9 +75,15 @@ def column_positions(names: Sequence[str]) -> dict[str, int]:
 
 
 def open_delivery(spark: SparkSession, location: str, day: date | None = None) -> Delivery:
-    """Look at a CSV file or folder. Without ``day``, the folder's name gives it, or else it is today."""
-    name_line = first_line(spark, location) or ""
-    return Delivery(location, day or _day_in_name(location) or date.today(), tuple(next(csv.reader([name_line]))))
+    """Read the name lines of a CSV file or folder. Without ``day``, the folder's name gives it, or else it is today."""
+    sizes = data_files(spark, location)
+
+    def open_part(path: str) -> Part:
+        return Part(path, sizes[path], tuple(next(csv.reader([first_line(spark, path)]))))
+
+    with ThreadPoolExecutor() as pool:
+        parts = tuple(part for part in pool.map(open_part, sizes) if part.names)
+    return Delivery(location, day or _day_in_name(location) or date.today(), parts)
 
 
 def delivery_folders(spark: SparkSession, landing: str) -> dict[date, str]:
@@ -65,30 +95,25 @@ def read_deliveries(spark: SparkSession, deliveries: Sequence[Delivery]) -> Data
     """The raw rows of deliveries that have all twelve columns, in whatever order.
 
     Besides the feed's columns there is ``over_long``, true where a record has a value beyond the last name.
-    Deliveries of one landing folder that share a name line are read in one scan.
+    Parts in one landing folder that share a name line are read in one scan.
     """
-    scans = []
     alike = defaultdict(list)
     for delivery in deliveries:
-        if _day_in_name(delivery.location) == delivery.day:
-            alike[_FOLDER.fullmatch(delivery.location)["landing"], delivery.names].append(delivery.location)
-        else:
-            records = spark.read.options(**READ_OPTIONS).csv(delivery.location, _all_text(delivery.names))
-            scans.append(_by_name(records, delivery.names, F.lit(delivery.day)))
-    for (landing, names), locations in alike.items():
-        reader = spark.read.options(**READ_OPTIONS, basePath=landing)
-        records = reader.csv(locations, f"{_all_text(names)}, delivery_date date")
-        scans.append(_by_name(records, names, F.col("delivery_date")))
+        in_landing = _day_in_name(delivery.location) == delivery.day
+        dated_by = _FOLDER.fullmatch(delivery.location)["landing"] if in_landing else delivery.day
+        for part in delivery.parts:
+            alike[dated_by, part.names].append(part)
+    scans = (scan for (dated_by, _), parts in alike.items() for scan in _scans(spark, parts, dated_by))
     return reduce(DataFrame.unionByName, scans)
 
 
-def stream_deliveries(spark: SparkSession, landing: str, names: Sequence[str] = USUAL_NAME_LINE) -> DataFrame:
-    """The same rows as a stream, for deliveries whose name line is ``names``.
+def stream_deliveries(spark: SparkSession, landing: str) -> DataFrame:
+    """The same rows as a stream. Columns are taken by position, so only usual deliveries are read right.
 
     A micro-batch takes every file that has landed since the last one, so it never holds part of a delivery.
     """
-    records = spark.readStream.options(**READ_OPTIONS).csv(landing, f"{_all_text(names)}, delivery_date date")
-    return _by_name(records, names, F.col("delivery_date"))
+    schema = f"{_all_text(USUAL_NAME_LINE)}, delivery_date date"
+    return _by_name(spark.readStream.options(**READ_OPTIONS).csv(landing, schema), USUAL_NAME_LINE)
 
 
 def land_feed(feed: DataFrame, landing: str) -> None:
@@ -98,6 +123,43 @@ def land_feed(feed: DataFrame, landing: str) -> None:
     exports.write.options(**WRITE_OPTIONS).partitionBy("delivery_date").csv(landing)
 
 
+def _scans(spark: SparkSession, parts: list[Part], dated_by: str | date) -> Iterator[DataFrame]:
+    """Read parts with one name line, dated by their folders in a landing folder or else by a given day.
+
+    A large part is cut at its line breaks and read by many tasks. If a break may lie inside a quoted value, one task
+    has to find the records, and deals them out before the far costlier typing.
+    """
+
+    def scan(chosen: list[Part], multi_line: bool) -> DataFrame:
+        names, reader = chosen[0].names, spark.read.options(**DIALECT, multiLine=multi_line)
+        if isinstance(dated_by, date):
+            records = reader.csv(_paths(chosen), _all_text(names)).withColumn("delivery_date", F.lit(dated_by))
+        else:
+            records = reader.option("basePath", dated_by).csv(_paths(chosen), f"{_all_text(names)}, delivery_date date")
+        return _by_name(records, names)
+
+    if small := [part for part in parts if not part.is_large]:
+        yield scan(small, multi_line=True)
+    if large := [part for part in parts if part.is_large]:
+        uncuttable = _uncuttable(spark, large)
+        if cuttable := [part for part in large if part not in uncuttable]:
+            yield scan(cuttable, multi_line=False)
+        if uncuttable:
+            yield scan(uncuttable, multi_line=True).repartition(task_count(spark))
+
+
+def _uncuttable(spark: SparkSession, parts: list[Part]) -> list[Part]:
+    """The parts with a line that isn't plainly a whole record. This scan can always be cut."""
+    doubtful_lines = spark.read.text(_paths(parts)).where(~is_whole_record("value"))
+    found = set(doubtful_lines.selectExpr("_metadata.file_size AS size").distinct().collect())
+    # Spark spells paths in its own way. Going by size can only add a part, which is then read the safe way.
+    return [part for part in parts if (part.size,) in found]
+
+
+def _paths(parts: list[Part]) -> list[str]:
+    return [without_wildcards(part.path) for part in parts]
+
+
 def _day_in_name(location: str) -> date | None:
     match = _FOLDER.fullmatch(location)
     return date.fromisoformat(match["day"]) if match else None
@@ -108,9 +170,9 @@ def _all_text(names: Sequence[str]) -> str:
     return ", ".join(f"field_{position} string" for position in range(len(names) + 1))
 
 
-def _by_name(records: DataFrame, names: Sequence[str], day: Column) -> DataFrame:
+def _by_name(records: DataFrame, names: Sequence[str]) -> DataFrame:
     positions = column_positions(names)
-    return records.withColumn("delivery_date", day).selectExpr(
+    return records.selectExpr(
         *(f"field_{positions[column]} AS {column}" for column in CSV_NAMES),
         "delivery_date",
         f"field_{len(names)} IS NOT NULL AS over_long",

@@ -1,22 +1,28 @@
 """Paths on any file system that Spark can reach (local, HDFS, object stores), and the shared work folder."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 from tillflow.functions.csv_text import BYTE_ORDER_MARK
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach, as named in ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
     return context.getCheckpointDir()
@@ -77,27 +83,27 @@ def move_into(spark: SparkSession, location: str, folder: str) -> None:
         raise OSError(f"Could not move {location} into {folder}")
 
 
-def first_line(spark: SparkSession, location: str) -> str | None:
-    """The first non-empty line of a text file, or of the data files in a folder; None if there is none."""
+def data_files(spark: SparkSession, location: str) -> dict[str, int]:
+    """The path and size of a file, or of each file in a folder that Spark doesn't count as hidden."""
     system, path = _locate(spark, location)
-    files = system.listStatusIterator(path)
-    while files.hasNext():
-        file = files.next().getPath()
-        if not file.getName().startswith(("_", ".")) and (line := _first_line_of_file(spark, system, file)):
-            return line
-    return None
+    files = ((status.getPath(), status.getLen()) for status in system.listStatus(path))
+    return {file.toString(): size for file, size in files if not file.getName().startswith(("_", "."))}
 
 
-def _first_line_of_file(spark: SparkSession, system, file) -> str | None:
-    stream = system.open(file)
+def without_wildcards(location: str) -> str:
+    """The path as Spark's readers must be given it, which take brackets and the like for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def first_line(spark: SparkSession, location: str) -> str:
+    """The first non-empty line of a text file, compressed or not; empty if there is none."""
+    system, file = _locate(spark, location)
     codec = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf()).getCodec(file)
+    stream = system.open(file)
     text = _java(spark, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
-    reader = _java(spark, "java.io.BufferedReader")(text)
-    try:
+    with closing(_java(spark, "java.io.BufferedReader")(text)) as reader:
         lines = (line.removeprefix(BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
-        return next(filter(None, lines), None)
-    finally:
-        reader.close()
+        return next(filter(None, lines), "")
 
 
 def _locate(spark: SparkSession, location: str):

@@ -1,5 +1,6 @@
 """The tables that loads write to."""
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,9 @@ class Table:
         columns = [
             f"CAST({'NULL' if name in omitted else name} AS {kind}) AS {name}" for name, kind in self.schema.items()
         ]
-        rows.selectExpr(*columns).write.mode("append").parquet(self.path)
+        # A commit takes in all finished tasks of its attempt number, even those that a killed append left behind.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
+        rows.selectExpr(*columns).write.options(**own_attempt).mode("append").parquet(self.path)
 
 
 class Warehouse:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.values import nulls_last_sql
-from tillflow.loads.daily import load_feed, logged_days
+from tillflow.loads import daily
 from tillflow.operators.feed import delivered_on, sound_lines, stored_form
 from tillflow.operators.records import as_records
 from tillflow.schemas import DETAIL_KEY, HEADER_KEY, HEADERS
@@ -14,18 +14,24 @@ from tillflow.streaming.job import StreamJob
 
 
 class IncrementalLoad(StreamJob):
-    """The daily load over a stream of whole deliveries, such as ``sources.landing.stream_deliveries``.
+    """The daily load over ``sources.landing.stream_deliveries`` of a landing folder.
 
     The warehouse itself is the state. A rejected delivery is logged and the stream goes on. A replayed
     micro-batch skips the deliveries that the run log has, and completes any other.
     """
 
-    def __init__(self, warehouse: Warehouse, folder: str) -> None:
+    def __init__(self, landing: str, warehouse: Warehouse, folder: str) -> None:
         super().__init__(warehouse.spark, folder)
+        self.landing = landing
         self.warehouse = warehouse
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        load_feed(rows.where(~delivered_on(logged_days(self.warehouse))), self.warehouse)
+        """If the declared schema doesn't suit a delivery that waits, all that wait are read again by name."""
+        pending = daily.pending_deliveries(self.landing, self.warehouse)
+        if not all(delivery.is_usual for delivery in pending):
+            daily.load_deliveries(pending, self.warehouse)
+        elif pending:
+            daily.load_feed(rows.where(delivered_on(delivery.day for delivery in pending)), self.warehouse)
 
     def result(self) -> DataFrame:
         """The headers and details that deliveries have added, each with its ``delivery_date``."""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.execution import lookup_table, materialize
+from tillflow.execution import materialize
 from tillflow.functions.values import is_present_sql
+from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.amounts import OUTLIER_COLUMNS, store_fences
 from tillflow.operators.delta import unseen
 from tillflow.operators.feed import delivered_on, read_lines, sound_lines
@@ -76,7 +77,7 @@ class LateLines(StreamJob):
         seen = materialize(rows)
         transactions = seen.where(f"{DETAIL_KEY} IS NULL").selectExpr(HEADER_KEY, "first_day AS transaction_delivery")
         lines = seen.where(f"{DETAIL_KEY} IS NOT NULL").selectExpr(HEADER_KEY, DETAIL_KEY, "first_day AS line_delivery")
-        timed = lines.join(transactions, HEADER_KEY).selectExpr(
+        timed = join_lookup(lines, Lookup.of_written(transactions), HEADER_KEY).selectExpr(
             "*", "datediff(line_delivery, transaction_delivery) AS days_late"
         )
         self.alerts.append(timed.where("days_late > 0"), batch)
@@ -95,7 +96,8 @@ class AmountAlerts(StreamJob):
     def __init__(self, stored_headers: DataFrame, folder: str, min_amounts: int = 5) -> None:
         super().__init__(stored_headers.sparkSession, folder)
         self.stored_headers = stored_headers
-        self.fences = lookup_table(store_fences(stored_headers).where(f"value_count >= {min_amounts}"))
+        fences = Lookup.of(store_fences(stored_headers).where(f"value_count >= {min_amounts}"))
+        self.fences = F.broadcast(fences.rows) if fences.is_small else fences.rows
         self.alerts = BatchedTable(self.spark, f"{folder}/amount_alerts", _ALERTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -15,6 +15,11 @@ from tillflow.sources.storage import make_folder, matching, move_into
 from tillflow.streaming.job import StreamJob
 
 
+def inbox_of(job_folder: str) -> str:
+    """The folder in which a replay lets the job's input arrive."""
+    return f"{job_folder}/inbox"
+
+
 def replay_as_csv(feed: DataFrame, job: StreamJob, waves: int = 2) -> None:
     """Hand the job whole CSV deliveries in date order, as they would land."""
     land_feed(feed, _waiting(job))
@@ -43,7 +48,7 @@ def _parquet_stream(job: StreamJob, schema: Schema) -> Callable[[str], DataFrame
 
 
 def _run_in_waves(job: StreamJob, waves: int, open_stream: Callable[[str], DataFrame]) -> None:
-    inbox = f"{job.folder}/inbox"
+    inbox = inbox_of(job.folder)
     make_folder(job.spark, inbox)
     parts = matching(job.spark, f"{_waiting(job)}/*=*")
     for wave in range(waves):
