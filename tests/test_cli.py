@@ -1,14 +1,16 @@
 """The command line, and the choice of the shared folder."""
 
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import table_rows
+from tests.support import table_rows, write_tables
 from tillflow.cli import main
 from tillflow.plans.catalog import all_jobs
 from tillflow.sources.landing import USUAL_NAME_LINE
 from tillflow.sources.storage import shared_folder
+from tillflow.sources.warehouse import SIDE_TABLES
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -35,6 +37,42 @@ def test_loading_reports_each_delivery_and_signals_a_rejection(tmp_path, capsys)
     assert table_rows(tmp_path / "report", "result") == [(7, 2, 10.0)]
 
 
+def test_a_rejected_delivery_is_salvaged_and_a_compaction_keeps_every_table(tmp_path, capsys):
+    export, warehouse = tmp_path / "export.csv", write_tables(tmp_path / "tables", stores=[(7, "Alder")])
+    export.write_text(f"{','.join(USUAL_NAME_LINE)}\n1,7,,2024-05-01,5,10,1\n2,7,,2024-05-01,6,20,3\n")
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    assert main(["compact", warehouse, first]) == 0
+    for command in ("load", "salvage"):
+        assert main([command, str(export), first, "--day", "2024-05-02"]) == 1
+    assert main(["compact", first, second]) == 0
+    assert main(["export", second, str(tmp_path / "months"), "--months", "2024-05"]) == 0
+
+    assert capsys.readouterr().out.splitlines() == [
+        "2024-05-02 id_mismatch: +0 headers, +0 details",
+        "purchases: 1 broken, 1 loaded",
+        "folder=2024-05 line_count=1 transaction_count=1 header_total=5.0 line_total=0.0",
+    ]
+    for name in SIDE_TABLES:
+        assert table_rows(second, name) == table_rows(first, name) != []
+
+
+def test_a_warehouse_is_filled_from_the_archive_and_then_corrected_by_a_batch(tmp_path, capsys):
+    archived = f"{','.join(USUAL_NAME_LINE)}\n1,7,,,5,10,1\n"
+    tables = write_tables(
+        tmp_path / "tables",
+        landed_files=[(1, "export.csv", datetime(2024, 5, 1), archived)],
+        staged_transactions=[(1, 7, None, None, 9.0), (2, 7, None, None, 4.0)],
+        staged_details=[(11, 1, *[None] * 5), (20, 2, *[None] * 5)],
+    )
+    warehouse = str(tmp_path / "warehouse")
+    for command in ("first-load", "load-batch", "load-batch", "add-late-lines"):
+        assert main([command, tables, warehouse]) == 0
+    assert main(["merge", tables, warehouse, str(tmp_path / "next")]) == 0
+
+    printed = ["loaded", "loaded", "nothing_new", "+1 details", "headers: 1 kept, 1 updated", "details: 3 kept"]
+    assert capsys.readouterr().out.splitlines() == printed
+
+
 def test_charts_are_published(odd_dir, tmp_path, capsys):
     assert main(["charts", odd_dir, str(tmp_path)]) == 0
     assert sorted(capsys.readouterr().out.split()) == sorted(map(str, tmp_path.iterdir()))

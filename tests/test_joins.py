@@ -19,7 +19,7 @@ KEYS = {"key": "bigint"}
 def test_a_lookup_gives_the_rows_of_a_plain_join(request, session, how):
     spark = request.getfixturevalue(session)
     key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE int(id) END AS key"
-    rows = spark.range(400, numPartitions=6).selectExpr(key, "id % 3 AS value")
+    rows = spark.range(4000, numPartitions=6).selectExpr(key, "id % 3 AS value")
     entries = [(7, "a"), (7, "b"), (3, "c"), (None, "d"), (2**32 + 7, "e")]
     table = frame(spark, entries, {**KEYS, "name": "string"})
     joined, plain = join_lookup(rows, table, "key", how), rows.join(table, "key", how)

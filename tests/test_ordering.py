@@ -47,6 +47,22 @@ def test_previous_rows_are_found_across_slices_but_not_across_groups(rows):
     assert len({row.task for row in placed if row.group_no == 2}) > 1
 
 
+def test_the_latest_value_is_carried_through_slices_that_have_none(rows):
+    marked = rows.selectExpr("*", "IF(place IN (1, 20), place, NULL) AS mark")
+    expected = [
+        (group, place, max((mark for mark in (1, 20) if mark < place), default=None))
+        for group, size in GROUP_SIZES.items()
+        for place in range(size)
+    ]
+    carried = ordering.with_latest(marked, ["group_no"], ["place"], "mark")
+    assert_same_rows(carried.select("group_no", "place", "latest"), expected)
+
+
+def test_positions_follow_the_order_of_the_whole_table(rows):
+    expected = [(*row, position) for position, row in enumerate(sorted(rows.collect(), reverse=True), start=1)]
+    assert_same_rows(ordering.with_position(rows, [rows.group_no.desc(), rows.place.desc()], "position"), expected)
+
+
 def test_quantiles_agree_with_numpy(rows, weights):
     fractions = [0.0, 0.1, 0.25, 0.5, 0.99, 1.0]
     ranked = quantiles.ranked_values(rows, ["group_no"], "weight")

@@ -131,8 +131,9 @@ def test_upsert_sets_rows_aside_leaves_the_warehouse_alone_and_is_repeatable(spa
     again = corrections.upsert_batch(headers, details, Warehouse(spark, first), second)
     for rows, before in zip(again, (merged_headers, merged_details)):
         assert_same_rows(rows, before.replace(["inserted", "updated"], "kept"))
-    with pytest.raises(ValueError, match="another folder"):
-        corrections.upsert_batch(headers, details, warehouse, f"file:{warehouse.folder}/")
+    for other_warehouse in (f"file:{warehouse.folder}/", second):
+        with pytest.raises(ValueError, match="another folder"):
+            corrections.upsert_batch(headers, details, warehouse, other_warehouse)
 
 
 def test_late_lines_are_appended_once(spark, warehouse):

@@ -1,19 +1,24 @@
 """Maintained tables and exports: what lies on disk, and what running again does to it."""
 
 import csv
+from datetime import date
+from itertools import batched, cycle
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from tests.support import Stop, assert_same_rows, data_files, frame, run_sql, stop_at, table_rows
+from tillflow.functions.csv_text import BYTE_ORDER_MARK
 from tillflow.loads import exports
 from tillflow.loads.derived import DailySummary, HeaderHistory
 from tillflow.operators.feed import delivered_on
 from tillflow.plans import loading, sales, upkeep
 from tillflow.plans.plain_sql import plain_sql
-from tillflow.schemas import DETAILS, HEADERS
+from tillflow.schemas import DETAILS, FEED, HEADERS
 from tillflow.sources import tables
 from tillflow.sources.batched import KeyedTable
+from tillflow.sources.landing import land_feed, open_delivery, read_deliveries
 
 PAIRS = {"key": "bigint", "value": "string"}
 
@@ -68,6 +73,27 @@ def test_exported_csv_is_plain_csv_and_replaces_the_earlier_export(spark, tmp_pa
         assert list(csv.reader(lines)) == [list(HEADERS), [str(2**63 - 1), "", "5", text, "0.1"]]
 
 
+def awkward_texts(count: int) -> list[str]:
+    """Made-up texts of the characters that CSV readers and writers treat specially."""
+    random = Random(0)
+    characters = "a7 ,\"'\\#\t\r\n\0\x1a\x85\N{LINE SEPARATOR}\N{SHOPPING TROLLEY}" + BYTE_ORDER_MARK
+    return ["".join(random.choices(characters, k=random.randrange(1, 5))) for _ in range(count)]
+
+
+def test_any_date_text_and_amount_survives_the_export(spark, tmp_path):
+    amounts = cycle([-0.0, 5e-324, 1.7976931348623157e308, float("nan"), float("inf"), float("-inf"), None])
+    rows = [(key, None, None, text, next(amounts)) for key, text in enumerate(awkward_texts(5000))]
+    headers, _ = exports.export_csv(frame(spark, rows, HEADERS), frame(spark, [], DETAILS), str(tmp_path))
+    assert sorted(repr(tuple(row)) for row in headers.collect()) == sorted(map(repr, rows))
+
+
+def test_any_feed_text_survives_being_landed(spark, tmp_path):
+    rows = [(*texts, date(2024, 5, 1)) for texts in batched(awkward_texts(60_000), 12)]
+    land_feed(frame(spark, rows, FEED), f"{tmp_path}/landing")
+    landed = read_deliveries(spark, [open_delivery(spark, f"{tmp_path}/landing/delivery_date=2024-05-01")])
+    assert_same_rows(landed, [(*row, False) for row in rows])
+
+
 def test_normalizing_writes_each_sound_delivery_and_lists_the_others(spark, odd_dir, tmp_path):
     loading.normalize_feed(spark, odd_dir, str(tmp_path))
     statuses = {row[0]: row[2] for row in run_sql(odd_dir, plain_sql("etl_run_report"))[1]}

@@ -9,7 +9,7 @@ import pytest
 from tests import odd_tables
 from tests.support import assert_same_rows, run_sql, write_tables
 from tillflow.operators import delta
-from tillflow.plans import assortment, distributions, raw_data, sales
+from tillflow.plans import assortment, distributions, integrity, raw_data, sales
 from tillflow.plans.plain_sql import plain_sql
 from tillflow.sources import tables
 
@@ -80,6 +80,19 @@ def test_a_withdrawal_is_told_from_a_day_that_ages_out(spark, tmp_path):
     assert withdrawn.collect() == [(5, date(2024, 5, 6), days[0], days[1])]
 
 
+def test_a_refund_is_matched_to_its_customers_last_purchase_before_it(spark, tmp_path):
+    # Customer, day of May, quantity and unit price.
+    lines = [(1, 1, 1, 10.0), (1, 3, 2, 8.0), (1, 3, -1, 8.0), (1, 9, -1, 10.0), (2, 9, -1, 10.0), (2, 10, 1, 10.0)]
+    folder = write_tables(
+        tmp_path,
+        stored_transactions=[(key, 1, line[0], f"2024-05-{line[1]:02}", None) for key, line in enumerate(lines)],
+        stored_details=[(key, key, 5, None, line[2], None, line[3]) for key, line in enumerate(lines)],
+    )
+    found = integrity.refund_matches(spark, folder).drop("customer_id", "product_id", "refunded_price")
+    expected = [(2, 1, 8.0, 0, "matched"), (3, 1, 8.0, 6, "overpaid"), (4, None, None, None, "no_purchase")]
+    assert_same_rows(found, expected)
+
+
 def plan_of(rows, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
@@ -103,6 +116,12 @@ def test_dates_are_parsed_once_although_undated_rows_are_dropped(spark, shop, ca
     assert len(re.findall(r"try_cast\(", plan)) == 1
 
 
+def test_the_code_that_types_the_feed_is_short_enough_for_the_jvm_to_compile(spark, shop, capsys):
+    # A longer method is interpreted, which makes typing about three times as slow.
+    raw_data.cast_types(spark, shop).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.parametrize("job", [assortment.top_products_per_store, distributions.items_amount_sample])
 def test_top_rows_are_cut_before_a_store_is_gathered(spark, sample_dir, capsys, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, sample_dir), capsys))

@@ -1,4 +1,4 @@
-"""The command line: load deliveries into a warehouse, publish the charts, or run any job by name."""
+"""The command line: fill and maintain a warehouse, publish from it, or run any job by name."""
 
 import argparse
 import inspect
@@ -6,17 +6,20 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from tillflow.loads import daily, exports
+from pyspark.sql import DataFrame
+
+from tillflow.loads import batch, corrections, daily, exports, first_load, quarantine
+from tillflow.operators.offers import SET_ASIDE
 from tillflow.plans import catalog
 from tillflow.session import build_session
-from tillflow.sources.landing import stream_deliveries
-from tillflow.sources.tables import save, table_path
+from tillflow.sources.landing import open_delivery, read_deliveries, stream_deliveries
+from tillflow.sources.tables import landed_files, save, staged_details, staged_headers, table_path
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.loading import IncrementalLoad
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a delivery was rejected, so that a scheduler can alert."""
+    """Run one command. The exit status is 1 if any input was rejected, so that a scheduler can alert."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     return options.command(options) or 0
@@ -33,11 +36,19 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument)
         return subparser
 
-    load = command("load", _load, "delivery", "warehouse")
-    load.add_argument("--day", type=date.fromisoformat, help="default: the date in the folder name, or else today")
+    for name, action in (("load", _load), ("salvage", _salvage)):
+        load = command(name, action, "delivery", "warehouse")
+        load.add_argument("--day", type=date.fromisoformat, help="default: the date in the folder name, or else today")
     command("catch-up", _catch_up, "landing", "warehouse")
     watch = command("watch", _watch, "landing", "warehouse")
     watch.add_argument("--every", help='how often to look, such as "5 minutes"; default: load what is there and stop')
+    command("first-load", _first_load, "data_dir", "warehouse")
+    command("load-batch", _load_batch, "data_dir", "warehouse")
+    command("add-late-lines", _add_late_lines, "data_dir", "warehouse")
+    command("merge", _merge, "data_dir", "warehouse", "target")
+    command("compact", _compact, "warehouse", "target")
+    export = command("export", _export, "warehouse", "output")
+    export.add_argument("--months", nargs="+", metavar="YYYY-MM", help="default: all")
     command("charts", _charts, "data_dir", "output")
     command("jobs", _jobs)
     run = command("run", _run)
@@ -49,19 +60,64 @@ def _parser() -> argparse.ArgumentParser:
 
 def _load(options: argparse.Namespace) -> int:
     """Load one CSV delivery into a warehouse."""
-    return _report([daily.load_delivery(options.delivery, Warehouse(build_session(), options.warehouse), options.day)])
+    return _report([daily.load_delivery(options.delivery, _warehouse(options), options.day)])
+
+
+def _salvage(options: argparse.Namespace) -> int:
+    """Load the sound purchases of one CSV delivery and put the others in quarantine."""
+    warehouse = _warehouse(options)
+    feed = read_deliveries(warehouse.spark, [open_delivery(warehouse.spark, options.delivery, options.day)])
+    counts = _print_counts(quarantine.load_with_quarantine(feed, warehouse), "outcome", "purchases")
+    return int(not counts.keys().isdisjoint(SET_ASIDE))
 
 
 def _catch_up(options: argparse.Namespace) -> int:
     """Load all deliveries of a landing folder that the warehouse hasn't seen."""
-    return _report(daily.load_pending(options.landing, Warehouse(build_session(), options.warehouse)))
+    return _report(daily.load_pending(options.landing, _warehouse(options)))
 
 
 def _watch(options: argparse.Namespace) -> None:
     """Load deliveries as a stream, as they land."""
-    spark = build_session()
-    job = IncrementalLoad(options.landing, Warehouse(spark, options.warehouse), f"{options.warehouse}/stream")
-    job.start(stream_deliveries(spark, options.landing), options.every).awaitTermination()
+    job = IncrementalLoad(options.landing, _warehouse(options), f"{options.warehouse}/stream")
+    job.start(stream_deliveries(job.spark, options.landing), options.every).awaitTermination()
+
+
+def _first_load(options: argparse.Namespace) -> int:
+    """Fill a new warehouse from a data folder's archive of CSV files."""
+    warehouse = _warehouse(options)
+    return _report_batch(first_load.load_archive(landed_files(warehouse.spark, options.data_dir), warehouse))
+
+
+def _load_batch(options: argparse.Namespace) -> int:
+    """Append the unseen purchases of a data folder's staged batch."""
+    return _report_batch(batch.load_batch(*_staged_batch(options), _warehouse(options)))
+
+
+def _add_late_lines(options: argparse.Namespace) -> None:
+    """Append the lines of a data folder's staged batch that stored purchases lack."""
+    warehouse = _warehouse(options)
+    lines = corrections.append_late_lines(staged_details(warehouse.spark, options.data_dir), warehouse)
+    print(f"+{lines.count()} details")
+
+
+def _merge(options: argparse.Namespace) -> None:
+    """Merge a data folder's staged batch, corrections included, into the warehouse's next generation."""
+    headers, details = corrections.upsert_batch(*_staged_batch(options), _warehouse(options), options.target)
+    _print_counts(headers, "merge_action", "headers")
+    _print_counts(details, "merge_action", "details")
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Write the warehouse's next generation as few files in key order."""
+    _warehouse(options).compact_to(options.target)
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Export flat lines in one folder per month, and print the control totals."""
+    warehouse = _warehouse(options)
+    exports.export_months(warehouse.headers.read(), warehouse.details.read(), options.output, options.months)
+    for totals in sorted(exports.control_totals(warehouse.spark, options.output).collect()):
+        print(*(f"{name}={value}" for name, value in totals.asDict().items()))
 
 
 def _charts(options: argparse.Namespace) -> None:
@@ -90,6 +146,26 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.warehouse)
+
+
+def _staged_batch(options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    spark = build_session()
+    return staged_headers(spark, options.data_dir), staged_details(spark, options.data_dir)
+
+
+def _print_counts(rows: DataFrame, column: str, noun: str) -> dict[str, int]:
+    counts = dict(sorted(rows.groupBy(column).count().collect()))
+    print(f"{noun}:", ", ".join(f"{count} {label}" for label, count in counts.items()) or "none")
+    return counts
+
+
+def _report_batch(outcome: batch.BatchOutcome) -> int:
+    print(outcome.status, *outcome.reasons, sep="\n  ")
+    return int(outcome.status == "refused")
+
+
 def _report(outcomes: Sequence[daily.Outcome]) -> int:
     for outcome in outcomes:
         added = f"+{outcome.headers_added} headers, +{outcome.details_added} details"

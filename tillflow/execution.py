@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import Schema, ddl
-from tillflow.sources.storage import shared_folder
+from tillflow.sources.storage import is_local, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,8 +31,13 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle starts with, and at least one per core."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The size of a stage that Spark can't adapt: the session's shuffle partitions, and at least one task per core.
+
+    On one machine, Spark's default of 200 partitions is passed over.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting, "1") if is_local(spark) else spark.conf.get(setting)
+    return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: Schema) -> DataFrame:

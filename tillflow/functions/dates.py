@@ -48,7 +48,12 @@ def strip_space(text: str) -> Column:
 
 def format_seconds(moment: str) -> Column:
     """``YYYY-MM-DD HH:MM:SS``, the fraction cut. ``date_format`` would go through the session's zone."""
-    return F.expr(f"substring(CAST({moment} AS STRING), 1, 19)")
+    return F.expr(format_seconds_sql(moment))
+
+
+def format_seconds_sql(moment: str) -> str:
+    """``format_seconds`` as SQL text."""
+    return f"substring(CAST({moment} AS STRING), 1, 19)"
 
 
 def day_of(moment: str) -> Column:

@@ -1,6 +1,6 @@
 """Reading and comparing single values. Bad text gives null, never an error."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -81,12 +81,14 @@ def finite_sql(number: str) -> str:
     return f"CASE WHEN abs({number}) < double('infinity') THEN {number} END"
 
 
-def varies_sql(column: str) -> str:
+def varies_sql(column: str, compared_as: Callable[[str], str] = str) -> str:
     """An aggregate as SQL text: whether the column has more than one value, null being a value.
 
-    Unlike a distinct count, this needs no second shuffle and combines before the first.
+    Unlike a distinct count, this needs no second shuffle and combines before the first. ``compared_as`` may coarsen
+    the values if it keeps their order; it is applied to the two extremes only.
     """
-    return f"(count({column}) > 0 AND (count({column}) < count(*) OR min({column}) != max({column})))"
+    extremes_differ = f"{compared_as(f'min({column})')} != {compared_as(f'max({column})')}"
+    return f"(count({column}) > 0 AND (count({column}) < count(*) OR {extremes_differ}))"
 
 
 def labels_where(conditions: Mapping[str, str]) -> Column:

@@ -17,7 +17,7 @@ BROADCAST_SETTING = "spark.tillflow.broadcastRows"
 BROADCAST_ROWS = 1_000_000
 
 _SLICES_PER_TASK = 4
-_MOST_SLICES = 100_000
+_SAMPLED_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     a random number it is the same when a lost task runs again.
     """
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot_keys = F.broadcast(materialize(_hot_keys(rows.select(key_hash.alias("key_hash")))))
+    hot_keys = F.broadcast(_hot_keys(rows.select(key_hash.alias("hot_hash"))))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         sliced = side.join(hot_keys, key_hash == F.col("hot_hash"), "left")
@@ -76,11 +76,12 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
 
 
 def _hot_keys(hashes: DataFrame) -> DataFrame:
-    """The hashes of the keys that fill more than one slice, from a sketch; there are fewer of them than slices."""
-    slices = min(_SLICES_PER_TASK * task_count(hashes.sparkSession), _MOST_SLICES)
-    return (
-        hashes.selectExpr(f"approx_top_k(key_hash, {slices}, {8 * slices}) AS commonest", "count(*) AS all_rows")
-        .selectExpr("inline(commonest) AS (hot_hash, key_rows)", "all_rows")
-        .selectExpr("hot_hash", f"int(ceil(key_rows / all_rows * {slices})) AS hot_slices")
-        .where("hot_slices > 1")
-    )
+    """The hashes of the keys that fill more than one slice, so there are fewer of them than slices.
+
+    Shares are estimated from a sample. That decides only where rows go, never which rows come out.
+    """
+    slices = _SLICES_PER_TASK * task_count(hashes.sparkSession)
+    counts = materialize(hashes.sample(_SAMPLED_SHARE, seed=0).groupBy("hot_hash").count())
+    sampled = counts.agg(F.sum("count")).first()[0] or 1
+    sliced = counts.selectExpr("hot_hash", f"int(ceil(count / {sampled} * {slices})) AS hot_slices")
+    return sliced.where("hot_slices > 1")

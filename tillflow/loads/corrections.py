@@ -1,5 +1,7 @@
 """Bring corrections and late lines into the stored tables."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tillflow.operators.delta import stored_ids
 from tillflow.operators.merges import apply_changes, effective_changes, late_lines
 from tillflow.operators.records import as_records, one_row_per_key
 from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS, Schema
-from tillflow.sources.storage import same_place, scratch_folder
+from tillflow.sources.storage import exists, full_name, scratch_folder, touch
 from tillflow.sources.tables import save
 from tillflow.sources.warehouse import Warehouse
 
@@ -25,8 +27,7 @@ def upsert_batch(
     go to its ``merge_quarantine`` table.
     """
     spark = warehouse.spark
-    if same_place(spark, warehouse.folder, target):
-        raise ValueError("The merged tables must be written to another folder than the warehouse")
+    _claim_target(warehouse, Warehouse(spark, target))
     stored_headers, stored_details = warehouse.headers.read(), warehouse.details.read()
 
     header_keys = materialize(
@@ -56,7 +57,7 @@ def upsert_batch(
             lambda: merge(detail_keys, stored_details, DETAIL_KEY, DETAILS, "stored_details"),
             lambda: save(set_aside, target, "merge_quarantine"),
         )
-    warehouse.carry_log_to(target)
+    warehouse.carry_side_tables_to(target)
     return merged_headers, merged_details
 
 
@@ -68,6 +69,16 @@ def append_late_lines(details: DataFrame, warehouse: Warehouse) -> DataFrame:
     return lines
 
 
+def _claim_target(warehouse: Warehouse, target: Warehouse) -> None:
+    """Mark the target as this warehouse's next generation. Only a folder so marked is ever written over."""
+    spark = warehouse.spark
+    marker = f"{target.folder}/_MERGED_FROM_{sha256(full_name(spark, warehouse.folder).encode()).hexdigest()}"
+    if not exists(spark, marker):
+        if exists(spark, target.headers.path) or exists(spark, target.details.path):
+            raise ValueError(f"{target.folder} holds a warehouse; write the merged tables to another folder")
+        touch(spark, marker)
+
+
 def _set_aside(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The key is joined as a struct, in which null equals null."""
     null_safe = F.struct(key).alias("refused_key")

@@ -8,10 +8,10 @@ from tillflow.functions.values import read_integer
 from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.delta import near_batch
 from tillflow.operators.feed import read_lines, stored_form
-from tillflow.operators.offers import KEY_CLAIMS, OFFER, SET_ASIDE, key_claims, offer_outcomes, offered_lines
+from tillflow.operators.offers import OFFER, SET_ASIDE, key_claims, offer_outcomes, offered_lines
 from tillflow.schemas import DETAIL_KEY, DETAILS, FEED, HEADER_KEY
 from tillflow.sources.storage import scratch_folder
-from tillflow.sources.tables import read_if_present, save, save_partitions, table_path
+from tillflow.sources.tables import save, save_partitions
 from tillflow.sources.warehouse import Warehouse
 
 
@@ -31,7 +31,7 @@ def load_with_quarantine(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
             lambda: save(offered_lines(lines), staging, "offered_lines"),
             lambda: save_partitions(key_claims(lines), warehouse.folder, "key_claims", "delivery_date"),
         )
-        claims = read_if_present(spark, table_path(warehouse.folder, "key_claims"), KEY_CLAIMS)
+        claims = warehouse.side_table("key_claims")
         offers = materialize(offer_outcomes(offered, claims, warehouse.headers.read(), warehouse.details.read()))
         run_together(
             spark,
@@ -43,7 +43,7 @@ def load_with_quarantine(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def read_quarantine(warehouse: Warehouse) -> DataFrame:
     """The raw rows that were set aside, each with its ``reason``."""
-    return read_if_present(warehouse.spark, table_path(warehouse.folder, "quarantine"), {**FEED, "reason": "string"})
+    return warehouse.side_table("quarantine")
 
 
 def _set_aside(feed: DataFrame, offers: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Findings about the raw feed: what stops a delivery from loading, and how late purchases arrive."""
+"""Findings about the raw feed: what stops a delivery from loading, and which purchases come late or never."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from tillflow.functions.dates import format_seconds, read_iso_date, strip_space
 from tillflow.functions.values import is_missing, labels_where, present, read_amount, read_integer, varies_sql
 from tillflow.operators.delta import stored_ids, unseen
 from tillflow.operators.feed import HEADER_NUMBERS, ids_match, read_lines, sound_lines
+from tillflow.operators.records import filled
 from tillflow.schemas import DETAIL_KEY, FEED_KEYS, FEED_NUMBERS, FEED_TYPES, HEADER_KEY, HEADERS, LINE_PARENT, Schema
 
 
@@ -97,6 +98,28 @@ def arrival_delays(feed: DataFrame, stored_headers: DataFrame) -> DataFrame:
     return counts.selectExpr("*", f"100 * {running} / sum(transaction_count) OVER () AS cumulative_percent")
 
 
+def unloaded(feed: DataFrame, stored_headers: DataFrame) -> DataFrame:
+    """One row per purchase that the feed has under a readable id and the warehouse lacks.
+
+    Its amount (the largest, if its rows disagree) and whether one of its own rows is ``broken`` are those of its last
+    delivery. Unless it is ``still_sent`` in the newest delivery, no later load will bring it in.
+    """
+    purchases = materialize(
+        read_lines(feed)
+        .groupBy(HEADER_KEY, "delivery_date")
+        .agg(F.max("total_amount").alias("total_amount"), F.expr("count(fault) > 0 AS broken"))
+        .groupBy(HEADER_KEY)
+        .agg(
+            F.min("delivery_date").alias("first_delivery"),
+            F.max("delivery_date").alias("last_delivery"),
+            F.count("*").alias("deliveries"),
+            *(F.max_by(name, "delivery_date").alias(name) for name in ("total_amount", "broken")),
+        )
+    )
+    lacking = filled(purchases, HEADER_KEY).join(stored_ids(stored_headers, purchases), HEADER_KEY, "left_anti")
+    return lacking.withColumn("still_sent", F.col("last_delivery") == feed.agg(F.max("delivery_date")).scalar())
+
+
 def _cells(feed: DataFrame, context: list[str], columns: Schema) -> DataFrame:
     return feed.unpivot(context, list(columns), "column_name", "raw_value")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.dates import wall_clock_seconds
+from tillflow.functions.dates import format_seconds_sql
 from tillflow.functions.values import varies_sql
 from tillflow.operators.delta import near_batch
 from tillflow.operators.feed import HEADER_VALUES, sound_lines, stored_form
@@ -16,10 +16,10 @@ _STATE = [name for name in HEADERS if name != HEADER_KEY]
 
 def delivered_states(feed: DataFrame) -> DataFrame:
     """Each transaction's header in each delivery whose sound rows agree on it, to the whole second."""
-    disputed = " OR ".join(varies_sql("second_no" if name == "sold_at" else name) for name in HEADER_VALUES)
+    times_vary = varies_sql("sold_at", compared_as=format_seconds_sql)
+    disputed = " OR ".join(times_vary if name == "sold_at" else varies_sql(name) for name in HEADER_VALUES)
     states = (
         sound_lines(feed)
-        .withColumn("second_no", wall_clock_seconds("sold_at"))
         .groupBy(HEADER_KEY, "delivery_date")
         .agg(*(F.min(name).alias(name) for name in HEADER_VALUES), F.expr(disputed).alias("disputed"))
     )

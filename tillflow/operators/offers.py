@@ -13,11 +13,10 @@ from tillflow.functions.values import varies_sql
 from tillflow.joins import join_lookup
 from tillflow.operators.delta import near_batch, stored_ids
 from tillflow.operators.feed import HEADER_VALUES
-from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY
+from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, KEY_CLAIMS
 
 OFFER = ["delivery_date", HEADER_KEY]
 SET_ASIDE = ("broken", "conflict", "key_clash")
-KEY_CLAIMS = {DETAIL_KEY: "bigint", "lowest_id": "bigint", "highest_id": "bigint", "delivery_date": "date"}
 
 _DETAIL_VALUES = [name for name in DETAILS if name not in (HEADER_KEY, DETAIL_KEY)]
 

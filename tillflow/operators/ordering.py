@@ -9,7 +9,7 @@ Group columns must not be null, and ``order`` must tell the rows of a group apar
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.execution import materialize
@@ -44,22 +44,28 @@ def running_totals(
     return sliced.join(offsets, [*groups, _SLICE]).withColumns(before).drop(_SLICE)
 
 
-def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``previous``: a struct of the ``order`` columns of the row just before, null for a group's first."""
+def with_latest(rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Add ``latest``: the last non-null ``value`` among the group's earlier rows, null if there is none."""
     sliced = _sliced(rows, groups, order)
-    # Only the last row of a slice can precede a row of another slice, so one row per slice is broadcast.
-    last_rows = sliced.groupBy(_SLICE).agg(F.max(F.struct(*groups, *order)).alias("last_row"))
-    handed_over = last_rows.select(_SLICE, F.lag("last_row").over(Window.orderBy(_SLICE)).alias("handed_over"))
+    # Only the last value of a slice can reach a row of another slice, so one row per slice is broadcast.
+    with_value = F.when(F.col(value).isNotNull(), F.struct(*groups, *order, value))
+    last_rows = sliced.groupBy(_SLICE).agg(F.max(with_value).alias("last_row"))
+    handed_over = last_rows.select(_SLICE, _last_before("last_row", Window.orderBy(_SLICE)).alias("handed_over"))
     same_group = F.expr(" AND ".join(f"handed_over.{name} = {name}" for name in groups))
-    across = F.when(same_group, F.struct(*(f"handed_over.{name}" for name in order)))
-    within = F.lag(F.struct(*order)).over(Window.partitionBy(*groups, _SLICE).orderBy(*order))
+    across = F.when(same_group, F.col(f"handed_over.{value}"))
     return (
-        sliced.withColumn("previous", within)
+        sliced.withColumn("latest", _last_before(value, Window.partitionBy(*groups, _SLICE).orderBy(*order)))
         .join(F.broadcast(handed_over), _SLICE)
-        .select(*rows.columns, F.coalesce("previous", across).alias("previous"))
+        .select(*rows.columns, F.coalesce("latest", across).alias("latest"))
     )
 
 
+def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``previous``: a struct of the ``order`` columns of the row just before, null for a group's first."""
+    placed = rows.withColumn("own_place", F.struct(*order))
+    return with_latest(placed, groups, order, "own_place").select(*rows.columns, F.col("latest").alias("previous"))
+
+
 def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add each row's position, from 1, in the order of the whole table. The sort is the only shuffle of the rows."""
     numbering = {_SLICE: F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
@@ -72,6 +78,10 @@ def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) ->
     return numbered.join(F.broadcast(shifts), _SLICE).selectExpr(*rows.columns, f"row_no + shift AS {name}")
 
 
+def _last_before(value: str, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def _sliced(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Range boundaries come from a sample, so the slice numbers are fixed before they are used twice."""
     return materialize(rows.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id()))

@@ -19,14 +19,22 @@ FENCE_REACH = 1.5
 FENCE_TOLERANCE = 0.000001
 
 
-def ranked_values(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null ``value``, with its number of ``copies``, the number of smaller
-    values ``copies_before``, and the group's size ``copies_total``."""
+def value_counts(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct non-null ``value``, with its number of ``copies``."""
     known = rows.selectExpr(*groups, f"{value} AS value").where("value IS NOT NULL")
-    counts = known.groupBy(*groups, "value").agg(F.count("*").alias("copies"))
+    return known.groupBy(*groups, "value").agg(F.count("*").alias("copies"))
+
+
+def ranked_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add to ``value_counts`` the number of smaller values, ``copies_before``, and the group's ``copies_total``."""
     return running_totals(counts, groups, ["value"], ["copies"])
 
 
+def ranked_values(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """The ``ranked_counts`` of a column's values."""
+    return ranked_counts(value_counts(rows, groups, value), groups)
+
+
 def with_standings(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """For each named, non-null numeric expression, add a struct that places the row among all rows:
     ``below`` have a smaller value, ``tied`` the same one (itself included), out of ``total``.

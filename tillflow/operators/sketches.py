@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.execution import task_count
 from tillflow.operators.activity import store_months, total_level
 from tillflow.operators.records import filled, priced
 
@@ -20,7 +21,7 @@ def amount_quantiles(headers: DataFrame, rank_error: float = 0.0002) -> DataFram
     """
     figures = F.percentile_approx("total_amount", list(_QUANTILES.values()), math.ceil(1 / rank_error))
     return (
-        priced(headers)
+        _in_few_tasks(priced(headers))
         .rollup("store_id")
         .agg(
             F.expr("IF(grouping(store_id) = 1, 'all', 'store') AS total_level"),
@@ -40,7 +41,7 @@ def amount_quantiles(headers: DataFrame, rank_error: float = 0.0002) -> DataFram
 def customer_sketches(headers: DataFrame, size_bits: int = 14) -> DataFrame:
     """One HyperLogLog sketch of the customers per store and month; 14 bits give 16 KB and about 0.8% error."""
     return (
-        store_months(headers, "customer_id")
+        _in_few_tasks(store_months(headers, "customer_id"))
         .groupBy("store_id", "sale_month")
         .agg(F.count("*").alias("transaction_count"), F.hll_sketch_agg("customer_id", size_bits).alias("customers"))
     )
@@ -67,8 +68,13 @@ def frequent_products(details: DataFrame, share: float = 0.005, error: float = 0
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / error)
     most_that_can_pass = math.ceil(1 / (share - 2 * error))
     return (
-        filled(details, "product_id")
+        _in_few_tasks(filled(details, "product_id"))
         .selectExpr(f"approx_top_k(product_id, {most_that_can_pass}, {tracked}) AS top", "count(*) AS total_lines")
         .selectExpr("inline(top) AS (product_id, approx_lines)", "total_lines")
         .where(f"approx_lines >= {share - error}D * total_lines")
     )
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """A group's sketches meet in one task, so their number must follow the size of the cluster, not of the table."""
+    return rows.coalesce(task_count(rows.sparkSession))

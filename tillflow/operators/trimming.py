@@ -1,8 +1,8 @@
 """Each store's ordinary range of amounts, found by removing box-plot outliers until none is left.
 
-The number of passes isn't known beforehand. A store whose amounts are counted to fit in a small array makes
-all its passes inside one task. Larger stores stay spread over the cluster and make theirs together,
-one Spark query per pass. Both ways give the same result.
+The number of passes isn't known beforehand. Equal amounts are counted first, and a store whose distinct
+amounts fit in a small array makes all its passes inside one task. Other stores stay spread over the cluster and
+make theirs together, one Spark query per pass. Both ways give the same result.
 """
 
 import numpy as np
@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from tillflow.execution import materialize
 from tillflow.functions.money import money_sum
 from tillflow.joins import Lookup, join_lookup
-from tillflow.operators.quantiles import FENCE_REACH, FENCE_TOLERANCE, box_fences, outlier_side, ranked_values
+from tillflow.operators.quantiles import (
+    FENCE_REACH,
+    FENCE_TOLERANCE,
+    box_fences,
+    outlier_side,
+    ranked_counts,
+    value_counts,
+)
 from tillflow.operators.records import priced
 from tillflow.schemas import ddl
 
@@ -32,35 +39,41 @@ _TRIMMED = {
 
 def trim_store_amounts(headers: DataFrame, array_amounts: int = ARRAY_AMOUNTS) -> DataFrame:
     """Per store: the passes that removed something, the amounts kept and removed, and the kept ones' range
-    and mean. Stores with more than ``array_amounts`` amounts are never gathered in one task."""
-    amounts = priced(headers, "store_id").select("store_id", "total_amount")
-    large_stores = Lookup.of(amounts.groupBy("store_id").count().where(f"count > {array_amounts}"))
+    and mean. Stores with more than ``array_amounts`` distinct amounts are never gathered in one task."""
+    counts = materialize(value_counts(priced(headers, "store_id"), ["store_id"], "total_amount"))
+    large_stores = Lookup.of(counts.groupBy("store_id").count().where(f"count > {array_amounts}"))
     if large_stores.size == 0:
-        return _trim_in_arrays(amounts)
-    small = _trim_in_arrays(join_lookup(amounts, large_stores, "store_id", "left_anti"))
-    return small.unionByName(_trim_across_tasks(join_lookup(amounts, large_stores, "store_id", "left_semi")))
+        return _trim_in_arrays(counts)
+    small = _trim_in_arrays(join_lookup(counts, large_stores, "store_id", "left_anti"))
+    return small.unionByName(_trim_across_tasks(join_lookup(counts, large_stores, "store_id", "left_semi")))
 
 
-def _trim_in_arrays(amounts: DataFrame) -> DataFrame:
+def _trim_in_arrays(counts: DataFrame) -> DataFrame:
+    def outliers(values: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        ends = copies.cumsum()
+        places = np.array([0.25, 0.75]) * (ends[-1] - 1)
+        lower, upper = values[np.searchsorted(ends, [np.floor(places), np.ceil(places)], side="right")]
+        q1, q3 = lower + (upper - lower) * (places % 1)
+        reach = FENCE_REACH * (q3 - q1)
+        return (values < q1 - reach - FENCE_TOLERANCE) | (values > q3 + reach + FENCE_TOLERANCE)
+
     def trim(store: pa.Table) -> pa.Table:
-        kept, passes = np.sort(store["total_amount"]), 0
-        while True:
-            q1, q3 = np.quantile(kept, [0.25, 0.75])
-            reach = FENCE_REACH * (q3 - q1)
-            outside = (kept < q1 - reach - FENCE_TOLERANCE) | (kept > q3 + reach + FENCE_TOLERANCE)
-            if not outside.any():
-                break
-            kept, passes = kept[~outside], passes + 1
-        figures = [np.int32(passes), len(kept), len(store) - len(kept), kept[0], kept[-1], kept.mean()]
+        store = store.sort_by("value")
+        values, copies = store["value"].to_numpy(), store["copies"].to_numpy()
+        passes, all_copies = 0, copies.sum()
+        while (outside := outliers(values, copies)).any():
+            values, copies, passes = values[~outside], copies[~outside], passes + 1
+        kept = copies.sum()
+        figures = [np.int32(passes), kept, all_copies - kept, values[0], values[-1], np.average(values, weights=copies)]
         return pa.table([store["store_id"][:1], *([figure] for figure in figures)], list(_TRIMMED))
 
-    return amounts.groupBy("store_id").applyInArrow(trim, ddl(_TRIMMED))
+    return counts.groupBy("store_id").applyInArrow(trim, ddl(_TRIMMED))
 
 
-def _trim_across_tasks(amounts: DataFrame) -> DataFrame:
+def _trim_across_tasks(counts: DataFrame) -> DataFrame:
     """What a store keeps is always one run of its sorted amounts: ``kept_count`` of them after the
     ``skipped`` smallest. So the amounts are ranked once, and a pass only moves the two ends of that run."""
-    ranked = materialize(ranked_values(amounts, ["store_id"], "total_amount"))
+    ranked = materialize(ranked_counts(counts, ["store_id"]))
     runs = materialize(
         ranked.where("copies_before = 0").selectExpr(
             "store_id", "0L AS skipped", "copies_total AS kept_count", "0 AS round_count", "true AS shrinking"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.functions.dates import midnight_of
-from tillflow.operators import activity, store_sales, table_checks
+from tillflow.operators import activity, refunds, store_sales, table_checks
 from tillflow.operators.records import with_sale_time
 from tillflow.sources.tables import staged_details, staged_headers, stored_details, stored_headers, stores
 
@@ -55,6 +55,11 @@ def repeated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_checks.repeated_charges(stored_headers(spark, data_dir))
 
 
+def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund with the purchase that it reverses, to find refunds without one or above the price paid."""
+    return refunds.match_refunds(stored_headers(spark, data_dir), stored_details(spark, data_dir))
+
+
 def store_silent_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a store has no transactions: closures, or lost data."""
     return activity.silent_days(stored_headers(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.execution import run_together
 from tillflow.loads import batch, daily, exports, first_load, quarantine
-from tillflow.operators import store_sales
+from tillflow.operators import feed_checks, store_sales
 from tillflow.operators.records import as_records
 from tillflow.plans.workspace import output_folder, working_copy
 from tillflow.schemas import HEADER_KEY
@@ -22,9 +22,13 @@ def etl_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None
 
 def etl_run_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the daily load and return its log: whether each delivery loaded, why not, and how much it added."""
-    warehouse = working_copy(spark, data_dir, output_folder(spark, output))
-    daily.load_feed(tables.feed(spark, data_dir), warehouse)
-    return warehouse.run_log.read()
+    return _loaded_copy(spark, data_dir, output_folder(spark, output)).run_log.read()
+
+
+def unloaded_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the daily load and list the purchases that its rejections kept out, to know what needs salvaging."""
+    warehouse = _loaded_copy(spark, data_dir, output_folder(spark, output))
+    return feed_checks.unloaded(tables.feed(spark, data_dir), warehouse.headers.read())
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,8 +54,7 @@ def feed_to_sales_report(spark: SparkSession, data_dir: str, output: str | None
     """From raw rows to insight: load all deliveries, then save and return sales per store, largest first."""
     folder = output_folder(spark, output)
     stores = tables.stores(spark, data_dir)
-    warehouse = working_copy(spark, data_dir, folder)
-    daily.load_feed(tables.feed(spark, data_dir), warehouse)
+    warehouse = _loaded_copy(spark, data_dir, folder)
     report = store_sales.sales_by_store(store_sales.store_totals(warehouse.headers.read()), stores)
     return store_sales.largest_first(tables.save(report, folder, "sales_by_store"))
 
@@ -89,6 +92,12 @@ def load_delta(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return _contents(warehouse)
 
 
+def _loaded_copy(spark: SparkSession, data_dir: str, folder: str) -> Warehouse:
+    warehouse = working_copy(spark, data_dir, folder)
+    daily.load_feed(tables.feed(spark, data_dir), warehouse)
+    return warehouse
+
+
 def _landing_and_warehouse(spark: SparkSession, data_dir: str, output: str | None) -> tuple[str, Warehouse]:
     folder = output_folder(spark, output)
     landing = f"{folder}/landing"

@@ -38,6 +38,10 @@ FEED_NUMBERS = {name: kind for name, kind in FEED_TYPES.items() if kind != "stri
 FEED_KEYS = (HEADER_KEY, DETAIL_KEY, LINE_PARENT)
 FEED = {**dict.fromkeys(FEED_TYPES, "string"), "delivery_date": "date"}
 
+# Raw feed rows that were set aside, and the transactions under which each delivery offered a detail key.
+QUARANTINE = {**FEED, "reason": "string"}
+KEY_CLAIMS = {DETAIL_KEY: "bigint", "lowest_id": "bigint", "highest_id": "bigint", "delivery_date": "date"}
+
 # What the feed's columns are called in the name line of a CSV export, in the feed's order.
 CSV_NAMES = {
     "transaction_id": "TransactionID",

@@ -92,13 +92,15 @@ def delivery_folders(spark: SparkSession, landing: str) -> dict[date, str]:
 
 
 def read_deliveries(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
-    """The raw rows of deliveries that have all twelve columns, in whatever order.
+    """The raw rows of deliveries, which must have all twelve columns, in whatever order.
 
     Besides the feed's columns there is ``over_long``, true where a record has a value beyond the last name.
     Parts in one landing folder that share a name line are read in one scan.
     """
     alike = defaultdict(list)
     for delivery in deliveries:
+        if delivery.missing_columns:
+            raise ValueError(f"{delivery.location} lacks the column(s) {', '.join(delivery.missing_columns)}")
         in_landing = _day_in_name(delivery.location) == delivery.day
         dated_by = _FOLDER.fullmatch(delivery.location)["landing"] if in_landing else delivery.day
         for part in delivery.parts:

@@ -51,10 +51,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def same_place(spark: SparkSession, one: str, other: str) -> bool:
-    """Whether two spellings of a path name the same file or folder."""
-    located = (_locate(spark, location) for location in (one, other))
-    return len({system.makeQualified(path).toString() for system, path in located}) == 1
+def full_name(spark: SparkSession, location: str) -> str:
+    """The one spelling of a path: absolute, with its file system."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

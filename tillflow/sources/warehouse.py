@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.execution import run_together
-from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS, Schema
+from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS, KEY_CLAIMS, QUARANTINE, STORES, Schema
 from tillflow.sources.storage import exists
-from tillflow.sources.tables import no_rows, read_if_present, save, table_path
+from tillflow.sources.tables import no_rows, read_if_present, save, save_partitions, table_path
 
 # The delivery that added a row; null for rows that came in some other way.
 PROVENANCE = {"loaded_on": "date"}
@@ -19,6 +19,9 @@ RUN_LOG = {
     "headers_added": "bigint",
     "details_added": "bigint",
 }
+SIDE_TABLES = {"run_log": RUN_LOG, "stores": STORES, "quarantine": QUARANTINE, "key_claims": KEY_CLAIMS}
+
+_KEPT_BY_DELIVERY = ("quarantine", "key_claims")
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ class Table:
 
 
 class Warehouse:
-    """The header table, the detail table and the run log in one folder, for one writer at a time.
+    """The header table, the detail table and their side tables in one folder, for one writer at a time.
 
     The folder is laid out like any data folder, so every report can run on it as it is.
     """
@@ -88,13 +91,22 @@ class Warehouse:
         """
         headers, details = self.headers.read().orderBy(HEADER_KEY), self.details.read().orderBy(DETAIL_KEY)
         compacted = self._written_to(folder, headers, details)
-        self.carry_log_to(folder)
+        self.carry_side_tables_to(folder)
         return compacted
 
-    def carry_log_to(self, folder: str) -> None:
-        """Give a next generation the run log, so that it doesn't take finished deliveries for pending ones."""
-        if exists(self.spark, self.run_log.path):
-            save(self.run_log.read(), folder, "run_log")
+    def carry_side_tables_to(self, folder: str) -> None:
+        """Give a next generation the other tables that loads and reports rely on, as far as there are any."""
+        for name, schema in SIDE_TABLES.items():
+            if not exists(self.spark, table_path(self.folder, name)):
+                continue
+            if name in _KEPT_BY_DELIVERY:
+                save_partitions(self.side_table(name), folder, name, "delivery_date")
+            else:
+                save(self.side_table(name), folder, name)
+
+    def side_table(self, name: str) -> DataFrame:
+        """The rows of one of the ``SIDE_TABLES``; an absent table has none."""
+        return read_if_present(self.spark, table_path(self.folder, name), SIDE_TABLES[name])
 
     def _written_to(self, folder: str, headers: DataFrame, details: DataFrame) -> "Warehouse":
         target = Warehouse(self.spark, folder)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.sources.storage import is_local
+from tillflow.execution import task_count
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,9 +51,8 @@ class StreamJob(ABC):
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
-        # Each shuffle partition gets a state store of its own, and Spark's 200 are too many for one machine.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _defaults(self.spark, _STATE_SETTINGS | (partitions if is_local(self.spark) else {})):
+        state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with _defaults(self.spark, _STATE_SETTINGS | state_partitions):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> None:

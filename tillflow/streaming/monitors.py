@@ -8,10 +8,10 @@ from tillflow.functions.values import is_present_sql
 from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.amounts import OUTLIER_COLUMNS, store_fences
 from tillflow.operators.delta import unseen
-from tillflow.operators.feed import delivered_on, read_lines, sound_lines
+from tillflow.operators.feed import read_lines, sound_lines
 from tillflow.operators.quantiles import beyond_fences
-from tillflow.operators.records import priced
-from tillflow.schemas import DETAIL_KEY, FEED, HEADER_KEY
+from tillflow.operators.records import filled, priced
+from tillflow.schemas import DETAIL_KEY, HEADER_KEY, QUARANTINE
 from tillflow.sources.batched import BatchedTable
 from tillflow.streaming.job import StreamJob, aggregate_with_first_sight
 
@@ -39,17 +39,15 @@ class FeedQuality(StreamJob):
         super().__init__(spark, folder)
         counts = {"delivery_date": "date", **dict.fromkeys(_QUALITY_COUNTS, "bigint")}
         self.counts = BatchedTable(spark, f"{folder}/feed_quality", counts)
-        self.quarantine = BatchedTable(spark, f"{folder}/quarantine", {**FEED, "reason": "string"})
+        self.quarantine = BatchedTable(spark, f"{folder}/quarantine", QUARANTINE)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        flags = read_lines(rows).selectExpr("delivery_date", *(f"int({test})" for test in _QUALITY_COUNTS.values()))
-        deliveries = self.counts.read(before=batch).union(flags).groupBy("delivery_date")
+        flags = (f"int({test}) AS {name}" for name, test in _QUALITY_COUNTS.items())
+        kept_if_broken = "IF(fault IS NOT NULL, raw, NULL) AS broken"
+        checked = materialize(read_lines(rows).selectExpr("delivery_date", *flags, kept_if_broken, "fault AS reason"))
+        deliveries = self.counts.read(before=batch).union(checked.select(*self.counts.schema)).groupBy("delivery_date")
         self.counts.replace(deliveries.agg(*(F.sum(name).alias(name) for name in _QUALITY_COUNTS)), batch)
-
-        # Only the deliveries that have broken rows are parsed a second time.
-        affected = [row.delivery_date for row in self.counts.read().where("broken_rows > 0").collect()]
-        broken = read_lines(rows.where(delivered_on(affected))).where("fault IS NOT NULL")
-        self.quarantine.append(broken.selectExpr("raw.*", "delivery_date", "fault AS reason"), batch)
+        self.quarantine.append(filled(checked, "reason").select("broken.*", "delivery_date", "reason"), batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()
