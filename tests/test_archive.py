@@ -5,14 +5,14 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, run_sql, table_rows, write_tables
+from tests.support import Stop, assert_same_rows, frame, run_sql, stop_at, table_rows, write_tables
 from tillflow.loads.first_load import load_archive
 from tillflow.plans import loading, raw_data
 from tillflow.plans.plain_sql import with_views
 from tillflow.schemas import LANDED_FILES
 from tillflow.sources import archive, tables
 from tillflow.sources.landing import USUAL_NAME_LINE
-from tillflow.sources.warehouse import Warehouse
+from tillflow.sources.warehouse import Table, Warehouse
 
 NAME_LINE = ",".join(USUAL_NAME_LINE)
 
@@ -96,6 +96,15 @@ def test_first_load_lists_what_it_leaves_out_and_a_rerun_adds_nothing(spark, tmp
     assert_same_rows(left_out, [(2, 0, "shared_detail_key", 20), (3, 1, "shared_detail_key", 20)])
 
 
+def test_a_first_load_that_stopped_between_its_appends_is_completed(spark, tmp_path):
+    files = frame(spark, [(1, "export.csv", datetime(2024, 5, 6), f"{NAME_LINE}\n1,,,,,10,1")], LANDED_FILES)
+    warehouse = Warehouse(spark, str(tmp_path))
+    with stop_at(Table, "append", 1), pytest.raises(Stop):
+        load_archive(files, warehouse)
+    assert load_archive(files, warehouse).status == "loaded"
+    assert (warehouse.headers.read().count(), warehouse.details.read().count()) == (1, 1)
+
+
 def test_huge_fields_and_stray_quotes_do_not_fail_the_scan(spark):
     # Made-up damage: a note of a million quotes and breaks, and a quote that is never closed.
     note = '"' + '"",\n' * 250_000 + '"'

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations
+from math import comb
 from random import Random
 
 import pytest
@@ -43,6 +44,15 @@ def test_frequent_sets_against_counting_every_subset(members, contents):
     assert_same_rows(baskets.frequent_sets(members), expected)
 
 
+def test_a_popular_bundle_and_a_basket_with_the_whole_range_give_exact_sets(spark):
+    # Taking every copy of the bundle apart would make over half a billion sets.
+    bundle, copies = range(30), 20_000
+    bundles = spark.range(copies).selectExpr("id", f"explode(array_append(sequence(0L, {bundle[-1]}), 100 + id))")
+    details = bundles.union(spark.range(5000).selectExpr("-1", "id")).toDF("transaction_id", "product_id")
+    found = baskets.frequent_sets(details).groupBy("set_size", "basket_count").count()
+    assert_same_rows(found, [(size, copies + 1, comb(len(bundle), size)) for size in (2, 3, 4)])
+
+
 def test_two_baskets_with_the_whole_range_count_without_being_paired_up(spark):
     # Pairing them up would make ten billion rows.
     products = spark.range(100_000)

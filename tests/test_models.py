@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import NO_BROADCASTS, assert_same_rows, frame, run_sql, session_with
 from tillflow.models import anomalies, bootstrap, forecast, recommendations, segments
 from tillflow.plans import customers, distributions, sales
 from tillflow.plans.plain_sql import with_views
@@ -30,12 +30,14 @@ def test_empty_tables_give_no_rows(spark, empty_dir, job):
 
 
 @pytest.mark.parametrize("job", MODEL_JOBS)
-def test_awkward_rows_give_the_same_result_in_any_order(spark, odd_dir, tmp_path, job):
+def test_awkward_rows_give_the_same_result_in_any_order_and_by_any_plan(spark, odd_dir, tmp_path, job):
     tables.save(tables.stored_headers(spark, odd_dir).repartition(3), str(tmp_path), "stored_transactions")
     tables.save(tables.stored_details(spark, odd_dir).repartition(3), str(tmp_path), "stored_details")
     result = job(spark, odd_dir).drop("total_amount").collect()
     assert result and all(np.isfinite(value) for row in result for value in row if isinstance(value, float))
-    assert Counter(result) == Counter(job(spark, str(tmp_path)).drop("total_amount").collect())
+    for settings in (NO_BROADCASTS, {"spark.sql.adaptive.enabled": "false"}):
+        again = job(session_with(spark, settings), str(tmp_path))
+        assert Counter(result) == Counter(again.drop("total_amount").collect())
 
 
 def test_intervals_agree_with_a_plain_bootstrap_of_all_rows(spark):

@@ -18,7 +18,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    # With the same column ids, Spark can fail to tell the result from ``rows`` when the two are joined.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -8,8 +8,9 @@ from tillflow.functions.values import varies_sql
 from tillflow.joins import Lookup, join_lookup
 from tillflow.loads.batch import BatchOutcome, load_batch
 from tillflow.operators.feed import HEADER_VALUES, gravest_fault, read_lines, stored_form
+from tillflow.operators.records import filled
 from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS
-from tillflow.sources.archive import refused_files, scan_files
+from tillflow.sources.archive import scan_with_refusals
 from tillflow.sources.storage import scratch_folder
 from tillflow.sources.tables import save
 from tillflow.sources.warehouse import Warehouse
@@ -24,32 +25,45 @@ def load_archive(files: DataFrame, warehouse: Warehouse) -> BatchOutcome:
     a detail key are all left out. Both are listed with the reason, as ``rejected_files`` and
     ``left_out_transactions`` in the warehouse folder. A rerun adds nothing.
     """
+    warehouse.create()
     with scratch_folder(warehouse.spark, "staging") as staging:
-        lines = save(read_lines(scan_files(files)).drop("raw"), staging, "normalized_lines")
-        faults = refused_files(files).select("file_id", "reason").unionByName(_content_faults(lines))
-        rejected = Lookup.of_written(save(faults, warehouse.folder, "rejected_files"))
+        lines = save(read_lines(scan_with_refusals(files)).drop("raw"), staging, "normalized_lines")
+        rejected = Lookup.of_written(save(_rejected_files(lines), warehouse.folder, "rejected_files"))
 
         headers = materialize(_first_headers(join_lookup(lines, rejected, "file_id", "left_anti")))
         origins = Lookup.of_written(headers.select(*_ORIGIN))
-        details = materialize(join_lookup(lines, origins, _ORIGIN, "left_semi").select("file_id", *DETAILS))
+        first_lines = join_lookup(lines.select("file_id", *DETAILS), origins, _ORIGIN, "left_semi")
+        details = save(first_lines, staging, "first_details")
         left_out = Lookup.of_written(save(_key_sharers(details), warehouse.folder, "left_out_transactions"))
-        return load_batch(
+        return _store(
             join_lookup(headers, left_out, HEADER_KEY, "left_anti").select(*HEADERS),
-            details.select(*DETAILS),
+            join_lookup(details, left_out, HEADER_KEY, "left_anti").select(*DETAILS),
             warehouse,
         )
 
 
-def _content_faults(lines: DataFrame) -> DataFrame:
-    """The files with a broken row, or else with two headers for one id or two details for one key."""
+def _store(headers: DataFrame, details: DataFrame, warehouse: Warehouse) -> BatchOutcome:
+    """The keys are unique by now, so only a warehouse that has rows needs the checks of a batch load."""
+    if headers.isEmpty():
+        return BatchOutcome("nothing_new")
+    if not warehouse.is_empty():
+        return load_batch(headers, details, warehouse)
+    warehouse.append(headers, details)
+    return BatchOutcome("loaded")
+
+
+def _rejected_files(lines: DataFrame) -> DataFrame:
+    """The files that were refused, or else have a broken row, two headers for one id or two details for one key."""
+    records = lines.where("refusal IS NULL")
     two_headers = f"{varies_sql('spelling')} OR {varies_sql('sold_at')} AS repeats"
-    by_header = lines.groupBy("file_id", HEADER_KEY).agg(gravest_fault().alias("fault"), F.expr(two_headers))
-    by_detail = lines.groupBy("file_id", DETAIL_KEY).agg(F.expr("count(*) > 1 AS repeats"))
+    by_header = records.groupBy("file_id", HEADER_KEY).agg(gravest_fault().alias("fault"), F.expr(two_headers))
+    by_detail = records.groupBy("file_id", DETAIL_KEY).agg(F.expr("count(*) > 1 AS repeats"))
     return (
         by_header.unionByName(by_detail, allowMissingColumns=True)
         .where("fault IS NOT NULL OR repeats")
         .groupBy("file_id")
         .agg(F.coalesce(gravest_fault(), F.lit("duplicate_key")).alias("reason"))
+        .union(filled(lines, "refusal").select("file_id", "refusal"))
     )
 
 

@@ -7,6 +7,7 @@ however many headers there are. Windows over days, and the broadcast of a calend
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.execution import materialize
 from tillflow.functions.dates import midnight_of, month_of
 from tillflow.functions.money import money_sum, share_percent
 from tillflow.functions.values import finite
@@ -58,7 +59,7 @@ def daily_trend(headers: DataFrame) -> DataFrame:
 
 def silent_days(headers: DataFrame) -> DataFrame:
     """Each run of days without sales between a store's first and last, and on how many of them others sold."""
-    store_days = dated(headers, "store_id").select("store_id", "sale_day").distinct()
+    store_days = materialize(dated(headers, "store_id").select("store_id", "sale_day").distinct())
     calendar = store_days.select("sale_day").distinct()
     numbered = calendar.withColumn("active_day_no", F.row_number().over(Window.orderBy("sale_day")))
     reopening = F.lead(F.struct("sale_day", "active_day_no")).over(Window.partitionBy("store_id").orderBy("sale_day"))

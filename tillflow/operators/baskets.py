@@ -64,10 +64,10 @@ def frequent_sets(
     partners = Lookup(materialize(lists), size=pairs.count())
 
     found = pairs.selectExpr("array(product_a, product_b) AS chosen", "basket_count")
-    held = _extend(_extend(_unopened_baskets(baskets, pairs), partners), partners)
+    held = _extend(_merged(_extend(_unopened_baskets(baskets, pairs), partners)), partners)
     for _ in range(3, max_size + 1):
-        held = _extend(held, partners)
-        counts = held.groupBy("chosen").agg(F.count("*").alias("basket_count"))
+        held = _extend(materialize(_merged(held)), partners)
+        counts = held.groupBy("chosen").agg(F.sum("basket_count").alias("basket_count"))
         level = Lookup.of(counts.where(f"basket_count >= {needed}"))
         found = found.union(level.rows)
         held = join_lookup(held, level, "chosen", "left_semi")
@@ -90,13 +90,19 @@ def _unopened_baskets(baskets: Baskets, pairs: DataFrame) -> DataFrame:
         paired = pairs.selectExpr("explode(array(product_a, product_b)) AS product_id").distinct()
         cut_down = join_lookup(baskets.long, paired, "product_id", "left_semi").groupBy("basket")
         contents = contents.union(cut_down.agg(F.collect_list("product_id")).drop("basket"))
-    unopened = contents.selectExpr("CAST(array() AS ARRAY<BIGINT>) AS chosen", "products AS eligible")
-    return unopened.where("size(eligible) > 2")
+    nothing_chosen = "CAST(array() AS ARRAY<BIGINT>) AS chosen"
+    return contents.where("size(products) > 2").selectExpr(nothing_chosen, "products AS eligible", "1L AS basket_count")
 
 
 def _extend(held: DataFrame, partners: Lookup) -> DataFrame:
     """Add each ``eligible`` product to the ``chosen`` ones; only its larger partners stay eligible."""
-    steps = held.selectExpr("chosen", "eligible", "explode(eligible) AS product_id")
+    steps = held.selectExpr("*", "explode(eligible) AS product_id")
     return join_lookup(steps, partners, "product_id", "left").selectExpr(
-        "concat(chosen, array(product_id)) AS chosen", "array_intersect(eligible, partners) AS eligible"
+        "concat(chosen, array(product_id)) AS chosen", "array_intersect(eligible, partners) AS eligible", "basket_count"
     )
+
+
+def _merged(held: DataFrame) -> DataFrame:
+    """Count baskets with the same choices left as one row, so that a popular bundle is taken apart only once."""
+    extendable = held.where("size(eligible) > 0")
+    return extendable.groupBy("chosen", "eligible").agg(F.sum("basket_count").alias("basket_count"))

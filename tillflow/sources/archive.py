@@ -46,7 +46,12 @@ def refused_files(files: DataFrame) -> DataFrame:
 
 def scan_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """One row per record of every file that isn't refused: ``file_id``, ``landed_at`` and the feed's twelve
-    columns as text. Missing markers and the absent fields of a short record are null.
+    columns as text. Missing markers and the absent fields of a short record are null."""
+    return scan_with_refusals(files, large_file_bytes).where("refusal IS NULL").drop("refusal")
+
+
+def scan_with_refusals(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """The rows of ``scan_files``, and in the same pass one empty row per refused file that gives its ``refusal``.
 
     Most files are taken apart where they are read. The records of a large one are first dealt out to all tasks.
     """
@@ -54,12 +59,14 @@ def scan_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> Da
     dealt_out = _records(files.where(is_large)).repartition("file_id", "record_no")
     fields = _records(files.where(~is_large)).union(dealt_out).withColumn("fields", csv_fields("record"))
     picked = (f"get(fields, positions[{index}] - 1) AS {column}" for index, column in enumerate(CSV_NAMES))
-    return fields.selectExpr("file_id", "landed_at", *picked).withColumns({name: present(name) for name in CSV_NAMES})
+    rows = fields.selectExpr("file_id", "landed_at", *picked, "refusal")
+    return rows.withColumns({name: present(name) for name in CSV_NAMES})
 
 
 def _records(files: DataFrame) -> DataFrame:
-    usable = inspect_files(files).where("status = 'ok'")
-    return usable.selectExpr("file_id", "landed_at", "positions", "posexplode_outer(records) AS (record_no, record)")
+    records = "posexplode_outer(IF(status = 'ok', records, NULL)) AS (record_no, record)"
+    inspected = inspect_files(files).where("status != 'no_records'")
+    return inspected.selectExpr("file_id", "landed_at", "positions", "nullif(status, 'ok') AS refusal", records)
 
 
 def check_files(files: DataFrame) -> DataFrame:

@@ -69,6 +69,10 @@ class Warehouse:
         """Create the header and detail tables if absent, leaving existing ones alone."""
         run_together(self.spark, self.headers.create, self.details.create)
 
+    def is_empty(self) -> bool:
+        """Whether there is no header, and no detail that a stopped load left behind."""
+        return self.headers.read().isEmpty() and self.details.read().isEmpty()
+
     def append(self, headers: DataFrame, details: DataFrame) -> None:
         """Append whole transactions.
 
