@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCASTS, assert_same_rows, frame, session_with
-from tillflow.joins import join_lookup
+from tillflow.joins import Lookup, join_lookup, join_null_safe
 from tillflow.operators.delta import near_batch
 from tillflow.operators.key_blocks import MOST_BLOCKS, KeyBlocks
 from tillflow.operators.merges import apply_changes
@@ -25,6 +25,8 @@ def test_a_lookup_gives_the_rows_of_a_plain_join(request, session, how):
     joined, plain = join_lookup(rows, table, "key", how), rows.join(table, "key", how)
     assert joined.columns == plain.columns
     assert_same_rows(joined, plain)
+    null_safe = rows.join(table, rows.key.eqNullSafe(table.key), how).drop(table.key)
+    assert_same_rows(join_null_safe(rows, Lookup.of(table), "key", how), null_safe)
 
 
 @pytest.mark.parametrize("hot_key", ["7L", "NULL"])

@@ -57,6 +57,13 @@ def join_lookup(rows: DataFrame, table: DataFrame | Lookup, on: str | Sequence[s
     return _salted_join(rows, lookup.rows, keys, how)
 
 
+def join_null_safe(rows: DataFrame, table: Lookup, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_lookup`` in which a null key matches a null key, as nulls do inside a struct."""
+    keys = [on] if isinstance(on, str) else list(on)
+    packed = Lookup(table.rows.withColumn("packed_key", F.struct(*keys)).drop(*keys), table.size)
+    return join_lookup(rows.withColumn("packed_key", F.struct(*keys)), packed, "packed_key", how).drop("packed_key")
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal each hot key's rows into slices, and give every slice a copy of the table's rows for that key.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.execution import materialize, run_together
-from tillflow.joins import join_lookup
+from tillflow.joins import Lookup, join_lookup, join_null_safe
 from tillflow.operators.delta import stored_ids
 from tillflow.operators.merges import apply_changes, effective_changes, late_lines
 from tillflow.operators.records import as_records, one_row_per_key
@@ -33,7 +33,7 @@ def upsert_batch(
     header_keys = materialize(
         one_row_per_key(headers, HEADER_KEY, HEADERS).selectExpr("*", "IF(agreed, NULL, 'conflicting_rows') AS reason")
     )
-    parents = stored_ids(stored_headers, details).union(header_keys.where("reason IS NULL").select(HEADER_KEY))
+    parents = stored_ids(stored_headers, details).unionByName(header_keys.where("reason IS NULL").select(HEADER_KEY))
     reason = f"""CASE WHEN {DETAIL_KEY} IS NULL THEN 'null_key'
                       WHEN NOT agreed THEN 'conflicting_rows'
                       WHEN has_header IS NULL THEN 'no_header' END AS reason"""
@@ -80,7 +80,4 @@ def _claim_target(warehouse: Warehouse, target: Warehouse) -> None:
 
 
 def _set_aside(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The key is joined as a struct, in which null equals null."""
-    null_safe = F.struct(key).alias("refused_key")
-    refused = keys.where("reason IS NOT NULL").select(null_safe, "reason")
-    return join_lookup(rows.select("*", null_safe), refused, "refused_key")
+    return join_null_safe(rows, Lookup.of_written(keys.where("reason IS NOT NULL").select(key, "reason")), key)

@@ -18,9 +18,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.execution import literal_rows, run_together
@@ -28,6 +27,7 @@ from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.backlog import is_new, key_rejections, sending_days
 from tillflow.operators.delta import compare_with_stored, stored_ids
 from tillflow.operators.feed import delivered_on, delivery_faults, distinct_headers, read_lines
+from tillflow.operators.records import stacked
 from tillflow.schemas import DETAILS, HEADER_KEY, HEADERS
 from tillflow.sources.landing import Delivery, delivery_folders, open_delivery, read_deliveries
 from tillflow.sources.storage import scratch_folder
@@ -170,16 +170,20 @@ def _rows_per_day(
 
     Rows that a stopped run appended but never logged count too, so a restart doesn't change the log.
     """
-    sources = [
-        new_headers.selectExpr("loaded_on AS delivery_date", "true AS staged", "1 AS headers", "0 AS details"),
-        new_details.selectExpr("loaded_on", "true", "0", "1"),
-        warehouse.headers.read().selectExpr("loaded_on", "false", "1", "0"),
-        warehouse.details.read().selectExpr("loaded_on", "false", "0", "1"),
-        warehouse.run_log.read().selectExpr("delivery_date", "false", "-headers_added", "-details_added"),
-    ]
-    per_day = reduce(DataFrame.union, sources).where(delivered_on(days)).groupBy("delivery_date")
-    staged_or_unlogged = "sum(IF(staged, {0}, 0)) + greatest(sum(IF(staged, 0, {0})), 0)"
-    counts = per_day.agg(*(F.expr(staged_or_unlogged.format(kind)) for kind in ("headers", "details")))
+    logged = ["delivery_date AS loaded_on", "headers_added AS logged_headers", "details_added AS logged_details"]
+    entries = stacked(
+        new_headers.selectExpr("loaded_on", "1 AS staged_headers"),
+        new_details.selectExpr("loaded_on", "1 AS staged_details"),
+        warehouse.headers.read().selectExpr("loaded_on", "1 AS stored_headers"),
+        warehouse.details.read().selectExpr("loaded_on", "1 AS stored_details"),
+        warehouse.run_log.read().selectExpr(*logged),
+    )
+
+    def added(table: str) -> Column:
+        unlogged = F.count(f"stored_{table}") - F.zeroifnull(F.sum(f"logged_{table}"))
+        return F.count(f"staged_{table}") + F.greatest(unlogged, F.lit(0))
+
+    counts = entries.where(F.col("loaded_on").isin(days)).groupBy("loaded_on").agg(added("headers"), added("details"))
     return {day: (headers, details) for day, headers, details in counts.collect() if headers}
 
 

@@ -43,7 +43,7 @@ class DailySummary:
         Call this before the batch is loaded. Only the days that it touches are written.
         """
         self.create(stored_headers)
-        counted = stored_headers.select(HEADER_KEY).union(self._ledger.read().select(HEADER_KEY))
+        counted = stored_headers.select(HEADER_KEY).unionByName(self._ledger.read().select(HEADER_KEY))
         new_headers = materialize(undisputed(unseen(staged_headers, counted), HEADER_KEY, HEADERS))
         if not new_headers.isEmpty():
             self._ledger.append(new_headers, max(self._ledger.next_batch(), 1))

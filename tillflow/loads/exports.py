@@ -11,7 +11,7 @@ from tillflow.execution import materialize, run_together
 from tillflow.functions.money import money_sum
 from tillflow.operators import activity, store_sales
 from tillflow.operators.feed import delivered_on, delivery_faults, distinct_headers, read_lines
-from tillflow.operators.records import filled, with_sale_time
+from tillflow.operators.records import filled, stacked, with_sale_time
 from tillflow.schemas import DETAILS, HEADER_KEY, HEADERS, Schema
 from tillflow.sources import tables
 from tillflow.sources.csv_tables import read_csv, write_csv
@@ -67,7 +67,7 @@ def export_months(headers: DataFrame, details: DataFrame, output: str, months: S
         filed = filed.where(F.col("folder").isin(*months))
     # Spark can split a huge transaction across tasks in an inner join, but not on the far side of a left join.
     alone = filed.join(details.select(HEADER_KEY).distinct(), HEADER_KEY, "left_anti")
-    lines = filed.join(details.select(*DETAILS), HEADER_KEY).unionByName(alone, allowMissingColumns=True)
+    lines = stacked(filed.join(details.select(*DETAILS), HEADER_KEY), alone)
     tables.save_partitions(lines, output, "flat_lines", "folder")
 
 

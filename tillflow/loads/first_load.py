@@ -8,7 +8,7 @@ from tillflow.functions.values import varies_sql
 from tillflow.joins import Lookup, join_lookup
 from tillflow.loads.batch import BatchOutcome, load_batch
 from tillflow.operators.feed import HEADER_VALUES, gravest_fault, read_lines, stored_form
-from tillflow.operators.records import filled
+from tillflow.operators.records import filled, stacked
 from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS
 from tillflow.sources.archive import scan_with_refusals
 from tillflow.sources.storage import scratch_folder
@@ -59,11 +59,11 @@ def _rejected_files(lines: DataFrame) -> DataFrame:
     by_header = records.groupBy("file_id", HEADER_KEY).agg(gravest_fault().alias("fault"), F.expr(two_headers))
     by_detail = records.groupBy("file_id", DETAIL_KEY).agg(F.expr("count(*) > 1 AS repeats"))
     return (
-        by_header.unionByName(by_detail, allowMissingColumns=True)
+        stacked(by_header, by_detail)
         .where("fault IS NOT NULL OR repeats")
         .groupBy("file_id")
         .agg(F.coalesce(gravest_fault(), F.lit("duplicate_key")).alias("reason"))
-        .union(filled(lines, "refusal").select("file_id", "refusal"))
+        .unionByName(filled(lines, "refusal").selectExpr("file_id", "refusal AS reason"))
     )
 
 

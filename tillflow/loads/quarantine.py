@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.execution import materialize, run_together
 from tillflow.functions.values import read_integer
-from tillflow.joins import Lookup, join_lookup
+from tillflow.joins import Lookup, join_lookup, join_null_safe
 from tillflow.operators.delta import near_batch
 from tillflow.operators.feed import read_lines, stored_form
 from tillflow.operators.offers import OFFER, SET_ASIDE, key_claims, offer_outcomes, offered_lines
@@ -47,11 +47,10 @@ def read_quarantine(warehouse: Warehouse) -> DataFrame:
 
 
 def _set_aside(feed: DataFrame, offers: DataFrame) -> DataFrame:
-    """The offer is joined as a struct, in which a null id equals a null id."""
     refused = offers.where(F.col("outcome").isin(*SET_ASIDE))
-    reasons = refused.select(F.struct(*OFFER).alias("offer"), F.col("outcome").alias("reason"))
-    offer = F.struct("delivery_date", read_integer(HEADER_KEY).alias(HEADER_KEY))
-    return join_lookup(feed.withColumn("offer", offer), reasons, "offer").select(*FEED, "reason")
+    reasons = Lookup.of_written(refused.selectExpr("delivery_date", f"{HEADER_KEY} AS id_as_read", "outcome AS reason"))
+    identified = feed.withColumn("id_as_read", read_integer(HEADER_KEY))
+    return join_null_safe(identified, reasons, ["delivery_date", "id_as_read"]).select(*FEED, "reason")
 
 
 def _append(loaded: DataFrame, offered: DataFrame, warehouse: Warehouse, staging: str) -> None:

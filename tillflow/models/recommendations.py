@@ -15,8 +15,9 @@ from tillflow.execution import materialize, task_count
 from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.ordering import running_totals
 from tillflow.operators.pairs import Baskets, counted_pairs
-from tillflow.operators.records import dated, filled
+from tillflow.operators.records import dated, filled, stacked
 
+_CHOICE = ["customer_id", "product_id"]
 _RULE_BASKETS = 3
 _RULE_CONFIDENCE = 0.02
 # Popularity counts like this many lines of an average customer.
@@ -40,27 +41,24 @@ def hold_out(bought: DataFrame, days: int = 28) -> tuple[DataFrame, DataFrame]:
 
 def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     """For each customer of ``purchases``, the ``count`` best products that they haven't bought, with scores."""
-    pair = ["customer_id", "product_id"]
-    history = materialize(
-        bought.groupBy(*pair)
-        .agg(F.count("*").alias("times"))
-        .repartition(task_count(bought.sparkSession), "customer_id")
-    )
+    times_bought = materialize(bought.groupBy(*_CHOICE).agg(F.count("*").alias("times")))
+    # A customer has one row per product at most, and the many more candidates stay where that row is.
+    history = times_bought.repartition(task_count(bought.sparkSession), "customer_id")
     popularity = Lookup.of(_popularity(bought))
     by_rule = join_lookup(history, _rules(bought), "product_id").selectExpr(
-        "customer_id", "suggested AS product_id", "times * confidence AS votes", "false AS owned"
+        "customer_id", "suggested AS product_id", "times * confidence AS votes"
     )
     ranks_needed = F.expr(f"explode(sequence(1, count + {count})) AS popularity_rank")
-    popular = history.groupBy("customer_id").count().select("customer_id", ranks_needed)
+    ranks = history.groupBy("customer_id").count().select("customer_id", ranks_needed)
+    by_popularity = join_lookup(ranks, popularity, "popularity_rank").select(*_CHOICE)
     candidates = (
-        by_rule.union(join_lookup(popular, popularity, "popularity_rank").selectExpr(*pair, "0D", "false"))
-        .union(history.selectExpr(*pair, "0D", "true"))
-        .groupBy(*pair)
-        .agg(F.sum("votes").alias("votes"), F.bool_or("owned").alias("owned"))
+        stacked(by_rule, by_popularity, history)
+        .groupBy(*_CHOICE)
+        .agg(F.expr("coalesce(sum(votes), 0) AS votes"), F.expr("count(times) > 0 AS owned"))
         .where("NOT owned")
     )
     score = f"votes + {_PRIOR_LINES} * line_share AS score"
-    scores = join_lookup(candidates, popularity, "product_id").selectExpr(*pair, score)
+    scores = join_lookup(candidates, popularity, "product_id").selectExpr(*_CHOICE, score)
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     ranked = scores.select("customer_id", rank.alias("product_rank"), "product_id", "score")
     return ranked.where(f"product_rank <= {count}")

@@ -11,7 +11,7 @@ from tillflow.execution import materialize
 from tillflow.functions.dates import midnight_of, month_of
 from tillflow.functions.money import money_sum, share_percent
 from tillflow.functions.values import finite
-from tillflow.operators.records import dated
+from tillflow.operators.records import dated, stacked
 
 _TREND_DAYS = 7
 
@@ -24,9 +24,10 @@ def transactions_per_day(headers: DataFrame) -> DataFrame:
 
 def weekday_hour_counts(headers: DataFrame) -> DataFrame:
     """Headers per weekday (Monday is 0) and hour: all 168 cells, empty ones included."""
-    sales = dated(headers).selectExpr("weekday(sale_day) AS weekday_no", "hour(sold_at) AS hour_no", "1 AS sales")
-    cells = headers.sparkSession.range(7 * 24, numPartitions=1).selectExpr("int(id DIV 24)", "int(id % 24)", "0")
-    return sales.union(cells).groupBy("weekday_no", "hour_no").agg(F.sum("sales").alias("transaction_count"))
+    sales = dated(headers).selectExpr("weekday(sale_day) AS weekday_no", "hour(sold_at) AS hour_no", "sold_at")
+    week = headers.sparkSession.range(7 * 24, numPartitions=1)
+    cells = week.selectExpr("int(id DIV 24) AS weekday_no", "int(id % 24) AS hour_no")
+    return stacked(sales, cells).groupBy("weekday_no", "hour_no").agg(F.count("sold_at").alias("transaction_count"))
 
 
 def date_hour_matrix(headers: DataFrame) -> DataFrame:

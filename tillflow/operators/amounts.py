@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.joins import join_lookup
 from tillflow.operators.quantiles import beyond_fences, box_fences, outlier_side, ranked_values
-from tillflow.operators.records import priced
+from tillflow.operators.records import priced, stacked
 
 OUTLIER_COLUMNS = ["transaction_id", "store_id", "total_amount", "side", "fence"]
 
@@ -18,14 +18,12 @@ def histogram(headers: DataFrame, bins: int = 20) -> DataFrame:
     if low == high:
         low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
     start, span = f"double('{low}')", f"double('{high - low}')"
-    placed = amounts.selectExpr(
-        f"int(least(floor(try_divide((total_amount - {start}) * {bins}, {span})), {bins - 1})) AS bin_no", "1 AS sales"
-    )
-    empty_bins = headers.sparkSession.range(bin_count, numPartitions=1).selectExpr("int(id)", "0")
+    bin_no = F.expr(f"int(least(floor(try_divide((total_amount - {start}) * {bins}, {span})), {bins - 1}))")
+    empty_bins = headers.sparkSession.range(bin_count, numPartitions=1).selectExpr("int(id) AS bin_no")
     return (
-        placed.union(empty_bins)
+        stacked(amounts.withColumn("bin_no", bin_no), empty_bins)
         .groupBy("bin_no")
-        .agg(F.sum("sales").alias("transaction_count"))
+        .agg(F.count("total_amount").alias("transaction_count"))
         .selectExpr(
             "bin_no",
             f"{start} + bin_no * {span} / {bins} AS lower_edge",

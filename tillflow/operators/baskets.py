@@ -34,7 +34,8 @@ def product_groups(details: DataFrame, min_baskets: int = 3, one_in: int = 20) -
     strong = f"basket_count * {one_in} >= greatest(baskets_a, baskets_b)"
     links = materialize(counted_pairs(baskets, min_baskets).where(strong).select(*PAIR))
     link_ends = links.selectExpr("explode(array(product_a, product_b)) AS product_id", "1 AS links")
-    products = link_ends.union(baskets.product_counts().selectExpr("product_id", "0")).groupBy("product_id")
+    all_products = baskets.product_counts().selectExpr("product_id", "0 AS links")
+    products = link_ends.unionByName(all_products).groupBy("product_id")
     groups = connected_components(links).withColumnRenamed("node", "product_id")
     return (
         products.agg(F.sum("links").alias("link_count"))
@@ -69,7 +70,7 @@ def frequent_sets(
         held = _extend(materialize(_merged(held)), partners)
         counts = held.groupBy("chosen").agg(F.sum("basket_count").alias("basket_count"))
         level = Lookup.of(counts.where(f"basket_count >= {needed}"))
-        found = found.union(level.rows)
+        found = found.unionByName(level.rows)
         held = join_lookup(held, level, "chosen", "left_semi")
     return found.selectExpr(
         "array_join(CAST(chosen AS ARRAY<STRING>), ',') AS product_ids",
@@ -89,7 +90,7 @@ def _unopened_baskets(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     if baskets.long_count:
         paired = pairs.selectExpr("explode(array(product_a, product_b)) AS product_id").distinct()
         cut_down = join_lookup(baskets.long, paired, "product_id", "left_semi").groupBy("basket")
-        contents = contents.union(cut_down.agg(F.collect_list("product_id")).drop("basket"))
+        contents = contents.unionByName(cut_down.agg(F.collect_list("product_id").alias("products")).drop("basket"))
     nothing_chosen = "CAST(array() AS ARRAY<BIGINT>) AS chosen"
     return contents.where("size(products) > 2").selectExpr(nothing_chosen, "products AS eligible", "1L AS basket_count")
 

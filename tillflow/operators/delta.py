@@ -46,9 +46,11 @@ def key_faults(new_headers: DataFrame, compared_details: DataFrame) -> DataFrame
     A detail that is stored with the same values is no fault: an earlier load stopped before its header.
     """
     header_keys = new_headers.selectExpr("'header' AS record_type", f"{HEADER_KEY} AS record_id", "false AS clash")
-    detail_keys = compared_details.selectExpr("'detail'", DETAIL_KEY, "same_as_stored IS FALSE")
+    detail_keys = compared_details.selectExpr(
+        "'detail' AS record_type", f"{DETAIL_KEY} AS record_id", "same_as_stored IS FALSE AS clash"
+    )
     problem = """CASE WHEN record_id IS NULL THEN 'null_key'
                       WHEN count(*) > 1 THEN 'repeated_key'
                       WHEN any(clash) THEN 'stored_with_other_values' END AS problem"""
-    keys = header_keys.union(detail_keys).groupBy("record_type", "record_id")
+    keys = header_keys.unionByName(detail_keys).groupBy("record_type", "record_id")
     return keys.agg(F.expr(problem)).where("problem IS NOT NULL")

@@ -6,7 +6,7 @@ from tillflow.execution import materialize
 from tillflow.joins import join_lookup
 from tillflow.operators.delta import near_batch, stored_ids
 from tillflow.operators.key_blocks import KeyBlocks
-from tillflow.operators.records import comparable, undisputed
+from tillflow.operators.records import comparable, stacked, undisputed
 from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, Schema
 
 
@@ -31,7 +31,7 @@ def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     kept = blocks.outside(stored)
     if blocks.bits > 0:
         kept = kept.unionByName(blocks.inside(stored).join(updated, key, "left_anti"))
-    return kept.selectExpr("*", "'kept' AS merge_action").unionByName(changes, allowMissingColumns=True)
+    return stacked(kept.selectExpr("*", "'kept' AS merge_action"), changes)
 
 
 def late_lines(staged_details: DataFrame, stored_headers: DataFrame, stored_details: DataFrame) -> DataFrame:

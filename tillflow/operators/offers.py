@@ -82,8 +82,10 @@ def _clashing_keys(claims: DataFrame, offered: DataFrame, stored_details: DataFr
 
     A stored detail counts as a claim from before all deliveries.
     """
-    stored_claims = stored_details.selectExpr(DETAIL_KEY, HEADER_KEY, HEADER_KEY, f"DATE '{date.min}'")
-    claims = near_batch(claims.select(*KEY_CLAIMS).union(stored_claims), offered, DETAIL_KEY)
+    stored_claims = stored_details.selectExpr(
+        DETAIL_KEY, f"{HEADER_KEY} AS lowest_id", f"{HEADER_KEY} AS highest_id", f"DATE '{date.min}' AS delivery_date"
+    )
+    claims = near_batch(claims.select(*KEY_CLAIMS).unionByName(stored_claims), offered, DETAIL_KEY)
     contested = (
         claims.groupBy(DETAIL_KEY)
         .agg(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillflow.execution import materialize, task_count
 from tillflow.joins import Lookup, join_lookup
-from tillflow.operators.records import filled
+from tillflow.operators.records import filled, stacked
 
 SHORT_BASKET = 512
 PAIR = ["product_a", "product_b"]
@@ -53,7 +53,7 @@ class Baskets:
 
     def product_counts(self) -> DataFrame:
         """Each ``product_id`` with its number of ``baskets``."""
-        members = self.short.select(F.explode("products").alias("product_id")).union(self.long.select("product_id"))
+        members = stacked(self.short.select(F.explode("products").alias("product_id")), self.long)
         return members.groupBy("product_id").agg(F.count("*").alias("baskets"))
 
 

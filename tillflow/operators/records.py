@@ -1,6 +1,7 @@
 """Views of headers and details that many jobs start from or end with."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns)) if columns else rows
 
 
+def stacked(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, matched by column name; a row has null in the columns that its table lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def comparable(schema: Schema) -> Column:
     """A row's values as one struct to compare or group by: nulls are equal, and NaN or infinity is null."""
     fields = (f"{finite_sql(name)} AS {name}" if kind == "double" else name for name, kind in schema.items())
@@ -64,5 +70,5 @@ def as_records(
     extra = [*leading, *trailing]
     tagged_headers = headers.selectExpr("'header' AS record_type", f"{HEADER_KEY} AS record_id", *HEADERS, *extra)
     tagged_details = details.selectExpr("'detail' AS record_type", f"{DETAIL_KEY} AS record_id", *DETAILS, *extra)
-    both = tagged_headers.unionByName(tagged_details, allowMissingColumns=True)
+    both = stacked(tagged_headers, tagged_details)
     return both.select(*leading, "record_type", "record_id", *{**HEADERS, **DETAILS}, *trailing).drop(DETAIL_KEY)

@@ -1,7 +1,7 @@
 """Sales per store and per store name.
 
-Headers are always summed per store first, and names are joined to those few totals. A repeated row in the
-store list counts its store again, and names are compared exactly.
+For a report, headers are summed per store first, and names are joined to those few totals. A repeated row
+in the store list counts its store again, and names are compared exactly.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import money_mean, money_sum, percent_label, share_percent
 from tillflow.functions.values import finite, labels_where
+from tillflow.joins import Lookup, join_null_safe
 from tillflow.operators.records import filled
 
 
@@ -21,10 +22,15 @@ def store_totals(headers: DataFrame) -> DataFrame:
     )
 
 
-def with_store_name(rows: DataFrame, stores: DataFrame) -> DataFrame:
-    """One row per input row and store list row of its id, null matching null; unlisted stores get no name."""
+def with_store_name(totals: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row per store total and store list row of its id, null matching null; unlisted stores get no name."""
     names = stores.selectExpr("store_id AS listed_id", "store_name")
-    return rows.join(names, F.expr("store_id <=> listed_id"), "left").drop("listed_id")
+    return totals.join(names, F.expr("store_id <=> listed_id"), "left").drop("listed_id")
+
+
+def named_headers(headers: DataFrame, stores: DataFrame) -> DataFrame:
+    """The same for single headers, of which one store may have any share."""
+    return join_null_safe(headers, Lookup.of_written(stores), "store_id", "left")
 
 
 def sales_by_store(totals: DataFrame, stores: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.dates import wall_clock_seconds
+from tillflow.functions.dates import midnight_of, wall_clock_seconds
 from tillflow.functions.money import money_sum_or_null
 from tillflow.functions.values import finite, labels_where
 from tillflow.joins import Lookup, join_lookup
@@ -23,7 +23,7 @@ def primary_key_violations(
     ``versions`` counts a key's distinct rows. ``in_delta`` says whether one of them belongs to a transaction
     that isn't stored, so that a load would really try to insert it.
     """
-    staged_ids = staged_headers.select(HEADER_KEY).union(staged_details.select(HEADER_KEY))
+    staged_ids = staged_headers.select(HEADER_KEY).unionByName(staged_details.select(HEADER_KEY))
     known = Lookup.of(stored_ids(stored_headers, staged_ids).withColumn("known", F.lit(True)))
     taken = near_batch(stored_details, staged_details, DETAIL_KEY).selectExpr(
         f"{DETAIL_KEY} AS record_id", "true AS taken"
@@ -56,7 +56,7 @@ def orphan_details(headers: DataFrame, details: DataFrame) -> DataFrame:
     shown = [DETAIL_KEY, HEADER_KEY, "product_id", "total_price"]
     keyless = details.where(f"{HEADER_KEY} IS NULL").selectExpr(*shown, "'null_key' AS problem")
     headless = filled(details, HEADER_KEY).join(headers.select(HEADER_KEY), HEADER_KEY, "left_anti")
-    return keyless.union(headless.selectExpr(*shown, "'no_header'"))
+    return keyless.unionByName(headless.selectExpr(*shown, "'no_header' AS problem"))
 
 
 def ignored_edits(staged_headers: DataFrame, stored_headers: DataFrame) -> DataFrame:
@@ -124,8 +124,8 @@ def repeated_charges(headers: DataFrame, within_seconds: int = 60) -> DataFrame:
     charge = ["store_id", "customer_id", "total_amount"]
     timed = (
         dated(priced(headers), "store_id", "customer_id")
+        .where(F.col("sold_at") >= midnight_of("sale_day") + F.expr("INTERVAL 1 SECOND"))
         .select(*charge, wall_clock_seconds("sold_at").alias("second_no"), HEADER_KEY)
-        .where("second_no % 86400 != 0")
     )
     return (
         with_previous(timed, charge, ["second_no", HEADER_KEY])

@@ -1,12 +1,11 @@
 """Sales by store and over time."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.loads.exports import publish_charts
 from tillflow.models import forecast
 from tillflow.operators import activity, store_sales
+from tillflow.operators.records import stacked
 from tillflow.plans.workspace import output_folder
 from tillflow.sources.tables import stored_headers, stores
 
@@ -51,7 +50,7 @@ def sales_share_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored header with its store's name."""
-    return store_sales.with_store_name(stored_headers(spark, data_dir), stores(spark, data_dir))
+    return store_sales.named_headers(stored_headers(spark, data_dir), stores(spark, data_dir))
 
 
 def sales_report_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,7 +60,7 @@ def sales_report_refresh(spark: SparkSession, data_dir: str, output: str | None
         charts[name].selectExpr(f"'{name}' AS chart", f"{label} AS label", f"{figure} AS figure")
         for name, (label, figure) in _PLOTTED.items()
     ]
-    return reduce(DataFrame.union, plotted)
+    return stacked(*plotted)
 
 
 def transactions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

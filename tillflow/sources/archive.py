@@ -57,7 +57,7 @@ def scan_with_refusals(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTE
     """
     is_large = F.octet_length("csv_text") > large_file_bytes
     dealt_out = _records(files.where(is_large)).repartition("file_id", "record_no")
-    fields = _records(files.where(~is_large)).union(dealt_out).withColumn("fields", csv_fields("record"))
+    fields = _records(files.where(~is_large)).unionByName(dealt_out).withColumn("fields", csv_fields("record"))
     picked = (f"get(fields, positions[{index}] - 1) AS {column}" for index, column in enumerate(CSV_NAMES))
     rows = fields.selectExpr("file_id", "landed_at", *picked, "refusal")
     return rows.withColumns({name: present(name) for name in CSV_NAMES})

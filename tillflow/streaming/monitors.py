@@ -10,7 +10,7 @@ from tillflow.operators.amounts import OUTLIER_COLUMNS, store_fences
 from tillflow.operators.delta import unseen
 from tillflow.operators.feed import read_lines, sound_lines
 from tillflow.operators.quantiles import beyond_fences
-from tillflow.operators.records import filled, priced
+from tillflow.operators.records import filled, priced, stacked
 from tillflow.schemas import DETAIL_KEY, HEADER_KEY, QUARANTINE
 from tillflow.sources.batched import BatchedTable
 from tillflow.streaming.job import StreamJob, aggregate_with_first_sight
@@ -45,7 +45,7 @@ class FeedQuality(StreamJob):
         flags = (f"int({test}) AS {name}" for name, test in _QUALITY_COUNTS.items())
         kept_if_broken = "IF(fault IS NOT NULL, raw, NULL) AS broken"
         checked = materialize(read_lines(rows).selectExpr("delivery_date", *flags, kept_if_broken, "fault AS reason"))
-        deliveries = self.counts.read(before=batch).union(checked.select(*self.counts.schema)).groupBy("delivery_date")
+        deliveries = stacked(self.counts.read(before=batch), checked).groupBy("delivery_date")
         self.counts.replace(deliveries.agg(*(F.sum(name).alias(name) for name in _QUALITY_COUNTS)), batch)
         self.quarantine.append(filled(checked, "reason").select("broken.*", "delivery_date", "reason"), batch)
 

@@ -51,11 +51,11 @@ class SalesByStore(StreamJob):
         self.counted.upsert(changed, batch)
         figures = ["store_id", "transaction_count", "total_amount"]
         entries = self.report.read(before=batch).select(*figures).distinct()
-        entries = entries.union(changed.selectExpr("store_id", "1", "total_amount"))
+        entries = entries.unionByName(_entries(changed, sign=1))
         replaced = changed.where("NOT first_sight")
         if not replaced.isEmpty():
             taken_back = self.counted.read(before=batch).join(replaced, HEADER_KEY, "left_semi")
-            entries = entries.union(taken_back.selectExpr("store_id", "-1", "-total_amount"))
+            entries = entries.unionByName(_entries(taken_back, sign=-1))
         totals = (
             filled(entries, "store_id")
             .groupBy("store_id")
@@ -89,3 +89,7 @@ class HourlyActivity(StreamJob):
 
     def result(self) -> DataFrame:
         return self.counts.read()
+
+
+def _entries(transactions: DataFrame, sign: int) -> DataFrame:
+    return transactions.selectExpr("store_id", f"{sign} AS transaction_count", f"{sign} * total_amount AS total_amount")
