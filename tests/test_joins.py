@@ -1,6 +1,8 @@
 """Joins with a hot key, and narrowing the stored tables to a batch."""
 
+import re
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.support import NO_BROADCASTS, assert_same_rows, frame, session_with
 from tillflow.joins import Lookup, join_lookup, join_null_safe
 from tillflow.operators.delta import near_batch
-from tillflow.operators.key_blocks import MOST_BLOCKS, KeyBlocks
+from tillflow.operators.key_blocks import MOST_BLOCKS, MOST_RANGES, KeyBlocks
 from tillflow.operators.merges import apply_changes
+from tillflow.sources.tables import save
 
 KEYS = {"key": "bigint"}
 
@@ -58,6 +61,24 @@ def test_a_large_batch_keeps_to_few_blocks_and_stray_keys_do_not_coarsen_them(sp
     assert_same_rows(blocks.outside(stored), [(key,) for key in range(10_000) if key not in inside])
 
 
+def test_keys_of_every_size_lie_in_a_few_ranges(spark):
+    random = Random(0)
+    wanted = [sign * 2**bits + step for sign in (1, -1) for bits in range(63) for step in (-2, -1, 0, 1)]
+    wanted += [random.randrange(-(2**bits), 2**bits) for bits in range(64) for _ in range(50)]
+    batch = frame(spark, [(key,) for key in wanted], KEYS)
+    blocks = KeyBlocks.of(batch, "key")
+    assert len(blocks.ranges) == MOST_RANGES
+    assert_same_rows(blocks.inside(batch), batch)
+
+
+def test_a_stray_old_key_does_not_bring_the_keys_after_it_into_the_scan(spark, tmp_path, capsys):
+    stored = save(spark.range(10).toDF("key"), str(tmp_path), "stored")
+    batch = frame(spark, [(key,) for key in [3, *range(900_000, 900_050)]], KEYS)
+    near_batch(stored, batch, "key").explain("formatted")
+    pushed = re.search(r"PushedFilters: (.*)", capsys.readouterr().out)[1]
+    assert re.findall(r"\d+", pushed) == ["3", "3", "900000", "900049"]
+
+
 def test_more_updates_than_can_be_broadcast_replace_exactly_their_rows(spark):
     updates = MOST_BLOCKS + 10
     stored = spark.range(3 * updates).selectExpr("id AS key", "0 AS value")

@@ -6,6 +6,8 @@ a shuffle. With scattered keys less is saved, but no result changes.
 """
 
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +15,19 @@ from pyspark.sql import functions as F
 from tillflow.joins import Lookup
 
 MOST_BLOCKS = 2**20
+MOST_RANGES = 16
+
+_LEADING_BITS = 8
+# Parquet skips whole pages, so a narrower gap isn't worth a range of its own.
+_PAGE_ROWS = 20_000
 
 
 @dataclass(frozen=True)
 class KeyBlocks:
-    """The range of a batch's keys, and the ``touched`` blocks of ``2**bits`` consecutive keys."""
+    """A few ``ranges`` that hold all of a batch's keys, and the ``touched`` blocks of ``2**bits`` consecutive keys."""
 
     key: str
-    lowest: int | None
-    highest: int | None
+    ranges: list[tuple[int, int]]
     bits: int
     touched: DataFrame
 
@@ -30,27 +36,27 @@ class KeyBlocks:
         """The finest of three block sizes that keeps to ``most_blocks + 1`` blocks.
 
         A small batch gets a block per key. Otherwise blocks are sized for consecutive keys and counted, so that a
-        few stray keys don't coarsen them. Failing that, the range is divided evenly.
+        few stray keys don't coarsen them. Failing that, the whole range is divided evenly.
         """
-        lowest, highest, keys = batch.agg(F.min(key), F.max(key), F.count(key)).first()
+        keys = batch.select(F.col(key).alias("batch_key")).where("batch_key IS NOT NULL")
+        ranges, rows = _ranges_and_count(keys)
 
         def blocks(bits: int) -> DataFrame:
-            return batch.where(F.col(key).isNotNull()).select(F.shiftright(key, bits).alias("touched_block"))
+            return keys.select(F.shiftright("batch_key", bits).alias("touched_block"))
 
-        if keys <= most_blocks:
-            return cls(key, lowest, highest, 0, blocks(0))
-        fine_bits, even_bits = (8 * keys // most_blocks).bit_length(), ((highest - lowest) // most_blocks).bit_length()
+        if rows <= most_blocks:
+            return cls(key, ranges, 0, blocks(0))
+        span = ranges[-1][1] - ranges[0][0]
+        fine_bits, even_bits = (8 * rows // most_blocks).bit_length(), (span // most_blocks).bit_length()
         if fine_bits < even_bits and (fine := Lookup.of(blocks(fine_bits).distinct())).size <= most_blocks:
-            return cls(key, lowest, highest, fine_bits, fine.rows)
-        return cls(key, lowest, highest, even_bits, blocks(even_bits).distinct())
+            return cls(key, ranges, fine_bits, fine.rows)
+        return cls(key, ranges, even_bits, blocks(even_bits).distinct())
 
     def inside(self, stored: DataFrame) -> DataFrame:
-        """The stored rows in touched blocks. The range of those blocks reaches the Parquet scan."""
-        if self.lowest is None:
-            return stored.limit(0)
+        """The stored rows in touched blocks. The ranges reach the Parquet scan, which skips what lies between them."""
         within_block = 2**self.bits - 1
-        in_range = F.col(self.key).between(self.lowest & ~within_block, self.highest | within_block)
-        return self._joined(stored.where(in_range), "left_semi")
+        tests = (f"{self.key} BETWEEN {low & ~within_block}L AND {high | within_block}L" for low, high in self.ranges)
+        return self._joined(stored.where(" OR ".join(tests) or "false"), "left_semi")
 
     def outside(self, stored: DataFrame) -> DataFrame:
         """All other stored rows."""
@@ -58,3 +64,23 @@ class KeyBlocks:
 
     def _joined(self, stored: DataFrame, how: str) -> DataFrame:
         return stored.join(F.broadcast(self.touched), F.shiftright(self.key, self.bits) == F.col("touched_block"), how)
+
+
+def _ranges_and_count(keys: DataFrame) -> tuple[list[tuple[int, int]], int]:
+    """Cut the keys at their widest gaps, so that one resent old key doesn't bring all of history into range.
+
+    Gaps are looked for between groups of keys with the same leading bits; there are fewer than 2**15 such groups.
+    """
+    dropped_bits = f"greatest(int(log2(abs(double(batch_key)) + 1)) - {_LEADING_BITS}, 0)"
+    groups = sorted(
+        keys.groupBy(F.expr(f"shiftleft(shiftright(batch_key, {dropped_bits}), {dropped_bits}) AS leading_bits"))
+        .agg(F.min("batch_key").alias("low"), F.max("batch_key").alias("high"), F.count("*").alias("rows"))
+        .drop("leading_bits")
+        .collect()
+    )
+    if not groups:
+        return [], 0
+    gaps = [(below.high, above.low) for below, above in pairwise(groups) if above.low - below.high > _PAGE_ROWS]
+    widest = nlargest(MOST_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    ends = sorted([groups[0].low, groups[-1].high, *chain(*widest)])
+    return list(zip(ends[::2], ends[1::2])), sum(group.rows for group in groups)
