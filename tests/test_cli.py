@@ -73,6 +73,12 @@ def test_a_warehouse_is_filled_from_the_archive_and_then_corrected_by_a_batch(tm
     assert capsys.readouterr().out.splitlines() == printed
 
 
+@pytest.mark.parametrize("command", ["load", "catch-up", "compact", "export", "charts"])
+def test_a_mistyped_path_is_an_error_and_nothing_is_written(tmp_path, capsys, command):
+    assert main([command, str(tmp_path / "mistyped"), str(tmp_path / "output")]) == 2
+    assert "mistyped" in capsys.readouterr().err and not list(tmp_path.iterdir())
+
+
 def test_charts_are_published(odd_dir, tmp_path, capsys):
     assert main(["charts", odd_dir, str(tmp_path)]) == 0
     assert sorted(capsys.readouterr().out.split()) == sorted(map(str, tmp_path.iterdir()))

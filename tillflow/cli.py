@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date
 
@@ -13,16 +14,21 @@ from tillflow.operators.offers import SET_ASIDE
 from tillflow.plans import catalog
 from tillflow.session import build_session
 from tillflow.sources.landing import open_delivery, read_deliveries, stream_deliveries
+from tillflow.sources.storage import require_path
 from tillflow.sources.tables import landed_files, save, staged_details, staged_headers, table_path
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.loading import IncrementalLoad
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if any input was rejected, so that a scheduler can alert."""
+    """Run one command. For a scheduler's alerts, the exit status is 1 if input was rejected and 2 for a wrong path."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except FileNotFoundError as error:
+        print(error, file=sys.stderr)
+        return 2
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -95,26 +101,26 @@ def _load_batch(options: argparse.Namespace) -> int:
 
 def _add_late_lines(options: argparse.Namespace) -> None:
     """Append the lines of a data folder's staged batch that stored purchases lack."""
-    warehouse = _warehouse(options)
+    warehouse = _existing_warehouse(options)
     lines = corrections.append_late_lines(staged_details(warehouse.spark, options.data_dir), warehouse)
     print(f"+{lines.count()} details")
 
 
 def _merge(options: argparse.Namespace) -> None:
     """Merge a data folder's staged batch, corrections included, into the warehouse's next generation."""
-    headers, details = corrections.upsert_batch(*_staged_batch(options), _warehouse(options), options.target)
+    headers, details = corrections.upsert_batch(*_staged_batch(options), _existing_warehouse(options), options.target)
     _print_counts(headers, "merge_action", "headers")
     _print_counts(details, "merge_action", "details")
 
 
 def _compact(options: argparse.Namespace) -> None:
     """Write the warehouse's next generation as few files in key order."""
-    _warehouse(options).compact_to(options.target)
+    _existing_warehouse(options).compact_to(options.target)
 
 
 def _export(options: argparse.Namespace) -> None:
     """Export flat lines in one folder per month, and print the control totals."""
-    warehouse = _warehouse(options)
+    warehouse = _existing_warehouse(options)
     exports.export_months(warehouse.headers.read(), warehouse.details.read(), options.output, options.months)
     for totals in sorted(exports.control_totals(warehouse.spark, options.output).collect()):
         print(*(f"{name}={value}" for name, value in totals.asDict().items()))
@@ -150,6 +156,13 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
+def _existing_warehouse(options: argparse.Namespace) -> Warehouse:
+    """An absent table reads as empty, so a mistyped path would otherwise go unnoticed."""
+    warehouse = _warehouse(options)
+    require_path(warehouse.spark, warehouse.headers.path, "The warehouse's header table")
+    return warehouse
+
+
 def _staged_batch(options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     spark = build_session()
     return staged_headers(spark, options.data_dir), staged_details(spark, options.data_dir)

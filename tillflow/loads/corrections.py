@@ -3,13 +3,11 @@
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillflow.execution import materialize, run_together
-from tillflow.joins import Lookup, join_lookup, join_null_safe
-from tillflow.operators.delta import stored_ids
-from tillflow.operators.merges import apply_changes, effective_changes, late_lines
-from tillflow.operators.records import as_records, one_row_per_key
+from tillflow.joins import Lookup, join_null_safe
+from tillflow.operators.merges import apply_changes, effective_changes, late_lines, vetted_details, vetted_headers
+from tillflow.operators.records import as_records
 from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS, Schema
 from tillflow.sources.storage import exists, full_name, scratch_folder, touch
 from tillflow.sources.tables import save
@@ -30,17 +28,8 @@ def upsert_batch(
     _claim_target(warehouse, Warehouse(spark, target))
     stored_headers, stored_details = warehouse.headers.read(), warehouse.details.read()
 
-    header_keys = materialize(
-        one_row_per_key(headers, HEADER_KEY, HEADERS).selectExpr("*", "IF(agreed, NULL, 'conflicting_rows') AS reason")
-    )
-    parents = stored_ids(stored_headers, details).unionByName(header_keys.where("reason IS NULL").select(HEADER_KEY))
-    reason = f"""CASE WHEN {DETAIL_KEY} IS NULL THEN 'null_key'
-                      WHEN NOT agreed THEN 'conflicting_rows'
-                      WHEN has_header IS NULL THEN 'no_header' END AS reason"""
-    placed = join_lookup(details, parents.distinct().withColumn("has_header", F.lit(True)), HEADER_KEY, "left")
-    detail_keys = materialize(
-        one_row_per_key(placed, DETAIL_KEY, {**DETAILS, "has_header": "boolean"}).selectExpr(*DETAILS, reason)
-    )
+    header_keys = materialize(vetted_headers(headers))
+    detail_keys = materialize(vetted_details(details, header_keys, stored_headers))
     set_aside = as_records(
         _set_aside(headers, header_keys, HEADER_KEY), _set_aside(details, detail_keys, DETAIL_KEY), trailing=["reason"]
     )
@@ -74,8 +63,7 @@ def _claim_target(warehouse: Warehouse, target: Warehouse) -> None:
     spark = warehouse.spark
     marker = f"{target.folder}/_MERGED_FROM_{sha256(full_name(spark, warehouse.folder).encode()).hexdigest()}"
     if not exists(spark, marker):
-        if exists(spark, target.headers.path) or exists(spark, target.details.path):
-            raise ValueError(f"{target.folder} holds a warehouse; write the merged tables to another folder")
+        target.require_unused()
         touch(spark, marker)
 
 

@@ -6,8 +6,25 @@ from tillflow.execution import materialize
 from tillflow.joins import join_lookup
 from tillflow.operators.delta import near_batch, stored_ids
 from tillflow.operators.key_blocks import KeyBlocks
-from tillflow.operators.records import comparable, stacked, undisputed
-from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, Schema
+from tillflow.operators.records import comparable, one_row_per_key, stacked, undisputed
+from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS, Schema
+
+
+def vetted_headers(headers: DataFrame) -> DataFrame:
+    """One row per staged id, with the ``reason`` to set it aside, or null if it may be merged."""
+    reason = "IF(agreed, NULL, 'conflicting_rows') AS reason"
+    return one_row_per_key(headers, HEADER_KEY, HEADERS).selectExpr(*HEADERS, reason)
+
+
+def vetted_details(details: DataFrame, vetted: DataFrame, stored_headers: DataFrame) -> DataFrame:
+    """The same per detail key. A line needs a header that is stored or among the ``vetted`` ones that are merged."""
+    merged_ids = vetted.where("reason IS NULL").select(HEADER_KEY)
+    parents = stored_ids(stored_headers, details).unionByName(merged_ids).distinct()
+    placed = join_lookup(details, parents.selectExpr("*", "true AS has_header"), HEADER_KEY, "left")
+    reason = f"""CASE WHEN {DETAIL_KEY} IS NULL THEN 'null_key'
+                      WHEN NOT agreed THEN 'conflicting_rows'
+                      WHEN has_header IS NULL THEN 'no_header' END AS reason"""
+    return one_row_per_key(placed, DETAIL_KEY, {**DETAILS, "has_header": "boolean"}).selectExpr(*DETAILS, reason)
 
 
 def effective_changes(incoming: DataFrame, stored: DataFrame, key: str, schema: Schema) -> DataFrame:

@@ -20,7 +20,7 @@ from tillflow.execution import task_count
 from tillflow.functions.csv_text import is_whole_record
 from tillflow.schemas import CSV_NAMES, HEADER_KEY, LINE_PARENT
 from tillflow.sources.csv_tables import DIALECT, READ_OPTIONS, WRITE_OPTIONS
-from tillflow.sources.storage import data_files, first_line, matching, without_wildcards
+from tillflow.sources.storage import data_files, first_line, matching, require_path, without_wildcards
 
 # The export joins two tables, so its name line has TransactionID twice.
 USUAL_NAME_LINE = tuple(CSV_NAMES[HEADER_KEY if column == LINE_PARENT else column] for column in CSV_NAMES)
@@ -76,6 +76,7 @@ def column_positions(names: Sequence[str]) -> dict[str, int]:
 
 def open_delivery(spark: SparkSession, location: str, day: date | None = None) -> Delivery:
     """Read the name lines of a CSV file or folder. Without ``day``, the folder's name gives it, or else it is today."""
+    require_path(spark, location, "The delivery")
     sizes = data_files(spark, location)
 
     def open_part(path: str) -> Part:
@@ -88,6 +89,7 @@ def open_delivery(spark: SparkSession, location: str, day: date | None = None) -
 
 def delivery_folders(spark: SparkSession, landing: str) -> dict[date, str]:
     """The location of every delivery in a landing folder, in date order."""
+    require_path(spark, landing, "The landing folder")
     return {day: path for path in matching(spark, f"{landing}/delivery_date=*") if (day := _day_in_name(path))}
 
 

@@ -51,6 +51,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def require_path(spark: SparkSession, location: str, what: str) -> None:
+    """Raise a FileNotFoundError that says what was expected where, unless the file or folder is there."""
+    if not exists(spark, location):
+        raise FileNotFoundError(f"{what} is absent: expected it at {location}")
+
+
 def full_name(spark: SparkSession, location: str) -> str:
     """The one spelling of a path: absolute, with its file system."""
     system, path = _locate(spark, location)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
 from tillflow.schemas import Schema, ddl
-from tillflow.sources.storage import exists
+from tillflow.sources.storage import exists, require_path
 
 
 def table_path(folder: str, name: str) -> str:
@@ -25,8 +25,7 @@ def read_if_present(spark: SparkSession, path: str, schema: Schema) -> DataFrame
 def read_table(spark: SparkSession, folder: str, name: str, schema: Schema | None = None) -> DataFrame:
     """A table that must be there. With a declared schema, no file is opened until an action runs."""
     path = table_path(folder, name)
-    if not exists(spark, path):
-        raise FileNotFoundError(f"The {name} table is absent: expected it at {path}")
+    require_path(spark, path, f"The {name} table")
     return (spark.read.schema(ddl(schema)) if schema else spark.read).parquet(path)
 
 

@@ -69,6 +69,12 @@ class Warehouse:
         """Create the header and detail tables if absent, leaving existing ones alone."""
         run_together(self.spark, self.headers.create, self.details.create)
 
+    def require_unused(self) -> None:
+        """Raise a ValueError if the folder has any of a warehouse's tables, which a new generation would replace."""
+        paths = [self.headers.path, self.details.path, *(table_path(self.folder, name) for name in SIDE_TABLES)]
+        if found := [path for path in paths if exists(self.spark, path)]:
+            raise ValueError(f"{found[0]} exists already; choose another folder")
+
     def is_empty(self) -> bool:
         """Whether there is no header, and no detail that a stopped load left behind."""
         return self.headers.read().isEmpty() and self.details.read().isEmpty()
@@ -114,6 +120,7 @@ class Warehouse:
 
     def _written_to(self, folder: str, headers: DataFrame, details: DataFrame) -> "Warehouse":
         target = Warehouse(self.spark, folder)
+        target.require_unused()
         run_together(
             self.spark,
             lambda: headers.write.parquet(target.headers.path),
