@@ -111,6 +111,11 @@ def test_looking_up_stored_ids_reads_one_column_within_the_range_of_the_batch(sp
     assert "GreaterThanOrEqual(transaction_id,2), LessThanOrEqual(transaction_id,4)" in plan
 
 
+def test_a_salted_join_reads_only_the_columns_that_the_result_needs(spark_at_scale, shop, capsys):
+    plan = plan_of(integrity.check_foreign_key(spark_at_scale, shop), capsys)
+    assert "salt" in plan and "total_price" in plan and "quantity" not in plan and "store_id" not in plan
+
+
 def test_dates_are_parsed_once_although_undated_rows_are_dropped(spark, shop, capsys):
     plan = plan_of(sales.transactions_per_day(spark, shop), capsys)
     assert len(re.findall(r"try_cast\(", plan)) == 1

@@ -1,7 +1,7 @@
 """Joins in which one key may hold any share of the large side's rows.
 
-Adaptive execution splits a hot key only where both sides come straight from a shuffle and the next step doesn't
-reuse the join's partitioning. That rules out most joins to an aggregate, so the joins here don't count on it.
+Adaptive execution splits a hot key only if it is hundreds of megabytes, both sides come straight from a shuffle, and
+the next step doesn't reuse the join's partitioning. That rules out most joins here, so they don't count on it.
 """
 
 from collections.abc import Sequence
@@ -54,7 +54,7 @@ def join_lookup(rows: DataFrame, table: DataFrame | Lookup, on: str | Sequence[s
     keys = [on] if isinstance(on, str) else list(on)
     if lookup.is_small:
         return rows.join(F.broadcast(lookup.rows), keys, how)
-    return _salted_join(rows, lookup.rows, keys, how)
+    return salted_join(rows, lookup.rows, keys, how)
 
 
 def join_null_safe(rows: DataFrame, table: Lookup, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -64,7 +64,7 @@ def join_null_safe(rows: DataFrame, table: Lookup, on: str | Sequence[str], how:
     return join_lookup(rows.withColumn("packed_key", F.struct(*keys)), packed, "packed_key", how).drop("packed_key")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Deal each hot key's rows into slices, and give every slice a copy of the table's rows for that key.
 
     The salt is the number of the partition that a row comes from. Unlike a hash it parts identical rows, and unlike

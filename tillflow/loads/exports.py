@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.execution import materialize, run_together
 from tillflow.functions.money import money_sum
+from tillflow.joins import salted_join
 from tillflow.operators import activity, store_sales
 from tillflow.operators.feed import delivered_on, delivery_faults, distinct_headers, read_lines
 from tillflow.operators.records import filled, stacked, with_sale_time
@@ -65,10 +66,10 @@ def export_months(headers: DataFrame, details: DataFrame, output: str, months: S
     filed = with_sale_time(filled(headers, HEADER_KEY)).select(*HEADERS, month)
     if months is not None:
         filed = filed.where(F.col("folder").isin(*months))
-    # Spark can split a huge transaction across tasks in an inner join, but not on the far side of a left join.
-    alone = filed.join(details.select(HEADER_KEY).distinct(), HEADER_KEY, "left_anti")
-    lines = stacked(filed.join(details.select(*DETAILS), HEADER_KEY), alone)
-    tables.save_partitions(lines, output, "flat_lines", "folder")
+    # A left join couldn't split a huge transaction, so a header without details gets an empty line to join to.
+    empty_lines = headers.select(HEADER_KEY).join(details.select(HEADER_KEY).distinct(), HEADER_KEY, "left_anti")
+    lines = salted_join(stacked(details.select(*DETAILS), empty_lines), filed, [HEADER_KEY])
+    tables.save_partitions(lines.select(*_FLAT_LINES), output, "flat_lines", "folder")
 
 
 def control_totals(spark: SparkSession, output: str) -> DataFrame:

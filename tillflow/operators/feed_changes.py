@@ -19,7 +19,7 @@ def delivery_changes(feed: DataFrame) -> DataFrame:
     Sets of headers and of lines are compared exactly, but never gathered. Each distinct header and line gets a
     bit for every delivery that holds it, and it is a change wherever a bit differs from the one before.
     """
-    places = F.broadcast(_bit_places(feed))
+    places = F.broadcast(materialize(_bit_places(feed)))
     transaction = [HEADER_KEY, "word"]
     header, line = transaction + HEADER_VALUES, transaction + LINE_AS_READ
     versions = (
@@ -41,8 +41,10 @@ def delivery_changes(feed: DataFrame) -> DataFrame:
             F.expr("bit_or(turns) FILTER (WHERE is_header) AS header_turns"),
             F.expr("bit_or(turns) FILTER (WHERE NOT is_header) AS detail_turns"),
         )
-        .join(places.where("bit != 1"), "word")
+        .withColumn("place", F.expr(f"explode(sequence(1, {_WORD_DELIVERIES}))"))
+        .withColumn("bit", F.expr("shiftleft(1L, place)"))
         .where("(header_turns | detail_turns) & bit != 0")
+        .join(places, ["word", "bit"])
         .selectExpr("delivery_date", HEADER_KEY, change_type)
     )
 

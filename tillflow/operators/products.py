@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import money_mean, money_sum, share_percent
 from tillflow.functions.values import finite
+from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.ordering import running_totals
 from tillflow.operators.records import dated, filled
 
@@ -87,9 +88,9 @@ def price_history(headers: DataFrame, details: DataFrame) -> DataFrame:
     sales don't end a period. The windows see one row per product and day.
     """
     lines = details.where("campaign_id IS NULL").withColumn("price", finite("price_at_purchase"))
+    sale_days = Lookup(_sale_days(headers), size=headers.count())
     daily_prices = (
-        filled(lines, "product_id", "price")
-        .join(_sale_days(headers), "transaction_id")
+        join_lookup(filled(lines, "product_id", "price"), sale_days, "transaction_id")
         .groupBy("product_id", "sale_day", "price")
         .agg(F.count("*").alias("line_count"))
         .groupBy("product_id", "sale_day")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.execution import materialize
 from tillflow.functions.values import finite
-from tillflow.joins import join_lookup
+from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.ordering import with_latest
 from tillflow.operators.records import dated, filled
 from tillflow.schemas import DETAIL_KEY, HEADER_KEY
@@ -19,10 +19,9 @@ def match_refunds(headers: DataFrame, details: DataFrame) -> DataFrame:
     The ``finding`` is ``no_purchase`` if there is none up to the time of the refund, ``overpaid`` if the unit price
     refunded is more than half a cent above the one paid, and else ``matched``. Several refunds may share a purchase.
     """
+    visits = Lookup(dated(headers, "customer_id").select(HEADER_KEY, "customer_id", "sold_at"), size=headers.count())
     lines = materialize(
-        filled(details, "product_id")
-        .where("quantity != 0")
-        .join(dated(headers, "customer_id"), HEADER_KEY)
+        join_lookup(filled(details, "product_id").where("quantity != 0"), visits, HEADER_KEY)
         .withColumns({"is_refund": F.col("quantity") < 0, "price": finite("price_at_purchase")})
         .select(*_BOUGHT, "sold_at", "is_refund", DETAIL_KEY, "price")
     )

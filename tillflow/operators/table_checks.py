@@ -9,7 +9,7 @@ from tillflow.functions.values import finite, labels_where
 from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.delta import near_batch, stored_ids
 from tillflow.operators.ordering import with_previous
-from tillflow.operators.records import comparable, dated, filled, priced, with_sale_time
+from tillflow.operators.records import comparable, dated, priced, with_sale_time
 from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS, Schema
 
 _HALF_CENT = "0.005D"
@@ -52,11 +52,10 @@ def _staged_keys(rows: DataFrame, record_type: str, key: str, schema: Schema, kn
 
 
 def orphan_details(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """The details with a ``null_key`` or ``no_header``. Null keys skip the join, where they would pile up."""
-    shown = [DETAIL_KEY, HEADER_KEY, "product_id", "total_price"]
-    keyless = details.where(f"{HEADER_KEY} IS NULL").selectExpr(*shown, "'null_key' AS problem")
-    headless = filled(details, HEADER_KEY).join(headers.select(HEADER_KEY), HEADER_KEY, "left_anti")
-    return keyless.unionByName(headless.selectExpr(*shown, "'no_header' AS problem"))
+    """The details with a ``null_key`` or ``no_header``."""
+    orphans = join_lookup(details, Lookup.of_written(headers.select(HEADER_KEY)), HEADER_KEY, "left_anti")
+    problem = f"IF({HEADER_KEY} IS NULL, 'null_key', 'no_header') AS problem"
+    return orphans.selectExpr(DETAIL_KEY, HEADER_KEY, "product_id", "total_price", problem)
 
 
 def ignored_edits(staged_headers: DataFrame, stored_headers: DataFrame) -> DataFrame:

@@ -60,8 +60,9 @@ class Delivery:
 
     @property
     def is_usual(self) -> bool:
-        """Whether ``stream_deliveries`` is fit to read it: no part is large or has another name line."""
-        return all(part.names == USUAL_NAME_LINE and not part.is_large for part in self.parts)
+        """Whether ``stream_deliveries`` is fit to read it: it has the usual name line only, and no large part."""
+        name_lines = {part.names for part in self.parts}
+        return name_lines == {USUAL_NAME_LINE} and not any(part.is_large for part in self.parts)
 
 
 def column_positions(names: Sequence[str]) -> dict[str, int]:
@@ -122,8 +123,7 @@ def stream_deliveries(spark: SparkSession, landing: str) -> DataFrame:
 
 def land_feed(feed: DataFrame, landing: str) -> None:
     """Write a kept feed table to a new landing folder as the exports it came from, to load them again."""
-    rows = feed.select(*CSV_NAMES, "delivery_date").hint("rebalance", "delivery_date")
-    exports = rows.toDF(*USUAL_NAME_LINE, "delivery_date")
+    exports = feed.select(*CSV_NAMES, "delivery_date").toDF(*USUAL_NAME_LINE, "delivery_date")
     exports.write.options(**WRITE_OPTIONS).partitionBy("delivery_date").csv(landing)
 
 
