@@ -100,6 +100,14 @@ def test_all_segments_are_used_if_the_customers_differ_enough(spark, amounts, se
     assert segments.fit_segments(profiles).assign(profiles).select("segment").distinct().count() == segments_used
 
 
+def test_a_customer_whose_amounts_overflow_is_a_segment_apart(spark):
+    spent = [(1, 1.7e308), (1, 1.7e308), (2, 5.0), (3, 5.0)]
+    headers = frame(spark, [(key, 1, customer, None, amount) for key, (customer, amount) in enumerate(spent)], HEADERS)
+    profiles = segments.customer_profiles(headers)
+    found = dict(segments.fit_segments(profiles).assign(profiles).select("customer_id", "segment").collect())
+    assert found[1] != found[2] == found[3]
+
+
 def test_the_forecast_beats_the_mean_of_the_weeks_before(spark, large_dir):
     rows = sales.store_transactions_forecast(spark, large_dir).collect()
     per_day = """SELECT store_id, sale_day, count(*) FROM read_headers

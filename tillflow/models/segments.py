@@ -5,6 +5,7 @@ poor split. So Spark first counts the customers on a grid, whose size doesn't gr
 starts are tried on that summary, and the best is then refined by Lloyd's iterations over all customers.
 """
 
+import sys
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -16,7 +17,8 @@ from tillflow.functions.money import money_mean
 from tillflow.operators.records import priced
 from tillflow.sources.tables import read_table, save
 
-_FEATURES = {"x": "ln(transaction_count)", "y": "ln(mean_amount)"}
+# Junk amounts can overflow one customer's mean, which mustn't make the scaling infinite for everyone.
+_FEATURES = {"x": "ln(transaction_count)", "y": f"ln(least(mean_amount, {sys.float_info.max}D))"}
 _MODEL = {"means": "array<double>", "deviations": "array<double>", "centres": "array<array<double>>"}
 
 # Fitted numbers are cut to this many decimals, which hides the noise of summing doubles in any order.
