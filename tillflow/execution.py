@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import Schema, ddl
@@ -18,8 +18,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    # With the same column ids, Spark can fail to tell the result from ``rows`` when the two are joined.
-    return rows.checkpoint().toDF(*rows.columns)
+    # A checkpoint inherits its plan's column ids and size estimate. Joins multiply estimates, so in a loop they soon have
+    # millions of digits, and planning takes longer than the work. A fresh DataFrame over the same files has neither.
+    stored = rows.checkpoint()._jdf
+    fresh = stored.sparkSession().internalCreateDataFrame(stored.logicalPlan().rdd(), stored.schema(), False)
+    return DataFrame(fresh, rows.sparkSession)
+
+
+def materialize_measured(rows: DataFrame, **sums: Column) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize``, and the given counts or sums over the rows (0 if there are none) without a second pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(total.alias(name) for name, total in sums.items())))
+    return stored, {name: observation.get[name] or 0 for name in sums}
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

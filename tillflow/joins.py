@@ -5,46 +5,62 @@ the next step doesn't reuse the join's partitioning. That rules out most joins h
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tillflow.execution import materialize, task_count
+from tillflow.execution import materialize_measured, task_count
 
-# The session setting for the most rows that a lookup table may have and still be broadcast, and its default.
+# The session settings for the most rows and bytes that a lookup table may have and still be broadcast, and their defaults.
 BROADCAST_SETTING = "spark.tillflow.broadcastRows"
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES_SETTING = "spark.tillflow.broadcastBytes"
+BROADCAST_BYTES = 32 << 20
 
 _SLICES_PER_TASK = 4
 _SAMPLED_SHARE = 0.01
+# What any value takes in a row, before its text or its elements.
+_SLOT_BYTES = 8
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """The narrow side of a join, with one row or a few per key, and at most ``size`` rows in all."""
+    """The narrow side of a join, with one row or a few per key, and at most ``size`` rows and ``n_bytes`` in all."""
 
     rows: DataFrame
     size: int
+    n_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        """Compute ``rows`` now. Spark can't estimate an aggregate's size, and would shuffle the large side anyway."""
-        return cls.of_written(materialize(rows))
+        """Compute ``rows`` now, and measure them on the way. Spark can't estimate an aggregate's size, and would
+        shuffle the large side anyway."""
+        stored, figures = materialize_measured(rows, **_measures(rows))
+        return cls(stored, **figures)
 
     @classmethod
     def of_written(cls, rows: DataFrame) -> "Lookup":
         """For rows that are on disk already, and so cheap to read again."""
-        return cls(rows, rows.count())
+        return cls(rows, *rows.agg(*_measures(rows).values()).first())
+
+    @classmethod
+    def of_at_most(cls, rows: DataFrame, size: int) -> "Lookup":
+        """For rows whose number has a known bound. They are only read if their width varies."""
+        width = _width(F.struct("*"), rows.schema)
+        return cls(rows, size, size * width) if isinstance(width, int) else cls.of(rows)
 
     @property
     def is_small(self) -> bool:
         """Whether every executor may be given a copy."""
-        return self.size <= int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
+        settings = self.rows.sparkSession.conf
+        most_rows = int(settings.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
+        return self.size <= most_rows and self.n_bytes <= int(settings.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
 
     def renamed(self, *names: str) -> "Lookup":
         """The same table under other column names, to join it a second time."""
-        return Lookup(self.rows.toDF(*names), self.size)
+        return replace(self, rows=self.rows.toDF(*names))
 
 
 def join_lookup(rows: DataFrame, table: DataFrame | Lookup, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -60,7 +76,7 @@ def join_lookup(rows: DataFrame, table: DataFrame | Lookup, on: str | Sequence[s
 def join_null_safe(rows: DataFrame, table: Lookup, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``join_lookup`` in which a null key matches a null key, as nulls do inside a struct."""
     keys = [on] if isinstance(on, str) else list(on)
-    packed = Lookup(table.rows.withColumn("packed_key", F.struct(*keys)).drop(*keys), table.size)
+    packed = replace(table, rows=table.rows.withColumn("packed_key", F.struct(*keys)).drop(*keys))
     return join_lookup(rows.withColumn("packed_key", F.struct(*keys)), packed, "packed_key", how).drop("packed_key")
 
 
@@ -88,7 +104,25 @@ def _hot_keys(hashes: DataFrame) -> DataFrame:
     Shares are estimated from a sample. That decides only where rows go, never which rows come out.
     """
     slices = _SLICES_PER_TASK * task_count(hashes.sparkSession)
-    counts = materialize(hashes.sample(_SAMPLED_SHARE, seed=0).groupBy("hot_hash").count())
-    sampled = counts.agg(F.sum("count")).first()[0] or 1
-    sliced = counts.selectExpr("hot_hash", f"int(ceil(count / {sampled} * {slices})) AS hot_slices")
+    sample = hashes.sample(_SAMPLED_SHARE, seed=0).groupBy("hot_hash").count()
+    counts, figures = materialize_measured(sample, sampled=F.sum("count"))
+    sliced = counts.selectExpr("hot_hash", f"int(ceil(count / {figures['sampled'] or 1} * {slices})) AS hot_slices")
     return sliced.where("hot_slices > 1")
+
+
+def _measures(rows: DataFrame) -> dict[str, Column]:
+    return {"size": F.count("*"), "n_bytes": F.zeroifnull(F.sum(F.lit(_width(F.struct("*"), rows.schema))))}
+
+
+def _width(value: Column, kind: DataType) -> Column | int:
+    """About how many bytes a value takes in memory: a number if that is the same in every row."""
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), _SLOT_BYTES)
+    if isinstance(kind, MapType):
+        return _width(F.map_keys(value), ArrayType(kind.keyType)) + _width(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _width(item, kind.elementType))
+        return 2 * _SLOT_BYTES + F.coalesce(elements, F.lit(0))
+    if isinstance(kind, StringType | BinaryType):
+        return _SLOT_BYTES + F.coalesce(F.octet_length(value).cast("long"), F.lit(0))
+    return _SLOT_BYTES

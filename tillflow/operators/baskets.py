@@ -62,7 +62,7 @@ def frequent_sets(
     needed = max(min_baskets, math.ceil(total * min_support))
     pairs = materialize(counted_pairs(baskets, needed).select(*PAIR, "basket_count"))
     lists = pairs.groupBy(F.col("product_a").alias("product_id")).agg(F.collect_list("product_b").alias("partners"))
-    partners = Lookup(materialize(lists), size=pairs.count())
+    partners = Lookup.of(lists)
 
     found = pairs.selectExpr("array(product_a, product_b) AS chosen", "basket_count")
     held = _extend(_merged(_extend(_unopened_baskets(baskets, pairs), partners)), partners)

@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = merges.pop()
     for merge in reversed(merges):
         followed = join_lookup(merge.rows, roots.renamed("target", "root"), "target", "left")
-        roots = Lookup(followed.selectExpr("node", "coalesce(root, target) AS target"), merge.size)
+        roots = Lookup.of_at_most(followed.selectExpr("node", "coalesce(root, target) AS target"), merge.size)
     nodes = materialize(roots.rows)
     named = nodes.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return join_lookup(nodes, named, "target").drop("target")

@@ -88,7 +88,7 @@ def price_history(headers: DataFrame, details: DataFrame) -> DataFrame:
     sales don't end a period. The windows see one row per product and day.
     """
     lines = details.where("campaign_id IS NULL").withColumn("price", finite("price_at_purchase"))
-    sale_days = Lookup(_sale_days(headers), size=headers.count())
+    sale_days = Lookup.of_at_most(_sale_days(headers), headers.count())
     daily_prices = (
         join_lookup(filled(lines, "product_id", "price"), sale_days, "transaction_id")
         .groupBy("product_id", "sale_day", "price")

@@ -19,7 +19,7 @@ def match_refunds(headers: DataFrame, details: DataFrame) -> DataFrame:
     The ``finding`` is ``no_purchase`` if there is none up to the time of the refund, ``overpaid`` if the unit price
     refunded is more than half a cent above the one paid, and else ``matched``. Several refunds may share a purchase.
     """
-    visits = Lookup(dated(headers, "customer_id").select(HEADER_KEY, "customer_id", "sold_at"), size=headers.count())
+    visits = Lookup.of(dated(headers, "customer_id").select(HEADER_KEY, "customer_id", "sold_at"))
     lines = materialize(
         join_lookup(filled(details, "product_id").where("quantity != 0"), visits, HEADER_KEY)
         .withColumns({"is_refund": F.col("quantity") < 0, "price": finite("price_at_purchase")})

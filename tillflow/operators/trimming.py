@@ -97,7 +97,7 @@ def _shrink(ranked: DataFrame, runs: Lookup) -> DataFrame:
     state = ["store_id", "skipped", "kept_count", "round_count"]
     fenced_runs = box_fences(_kept(ranked, runs), state, skipped="skipped", size="kept_count")
     return (
-        _kept(ranked, Lookup(fenced_runs, runs.size))
+        _kept(ranked, Lookup.of_at_most(fenced_runs, runs.size))
         .where(F.isnull(outlier_side("value")))
         .groupBy("store_id")
         .agg(
