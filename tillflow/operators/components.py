@@ -14,10 +14,11 @@ from tillflow.joins import Lookup, join_lookup
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per ``node`` of a two-column edge table, with its ``component``, named by its smallest node,
-    and the ``component_size``."""
+    and the ``component_size``. It takes fewer passes if hubs stand in the second column."""
     edges = edges.toDF("a", "b")
     merges = [Lookup.of(_merge_targets(edges, 0))]
-    while not (edges := materialize(_contract(edges, merges[-1]))).isEmpty():
+    while (left := Lookup.of(_contract(edges, merges[-1]))).size:
+        edges = left.rows
         merges.append(Lookup.of(_merge_targets(edges, len(merges))))
 
     # Follow the merges backwards, from the smallest table to the largest.
@@ -31,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
-    lower_end = f"IF(xxhash64({pass_no}, a) < xxhash64({pass_no}, b), a, b) AS lower_end"
+    """Hashes only halve a star in each pass, so the first pass merges towards the second column instead."""
+    lower_end = f"IF({pass_no} > 0 AND xxhash64({pass_no}, a) < xxhash64({pass_no}, b), a, b) AS lower_end"
     return (
         edges.selectExpr(lower_end, "explode(array(a, b)) AS node")
         .groupBy("node")
