@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,7 +61,7 @@ def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column]) -> D
     """
     places = [f"column_{place}" for place in range(len(rows.columns))]
     keyed = rows.select("*", *keys.values()).toDF(*places, *keys)
-    joined = join_lookup(keyed, Lookup.of_written(settle(results)), list(keys), "left")
+    joined = join_lookup(keyed, settle_lookup(results), list(keys), "left")
     added = [name for name in results.columns if name not in keys]
     kept = [F.col(place).alias(name) for place, name in zip(places, rows.columns) if name.lower() not in added]
     return joined.select(*kept, *added)
@@ -68,13 +69,14 @@ def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column]) -> D
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them, which nothing needs again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_CLEANUP_SETTING)
-    settings.set(_CLEANUP_SETTING, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows.select("*"))
-    finally:
-        settings.set(_CLEANUP_SETTING, before)
+
+
+def settle_lookup(rows: DataFrame) -> Lookup:
+    """The same, and measure the rows on the way."""
+    with _freeing_shuffles(rows.sparkSession):
+        return Lookup.of(rows)
 
 
 def per_worker[Tool](spark: SparkSession, build: Callable[..., Tool], *arguments) -> Callable[[], Tool]:
@@ -109,3 +111,13 @@ def bucket_count(spark: SparkSession, amount: int, per_bucket: int) -> int:
 def _bound_batches(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)

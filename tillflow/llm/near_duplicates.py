@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.joins import Lookup, join_lookup, salted_join
-from tillflow.llm.frames import Batches, attach, map_batches, settle, text_digest
+from tillflow.llm.frames import Batches, attach, map_batches, settle, settle_lookup, text_digest
 from tillflow.llm.shingle_weights import shared_vectors
 from tillflow.llm.weighted_minhash import WeightedSampler, band_keys, weighted_jaccard
 from tillflow.operators.components import connected_components
@@ -110,23 +110,21 @@ def _bucket_members(vectors: DataFrame, bands: int, band_samples: int) -> DataFr
 
 def _link(vectors: DataFrame, members: DataFrame, similarity: float, slack: float) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
-    links = no_rows(vectors.sparkSession, {"node": "bigint", "pivot": "bigint"})
-    components = links.toDF("node", "component")
+    components = Lookup.of_at_most(no_rows(vectors.sparkSession, {"node": "bigint", "component": "bigint"}), 0)
     members = members.withColumn("component", F.col("node"))
-    pivots = _centres(members).select("bucket", "centre.*")
-    pivots_per_bucket = 1
+    pivots, pivots_per_bucket = settle_lookup(_centres(members).select("bucket", "centre.*")), 1
     while True:
-        found = settle(_verified(_pairs(members, pivots, slack), vectors, similarity))
-        if not found.isEmpty():
-            links = links.union(found)
-            components = settle(connected_components(links).select("node", "component"))
-        rest = members.join(pivots, ["bucket", "node"], "left_anti").select("bucket", "node", "own_ratio")
-        labelled = join_lookup(rest, Lookup.of_written(components), "node", "left")
-        members = _undecided(labelled.withColumn("component", F.coalesce("component", "node")), slack)
-        if members.isEmpty():
-            return components
+        links = settle_lookup(_verified(_pairs(members, pivots, slack), vectors, similarity))
+        if links.size:
+            joined = connected_components(components.rows.union(links.rows)).select("node", "component")
+            components = Lookup.of_at_most(joined, components.size + 2 * links.size)
+        # A pivot has met all of its bucket.
+        rest = join_lookup(members, pivots, ["bucket", "node"], "left_anti").drop("component", "outside")
+        labelled = join_lookup(rest, components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        members = _undecided(labelled, slack)
         pivots_per_bucket *= _PIVOT_GROWTH
-        pivots = _outsiders(members, pivots_per_bucket)
+        if members is None or not (pivots := settle_lookup(_outsiders(members, pivots_per_bucket))).size:
+            return components.rows
 
 
 def _centres(members: DataFrame) -> DataFrame:
@@ -136,23 +134,24 @@ def _centres(members: DataFrame) -> DataFrame:
     return members.groupBy("bucket").agg(centre, mixed).where("mixed").drop("mixed")
 
 
-def _undecided(members: DataFrame, slack: float) -> DataFrame:
+def _undecided(members: DataFrame, slack: float) -> DataFrame | None:
     """The members that may still link two classes of their bucket, and whether each is ``outside`` the centre's class."""
-    near = join_lookup(members, _centres(members), "bucket").where(f"own_ratio + centre.own_ratio <= {slack}")
+    if not (centres := settle_lookup(_centres(members))).size:
+        return None
+    near = join_lookup(members, centres, "bucket").where(f"own_ratio + centre.own_ratio <= {slack}")
     return settle(near.selectExpr(*members.columns, "component != centre.component AS outside"))
 
 
 def _outsiders(members: DataFrame, per_bucket: int) -> DataFrame:
-    """About so many of each bucket's outsiders. Buckets draw the same lots, so most of their pairs coincide."""
-    outsiders = members.where("outside")
-    counted = join_lookup(outsiders, outsiders.groupBy("bucket").count(), "bucket")
-    lot = F.xxhash64("node", F.lit(str(per_bucket))) / 2.0**64 + 0.5
-    return counted.where(lot * F.col("count") <= float(per_bucket))
+    """About so many of each bucket's outsiders, and at least one. Buckets draw the same lots, so that most of their
+    pairs coincide."""
+    outsiders = members.where("outside").withColumn("lot", F.xxhash64("node", F.lit(str(per_bucket))) / 2.0**64 + 0.5)
+    limits = outsiders.groupBy("bucket").agg(F.greatest(F.min("lot"), float(per_bucket) / F.count("*")).alias("limit"))
+    return join_lookup(outsiders, limits, "bucket").where("lot <= limit").select("bucket", "own_ratio", "node", "component")
 
 
-def _pairs(members: DataFrame, pivots: DataFrame, slack: float) -> DataFrame:
-    renamed = pivots.selectExpr("bucket", "node AS pivot", "component AS pivot_component", "own_ratio AS pivot_ratio")
-    met = join_lookup(members, renamed, "bucket")
+def _pairs(members: DataFrame, pivots: Lookup, slack: float) -> DataFrame:
+    met = join_lookup(members, pivots.renamed("bucket", "pivot_ratio", "pivot", "pivot_component"), "bucket")
     open_pairs = met.where(f"component != pivot_component AND own_ratio + pivot_ratio <= {slack}")
     return settle(open_pairs.select("node", "pivot").distinct())
 
