@@ -9,7 +9,7 @@ import pytest
 from tests.llm.support import assert_clashes_kept, documents, folded_words, prose, text_of, with_clashes
 from tests.support import assert_same_rows
 from tillflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from tillflow.llm.weighted_minhash import WeightedSampler, weighted_jaccard
+from tillflow.llm.weighted_minhash import WeightedSampler
 
 
 def edited(words: list[str], seed: object, edits: int) -> list[str]:
@@ -63,7 +63,8 @@ def test_copies_of_every_closeness_and_odd_rows(spark):
     assert_like_brute_force(spark, ODD_ROWS + rows)
 
 
-def test_chains_and_crowded_buckets_lose_no_link(spark_in_small_batches):
+def test_chains_and_crowded_buckets_lose_no_link(spark_in_small_batches, monkeypatch):
+    monkeypatch.setattr("tillflow.llm.near_duplicates._TILE_SHINGLES", 5_000)
     story, common = prose("story", 700), prose("common", 100)
     chain = [(number, text_of(story[15 * number : 15 * number + 200])) for number in range(30)]
     # Twins that are 0.7 alike with all others: most share buckets, and no centre joins them.
@@ -88,4 +89,6 @@ def test_samples_agree_as_often_as_the_weighted_similarity(size):
     weights, other_weights = generator.uniform(0.1, 9, (2, size))
     sampler = WeightedSampler(4_000)
     agreed = np.mean(sampler.sample(features, weights) == sampler.sample(features[1:], other_weights[1:]))
-    assert agreed == pytest.approx(weighted_jaccard(features, weights, features[1:], other_weights[1:], 0), abs=0.03)
+    other_weights[0] = 0
+    similarity = np.minimum(weights, other_weights).sum() / np.maximum(weights, other_weights).sum()
+    assert agreed == pytest.approx(similarity, abs=0.03)

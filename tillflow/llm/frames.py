@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillflow.execution import materialize, task_count
 from tillflow.joins import Lookup, join_lookup
+from tillflow.llm.words import runs
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -35,6 +36,17 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def whole_groups(batches: Batches, *keys: str) -> Batches:
+    """Cut batches that are sorted by numeric ``keys`` anew, so that no group straddles two. The caller bounds the groups."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        last_start = runs(*(rows[key].to_numpy() for key in keys))[0].max(initial=0)
+        yield rows[:last_start]
+        unfinished = [rows[last_start:]]
+    yield from unfinished
+
+
 def with_computed(rows: DataFrame, function: Callable[..., pa.Array], schema: str, *inputs: Column | str) -> DataFrame:
     """Add the columns of ``schema``, which ``function`` computes as a struct array from a batch of each input."""
     _bound_batches(rows.sparkSession)

@@ -3,22 +3,25 @@
 Texts that agree in a whole band of consistent weighted samples share a bucket. Two texts of a bucket are linked if
 their weighted Jaccard similarity, computed exactly, reaches the threshold, and a class is all that links connect.
 
-A bucket is never expanded into all its pairs, nor gathered in one task. Its texts are compared with its most central
-one, which usually joins them all. Whatever stays outside is compared with the other classes of the bucket, in growing
-rounds, until no pair is left that could join two classes. So no link that matters is lost at any bucket size.
+A bucket is never expanded into pairs, nor gathered in one task. Its centre is the text that has the least of its own,
+and the buckets of one centre make up a neighbourhood. First each text is compared with its centres, which usually joins
+them all. Then whatever lies outside a neighbourhood's largest class is compared with the other classes there. Both go
+by tiles of bounded size, and no pair is left that could join two classes, at any bucket size.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.joins import Lookup, join_lookup, salted_join
-from tillflow.llm.frames import Batches, attach, map_batches, settle, settle_lookup, text_digest
+from tillflow.joins import Lookup, join_lookup
+from tillflow.llm.frames import Batches, attach, map_batches, settle, settle_lookup, text_digest, whole_groups
 from tillflow.llm.shingle_weights import shared_vectors
-from tillflow.llm.weighted_minhash import WeightedSampler, band_keys, weighted_jaccard
+from tillflow.llm.weighted_minhash import Tile, WeightedSampler, band_keys
+from tillflow.llm.words import runs
 from tillflow.operators.components import connected_components
-from tillflow.sources.tables import no_rows
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -27,7 +30,9 @@ BANDS = 24
 BAND_SAMPLES = 5
 
 _ROUNDING = 1e-9
-_PIVOT_GROWTH = 64
+# Each side of a tile holds about 4 MB of vectors.
+_TILE_SHINGLES = 250_000
+_TILE_KEY = ("centre", "i", "j")
 
 
 def near_duplicate_classes(
@@ -102,71 +107,77 @@ def _bucket_members(vectors: DataFrame, bands: int, band_samples: int) -> DataFr
                 band_keys(sampler.sample(np.append(shingles, own), np.append(weights, max(own_weight, 1e-30))), bands)
                 for shingles, own, weights, own_weight in parts
             ]
-            members = batch.select(["node", "own_ratio"]).take(np.repeat(np.arange(len(batch)), bands))
+            members = batch.select(["node", "own_ratio"]).append_column("n_shingles", batch["shingles"].value_lengths())
+            members = members.take(np.repeat(np.arange(len(batch)), bands))
             yield members.append_column("bucket", pa.array(np.concatenate(keys)))
 
-    return settle(map_batches(vectors, sample, "node long, own_ratio double, bucket long"))
+    return settle(map_batches(vectors, sample, "node long, own_ratio double, n_shingles int, bucket long"))
 
 
 def _link(vectors: DataFrame, members: DataFrame, similarity: float, slack: float) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
-    components = Lookup.of_at_most(no_rows(vectors.sparkSession, {"node": "bigint", "component": "bigint"}), 0)
-    members = members.withColumn("component", F.col("node"))
-    pivots, pivots_per_bucket = settle_lookup(_centres(members).select("bucket", "centre.*")), 1
-    while True:
-        links = settle_lookup(_verified(_pairs(members, pivots, slack), vectors, similarity))
-        if links.size:
-            joined = connected_components(components.rows.union(links.rows)).select("node", "component")
-            components = Lookup.of_at_most(joined, components.size + 2 * links.size)
-        # A pivot has met all of its bucket.
-        rest = join_lookup(members, pivots, ["bucket", "node"], "left_anti").drop("component", "outside")
-        labelled = join_lookup(rest, components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        members = _undecided(labelled, slack)
-        pivots_per_bucket *= _PIVOT_GROWTH
-        if members is None or not (pivots := settle_lookup(_outsiders(members, pivots_per_bucket))).size:
-            return components.rows
-
-
-def _centres(members: DataFrame) -> DataFrame:
-    """Of each bucket that holds several classes, the member that has the least of its own."""
-    centre = F.min(F.struct("own_ratio", "node", "component")).alias("centre")
-    mixed = (F.min("component") != F.max("component")).alias("mixed")
-    return members.groupBy("bucket").agg(centre, mixed).where("mixed").drop("mixed")
-
-
-def _undecided(members: DataFrame, slack: float) -> DataFrame | None:
-    """The members that may still link two classes of their bucket, and whether each is ``outside`` the centre's class."""
-    if not (centres := settle_lookup(_centres(members))).size:
-        return None
-    near = join_lookup(members, centres, "bucket").where(f"own_ratio + centre.own_ratio <= {slack}")
-    return settle(near.selectExpr(*members.columns, "component != centre.component AS outside"))
-
-
-def _outsiders(members: DataFrame, per_bucket: int) -> DataFrame:
-    """About so many of each bucket's outsiders, and at least one. Buckets draw the same lots, so that most of their
-    pairs coincide."""
-    outsiders = members.where("outside").withColumn("lot", F.xxhash64("node", F.lit(str(per_bucket))) / 2.0**64 + 0.5)
-    limits = outsiders.groupBy("bucket").agg(F.greatest(F.min("lot"), float(per_bucket) / F.count("*")).alias("limit"))
-    return join_lookup(outsiders, limits, "bucket").where("lot <= limit").select("bucket", "own_ratio", "node", "component")
-
-
-def _pairs(members: DataFrame, pivots: Lookup, slack: float) -> DataFrame:
-    met = join_lookup(members, pivots.renamed("bucket", "pivot_ratio", "pivot", "pivot_component"), "bucket")
-    open_pairs = met.where(f"component != pivot_component AND own_ratio + pivot_ratio <= {slack}")
-    return settle(open_pairs.select("node", "pivot").distinct())
-
-
-def _verified(pairs: DataFrame, vectors: DataFrame, similarity: float) -> DataFrame:
-    def verify(batches: Batches) -> Batches:
-        for batch in batches:
-            sides = (_lists(batch[name]) for name in ("shingles", "weights", "pivot_shingles", "pivot_weights"))
-            unmatched = batch["own_weight"].to_numpy() + batch["pivot_own_weight"].to_numpy()
-            similar = [weighted_jaccard(*pair) >= similarity - _ROUNDING for pair in zip(*sides, unmatched)]
-            yield batch.select(["node", "pivot"]).filter(similar)
-
-    of_nodes = vectors.select("node", "shingles", "weights", "own_weight")
-    of_pivots = of_nodes.toDF("pivot", "pivot_shingles", "pivot_weights", "pivot_own_weight")
-    return map_batches(salted_join(pairs, of_pivots, ["pivot"]).join(of_nodes, "node"), verify, "node long, pivot long")
+    buckets = members.groupBy("bucket").agg(F.min(F.struct("own_ratio", "node")).alias("best"), F.count("*").alias("n"))
+    near = join_lookup(members, buckets.where("n > 1").drop("n"), "bucket").where(f"own_ratio + best.own_ratio <= {slack}")
+    neighbours = settle(near.selectExpr("best.node AS centre", "node", "n_shingles").distinct())
+    with_centres = neighbours.selectExpr("*", "node AS component", "node = centre AS leads")
+    components = _components(_links(with_centres, vectors, similarity, slack).rows)
+
+    labelled = join_lookup(neighbours.where("node != centre"), components, "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    largest = labelled.groupBy("centre", "component").count().groupBy("centre").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("classes")
+    )
+    undecided = settle_lookup(largest.where("classes > 1").drop("classes"))
+    with_outsiders = join_lookup(labelled, undecided, "centre").withColumn("leads", F.expr("component != largest"))
+    if undecided.size and (further := _links(with_outsiders, vectors, similarity, slack)).size:
+        components = _components(components.rows.union(further.rows))
+    return components.rows
+
+
+def _components(links: DataFrame) -> Lookup:
+    return settle_lookup(connected_components(links).select("node", "component"))
+
+
+def _links(neighbours: DataFrame, vectors: DataFrame, similarity: float, slack: float) -> Lookup:
+    """Compare each text that ``leads`` with its neighbours in other components, and link the components that match.
+
+    A neighbourhood is a grid of tiles, its leading texts dealt over the rows and all its texts over the columns.
+    """
+    grids = neighbours.groupBy("centre").agg(
+        F.expr(f"ceil(sum(n_shingles) FILTER (WHERE leads) / {_TILE_SHINGLES}) AS n_rows"),
+        F.expr(f"ceil(sum(n_shingles) / {_TILE_SHINGLES}) AS n_columns"),
+    )
+    down = "transform(sequence(1, n_rows), i -> struct(i, pmod(hash(node), n_columns) + 1 AS j, false AS leads))"
+    across = "transform(sequence(1, n_columns), j -> struct(pmod(xxhash64(node), n_rows) + 1 AS i, j, true AS leads))"
+    tiles = (
+        join_lookup(neighbours, grids.where("n_rows > 0"), "centre")
+        .join(vectors, "node")
+        .selectExpr("centre", "component", *Tile.COLUMNS, f"inline(concat({down}, IF(leads, {across}, array())))")
+    )
+
+    def compare(batches: Batches) -> Batches:
+        for batch in whole_groups(batches, *_TILE_KEY):
+            starts, lengths = runs(*(batch[name].to_numpy() for name in _TILE_KEY))
+            tiles = (batch.slice(start, length) for start, length in zip(starts, lengths))
+            links = [link for tile in tiles for link in _links_in(tile, similarity, slack)]
+            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["component", "joins"])
+
+    by_tile = tiles.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY)
+    return settle_lookup(map_batches(by_tile, compare, "component long, joins long"))
+
+
+def _links_in(rows: pa.RecordBatch, similarity: float, slack: float) -> Iterator[tuple[int, int]]:
+    """Components that are joined count as one from then on, so a tile gives fewer links than it has rows."""
+    tile, components = Tile(rows), rows["component"].to_numpy().copy()
+    leads, own_ratios = rows["leads"].to_numpy(zero_copy_only=False), rows["own_ratio"].to_numpy()
+    for lead in np.flatnonzero(leads):
+        others = np.flatnonzero(~leads & (components != components[lead]) & (own_ratios + own_ratios[lead] <= slack))
+        similar = others[tile.similarities(lead, others) >= similarity - _ROUNDING]
+        if len(similar):
+            joined = np.isin(components, components[[lead, *similar]])
+            names, sizes = np.unique(components[joined], return_counts=True)
+            components[joined] = largest = names[sizes.argmax()]
+            yield from ((name, largest) for name in names if name != largest)
 
 
 def _lists(column: pa.ListArray) -> np.ndarray:

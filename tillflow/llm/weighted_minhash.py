@@ -1,8 +1,10 @@
 """Improved consistent weighted sampling (Ioffe, 2010), and the weighted Jaccard similarity that it estimates."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tillflow.llm.words import mix
+from tillflow.llm.words import mix, offsets_of, ranges
 
 _DRAWS = 5
 _FEATURES_AT_ONCE = 256
@@ -45,13 +47,24 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
     return placed.reshape(bands, -1).sum(1).view(np.int64)
 
 
-def weighted_jaccard(
-    features: np.ndarray, weights: np.ndarray, other_features: np.ndarray, other_weights: np.ndarray, unmatched: float
-) -> float:
-    """The sum of the smaller weights over the sum of the larger, for two vectors with sorted features.
+class Tile:
+    """Some weighted vectors, any one of which can be compared with many others at once."""
 
-    ``unmatched`` is the weight that the two have in further features, which they are known not to share.
-    """
-    places = np.searchsorted(other_features, features).clip(max=len(other_features) - 1)
-    common = np.minimum(weights, other_weights[places])[other_features[places] == features].sum()
-    return common / (weights.sum() + other_weights.sum() + unmatched - common)
+    COLUMNS = ("shingles", "weights", "own_weight", "own_ratio")
+
+    def __init__(self, vectors: pa.RecordBatch):
+        self._lengths = vectors["shingles"].value_lengths().to_numpy()
+        self._starts = offsets_of(self._lengths)
+        self._features = pc.dictionary_encode(vectors["shingles"].flatten()).indices.to_numpy()
+        self._weights = vectors["weights"].flatten().to_numpy()
+        self._totals = np.add.reduceat(self._weights, self._starts[:-1]) + vectors["own_weight"].to_numpy()
+
+    def similarities(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Weighted Jaccard: the sum of the smaller weight of each feature, over the sum of the larger."""
+        own, lengths = slice(*self._starts[one : one + 2]), self._lengths[others]
+        weight_of = np.zeros(len(self._features))
+        weight_of[self._features[own]] = self._weights[own]
+        places = ranges(self._starts[others], lengths)
+        smaller = np.minimum(weight_of[self._features[places]], self._weights[places])
+        common = np.add.reduceat(smaller, offsets_of(lengths)[:-1])
+        return common / (self._totals[one] + self._totals[others] - common)
