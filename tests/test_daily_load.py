@@ -1,6 +1,8 @@
 """The daily load on hand-made deliveries, and on random backlogs. The faulty records are made up."""
 
+import csv
 import gzip
+import io
 from dataclasses import astuple
 from datetime import date
 from pathlib import Path
@@ -16,7 +18,14 @@ from tillflow.loads import daily
 from tillflow.operators.records import as_records
 from tillflow.plans.plain_sql import plain_sql
 from tillflow.schemas import DETAILS, FEED, HEADERS
-from tillflow.sources.landing import USUAL_NAME_LINE, land_feed, open_delivery, read_deliveries
+from tillflow.sources.landing import (
+    USUAL_NAME_LINE,
+    land_feed,
+    open_delivery,
+    parse_deliveries,
+    read_deliveries,
+    stream_deliveries,
+)
 from tillflow.sources.storage import shared_folder
 from tillflow.sources.warehouse import Table, Warehouse
 
@@ -78,6 +87,10 @@ def test_each_fault_rejects_its_delivery_and_the_load_goes_on(warehouse, tmp_pat
         ("bad_value", [record("abc", 71)]),
         ("bad_value", [record(7, "")]),
         ("long_record", [record(7, 71) + ",surplus"]),
+        ("long_record", [record(7, 71) + ",,surplus"]),
+        # A quote that is never closed stays part of the text, so a cut-off export can't pass for a whole one.
+        ("bad_value", [record(7, 71)[:-3] + '"5']),
+        ("long_record", [record(7, 71).replace("2024", '"2024'), record(8, 81)]),
         ("duplicate_key", [record(7, 71, "300"), record(7, 72, "300.0")]),
         ("duplicate_key", [record(7, 71), record(7, 71)]),
         ("duplicate_key", [record(7, 71), record(8, 71)]),
@@ -120,21 +133,67 @@ def test_each_part_of_a_delivery_is_read_by_its_own_name_line(warehouse, tmp_pat
 
 
 @pytest.mark.parametrize("date_text", ['a "b", c', "a\r\nb"])
-def test_a_large_export_is_shared_among_tasks_and_gives_the_same_rows(spark, tmp_path, monkeypatch, date_text):
+def test_a_large_export_is_shared_among_tasks_and_gives_the_same_rows(spark, tmp_path, date_text):
     quoted = '"' + date_text.replace('"', '""') + '"'
     records = [record(key, key).replace("2024-04-03", quoted) for key in range(200)] + ["", "1,2", record(0, 0) + ",x"]
     delivery = open_delivery(spark, deliver(tmp_path, 1, records, f"{BYTE_ORDER_MARK}{NAME_LINE}"))
     as_small = read_deliveries(spark, [delivery]).collect()
-    assert len(as_small) == 202 and as_small[0].transaction_date == date_text
+    assert len(as_small) == 202 and sum(row.transaction_date == date_text for row in as_small) == 200
 
-    monkeypatch.setattr("tillflow.sources.landing.LARGE_PART_BYTES", 1000)
-    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(delivery.parts[0].size // 5 + 1)})
+    size = Path(delivery.location, "export.csv").stat().st_size
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(size // 5 + 1)})
     as_large = read_deliveries(session, [delivery])
     assert_same_rows(as_large, as_small)
     tasks = as_large.selectExpr("spark_partition_id()").distinct().count()
     assert tasks == (task_count(spark) if "\n" in date_text else 5)
 
 
+def test_whole_split_and_streamed_files_are_read_as_pythons_csv_module_reads_them(spark, tmp_path):
+    plain = [record(1, 1), record(2, 2)[:-3] + '"5.0"', "", " ", record(3, 3) + ",,surplus", record(4, 4) + ","]
+    awkward = [*plain, '5,"a\r\n\n1,2\n""b",6', '7,a 5" nail', '8,"x\n",",\ny"', NAME_LINE]
+    texts = [
+        NAME_LINE + first_end + other_ends.join(records)
+        for records in (plain, awkward)
+        for first_end in ("\n", "\r\n")
+        for other_ends in ("\n", "\r\n")
+    ]
+    landing = tmp_path / "landing"
+    deliveries = [open_delivery(spark, deliver(landing, day, [], text)) for day, text in enumerate(texts, 1)]
+    expected = [
+        (*(field or None for field in (fields + [""] * 12)[:12]), delivery.day, len(fields) > 12)
+        for delivery, text in zip(deliveries, texts)
+        for fields in list(filter(None, csv.reader(io.StringIO(text, newline=""))))[1:]
+    ]
+    for session in (spark, session_with(spark, {"spark.sql.files.maxPartitionBytes": "100"})):
+        assert_same_rows(read_deliveries(session, deliveries), expected)
+
+    streamed = []
+    writer = stream_deliveries(spark, str(landing)).writeStream.option("checkpointLocation", f"{tmp_path}/progress")
+    writer = writer.foreachBatch(lambda lines, _: streamed.extend(parse_deliveries(lines, deliveries).collect()))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(streamed, expected)
+
+
+def test_a_stopped_delivery_is_completed_and_logged_before_later_ones(warehouse, tmp_path, monkeypatch):
+    deliver(tmp_path, 1, [record(1, 10)])
+    with stop_at(Table, "append", 1), pytest.raises(Stop):
+        daily.load_pending(str(tmp_path), warehouse)
+    deliver(tmp_path, 2, [record(2, 20)])
+
+    appends, append = [], Table.append
+
+    def noted_append(table, rows):
+        column = "loaded_on" if "loaded_on" in rows.columns else "delivery_date"
+        appends.extend((Path(table.path).stem, row[column].day) for row in rows.collect())
+        append(table, rows)
+
+    monkeypatch.setattr(Table, "append", noted_append)
+    outcomes = daily.load_pending(str(tmp_path), warehouse)
+    assert [astuple(outcome)[2:] for outcome in outcomes] == [("loaded", 1, 1)] * 2
+    first_day = [("stored_transactions", 1), ("run_log", 1)]
+    assert appends == [*first_day, ("stored_details", 2), ("stored_transactions", 2), ("run_log", 2)]
+
+
 def test_files_that_a_killed_append_left_uncommitted_are_not_stored_by_the_restart(spark, warehouse, tmp_path):
     # Where Hadoop's committer keeps the output of a finished task until its job ends.
     finished_task = f"{warehouse.details.path}/_temporary/0/task_202405010000_0001_m_000000"

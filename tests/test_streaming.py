@@ -1,5 +1,8 @@
 """Streams under crashes, replays and rows that arrive in any order."""
 
+import os
+import time
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -8,17 +11,24 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_same_rows, frame, run_sql, stop_at, table_rows
 from tillflow.operators.feed import delivered_on
 from tillflow.plans.plain_sql import plain_sql
-from tillflow.schemas import FEED, HEADERS, ddl
+from tillflow.schemas import FEED, HEADERS
 from tillflow.sources import tables
 from tillflow.sources.batched import BatchedTable
 from tillflow.sources.landing import USUAL_NAME_LINE, land_feed, stream_deliveries
 from tillflow.sources.storage import matching, move_into
 from tillflow.sources.warehouse import Table, Warehouse
+from tillflow.streaming import replay
 from tillflow.streaming.loading import IncrementalLoad, LatestHeaders
 from tillflow.streaming.monitors import AmountAlerts, FeedQuality, LateLines
 from tillflow.streaming.reports import HourlyActivity, SalesByStore
 
 
+def backdate(folder):
+    """Make the files 30 days older than any that a stream has seen, as those of a late delivery can be."""
+    for path in Path(folder).rglob("*"):
+        os.utime(path, (time.time() - 30 * 86_400,) * 2)
+
+
 def crash_after_writing(job, stream):
     """Run one micro-batch to its end but fail before its progress is saved, so that it will be replayed."""
     write_batch = job.write_batch
@@ -33,19 +43,25 @@ def crash_after_writing(job, stream):
 
 
 def run_with_crashes(job, rows, schema, tables_written=1):
-    """Three micro-batches: the second crashes before its last table is written, the third after."""
+    """Three micro-batches: the second crashes before its last table is written, the third after.
+
+    The files of those two are a month older than the first one's.
+    """
     inbox, third = f"{job.folder}/inbox", len(rows) // 3
 
     def arrive(part):
         frame(job.spark, part, schema).coalesce(2).write.mode("append").parquet(inbox)
-        return job.spark.readStream.schema(ddl(schema)).parquet(inbox)
+        return tables.file_stream(job.spark, schema).parquet(inbox)
 
     job.catch_up(arrive(rows[:third]))
     stream = arrive(rows[third : 2 * third])
+    backdate(inbox)
     with stop_at(BatchedTable, "_write", tables_written - 1), pytest.raises(StreamingQueryException, match="Stop"):
         job.catch_up(stream)
     job.catch_up(stream)
-    crash_after_writing(job, arrive(rows[2 * third :]))
+    arrive(rows[2 * third :])
+    backdate(inbox)
+    crash_after_writing(job, stream)
     job.catch_up(stream)
     return job.result()
 
@@ -108,6 +124,7 @@ def test_incremental_load(spark, odd_dir, tmp_path):
     waiting, stream = matching(spark, f"{tmp_path}/waiting/delivery_date=*"), stream_deliveries(spark, landing)
 
     job.catch_up(stream)
+    backdate(f"{tmp_path}/waiting")
     for delivery in waiting[:7]:
         move_into(spark, delivery, landing)
     with stop_at(Table, "append", 2), pytest.raises(StreamingQueryException, match="Stop"):
@@ -127,6 +144,8 @@ def test_a_running_load_reads_a_delivery_with_other_columns_by_name(spark, tmp_p
         f"{usual}\n1,7,50,,5,10,1",
         f"{usual.replace('StoreID,CustomerID', 'CustomerID,StoreID')}\n2,50,7,,5,20,2",
         f"{usual.replace('StoreID', 'Shop')}\n3,7,50,,5,30,3",
+        usual,
+        "",
     ]
     landing.mkdir()
     job = IncrementalLoad(str(landing), Warehouse(spark, f"{tmp_path}/warehouse"), str(tmp_path))
@@ -142,4 +161,15 @@ def test_a_running_load_reads_a_delivery_with_other_columns_by_name(spark, tmp_p
         query.stop()
 
     assert_same_rows(job.warehouse.headers.read().select(*HEADERS), [(1, 7, 50, None, 5.0), (2, 7, 50, None, 5.0)])
-    assert_same_rows(job.warehouse.run_log.read().select("status"), [("loaded",), ("loaded",), ("missing_columns",)])
+    statuses = [row.status for row in job.warehouse.run_log.read().orderBy("delivery_date").collect()]
+    assert statuses == ["loaded", "loaded", "missing_columns", "nothing_new", "missing_columns"]
+
+
+def test_the_whole_feed_with_one_delivery_per_micro_batch(spark, test_data, tmp_path):
+    folder = str(test_data / "sf0.001")
+    warehouse = Warehouse(spark, folder).copy_to(f"{tmp_path}/warehouse")
+    job = IncrementalLoad(replay.inbox_of(str(tmp_path)), warehouse, str(tmp_path))
+    log = expected(folder, "etl_run_report")
+    replay.replay_as_csv(tables.feed(spark, folder), job, waves=len(log))
+    assert_same_rows(job.result(), expected(folder, "stream_incremental_load"))
+    assert_same_rows(warehouse.run_log.read(), log)

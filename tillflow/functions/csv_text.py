@@ -14,6 +14,8 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED}(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)"
 _START = rf"(?:\A{BYTE_ORDER_MARK})?+"
 _LINE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# A line whose last field opens a quote and leaves it open, so that the record goes on in the next line.
+ENDS_IN_QUOTES = rf'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+'
 
 
 def csv_lines(text: str) -> Column:
@@ -45,10 +47,9 @@ def csv_widths(lines: str) -> Column:
 
 
 def is_whole_record(line: str) -> Column:
-    """Whether a line of text is empty, or has values and no quotes but those that enclose whole fields."""
+    """Whether a line of text has no quotes but those that enclose whole fields."""
     field = rf'(?:{_QUOTED}|[^,"]*+)'
-    is_blank = rf"{line} RLIKE r'\A[\x00- ]++\z'"
-    return F.expr(rf"""IF(contains({line}, '"'), {line} RLIKE r'\A{field}(?:,{field})*+\z', NOT {is_blank})""")
+    return F.expr(rf"""NOT contains({line}, '"') OR {line} RLIKE r'\A{field}(?:,{field})*+\z'""")
 
 
 def _raw_fields(line: str) -> str:

@@ -14,16 +14,18 @@ first status that applies:
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.execution import literal_rows, run_together
 from tillflow.joins import Lookup, join_lookup
+from tillflow.loads.intents import Intent, recorded_intents
 from tillflow.operators.backlog import is_new, key_rejections, sending_days
 from tillflow.operators.delta import compare_with_stored, stored_ids
 from tillflow.operators.feed import delivered_on, delivery_faults, distinct_headers, read_lines
@@ -58,13 +60,15 @@ class StagedLoad:
     """Deliveries that are decided, with their new rows staged and the warehouse still untouched.
 
     Writing takes two steps, and a stop after the first is harmless: headers are what marks a transaction as
-    stored, so the next run finds the same transactions new and skips the details that are there already.
+    stored, so the next run finds the same transactions new and skips the details that are there already. It takes
+    the numbers for the log from the ``intents``, which are recorded before the first append.
     """
 
     warehouse: Warehouse
     outcomes: list[Outcome]
     new_headers: DataFrame | None = None
     new_details: DataFrame | None = None
+    intents: Sequence[Intent] = ()
 
     @property
     def loading(self) -> list[Outcome]:
@@ -74,6 +78,8 @@ class StagedLoad:
     def append_details(self) -> None:
         """Step one. Rejections are logged here, so that a restart can't weigh them against later deliveries."""
         _record(self.warehouse, [outcome for outcome in self.outcomes if outcome.status != "loaded"])
+        for intent in self.intents:
+            intent.record(self.warehouse)
         if self.loading:
             self.warehouse.details.append(self.new_details)
 
@@ -91,7 +97,8 @@ def load_delivery(location: str, warehouse: Warehouse, day: date | None = None)
 
 def load_pending(landing: str, warehouse: Warehouse) -> list[Outcome]:
     """Load every delivery of a landing folder that the run log doesn't have yet. This is also the restart."""
-    return load_deliveries(pending_deliveries(landing, warehouse), warehouse)
+    groups = stopped_first(pending_deliveries(landing, warehouse), warehouse)
+    return sorted(outcome for deliveries in groups for outcome in load_deliveries(deliveries, warehouse))
 
 
 def pending_deliveries(landing: str, warehouse: Warehouse) -> list[Delivery]:
@@ -101,11 +108,25 @@ def pending_deliveries(landing: str, warehouse: Warehouse) -> list[Delivery]:
     return [open_delivery(warehouse.spark, location) for day, location in folders.items() if day not in finished]
 
 
-def load_deliveries(deliveries: Sequence[Delivery], warehouse: Warehouse) -> list[Outcome]:
-    """Load CSV deliveries of different days, with the result of loading them one by one in date order."""
+def stopped_first(pending: Sequence[Delivery], warehouse: Warehouse) -> tuple[list[Delivery], list[Delivery]]:
+    """The pending deliveries that a stopped run began to write, which must be completed first, and the others."""
+    stopped = [delivery for delivery in pending if recorded_intents(warehouse, delivery.day)]
+    return stopped, [delivery for delivery in pending if delivery not in stopped]
+
+
+def load_deliveries(
+    deliveries: Sequence[Delivery],
+    warehouse: Warehouse,
+    read: Callable[[Sequence[Delivery]], DataFrame] | None = None,
+) -> list[Outcome]:
+    """Load CSV deliveries of different days, with the result of loading them one by one in date order.
+
+    Their rows come from their files, unless a stream that has them already gives its own way to ``read`` them.
+    """
     warehouse.create()
+    read = read or partial(read_deliveries, warehouse.spark)
     readable = [delivery for delivery in deliveries if not delivery.missing_columns]
-    outcomes = load_feed(read_deliveries(warehouse.spark, readable), warehouse) if readable else []
+    outcomes = load_feed(read(readable), warehouse) if readable else []
     with_rows = {outcome.delivery_date for outcome in outcomes}
     rowless = [_outcome_without_rows(delivery) for delivery in deliveries if delivery.day not in with_rows]
     _record(warehouse, rowless)
@@ -133,12 +154,14 @@ def staged_load(feed: DataFrame, warehouse: Warehouse) -> Iterator[StagedLoad]:
             return
 
         rejected, new_headers, new_details = _stage_new_rows(lines, sound_days, warehouse, staging)
-        added = _rows_per_day(new_headers, new_details, sound_days, warehouse)
+        accepted = {day: feed_rows for day, feed_rows, fault in deliveries if not fault and day not in rejected}
+        intents = _intents(new_headers, new_details, accepted, warehouse)
+        added = {intent.day: (intent.headers, intent.details) for intent in intents}
         outcomes = []
         for day, feed_rows, fault in deliveries:
             status = fault or ("duplicate_key" if day in rejected else "loaded" if day in added else "nothing_new")
             outcomes.append(Outcome(day, feed_rows, status, *added.get(day, ())))
-        yield StagedLoad(warehouse, outcomes, new_headers, new_details)
+        yield StagedLoad(warehouse, outcomes, new_headers, new_details, intents)
 
 
 def _stage_new_rows(
@@ -163,28 +186,23 @@ def _stage_new_rows(
     )
 
 
-def _rows_per_day(
-    new_headers: DataFrame, new_details: DataFrame, days: list[date], warehouse: Warehouse
-) -> dict[date, tuple[int, int]]:
-    """The numbers of headers and details of each delivery that adds any.
-
-    Rows that a stopped run appended but never logged count too, so a restart doesn't change the log.
-    """
-    logged = ["delivery_date AS loaded_on", "headers_added AS logged_headers", "details_added AS logged_details"]
+def _intents(
+    new_headers: DataFrame, new_details: DataFrame, feed_rows: dict[date, int], warehouse: Warehouse
+) -> list[Intent]:
+    """What each accepted delivery adds, if anything. Where a stopped run recorded that and never logged it, its
+    numbers hold, so a restart doesn't change the log."""
     entries = stacked(
-        new_headers.selectExpr("loaded_on", "1 AS staged_headers"),
-        new_details.selectExpr("loaded_on", "1 AS staged_details"),
-        warehouse.headers.read().selectExpr("loaded_on", "1 AS stored_headers"),
-        warehouse.details.read().selectExpr("loaded_on", "1 AS stored_details"),
-        warehouse.run_log.read().selectExpr(*logged),
+        new_headers.selectExpr("loaded_on", "1 AS header"),
+        new_details.selectExpr("loaded_on", "1 AS detail"),
+        warehouse.run_log.read().where("status = 'loaded'").selectExpr("delivery_date AS loaded_on", "1 AS logged"),
     )
-
-    def added(table: str) -> Column:
-        unlogged = F.count(f"stored_{table}") - F.zeroifnull(F.sum(f"logged_{table}"))
-        return F.count(f"staged_{table}") + F.greatest(unlogged, F.lit(0))
-
-    counts = entries.where(F.col("loaded_on").isin(days)).groupBy("loaded_on").agg(added("headers"), added("details"))
-    return {day: (headers, details) for day, headers, details in counts.collect() if headers}
+    counted = entries.groupBy("loaded_on").agg(*map(F.count, ("logged", "header", "detail"))).collect()
+    counts = {day: numbers for day, *numbers in counted}
+    intents = []
+    for day, rows in feed_rows.items():
+        staged = Intent(day, rows, *counts.get(day, (0, 0, 0)))
+        intents.append(next(filter(staged.resumes, recorded_intents(warehouse, day)), staged))
+    return [intent for intent in intents if intent.headers]
 
 
 def _outcome_without_rows(delivery: Delivery) -> Outcome:

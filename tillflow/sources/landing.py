@@ -2,6 +2,9 @@
 
 A delivery is one export, perhaps in several parts that each start with a name line. Its folder should
 appear whole, for example by being written elsewhere and then moved in.
+
+Files of every size, in a batch or a stream, are read as lines and taken apart by ``functions.csv_text``. Spark's CSV
+reader can't do that job: it either guesses one line end per file, or doesn't allow line breaks inside quotes.
 """
 
 import csv
@@ -12,36 +15,37 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import batched, groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.execution import task_count
-from tillflow.functions.csv_text import is_whole_record
-from tillflow.schemas import CSV_NAMES, HEADER_KEY, LINE_PARENT
-from tillflow.sources.csv_tables import DIALECT, READ_OPTIONS, WRITE_OPTIONS
+from tillflow.functions.csv_text import ENDS_IN_QUOTES, csv_fields, is_whole_record
+from tillflow.schemas import CSV_NAMES, HEADER_KEY, LINE_PARENT, ddl
+from tillflow.sources.csv_tables import WRITE_OPTIONS
 from tillflow.sources.storage import data_files, first_line, matching, require_path, without_wildcards
+from tillflow.sources.tables import file_stream
 
 # The export joins two tables, so its name line has TransactionID twice.
 USUAL_NAME_LINE = tuple(CSV_NAMES[HEADER_KEY if column == LINE_PARENT else column] for column in CSV_NAMES)
-# A part above this size is more than one task's work.
-LARGE_PART_BYTES = 256 * 2**20
 
 _FOLDER = re.compile(r"(?P<landing>.*)/delivery_date=(?P<day>\d{4}-\d\d-\d\d)/?")
+_DATED_TEXT = {"value": "string", "delivery_date": "date"}
 
 
 @dataclass(frozen=True)
 class Part:
-    """One CSV file: its size in bytes and the fields of its name line."""
+    """One CSV file."""
 
     path: str
-    size: int
-    names: tuple[str, ...]
+    name_line: str
 
     @property
-    def is_large(self) -> bool:
-        """Whether the file should be shared out among tasks."""
-        return self.size > LARGE_PART_BYTES
+    def names(self) -> list[str]:
+        """The fields of the name line."""
+        return next(csv.reader([self.name_line]))
 
 
 @dataclass(frozen=True)
@@ -58,12 +62,6 @@ class Delivery:
         layouts = [column_positions(part.names) for part in self.parts] or [{}]
         return [name for column, name in CSV_NAMES.items() if any(column not in layout for layout in layouts)]
 
-    @property
-    def is_usual(self) -> bool:
-        """Whether ``stream_deliveries`` is fit to read it: it has the usual name line only, and no large part."""
-        name_lines = {part.names for part in self.parts}
-        return name_lines == {USUAL_NAME_LINE} and not any(part.is_large for part in self.parts)
-
 
 def column_positions(names: Sequence[str]) -> dict[str, int]:
     """Where each feed column stands in a name line. Of a repeated name the first counts, but without a
@@ -78,13 +76,9 @@ def column_positions(names: Sequence[str]) -> dict[str, int]:
 def open_delivery(spark: SparkSession, location: str, day: date | None = None) -> Delivery:
     """Read the name lines of a CSV file or folder. Without ``day``, the folder's name gives it, or else it is today."""
     require_path(spark, location, "The delivery")
-    sizes = data_files(spark, location)
-
-    def open_part(path: str) -> Part:
-        return Part(path, sizes[path], tuple(next(csv.reader([first_line(spark, path)]))))
-
     with ThreadPoolExecutor() as pool:
-        parts = tuple(part for part in pool.map(open_part, sizes) if part.names)
+        opened = pool.map(lambda path: Part(path, first_line(spark, path)), data_files(spark, location))
+        parts = tuple(part for part in opened if part.name_line)
     return Delivery(location, day or _day_in_name(location) or date.today(), parts)
 
 
@@ -95,30 +89,70 @@ def delivery_folders(spark: SparkSession, landing: str) -> dict[date, str]:
 
 
 def read_deliveries(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
-    """The raw rows of deliveries, which must have all twelve columns, in whatever order.
-
-    Besides the feed's columns there is ``over_long``, true where a record has a value beyond the last name.
-    Parts in one landing folder that share a name line are read in one scan.
-    """
-    alike = defaultdict(list)
+    """The raw rows of deliveries, as ``parse_deliveries`` gives them. Those of one landing folder take one scan."""
+    _require_all_columns(deliveries)
+    paths = defaultdict(list)
     for delivery in deliveries:
-        if delivery.missing_columns:
-            raise ValueError(f"{delivery.location} lacks the column(s) {', '.join(delivery.missing_columns)}")
         in_landing = _day_in_name(delivery.location) == delivery.day
         dated_by = _FOLDER.fullmatch(delivery.location)["landing"] if in_landing else delivery.day
-        for part in delivery.parts:
-            alike[dated_by, part.names].append(part)
-    scans = (scan for (dated_by, _), parts in alike.items() for scan in _scans(spark, parts, dated_by))
-    return reduce(DataFrame.unionByName, scans)
+        paths[dated_by] += [without_wildcards(part.path) for part in delivery.parts]
+
+    def scan(dated_by: str | date) -> DataFrame:
+        if isinstance(dated_by, date):
+            return spark.read.text(paths[dated_by], lineSep="\n").withColumn("delivery_date", F.lit(dated_by))
+        return spark.read.schema(ddl(_DATED_TEXT)).option("basePath", dated_by).text(paths[dated_by], lineSep="\n")
+
+    return parse_deliveries(reduce(DataFrame.union, (_as_lines(scan(dated_by)) for dated_by in paths)), deliveries)
 
 
 def stream_deliveries(spark: SparkSession, landing: str) -> DataFrame:
-    """The same rows as a stream. Columns are taken by position, so only usual deliveries are read right.
+    """The lines of a landing folder's files as a stream, for ``parse_deliveries``.
 
     A micro-batch takes every file that has landed since the last one, so it never holds part of a delivery.
     """
-    schema = f"{_all_text(USUAL_NAME_LINE)}, delivery_date date"
-    return _by_name(spark.readStream.options(**READ_OPTIONS).csv(landing, schema), USUAL_NAME_LINE)
+    return _as_lines(file_stream(spark, _DATED_TEXT).text(landing, lineSep="\n"))
+
+
+def parse_deliveries(lines: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    """The raw rows in the lines of these deliveries, each of whose files must have all twelve columns, in any order.
+
+    Besides the feed's columns there is ``over_long``, true where a record has more fields than its name line.
+    Mostly a line is a record, and a file is shared among tasks. A first scan finds the files where that is in doubt.
+    """
+    _require_all_columns(deliveries)
+    layouts = {part.name_line: _layout(part.names) for delivery in deliveries for part in delivery.parts}
+    usual = next(iter(layouts.values()))
+    lines = (
+        lines.where(F.col("delivery_date").isin([delivery.day for delivery in deliveries]))
+        .withColumn("record", F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"))
+        .withColumn("is_name_line", F.col("record").isin(list(layouts)))
+    )
+    placed = lines.withColumn("place", F.struct("split_start", F.monotonically_increasing_id()))
+    files = (
+        placed.where(F.col("is_name_line") | ~is_whole_record("record"))
+        .groupBy("file")
+        .agg(F.expr("min_by(record, place) FILTER (WHERE is_name_line) AS name_line"), F.count("*").alias("unusual"))
+        .collect()
+    )
+
+    records = lines.where("NOT is_name_line").select("file", "delivery_date", "record")
+    if doubtful := [file.file for file in files if file.unusual > 1]:
+        in_doubt = F.col("file").isin(doubtful)
+        records = records.where(~in_doubt).union(_joined_records(placed.where(in_doubt)))
+    layout = F.lit(usual)
+    for name_line, other in layouts.items():
+        if other != usual:
+            has_it = F.col("file").isin([file.file for file in files if file.name_line == name_line])
+            layout = F.when(has_it, F.lit(other)).otherwise(layout)
+    return (
+        records.where("record != ''")
+        .withColumns({"fields": csv_fields("record"), "layout": layout})
+        .selectExpr(
+            *(f"nullif(get(fields, layout[{number}]), '') AS {column}" for number, column in enumerate(CSV_NAMES)),
+            "delivery_date",
+            f"size(fields) > layout[{len(CSV_NAMES)}] AS over_long",
+        )
+    )
 
 
 def land_feed(feed: DataFrame, landing: str) -> None:
@@ -127,57 +161,54 @@ def land_feed(feed: DataFrame, landing: str) -> None:
     exports.write.options(**WRITE_OPTIONS).partitionBy("delivery_date").csv(landing)
 
 
-def _scans(spark: SparkSession, parts: list[Part], dated_by: str | date) -> Iterator[DataFrame]:
-    """Read parts with one name line, dated by their folders in a landing folder or else by a given day.
+def _require_all_columns(deliveries: Sequence[Delivery]) -> None:
+    for delivery in deliveries:
+        if delivery.missing_columns:
+            raise ValueError(f"{delivery.location} lacks the column(s) {', '.join(delivery.missing_columns)}")
 
-    A large part is cut at its line breaks and read by many tasks. If a break may lie inside a quoted value, one task
-    has to find the records, and deals them out before the far costlier typing.
-    """
 
-    def scan(chosen: list[Part], multi_line: bool) -> DataFrame:
-        names, reader = chosen[0].names, spark.read.options(**DIALECT, multiLine=multi_line)
-        if isinstance(dated_by, date):
-            records = reader.csv(_paths(chosen), _all_text(names)).withColumn("delivery_date", F.lit(dated_by))
-        else:
-            records = reader.option("basePath", dated_by).csv(_paths(chosen), f"{_all_text(names)}, delivery_date date")
-        return _by_name(records, names)
+def _as_lines(text: DataFrame) -> DataFrame:
+    origin = "_metadata.file_path AS file", "_metadata.file_block_start AS split_start"
+    return text.selectExpr(*origin, "delivery_date", "value AS line")
 
-    if small := [part for part in parts if not part.is_large]:
-        yield scan(small, multi_line=True)
-    if large := [part for part in parts if part.is_large]:
-        uncuttable = _uncuttable(spark, large)
-        if cuttable := [part for part in large if part not in uncuttable]:
-            yield scan(cuttable, multi_line=False)
-        if uncuttable:
-            yield scan(uncuttable, multi_line=True).repartition(task_count(spark))
 
+def _layout(names: Sequence[str]) -> list[int]:
+    """The positions of the twelve columns, and then the number of fields."""
+    positions = column_positions(names)
+    return [*(positions[column] for column in CSV_NAMES), len(names)]
 
-def _uncuttable(spark: SparkSession, parts: list[Part]) -> list[Part]:
-    """The parts with a line that isn't plainly a whole record. This scan can always be cut."""
-    doubtful_lines = spark.read.text(_paths(parts)).where(~is_whole_record("value"))
-    found = set(doubtful_lines.selectExpr("_metadata.file_size AS size").distinct().collect())
-    # Spark spells paths in its own way. Going by size can only add a part, which is then read the safe way.
-    return [part for part in parts if (part.size,) in found]
 
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """Go through each file in order, joining the lines that a quoted value spans and leaving out the name line.
 
-def _paths(parts: list[Part]) -> list[str]:
-    return [without_wildcards(part.path) for part in parts]
+    One task has to do that for a file, so the records are dealt out again before the far costlier typing.
+    """
+    ends_in_quotes = re.compile(ENDS_IN_QUOTES).fullmatch
+    columns = ["file", "delivery_date", "line", "is_name_line"]
+
+    def records_of(rows: Iterator[tuple]) -> Iterator[str]:
+        held, named = [], False
+        for _, _, line, is_name_line in rows:
+            if is_name_line and not named:
+                named = True
+                continue
+            held.append(line)
+            if not ends_in_quotes(line if len(held) == 1 else f'"{line}'):
+                yield "\n".join(held).removesuffix("\r")
+                held = []
+        yield "\n".join(held)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in columns)))
+        for (file, day), of_file in groupby(rows, lambda row: row[:2]):
+            for some in batched(records_of(of_file), 10_000):
+                yield pa.record_batch({"file": [file] * len(some), "delivery_date": [day] * len(some), "record": some})
+
+    in_order = lines.repartition("file").sortWithinPartitions("file", "place").select(*columns)
+    records = in_order.mapInArrow(join, "file string, delivery_date date, record string")
+    return records.repartition(task_count(lines.sparkSession))
 
 
 def _day_in_name(location: str) -> date | None:
     match = _FOLDER.fullmatch(location)
     return date.fromisoformat(match["day"]) if match else None
-
-
-def _all_text(names: Sequence[str]) -> str:
-    """A positional schema, since names repeat, with one spare field that catches over-long records."""
-    return ", ".join(f"field_{position} string" for position in range(len(names) + 1))
-
-
-def _by_name(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    positions = column_positions(names)
-    return records.selectExpr(
-        *(f"field_{positions[column]} AS {column}" for column in CSV_NAMES),
-        "delivery_date",
-        f"field_{len(names)} IS NOT NULL AS over_long",
-    )

@@ -1,6 +1,7 @@
 """The tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillflow import schemas
 from tillflow.schemas import Schema, ddl
@@ -29,6 +30,14 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: Schema | Non
     return (spark.read.schema(ddl(schema)) if schema else spark.read).parquet(path)
 
 
+def file_stream(spark: SparkSession, schema: Schema) -> DataStreamReader:
+    """A reader for files that arrive in a folder, however old they are when they do.
+
+    By default, Spark silently skips a file that was last changed a week before the newest one that it has seen.
+    """
+    return spark.readStream.schema(ddl(schema)).option("maxFileAge", "1000000d")
+
+
 def save(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the table ``name`` of an output folder, replacing that table, and read it back."""
     path = table_path(folder, name)
@@ -66,6 +75,11 @@ def staged_details(spark: SparkSession, folder: str) -> DataFrame:
     return details.withColumnRenamed(schemas.LINE_PARENT, schemas.HEADER_KEY)
 
 
+def refund_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods brought back that are booked apart from the stored lines; none if the folder keeps no such ledger."""
+    return read_if_present(spark, table_path(folder, "refund_lines"), schemas.REFUND_LINES)
+
+
 def stores(spark: SparkSession, folder: str) -> DataFrame:
     """The hand-kept store list; ids and names may repeat or be null."""
     return read_table(spark, folder, "stores", schemas.STORES)

@@ -1,14 +1,17 @@
 """Streams that keep tables of transactions current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.values import nulls_last_sql
 from tillflow.loads import daily
-from tillflow.operators.feed import delivered_on, sound_lines, stored_form
+from tillflow.operators.feed import sound_lines, stored_form
 from tillflow.operators.records import as_records
 from tillflow.schemas import DETAIL_KEY, HEADER_KEY, HEADERS
 from tillflow.sources.batched import KeyedTable
+from tillflow.sources.landing import parse_deliveries
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.job import StreamJob
 
@@ -26,12 +29,12 @@ class IncrementalLoad(StreamJob):
         self.warehouse = warehouse
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        """If the declared schema doesn't suit a delivery that waits, all that wait are read again by name."""
+        """A delivery whose files are all empty has no line in any micro-batch, so the next one logs it."""
+        arrived = {row.delivery_date for row in rows.select("delivery_date").distinct().collect()}
         pending = daily.pending_deliveries(self.landing, self.warehouse)
-        if not all(delivery.is_usual for delivery in pending):
-            daily.load_deliveries(pending, self.warehouse)
-        elif pending:
-            daily.load_feed(rows.where(delivered_on(delivery.day for delivery in pending)), self.warehouse)
+        due = [delivery for delivery in pending if delivery.day in arrived or not delivery.parts]
+        for deliveries in daily.stopped_first(due, self.warehouse):
+            daily.load_deliveries(deliveries, self.warehouse, partial(parse_deliveries, rows))
 
     def result(self) -> DataFrame:
         """The headers and details that deliveries have added, each with its ``delivery_date``."""

@@ -9,9 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.schemas import FEED, HEADERS, Schema, ddl
+from tillflow.schemas import FEED, HEADERS, Schema
 from tillflow.sources.landing import land_feed, stream_deliveries
 from tillflow.sources.storage import make_folder, matching, move_into
+from tillflow.sources.tables import file_stream
 from tillflow.streaming.job import StreamJob
 
 
@@ -44,7 +45,7 @@ def _waiting(job: StreamJob) -> str:
 
 
 def _parquet_stream(job: StreamJob, schema: Schema) -> Callable[[str], DataFrame]:
-    return lambda inbox: job.spark.readStream.schema(ddl(schema)).parquet(inbox)
+    return lambda inbox: file_stream(job.spark, schema).parquet(inbox)
 
 
 def _run_in_waves(job: StreamJob, waves: int, open_stream: Callable[[str], DataFrame]) -> None:
