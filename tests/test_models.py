@@ -40,7 +40,8 @@ def test_awkward_rows_give_the_same_result_in_any_order_and_by_any_plan(spark, o
         assert Counter(result) == Counter(again.drop("total_amount").collect())
 
 
-def test_intervals_agree_with_a_plain_bootstrap_of_all_rows(spark):
+@pytest.mark.parametrize("chunk_rows", [20_000, 25])
+def test_intervals_agree_with_a_plain_bootstrap_of_all_rows(spark, chunk_rows):
     random = np.random.default_rng(1)
     stores = {
         1: random.lognormal(5, 1.2, 30).round(2),
@@ -51,7 +52,7 @@ def test_intervals_agree_with_a_plain_bootstrap_of_all_rows(spark):
     }
     rows = [(store, amount) for store, amounts in stores.items() for amount in amounts.tolist()]
     headers = frame(spark, [(key, store, None, None, amount) for key, (store, amount) in enumerate(rows)], HEADERS)
-    found = {row.store_id: row for row in bootstrap.mean_intervals(headers).collect()}
+    found = {row.store_id: row for row in bootstrap.mean_intervals(headers, chunk_rows=chunk_rows).collect()}
 
     assert found.keys() == {1, 2, 3, -4} and found[-4][1:] == (50, 0.1, 0.1, 0.1)
     for store in (1, 2, 3):
@@ -62,6 +63,23 @@ def test_intervals_agree_with_a_plain_bootstrap_of_all_rows(spark):
         assert lowest <= found[store].lower_bound <= low and high <= found[store].upper_bound <= highest
 
 
+def test_a_large_purchase_and_its_refund_widen_the_interval_at_every_size(spark):
+    rows = [(size, amount) for size in (2_048, 2_049, 50_000) for amount in [1e6, -1e6] + [0.0] * (size - 2)]
+    headers = frame(spark, [(key, store, None, None, amount) for key, (store, amount) in enumerate(rows)], HEADERS)
+    found = bootstrap.mean_intervals(headers).collect()
+    assert len(found) == 3
+    for row in found:
+        # Each of the two is drawn a Poisson(1) number of times. The quantiles 0.94 and 0.995 of the difference are 2 and 4.
+        assert -4 <= round(row.lower_bound * row.amount_count / 1e6, 6) <= -2
+        assert 2 <= round(row.upper_bound * row.amount_count / 1e6, 6) <= 4
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="settle"):
+        customers.customer_segments(spark, sample_dir)
+
+
 def squared_distances(points, centres):
     return ((points[:, None] - centres) ** 2).sum(axis=2)
 
@@ -131,14 +149,16 @@ def test_the_forecast_does_not_look_at_the_days_it_forecasts(spark, sample_dir):
     assert_same_rows(forecast.forecast(counts, first_day), blind)
 
 
-def test_recommendations_are_new_complete_and_beat_popularity(spark, sample_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recommendations_are_new_complete_and_beat_popularity(spark, test_data, scale):
+    data_dir = str(test_data / scale)
     purchases = """SELECT customer_id, product_id, max(sale_day) OVER () - sale_day < 28
                    FROM read_headers JOIN stored_details USING (transaction_id)
                    WHERE customer_id IS NOT NULL AND sale_day IS NOT NULL AND product_id IS NOT NULL AND quantity > 0"""
     owned, later, lists = defaultdict(set), defaultdict(set), defaultdict(list)
-    for customer, product, held_out in run_sql(sample_dir, with_views(purchases))[1]:
+    for customer, product, held_out in run_sql(data_dir, with_views(purchases))[1]:
         (later if held_out else owned)[customer].add(product)
-    for row in sorted(customers.product_recommendations(spark, sample_dir).collect()):
+    for row in sorted(customers.product_recommendations(spark, data_dir).collect()):
         lists[row.customer_id].append(row)
     buyers = Counter(product for products in owned.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -152,7 +172,7 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, sample_dir)
         hits += not later[customer].isdisjoint(products)
         popular_hits += not later[customer].isdisjoint(islice((p for p in popular if p not in owned[customer]), 10))
     assert hits > 1.2 * popular_hits
-    assert max(customers.recommendation_hit_rates(spark, sample_dir).collect())[:3] == (10, active, hits)
+    assert max(customers.recommendation_hit_rates(spark, data_dir).collect())[:3] == (10, active, hits)
 
 
 def test_a_customer_who_has_nearly_everything_is_offered_all_the_rest(spark):

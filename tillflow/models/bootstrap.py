@@ -1,9 +1,8 @@
 """Bootstrap intervals for each store's mean amount.
 
-Resampling every row a thousand times would multiply the table by a thousand. A large store's rows are
-instead summed into random buckets, and whole buckets are resampled (Chamandy et al., 2012): they are
-independent like the rows, and every row counts. A small store's buckets are its single rows, which is the
-plain bootstrap. Either way a store's resampling is a piece of work of fixed size.
+Every resample draws single rows from the whole store, at any size, and yet no store is gathered in one task. Its rows
+are dealt into chunks. Each chunk works out how many of a resample's draws fall to it, makes these from its own rows,
+and Spark adds up the chunks' sums.
 """
 
 import numpy as np
@@ -16,9 +15,11 @@ from tillflow.functions.money import money_mean, money_sum
 from tillflow.joins import Lookup, join_lookup
 from tillflow.operators.records import priced
 
+_CHUNK = ["store_id", "chunk"]
+
 
 def mean_intervals(
-    headers: DataFrame, confidence: float = 0.95, resamples: int = 1000, min_amounts: int = 30, buckets: int = 2048
+    headers: DataFrame, confidence: float = 0.95, resamples: int = 1000, min_amounts: int = 30, chunk_rows: int = 20_000
 ) -> DataFrame:
     """Per store with at least ``min_amounts`` amounts: their number, exact mean and percentile interval."""
     amounts = priced(headers, "store_id")
@@ -31,32 +32,52 @@ def mean_intervals(
         )
         .where(f"amount_count >= {min_amounts}")
     )
-    bucket = f"IF(amount_count <= {buckets}, transaction_id, pmod(xxhash64(transaction_id), {buckets}))"
-    sums = (
-        join_lookup(amounts, stores, "store_id")
-        .groupBy("store_id", F.expr(f"{bucket} AS bucket"))
-        .agg(money_sum("total_amount").alias("total"), F.count("*").alias("size"))
+    chunk = F.expr(f"pmod(xxhash64(transaction_id), ceil(amount_count / {chunk_rows}))")
+    chunked = join_lookup(amounts, stores, "store_id").select("store_id", chunk.alias("chunk"), "amount_count", "total_amount")
+    rows_before = "sum(count) OVER (PARTITION BY store_id ORDER BY chunk) - count AS rows_before"
+    places = chunked.groupBy(*_CHUNK).count().selectExpr(*_CHUNK, rows_before)
+    bounds = (
+        _partial_sums(join_lookup(chunked, places, _CHUNK), resamples)
+        .groupBy("store_id", "resample")
+        .agg(money_sum("total").alias("total"))
+        .groupBy("store_id")
+        .agg(F.percentile("total", [(1 - confidence) / 2, (1 + confidence) / 2]).alias("totals"))
     )
-    bounded = _percentile_bounds(sums, confidence, resamples).join(stores.rows, "store_id")
-    return bounded.selectExpr(
+    return join_lookup(bounds, stores, "store_id").selectExpr(
         "store_id",
         "amount_count",
         "mean_amount",
-        "coalesce(only_amount, lower) AS lower_bound",
-        "coalesce(only_amount, upper) AS upper_bound",
+        "coalesce(only_amount, totals[0] / amount_count) AS lower_bound",
+        "coalesce(only_amount, totals[1] / amount_count) AS upper_bound",
     )
 
 
-def _percentile_bounds(sums: DataFrame, confidence: float, resamples: int) -> DataFrame:
-    """The store seeds the draws and its buckets are sorted, so neither row order nor a retry changes them."""
+def _partial_sums(chunked: DataFrame, resamples: int) -> DataFrame:
+    """The store seeds the draws and each chunk is sorted, so neither row order nor a retry changes them."""
+
+    def draws_before(row: int, n_rows: int, seed: int) -> np.ndarray:
+        """How many of each resample's draws fall on the rows before this one.
+
+        The rows are halved again and again, and a binomial splits the draws between the halves. Its seed is the range
+        that it splits, so all chunks see the same multinomial.
+        """
+        low, high, before, within = 0, n_rows, np.zeros(resamples, np.int64), np.full(resamples, n_rows)
+        while low < row < high:
+            middle = (low + high) // 2
+            left = np.random.default_rng([seed, 0, low, high]).binomial(within, (middle - low) / (high - low))
+            if row < middle:
+                high, within = middle, left
+            else:
+                low, before, within = middle, before + left, within - left
+        return before + within * (row == high)
 
-    def resample(buckets: pa.Table) -> pa.Table:
-        buckets = buckets.sort_by([("total", "ascending"), ("size", "ascending")])
-        store_id = buckets["store_id"][0].as_py()
-        drawn = np.random.default_rng(store_id % 2**64).integers(len(buckets), size=(resamples, len(buckets)))
-        means = buckets["total"].to_numpy()[drawn].sum(axis=1) / buckets["size"].to_numpy()[drawn].sum(axis=1)
-        lower, upper = np.quantile(means, [(1 - confidence) / 2, (1 + confidence) / 2])
-        return pa.table({"store_id": [store_id], "lower": [lower], "upper": [upper]})
+    def resample(chunk: pa.Table) -> pa.Table:
+        store_id, n_rows, first = (chunk[name][0].as_py() for name in ("store_id", "amount_count", "rows_before"))
+        amounts, seed = np.sort(chunk["total_amount"].to_numpy()), store_id % 2**64
+        draws = draws_before(first + len(amounts), n_rows, seed) - draws_before(first, n_rows, seed)
+        random = np.random.default_rng([seed, 1, first])
+        totals = [amounts[random.integers(len(amounts), size=count)].sum() for count in draws]
+        return pa.table({"store_id": np.full(resamples, store_id), "resample": np.arange(resamples), "total": totals})
 
-    stores = sums.repartition(task_count(sums.sparkSession), "store_id").groupBy("store_id")
-    return stores.applyInArrow(resample, "store_id bigint, lower double, upper double")
+    chunks = chunked.repartition(task_count(chunked.sparkSession), *_CHUNK).groupBy(*_CHUNK)
+    return chunks.applyInArrow(resample, "store_id bigint, resample bigint, total double")

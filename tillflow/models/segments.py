@@ -25,7 +25,8 @@ _MODEL = {"means": "array<double>", "deviations": "array<double>", "centres": "a
 _DECIMALS = 9
 _ENOUGH_CELLS = 200
 _STARTS = 20
-_MAX_STEPS = 100
+# Lloyd's steps always settle, so only rounding could keep them going this long.
+_MAX_STEPS = 1_000
 _SETTLED_SHARE = 0.005
 
 
@@ -120,8 +121,8 @@ def _weighted_kmeans(cells: np.ndarray, weights: np.ndarray, segments: int, rand
         for segment in np.unique(nearest):
             centres[segment] = np.average(cells[nearest == segment], axis=0, weights=weights[nearest == segment])
         if np.array_equal(before, centres):
-            break
-    return centres
+            return centres
+    raise RuntimeError(f"The starting segments didn't settle in {_MAX_STEPS} steps")
 
 
 def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -140,10 +141,10 @@ def _refine(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
             .collect()
         )
         if sum(row.moved for row in found) <= _SETTLED_SHARE * sum(row.members for row in found):
-            break
+            return centres
         means = {row.segment: [row.mean_x, row.mean_y] for row in found}
         centres, segment_before = [means.get(number, centre) for number, centre in enumerate(centres)], segment
-    return centres
+    raise RuntimeError(f"The segments didn't settle in {_MAX_STEPS} steps")
 
 
 def _mean_point() -> list[Column]:
