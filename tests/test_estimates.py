@@ -65,6 +65,15 @@ def test_frequent_products_among_far_more_products_than_the_sketch_holds(spark):
     assert_frequent_products(sketches.frequent_products(details).collect(), counts)
 
 
+@pytest.mark.parametrize(
+    "job", [estimates.approx_amount_quartiles, estimates.approx_distinct_customers, estimates.approx_frequent_products]
+)
+def test_sketches_keep_the_parallelism_of_the_scan(spark, sample_dir, job, capsys):
+    job(spark, sample_dir).explain()
+    sketches.customer_sketches(tables.stored_headers(spark, sample_dir)).explain()
+    assert "Coalesce" not in capsys.readouterr().out
+
+
 def test_the_key_filter_misses_no_stored_id_and_raises_few_false_alarms(spark, data_dir):
     stored = {row[0] for row in table_rows(data_dir, "stored_transactions")}
     staged = Counter(row[0] for row in table_rows(data_dir, "staged_transactions"))

@@ -1,32 +1,42 @@
-"""Approximate answers from summaries of bounded size, for when the exact jobs cost too much."""
+"""Approximate answers from summaries of bounded size, for when the exact jobs cost too much.
+
+Every task of the scan makes its own sketches. They are merged in two levels, first within a lane and then across the
+lanes, so that no task has to merge the sketches of all others.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.execution import task_count
 from tillflow.operators.activity import store_months, total_level
 from tillflow.operators.records import filled, priced
 
 _QUANTILES = {"q1": 0.25, "median_amount": 0.5, "q3": 0.75, "p99": 0.99}
 # A frequent-items sketch that tracks m products miscounts by at most 3.5 / m of all lines.
 _FREQUENT_ITEMS_ERROR = 3.5
+# A KLL sketch of size k misplaces a value by less than 3 / k of all values, 99 times in 100.
+_KLL_ERROR = 3
+_LANES = 1024
 
 
 def amount_quantiles(headers: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """Quartiles and the 99th percentile of amounts per store and overall, in one scan.
 
-    Each figure is one of the group's amounts, and its rank is off by at most ``rank_error`` of the group.
+    Each figure is one of the group's amounts, and its rank is hardly ever off by more than ``rank_error`` of the group.
     """
-    figures = F.percentile_approx("total_amount", list(_QUANTILES.values()), math.ceil(1 / rank_error))
+    size = math.ceil(_KLL_ERROR / rank_error)
+    ranks = F.lit(list(_QUANTILES.values()))
     return (
-        _in_few_tasks(priced(headers))
+        priced(headers)
+        .select("store_id", "total_amount", _lane())
+        .groupBy("store_id", "lane")
+        .agg(F.count("*").alias("amount_count"), F.kll_sketch_agg_double("total_amount", size).alias("sketch"))
         .rollup("store_id")
         .agg(
             F.expr("IF(grouping(store_id) = 1, 'all', 'store') AS total_level"),
-            F.count("*").alias("amount_count"),
-            figures.alias("figures"),
+            F.sum("amount_count").alias("amount_count"),
+            F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", size), ranks).alias("figures"),
         )
         .where("total_level = 'all' OR store_id IS NOT NULL")
         .selectExpr(
@@ -41,9 +51,12 @@ def amount_quantiles(headers: DataFrame, rank_error: float = 0.0002) -> DataFram
 def customer_sketches(headers: DataFrame, size_bits: int = 14) -> DataFrame:
     """One HyperLogLog sketch of the customers per store and month; 14 bits give 16 KB and about 0.8% error."""
     return (
-        _in_few_tasks(store_months(headers, "customer_id"))
-        .groupBy("store_id", "sale_month")
+        store_months(headers, "customer_id")
+        .select("*", _lane())
+        .groupBy("store_id", "sale_month", "lane")
         .agg(F.count("*").alias("transaction_count"), F.hll_sketch_agg("customer_id", size_bits).alias("customers"))
+        .groupBy("store_id", "sale_month")
+        .agg(F.sum("transaction_count").alias("transaction_count"), F.hll_union_agg("customers").alias("customers"))
     )
 
 
@@ -68,13 +81,17 @@ def frequent_products(details: DataFrame, share: float = 0.005, error: float = 0
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / error)
     most_that_can_pass = math.ceil(1 / (share - 2 * error))
     return (
-        _in_few_tasks(filled(details, "product_id"))
-        .selectExpr(f"approx_top_k(product_id, {most_that_can_pass}, {tracked}) AS top", "count(*) AS total_lines")
+        filled(details, "product_id")
+        .select("product_id", _lane())
+        .groupBy("lane")
+        .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked}) AS sketch"), F.count("*").alias("lines"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("lines").alias("total_lines"))
+        .selectExpr(f"approx_top_k_estimate(sketch, {most_that_can_pass}) AS top", "total_lines")
         .selectExpr("inline(top) AS (product_id, approx_lines)", "total_lines")
         .where(f"approx_lines >= {share - error}D * total_lines")
     )
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """A group's sketches meet in one task, so their number must follow the size of the cluster, not of the table."""
-    return rows.coalesce(task_count(rows.sparkSession))
+def _lane() -> Column:
+    return (F.spark_partition_id() % _LANES).alias("lane")
