@@ -24,6 +24,7 @@ TABLES = {
     "transaction_feed": schemas.FEED,
     "landed_files": schemas.LANDED_FILES,
     "stores": schemas.STORES,
+    "refund_lines": schemas.REFUND_LINES,
 }
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "-1"}
 _ARROW_TYPES = {

@@ -72,25 +72,44 @@ def test_changes_are_found_across_any_number_of_deliveries(spark, tmp_path, deli
     assert_same_rows(raw_data.delivery_changes(spark, folder), run_sql(folder, plain_sql("delivery_changes"))[1])
 
 
-def test_a_withdrawal_is_told_from_a_day_that_ages_out(spark, tmp_path):
-    days = [date(2024, 5, 7) + timedelta(number) for number in range(3)]
-    sent = zip(days, [[1, 2, 3, 4, 5], [1, 2, 3], [4]])
-    feed = [(f"{key}", "1", "", "2024-05-06", "5", "1", f"{key}", *[""] * 5, day) for day, keys in sent for key in keys]
-    withdrawn = raw_data.withdrawn_transactions(spark, write_tables(tmp_path, transaction_feed=feed))
-    assert withdrawn.collect() == [(5, date(2024, 5, 6), days[0], days[1])]
-
-
-def test_a_refund_is_matched_to_its_customers_last_purchase_before_it(spark, tmp_path):
-    # Customer, day of May, quantity and unit price.
-    lines = [(1, 1, 1, 10.0), (1, 3, 2, 8.0), (1, 3, -1, 8.0), (1, 9, -1, 10.0), (2, 9, -1, 10.0), (2, 10, 1, 10.0)]
+@pytest.mark.parametrize("withdrawn", [1, 5, 9, 10])
+def test_withdrawals_are_told_from_a_day_that_ages_out(spark, tmp_path, withdrawn):
+    # Ten purchases a day, whose ids begin with the day of May. The 2nd ages out, but for one stray resend.
+    days = [date(2024, 5, 7) + timedelta(number) for number in range(2)]
+    sent = zip(days, [[10, *range(20, 50)], [10, 20, *range(30, 40), *range(40 + withdrawn, 60)]])
+    feed = [
+        (f"{key}", "1", "", f"2024-05-0{key // 10}", "5", "1", f"{key}", *[""] * 5, day)
+        for day, keys in sent
+        for key in keys
+    ]
+    found = raw_data.withdrawn_transactions(spark, write_tables(tmp_path, transaction_feed=feed))
+    assert_same_rows(found, [(key, date(2024, 5, 4), *days) for key in range(40, 40 + withdrawn)])
+
+
+def test_every_refund_is_judged_against_its_customers_last_purchase_before_it(spark, tmp_path):
+    # Customer, day of May, quantity and unit price; for a refund also its purchase's place in this list and the finding.
+    lines = [
+        (1, 1, 1, 10.0),
+        (1, 3, 2, 8.0),
+        (1, 3, -1, 8.0, 1, "matched"),
+        (1, 9, -1, 10.0, 1, "overpaid"),
+        (2, 9, -1, 10.0, None, "no_purchase"),
+        (2, 10, 1, 10.0),
+        (2, 11, -50, 10.0, 5, "over_quantity"),
+        (None, 11, -1, 10.0, None, "untraceable"),
+        (3, 1, 1, None),
+        (3, 2, -1, 10.0, 8, "unpriced"),
+    ]
     folder = write_tables(
         tmp_path,
         stored_transactions=[(key, 1, line[0], f"2024-05-{line[1]:02}", None) for key, line in enumerate(lines)],
         stored_details=[(key, key, 5, None, line[2], None, line[3]) for key, line in enumerate(lines)],
+        refund_lines=[(2, 99, 1, 1, "5/20/2024", 5, -1, -8.0, 8.0), (3, 99, 1, 1, "5/20/2024", 5, 1, 8.0, 8.0)],
     )
-    found = integrity.refund_matches(spark, folder).drop("customer_id", "product_id", "refunded_price")
-    expected = [(2, 1, 8.0, 0, "matched"), (3, 1, 8.0, 6, "overpaid"), (4, None, None, None, "no_purchase")]
-    assert_same_rows(found, expected)
+    found = integrity.refund_matches(spark, folder)
+    expected = [(key, False, *line[4:]) for key, line in enumerate(lines) if line[4:]] + [(2, True, 1, "over_quantity")]
+    assert_same_rows(found.select("transaction_detail_id", "in_ledger", "purchase_detail_id", "finding"), expected)
+    assert found.where("finding = 'overpaid'").select("paid_price", "days_kept").collect() == [(8.0, 6)]
 
 
 def plan_of(rows, capsys) -> str:

@@ -52,9 +52,10 @@ def delivery_changes(feed: DataFrame) -> DataFrame:
 def withdrawals(feed: DataFrame) -> DataFrame:
     """The purchases that left the feed for good while their day was still being resent.
 
-    Every purchase leaves the feed once its day is old enough, and that is no withdrawal. A day counts as still
-    resent if the next delivery has more than half of its purchases. Here even a broken row shows that its
-    purchase was sent.
+    Every purchase leaves the feed once its day is old enough, and that is no withdrawal. A delivery resends all days
+    from its oldest full one on, however few purchases a later day has left. Its busiest day is full, and so is any that
+    has a fifth as many purchases and at least half of what the delivery before had; the others hold stray resends.
+    Here even a broken row shows that its purchase was sent.
     """
     sent = (
         read_lines(feed)
@@ -65,12 +66,19 @@ def withdrawals(feed: DataFrame) -> DataFrame:
     calendar = feed.select("delivery_date").distinct()
     following = calendar.selectExpr("*", "lead(delivery_date) OVER (ORDER BY delivery_date) AS next_delivery")
     sent = materialize(filled(sent, HEADER_KEY, "sale_day").join(F.broadcast(following), "delivery_date"))
-    days = sent.groupBy("delivery_date", "sale_day").agg(
-        F.expr("2 * count_if(sent_next = next_delivery) > count(*) AS still_resent")
+    days = sent.groupBy("delivery_date", "next_delivery", "sale_day").count()
+    before = days.selectExpr("next_delivery AS delivery_date", "sale_day", "count AS before")
+    windows = (
+        days.join(before, ["delivery_date", "sale_day"], "left")
+        .withColumn("busiest", F.max("count").over(Window.partitionBy("delivery_date")))
+        .where("count = busiest OR 5 * count >= busiest AND 2 * count >= coalesce(before, 0)")
+        .groupBy(F.col("delivery_date").alias("next_delivery"))
+        .agg(F.min("sale_day").alias("resent_from"))
     )
     return (
         sent.where("sent_next IS NULL")
-        .join(days.where("still_resent"), ["delivery_date", "sale_day"], "left_semi")
+        .join(F.broadcast(windows), "next_delivery")
+        .where("sale_day >= resent_from")
         .selectExpr(HEADER_KEY, "sale_day", "delivery_date AS last_delivery", "next_delivery AS missing_from")
     )
 

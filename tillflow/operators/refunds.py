@@ -5,42 +5,56 @@ from pyspark.sql import functions as F
 
 from tillflow.execution import materialize
 from tillflow.functions.values import finite
-from tillflow.joins import Lookup, join_lookup
-from tillflow.operators.ordering import with_latest
-from tillflow.operators.records import dated, filled
+from tillflow.joins import join_lookup
+from tillflow.operators.ordering import running_totals, with_latest
+from tillflow.operators.records import stacked, with_sale_time
 from tillflow.schemas import DETAIL_KEY, HEADER_KEY
 
 _BOUGHT = ["customer_id", "product_id"]
+_IN_ORDER = ["sold_at", "is_refund", "in_ledger", DETAIL_KEY]
+_TRACEABLE = "(customer_id IS NOT NULL AND product_id IS NOT NULL AND sold_at IS NOT NULL)"
 
 
-def match_refunds(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """Each dated refund line of a known customer, with the line on which they last bought that product.
+def match_refunds(headers: DataFrame, details: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every refund line, stored or ``in_ledger``, with the line on which its customer last bought that product.
 
-    The ``finding`` is ``no_purchase`` if there is none up to the time of the refund, ``overpaid`` if the unit price
-    refunded is more than half a cent above the one paid, and else ``matched``. Several refunds may share a purchase.
+    The ``finding`` is the first that applies:
+
+    ``untraceable``    its customer, product or time is unknown
+    ``no_purchase``    there is none up to the time of the refund
+    ``over_quantity``  with this refund, more units of the purchased line have come back than were bought
+    ``unpriced``       the unit price paid or refunded is unknown
+    ``overpaid``       the unit price refunded is more than half a cent above the one paid
+    ``matched``        none of these
     """
-    visits = Lookup.of(dated(headers, "customer_id").select(HEADER_KEY, "customer_id", "sold_at"))
+    visits = with_sale_time(headers).select(HEADER_KEY, "customer_id", "sold_at").where("customer_id IS NOT NULL")
+    stored = join_lookup(details, visits, HEADER_KEY, "left").withColumn("in_ledger", F.lit(False))
     lines = materialize(
-        join_lookup(filled(details, "product_id").where("quantity != 0"), visits, HEADER_KEY)
+        stacked(stored, with_sale_time(ledger).where("quantity < 0").withColumn("in_ledger", F.lit(True)))
+        .where(f"quantity < 0 OR quantity > 0 AND {_TRACEABLE}")
         .withColumns({"is_refund": F.col("quantity") < 0, "price": finite("price_at_purchase")})
-        .select(*_BOUGHT, "sold_at", "is_refund", DETAIL_KEY, "price")
+        .selectExpr(*_BOUGHT, *_IN_ORDER, "price", "abs(CAST(quantity AS DECIMAL(19))) AS units")
     )
-    ever_refunded = lines.where("is_refund").select(*_BOUGHT).distinct()
-    timelines = join_lookup(lines, ever_refunded, _BOUGHT, "left_semi").withColumn(
-        "purchase", F.when(~F.col("is_refund"), F.struct(DETAIL_KEY, "sold_at", "price"))
+    traceable = lines.where(_TRACEABLE)
+    ever_refunded = traceable.where("is_refund").select(*_BOUGHT).distinct()
+    timelines = join_lookup(traceable, ever_refunded, _BOUGHT, "left_semi").withColumn(
+        "purchase", F.when(~F.col("is_refund"), F.struct(DETAIL_KEY, "sold_at", "price", "units"))
     )
-    return (
-        with_latest(timelines, _BOUGHT, ["sold_at", "is_refund", DETAIL_KEY], "purchase")
-        .where("is_refund")
-        .selectExpr(
-            DETAIL_KEY,
-            *_BOUGHT,
-            "price AS refunded_price",
-            f"latest.{DETAIL_KEY} AS purchase_detail_id",
-            "latest.price AS paid_price",
-            "datediff(CAST(sold_at AS DATE), CAST(latest.sold_at AS DATE)) AS days_kept",
-            """CASE WHEN latest IS NULL THEN 'no_purchase'
-                    WHEN price - latest.price > 0.005D THEN 'overpaid'
-                    ELSE 'matched' END AS finding""",
-        )
+    traced = with_latest(timelines, _BOUGHT, _IN_ORDER, "purchase").where("is_refund")
+    traced = materialize(traced.withColumn("purchase_detail_id", F.col(f"latest.{DETAIL_KEY}")))
+    drawn = running_totals(traced.where("latest IS NOT NULL"), ["purchase_detail_id"], _IN_ORDER, ["units"])
+    return stacked(drawn, traced.where("latest IS NULL"), lines.where(f"NOT {_TRACEABLE}")).selectExpr(
+        DETAIL_KEY,
+        "in_ledger",
+        *_BOUGHT,
+        "price AS refunded_price",
+        "purchase_detail_id",
+        "latest.price AS paid_price",
+        "datediff(CAST(sold_at AS DATE), CAST(latest.sold_at AS DATE)) AS days_kept",
+        f"""CASE WHEN NOT {_TRACEABLE} THEN 'untraceable'
+                 WHEN latest IS NULL THEN 'no_purchase'
+                 WHEN units_before + units > latest.units THEN 'over_quantity'
+                 WHEN price IS NULL OR latest.price IS NULL THEN 'unpriced'
+                 WHEN price - latest.price > 0.005D THEN 'overpaid'
+                 ELSE 'matched' END AS finding""",
     )

@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.functions.dates import midnight_of
 from tillflow.operators import activity, refunds, store_sales, table_checks
 from tillflow.operators.records import with_sale_time
-from tillflow.sources.tables import staged_details, staged_headers, stored_details, stored_headers, stores
+from tillflow.sources.tables import (
+    refund_ledger,
+    staged_details,
+    staged_headers,
+    stored_details,
+    stored_headers,
+    stores,
+)
 
 
 def parse_stored_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +63,9 @@ def repeated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each refund with the purchase that it reverses, to find refunds without one or above the price paid."""
-    return refunds.match_refunds(stored_headers(spark, data_dir), stored_details(spark, data_dir))
+    """Each refund with the purchase that it reverses, to find refunds without one or above what was bought."""
+    headers, details = stored_headers(spark, data_dir), stored_details(spark, data_dir)
+    return refunds.match_refunds(headers, details, refund_ledger(spark, data_dir))
 
 
 def store_silent_days(spark: SparkSession, data_dir: str) -> DataFrame:

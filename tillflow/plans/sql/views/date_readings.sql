@@ -3,6 +3,7 @@ WITH texts AS (
     SELECT transaction_date AS date_text FROM stored_transactions
     UNION SELECT transaction_date FROM staged_transactions
     UNION SELECT transaction_date FROM transaction_feed
+    UNION SELECT transaction_date FROM refund_lines
 ), stripped_texts AS (
     SELECT date_text, regexp_replace(date_text, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS stripped
     FROM texts
