@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from types import SimpleNamespace
+from pathlib import Path
 
 import pytest
 
@@ -67,10 +68,11 @@ def test_a_warehouse_is_filled_from_the_archive_and_then_corrected_by_a_batch(tm
     warehouse = str(tmp_path / "warehouse")
     for command in ("first-load", "load-batch", "load-batch", "add-late-lines"):
         assert main([command, tables, warehouse]) == 0
-    assert main(["merge", tables, warehouse, str(tmp_path / "next")]) == 0
+    assert main(["merge", tables, warehouse]) == 0
 
-    printed = ["loaded", "loaded", "nothing_new", "+1 details", "headers: 1 kept, 1 updated", "details: 3 kept"]
-    assert capsys.readouterr().out.splitlines() == printed
+    printed = ["loaded", "loaded", "nothing_new", "+1 details", "headers: 1 updated", "details: none"]
+    [kept] = Path(warehouse, "merges").iterdir()
+    assert capsys.readouterr().out.splitlines() == [*printed, f"Rows set aside and files replaced are in {kept}"]
 
 
 @pytest.mark.parametrize("command", ["load", "catch-up", "compact", "export", "charts"])

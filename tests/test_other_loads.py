@@ -6,12 +6,12 @@ from random import Random
 import pytest
 
 from tests import odd_tables
-from tests.support import Stop, assert_same_rows, data_files, frame, stop_at, table_rows
+from tests.support import Stop, assert_same_rows, data_files, frame, session_with, stop_at, table_rows
 from tillflow.loads import batch, corrections, quarantine
 from tillflow.operators.offers import SET_ASIDE
 from tillflow.plans import loading
 from tillflow.schemas import DETAILS, FEED, HEADERS
-from tillflow.sources import tables
+from tillflow.sources import swaps, tables
 from tillflow.sources.warehouse import Table, Warehouse
 
 
@@ -113,27 +113,41 @@ def test_quarantine_outcomes_do_not_depend_on_how_deliveries_are_grouped(spark,
     assert_same_rows(quarantine.load_with_quarantine(frame(spark, rows, FEED), at_once), first.union(second))
 
 
-def test_upsert_sets_rows_aside_leaves_the_warehouse_alone_and_is_repeatable(spark, warehouse, tmp_path):
+def test_upsert_sets_rows_aside_and_is_repeatable(spark, warehouse):
     headers = frame(spark, [header(1, None), header(2), header(2), header(3), header(3, 6.0)], HEADERS)
     lines = [detail(20, 2), detail(21, 2), detail(None, 1), detail(30, 3), detail(10, 1), detail(10, 1, 6.0)]
-    details, written = frame(spark, lines, DETAILS), data_files(warehouse.folder)
-    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    details = frame(spark, lines, DETAILS)
 
-    for _ in range(2):
-        merged_headers, merged_details = corrections.upsert_batch(headers, details, warehouse, first)
-    assert data_files(warehouse.folder) == written
-    actions = [(*header(1, None), "updated"), (*header(2), "inserted")]
-    assert_same_rows(merged_headers.select(*HEADERS, "merge_action"), actions)
-    reasons = [(row[1], row[-1]) for row in table_rows(first, "merge_quarantine")]
+    merge = corrections.upsert_batch(headers, details, warehouse)
+    assert_same_rows(merge.headers, [(*header(1, None), "updated"), (*header(2), "inserted")])
+    assert_same_rows(warehouse.headers.read().select(*HEADERS), [header(1, None), header(2)])
+    assert_same_rows(warehouse.details.read().select(*DETAILS), [detail(10, 1), detail(20, 2), detail(21, 2)])
+    reasons = [(row[1], row[-1]) for row in table_rows(merge.folder, "merge_quarantine")]
     conflicts = [(key, "conflicting_rows") for key in (3, 3, 10, 10)]
     assert_same_rows(reasons, [*conflicts, (None, "null_key"), (30, "no_header")])
 
-    again = corrections.upsert_batch(headers, details, Warehouse(spark, first), second)
-    for rows, before in zip(again, (merged_headers, merged_details)):
-        assert_same_rows(rows, before.replace(["inserted", "updated"], "kept"))
-    for other_warehouse in (f"file:{warehouse.folder}/", second):
-        with pytest.raises(ValueError, match="another folder"):
-            corrections.upsert_batch(headers, details, warehouse, other_warehouse)
+    written = data_files(*warehouse.in_writing_order)
+    again = corrections.upsert_batch(headers, details, warehouse)
+    assert again.headers.isEmpty() and again.details.isEmpty()
+    assert data_files(*warehouse.in_writing_order) == written
+
+
+@pytest.mark.parametrize("step, done", [("touch", 0), ("move_into", 0), ("move_into", 4)])
+def test_a_stopped_upsert_loses_no_row_and_a_rerun_replaces_only_the_touched_file(spark, tmp_path, step, done):
+    warehouse, day = Warehouse(spark, str(tmp_path)), date(2024, 5, 7)
+    stored = [(*header(key), day) for key in range(30)]
+    warehouse.headers.append(frame(spark, stored, warehouse.headers.schema).repartitionByRange(3, "transaction_id"))
+    written = data_files(warehouse.headers.path)
+    correction = frame(spark, [header(15, 9.0)], HEADERS), frame(spark, [], DETAILS)
+
+    with stop_at(swaps, step, done), pytest.raises(Stop):
+        corrections.upsert_batch(*correction, warehouse)
+    assert set(stored) <= set(map(tuple, warehouse.headers.read().collect()))
+
+    corrections.upsert_batch(*correction, warehouse)
+    on_disk = spark.read.option("mergeSchema", "true").parquet(warehouse.headers.path)
+    assert_same_rows(on_disk, [*stored[:15], (*header(15, 9.0), day), *stored[16:]])
+    assert len(written) == 3 and len(written - data_files(warehouse.headers.path)) == 1
 
 
 def test_late_lines_are_appended_once(spark, warehouse):
@@ -148,3 +162,11 @@ def test_compacted_files_do_not_overlap_in_key(spark, odd_dir, tmp_path):
     files = compacted.details.read().selectExpr("input_file_name() AS file", "transaction_detail_id AS key")
     in_key_order = [row.file for row in sorted(files.collect(), key=lambda row: row.key)]
     assert in_key_order == sorted(in_key_order) and len(set(in_key_order)) > 1
+
+
+def test_compaction_leaves_fewer_files_with_the_same_rows(spark, warehouse, tmp_path):
+    warehouse.headers.append(frame(spark, [header(key) for key in range(2, 200)], HEADERS).repartition(40))
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    compacted = Warehouse(session, warehouse.folder).compact_to(str(tmp_path / "next"))
+    assert len(data_files(compacted.headers.path)) == 1 and len(data_files(warehouse.headers.path)) > 20
+    assert_same_rows(compacted.headers.read(), warehouse.headers.read())

@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     command("first-load", _first_load, "data_dir", "warehouse")
     command("load-batch", _load_batch, "data_dir", "warehouse")
     command("add-late-lines", _add_late_lines, "data_dir", "warehouse")
-    command("merge", _merge, "data_dir", "warehouse", "target")
+    command("merge", _merge, "data_dir", "warehouse")
     command("compact", _compact, "warehouse", "target")
     export = command("export", _export, "warehouse", "output")
     export.add_argument("--months", nargs="+", metavar="YYYY-MM", help="default: all")
@@ -107,10 +107,11 @@ def _add_late_lines(options: argparse.Namespace) -> None:
 
 
 def _merge(options: argparse.Namespace) -> None:
-    """Merge a data folder's staged batch, corrections included, into the warehouse's next generation."""
-    headers, details = corrections.upsert_batch(*_staged_batch(options), _existing_warehouse(options), options.target)
-    _print_counts(headers, "merge_action", "headers")
-    _print_counts(details, "merge_action", "details")
+    """Merge a data folder's staged batch, corrections included, into the warehouse."""
+    merge = corrections.upsert_batch(*_staged_batch(options), _existing_warehouse(options))
+    _print_counts(merge.headers, "merge_action", "headers")
+    _print_counts(merge.details, "merge_action", "details")
+    print(f"Rows set aside and files replaced are in {merge.folder}")
 
 
 def _compact(options: argparse.Namespace) -> None:

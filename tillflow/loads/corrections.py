@@ -1,6 +1,7 @@
 """Bring corrections and late lines into the stored tables."""
 
-from hashlib import sha256
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -8,46 +9,44 @@ from tillflow.execution import materialize, run_together
 from tillflow.joins import Lookup, join_null_safe
 from tillflow.operators.merges import apply_changes, effective_changes, late_lines, vetted_details, vetted_headers
 from tillflow.operators.records import as_records
-from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS, Schema
-from tillflow.sources.storage import exists, full_name, scratch_folder, touch
-from tillflow.sources.tables import save
-from tillflow.sources.warehouse import Warehouse
+from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS, Schema, ddl
+from tillflow.sources.storage import without_wildcards
+from tillflow.sources.swaps import Swap
+from tillflow.sources.tables import no_rows, save
+from tillflow.sources.warehouse import Table, Warehouse
 
 
-def upsert_batch(
-    headers: DataFrame, details: DataFrame, warehouse: Warehouse, target: str
-) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch by key and write the warehouse's next generation to the folder ``target``.
+@dataclass(frozen=True)
+class Merge:
+    """The headers and details that a merge changed, each with its ``merge_action``, and the ``folder`` that keeps its
+    ``merge_quarantine`` table and the files that it replaced."""
+
+    headers: DataFrame
+    details: DataFrame
+    folder: str
 
-    Returns the merged headers and details, each row with its ``merge_action``. Parquet files can't be changed
-    in place, and writing beside the warehouse means that no stop can lose a stored row; a rerun simply writes
-    ``target`` again. Staged rows with a ``null_key``, ``conflicting_rows`` or ``no_header`` after the merge
-    go to its ``merge_quarantine`` table.
-    """
-    spark = warehouse.spark
-    _claim_target(warehouse, Warehouse(spark, target))
-    stored_headers, stored_details = warehouse.headers.read(), warehouse.details.read()
 
+def upsert_batch(headers: DataFrame, details: DataFrame, warehouse: Warehouse) -> Merge:
+    """Merge a batch into the warehouse by key, rewriting only the files that hold an updated row.
+
+    Their rows and the new ones are written in key order beside the tables, and switched in last. So no stop can lose
+    a stored row, and a rerun completes the merge. An updated row keeps its ``loaded_on``. Staged rows with a
+    ``null_key``, ``conflicting_rows`` or ``no_header`` after the merge go to the quarantine.
+    """
+    warehouse.create()
+    swap = Swap.begin(warehouse.spark, warehouse.folder)
     header_keys = materialize(vetted_headers(headers))
-    detail_keys = materialize(vetted_details(details, header_keys, stored_headers))
+    detail_keys = materialize(vetted_details(details, header_keys, warehouse.headers.read()))
     set_aside = as_records(
         _set_aside(headers, header_keys, HEADER_KEY), _set_aside(details, detail_keys, DETAIL_KEY), trailing=["reason"]
     )
-
-    with scratch_folder(spark, "staging") as staging:
-
-        def merge(keys: DataFrame, stored: DataFrame, key: str, schema: Schema, name: str) -> DataFrame:
-            changes = save(effective_changes(keys.where("reason IS NULL"), stored, key, schema), staging, name)
-            return save(apply_changes(stored, changes, key), target, name)
-
-        merged_headers, merged_details, _ = run_together(
-            spark,
-            lambda: merge(header_keys, stored_headers, HEADER_KEY, HEADERS, "stored_transactions"),
-            lambda: merge(detail_keys, stored_details, DETAIL_KEY, DETAILS, "stored_details"),
-            lambda: save(set_aside, target, "merge_quarantine"),
-        )
-    warehouse.carry_side_tables_to(target)
-    return merged_headers, merged_details
+    changed_headers, changed_details, _ = run_together(
+        warehouse.spark,
+        lambda: _prepare(swap, warehouse.headers, header_keys, HEADER_KEY, HEADERS),
+        lambda: _prepare(swap, warehouse.details, detail_keys, DETAIL_KEY, DETAILS),
+        lambda: save(set_aside, swap.work_folder, "merge_quarantine"),
+    )
+    return Merge(changed_headers, changed_details, swap.switch(warehouse.in_writing_order))
 
 
 def append_late_lines(details: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -58,13 +57,16 @@ def append_late_lines(details: DataFrame, warehouse: Warehouse) -> DataFrame:
     return lines
 
 
-def _claim_target(warehouse: Warehouse, target: Warehouse) -> None:
-    """Mark the target as this warehouse's next generation. Only a folder so marked is ever written over."""
-    spark = warehouse.spark
-    marker = f"{target.folder}/_MERGED_FROM_{sha256(full_name(spark, warehouse.folder).encode()).hexdigest()}"
-    if not exists(spark, marker):
-        target.require_unused()
-        touch(spark, marker)
+def _prepare(swap: Swap, table: Table, vetted: DataFrame, key: str, schema: Schema) -> DataFrame:
+    """Write the new files of one table, and return its changes."""
+    stored = table.read().selectExpr("*", "_metadata.file_name AS stored_file")
+    changes = materialize(effective_changes(vetted.where("reason IS NULL"), stored, key, schema))
+    if origins := changes.select("stored_file").distinct().collect():
+        names = [unquote(row.stored_file) for row in origins if row.stored_file]
+        paths = [without_wildcards(f"{table.path}/{name}") for name in names]
+        touched = table.spark.read.schema(ddl(table.schema)).parquet(*paths) if paths else no_rows(table.spark, table.schema)
+        swap.prepare(table.path, apply_changes(touched, changes, key).orderBy(key), names)
+    return changes.select(*schema, "merge_action")
 
 
 def _set_aside(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -56,14 +56,8 @@ class KeyBlocks:
         """The stored rows in touched blocks. The ranges reach the Parquet scan, which skips what lies between them."""
         within_block = 2**self.bits - 1
         tests = (f"{self.key} BETWEEN {low & ~within_block}L AND {high | within_block}L" for low, high in self.ranges)
-        return self._joined(stored.where(" OR ".join(tests) or "false"), "left_semi")
-
-    def outside(self, stored: DataFrame) -> DataFrame:
-        """All other stored rows."""
-        return self._joined(stored, "left_anti")
-
-    def _joined(self, stored: DataFrame, how: str) -> DataFrame:
-        return stored.join(F.broadcast(self.touched), F.shiftright(self.key, self.bits) == F.col("touched_block"), how)
+        in_block = F.shiftright(self.key, self.bits) == F.col("touched_block")
+        return stored.where(" OR ".join(tests) or "false").join(F.broadcast(self.touched), in_block, "left_semi")
 
 
 def _ranges_and_count(keys: DataFrame) -> tuple[list[tuple[int, int]], int]:

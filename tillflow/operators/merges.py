@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from tillflow.execution import materialize
 from tillflow.joins import join_lookup
 from tillflow.operators.delta import near_batch, stored_ids
-from tillflow.operators.key_blocks import KeyBlocks
-from tillflow.operators.records import comparable, one_row_per_key, stacked, undisputed
+from tillflow.operators.records import comparable, one_row_per_key, undisputed
 from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS, Schema
 
 
@@ -28,27 +27,27 @@ def vetted_details(details: DataFrame, vetted: DataFrame, stored_headers: DataFr
 
 
 def effective_changes(incoming: DataFrame, stored: DataFrame, key: str, schema: Schema) -> DataFrame:
-    """Those of ``incoming`` (one row per key) that change the table, as ``inserted`` or ``updated``."""
-    before = near_batch(stored, incoming, key).select(key, comparable(schema).alias("before"))
+    """Those of ``incoming`` (one row per key) that change the table, as ``inserted`` or ``updated``. An update keeps
+    the stored row's columns that aren't in ``schema``."""
+    carried = [name for name in stored.columns if name not in schema]
+    before = near_batch(stored, incoming, key).select(key, *carried, comparable(schema).alias("before"))
     return (
         incoming.withColumn("after", comparable(schema))
         .join(before, key, "left")
         .where("NOT before <=> after")
-        .selectExpr(*schema, "IF(before IS NULL, 'inserted', 'updated') AS merge_action")
+        .selectExpr(*schema, *carried, "IF(before IS NULL, 'inserted', 'updated') AS merge_action")
     )
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The table after ``effective_changes``. Every other stored row is ``kept``, with all its columns.
-
-    Only the stored rows near an updated key are shuffled, and none at all if the updates are few.
-    """
+    """The ``stored`` rows after ``effective_changes``, with the columns that they had."""
     updated = changes.where("merge_action = 'updated'").select(key)
-    blocks = KeyBlocks.of(updated, key)
-    kept = blocks.outside(stored)
-    if blocks.bits > 0:
-        kept = kept.unionByName(blocks.inside(stored).join(updated, key, "left_anti"))
-    return stacked(kept.selectExpr("*", "'kept' AS merge_action"), changes)
+    return stored.join(updated, key, "left_anti").select(*stored.columns).union(changes.select(*stored.columns))
+
+
+def with_merge_action(merged: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """A table after a merge, with what became of each row: ``inserted``, ``updated`` or ``kept``."""
+    return join_lookup(merged, changes.select(key, "merge_action"), key, "left").fillna({"merge_action": "kept"})
 
 
 def late_lines(staged_details: DataFrame, stored_headers: DataFrame, stored_details: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillflow.loads import corrections, exports
 from tillflow.loads.derived import DailySummary, HeaderHistory
+from tillflow.operators.merges import with_merge_action
 from tillflow.operators.records import as_records
 from tillflow.plans.workspace import output_folder, working_copy
+from tillflow.schemas import DETAIL_KEY, HEADER_KEY
 from tillflow.sources import tables
 from tillflow.sources.csv_tables import read_csv, write_csv
 from tillflow.sources.warehouse import Warehouse
@@ -14,13 +16,12 @@ from tillflow.sources.warehouse import Warehouse
 
 def upsert_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the waiting batch so that corrections replace stored values; both tables with each row's action."""
-    merged = corrections.upsert_batch(
-        tables.staged_headers(spark, data_dir),
-        tables.staged_details(spark, data_dir),
-        Warehouse(spark, data_dir),
-        f"{output_folder(spark, output)}/warehouse",
-    )
-    return as_records(*merged, trailing=["merge_action"])
+    warehouse = working_copy(spark, data_dir, output_folder(spark, output))
+    staged = tables.staged_headers(spark, data_dir), tables.staged_details(spark, data_dir)
+    merge = corrections.upsert_batch(*staged, warehouse)
+    headers = with_merge_action(warehouse.headers.read(), merge.headers, HEADER_KEY)
+    details = with_merge_action(warehouse.details.read(), merge.details, DETAIL_KEY)
+    return as_records(headers, details, trailing=["merge_action"])
 
 
 def merge_late_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.execution import run_together
 from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS, KEY_CLAIMS, QUARANTINE, STORES, Schema
 from tillflow.sources.storage import exists
+from tillflow.sources.swaps import finish_swaps
 from tillflow.sources.tables import no_rows, read_if_present, save, save_partitions, table_path
 
 # The delivery that added a row; null for rows that came in some other way.
@@ -66,8 +67,14 @@ class Warehouse:
         self.run_log = Table(spark, table_path(folder, "run_log"), RUN_LOG)
 
     def create(self) -> None:
-        """Create the header and detail tables if absent, leaving existing ones alone."""
+        """Create the header and detail tables if absent, and complete a merge that was stopped while it switched."""
         run_together(self.spark, self.headers.create, self.details.create)
+        finish_swaps(self.spark, self.folder, self.in_writing_order)
+
+    @property
+    def in_writing_order(self) -> list[str]:
+        """The paths of the two tables, details first, since a header marks its transaction as complete."""
+        return [self.details.path, self.headers.path]
 
     def require_unused(self) -> None:
         """Raise a ValueError if the folder has any of a warehouse's tables, which a new generation would replace."""
@@ -99,6 +106,7 @@ class Warehouse:
         Daily appends leave many small files whose key ranges overlap. After this, a load's look-up of its keys
         can skip all the Parquet row groups outside their range.
         """
+        finish_swaps(self.spark, self.folder, self.in_writing_order)
         headers, details = self.headers.read().orderBy(HEADER_KEY), self.details.read().orderBy(DETAIL_KEY)
         compacted = self._written_to(folder, headers, details)
         self.carry_side_tables_to(folder)
