@@ -9,9 +9,9 @@ from tillflow.sources import archive, tables
 
 def csv_scan_raw(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The archived files' records as the feed's twelve text columns; unusable files go to ``refused_files``."""
-    files = tables.landed_files(spark, data_dir)
-    tables.save(archive.refused_files(files), output_folder(spark, output), "refused_files")
-    return archive.scan_files(files).drop("landed_at")
+    records, refused = archive.records_and_refusals(tables.landed_files(spark, data_dir))
+    tables.save(refused, output_folder(spark, output), "refused_files")
+    return records.drop("landed_at")
 
 
 def csv_duplicate_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,14 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return with_column_once(laid_out, "status", F.expr(status))
 
 
-def refused_files(files: DataFrame) -> DataFrame:
-    """The files whose records can't be told apart by column, each with the ``reason``."""
-    refused = inspect_files(files).where("status NOT IN ('ok', 'no_records')")
-    return refused.selectExpr("file_id", "file_name", "status AS reason")
+def records_and_refusals(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``scan_files``, and the files whose records can't be told apart by column, each with the ``reason``.
+
+    Every file is taken apart once, now.
+    """
+    scanned = materialize(scan_with_refusals(files))
+    reasons = scanned.where("refusal IS NOT NULL").selectExpr("file_id", "refusal AS reason")
+    return scanned.where("refusal IS NULL").drop("refusal"), files.select("file_id", "file_name").join(reasons, "file_id")
 
 
 def scan_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:

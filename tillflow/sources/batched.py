@@ -1,22 +1,23 @@
 """Parquet tables that grow one numbered batch at a time, so that writing a batch again is harmless.
 
 Batch ``n`` lives in ``batch=n`` and counts only once a marker file says that it is complete. A stop
-in the middle of a write therefore shows readers nothing, and no write touches an earlier batch.
+in the middle of a write therefore shows readers nothing, and no write touches an earlier batch. Markers are
+filed by the thousand and read from the newest back, so what lies before the latest snapshot is never listed.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import Schema, ddl
-from tillflow.sources.storage import matching, touch
+from tillflow.sources.storage import data_files, exists, touch
 from tillflow.sources.tables import no_rows
 
-_CHANGES = "_COMPLETE_CHANGES"
-_SNAPSHOT = "_COMPLETE_SNAPSHOT"
+_CHANGES = "changes"
+_SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class BatchedTable:
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
-        return max(self._markers(), default=-1) + 1
+        return next((batch + 1 for batch, _ in self._newest_first()), 0)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add rows as batch number ``batch``, unless that batch is complete already."""
@@ -49,21 +50,31 @@ class BatchedTable:
 
     def _write(self, rows: DataFrame, batch: int, marker: str) -> None:
         writer = rows.select(*self.schema).write.mode("overwrite")
-        if batch in self._markers():
+        if any(exists(self.spark, self._marker(batch, kind)) for kind in (_CHANGES, _SNAPSHOT)):
             # A replayed micro-batch must still be computed, or the stream wouldn't save its state.
             writer.format("noop").save()
         else:
             writer.parquet(f"{self.path}/batch={batch}")
-            touch(self.spark, f"{self.path}/batch={batch}/{marker}")
+            touch(self.spark, self._marker(batch, marker))
 
-    def _markers(self) -> dict[int, str]:
-        found = matching(self.spark, f"{self.path}/batch=*/_COMPLETE_*")
-        return {int(match[1]): match[2] for path in found if (match := re.search(r"batch=(\d+)/(\w+)$", path))}
+    def _marker(self, batch: int, kind: str) -> str:
+        return f"{self.path}/_complete/{batch // 1000:09}/{batch:012}.{kind}"
+
+    def _newest_first(self) -> Iterator[tuple[int, str]]:
+        index = f"{self.path}/_complete"
+        for thousand in sorted(data_files(self.spark, index), reverse=True) if exists(self.spark, index) else []:
+            for marker in sorted(data_files(self.spark, thousand), reverse=True):
+                batch, kind = basename(marker).split(".")
+                yield int(batch), kind
 
     def _live_batches(self, before: int | None) -> list[int]:
-        markers = {batch: marker for batch, marker in self._markers().items() if before is None or batch < before}
-        start = max((batch for batch, marker in markers.items() if marker == _SNAPSHOT), default=0)
-        return sorted(batch for batch in markers if batch >= start)
+        live = []
+        for batch, kind in self._newest_first():
+            if before is None or batch < before:
+                live.append(batch)
+                if kind == _SNAPSHOT:
+                    break
+        return sorted(live)
 
     def _read(self, batches: list[int]) -> DataFrame:
         schema = {**self.schema, "batch": "bigint"}
