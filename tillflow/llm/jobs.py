@@ -114,8 +114,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _held_out() -> Column:
-    """A fixed quarter of the ids. It is null for a row without an id, which no model learns from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    """A fixed quarter of the ids; a row without an id isn't held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
 def _checksums(batches: Batches) -> Batches:
