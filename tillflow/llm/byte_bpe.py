@@ -3,6 +3,7 @@
 import base64
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,14 @@ class ByteEncoder:
         except (KeyError, OverflowError):
             return None
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        encoded = [self.encode(text) for text in texts.to_pylist()]
+        return list_array(np.array([len(ids) for ids in encoded]), np.concatenate(encoded))
+
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        ids, offsets = lists.values.fill_null(-1).to_numpy(), lists.offsets.to_numpy()
+        return pa.array([self.decode(ids[start:end].tolist()) for start, end in pairwise(offsets)], pa.binary())
+
     def _encode_chunks(self, text: str) -> Iterator[list[int]]:
         start = 0
         while len(text) - start > self._chunk_chars:
@@ -79,8 +88,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, chunk_chars: int = CHUNK_CHA
     encoder = per_worker(docs.sparkSession, ByteEncoder, rank_file, chunk_chars)
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoded = [encoder().encode(text) for text in texts.to_pylist()]
-        return struct_array(ids=list_array(np.array([len(ids) for ids in encoded]), np.concatenate(encoded)))
+        return struct_array(ids=encoder().encode_all(texts))
 
     return with_computed(docs, encode, "ids array<int>", whole_text())
 
@@ -93,8 +101,17 @@ def decode_ids(docs: DataFrame, rank_file: bytes) -> DataFrame:
     encoder = per_worker(docs.sparkSession, ByteEncoder, rank_file)
 
     def decode(lists: pa.Array) -> pa.Array:
-        ids, offsets = lists.values.fill_null(-1).to_numpy(), lists.offsets.to_numpy()
-        decoded = [encoder().decode(ids[start:end].tolist()) for start, end in zip(offsets, offsets[1:])]
-        return struct_array(decoded=pa.array(decoded, pa.binary()))
+        return struct_array(decoded=encoder().decode_all(lists))
 
     return with_computed(docs, decode, "decoded binary", "ids")
+
+
+def encode_and_decode(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, to verify an encoding, with one Python worker per task instead of two."""
+    encoder = per_worker(docs.sparkSession, ByteEncoder, rank_file)
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encoder().encode_all(texts)
+        return struct_array(ids=ids, decoded=encoder().decode_all(ids))
+
+    return with_computed(docs, round_trip, "ids array<int>, decoded binary", whole_text())

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.byte_bpe import decode_ids, encode_texts
+from tillflow.llm.byte_bpe import encode_and_decode
 from tillflow.llm.decontamination import mark_contamination
 from tillflow.llm.frames import Batches, map_batches
 from tillflow.llm.html_text import extract_text
@@ -76,7 +76,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document, decode the ids again, and give a digest of both."""
     ranks = read_vocabulary(RANK_FILE, tokenizer_dir)
-    return decode_ids(encode_texts(_documents(spark, data_dir), ranks), ranks).selectExpr(
+    return encode_and_decode(_documents(spark, data_dir), ranks).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256",
