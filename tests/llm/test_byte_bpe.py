@@ -11,7 +11,8 @@ from tillflow.llm.jobs import RANK_FILE
 from tillflow.llm.vocabularies import read_vocabulary
 
 RANKS = read_vocabulary(RANK_FILE)
-PIECES = ["a", "the", "'", "'s", "'ll", "1", "٣", " ", "  ", "\n", "\xa0", "　", "\x1c", ".", "!", "東", "。", "é", "🙂"]
+PIECES = ["a", "the", "'", "'s", "'ll", "1", "٣", " ", "  ", "\n", "\xa0", "\u3000", "\x1c"]
+PIECES += [".", "!", "東", "。", "é", "🙂"]
 
 
 @cache

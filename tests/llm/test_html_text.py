@@ -32,6 +32,7 @@ CASES = {
     "table order": ("<table><tfoot><td>f<tbody><td>b</td>x<caption>c</caption></table>", "x\nc\nb\nf"),
     "stray cell": ("<td>a</td></table></div>b", "ab"),
 }
+FORMS = ["<{}>", "</{}>", "<{} style=x>", "word"]
 TAGS = "a b div p li ul ol table tr td tbody caption h1 pre dd span button select option svg".split()
 
 
@@ -42,7 +43,7 @@ def test_layout(case):
 
 
 @settings(deadline=None, max_examples=1_500)
-@given(st.lists(st.tuples(st.sampled_from(["<{}>", "</{}>", "<{} style=x>", "word"]), st.sampled_from(TAGS)), max_size=40))
+@given(st.lists(st.tuples(st.sampled_from(FORMS), st.sampled_from(TAGS)), max_size=40))
 def test_no_tag_soup_loses_or_repeats_a_word(soup):
     html = "".join(f"[{n}]" if form == "word" else form.format(tag) for n, (form, tag) in enumerate(soup))
     assert sorted(re.findall(r"\[\d+\]", render(html))) == sorted(re.findall(r"\[\d+\]", html))

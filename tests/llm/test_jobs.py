@@ -51,7 +51,8 @@ def test_byte_bpe_digests_are_those_of_the_library(spark, sample_dir):
 
 
 def test_held_out_languages_are_recognised(spark, sample_dir):
-    judged = jobs.document_languages(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id").collect()
+    docs = read_table(spark, sample_dir, "documents")
+    judged = jobs.document_languages(spark, sample_dir).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in judged)
     assert np.mean([row.lang_pred == row.lang for row in judged if row.held_out]) >= 0.98
 

@@ -55,7 +55,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, folder, sta
 
 
 def test_the_ids_decode_to_what_is_left(spark, folder):
-    decoded = {row.doc_id: whole_text_encoding().decode(row.ids) for row in read_table(spark, folder, "byte_bpe").collect()}
+    encoded = read_table(spark, folder, "byte_bpe").collect()
+    decoded = {row.doc_id: whole_text_encoding().decode(row.ids) for row in encoded}
     assert decoded == {None: TEXTS[None], 1: TEXTS[1], 7: text_of(TAIL), 10: TEXTS[10]}
 
 

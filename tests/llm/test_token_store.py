@@ -17,7 +17,7 @@ from tillflow.llm.token_store import read_index, read_tokens, write_token_store
 from tillflow.llm.vocabularies import read_vocabulary
 from tillflow.llm.word_encoder import WordEncoder
 
-PIECES = ["a", "The", "'s", "12", " ", "\n", "\xa0", "\x1c", "\x01", ".", "Σ", "İ", "e", "́", "<|endoftext|>"]
+PIECES = ["a", "The", "'s", "12", " ", "\n", "\xa0", "\x1c", "\x01", ".", "Σ", "İ", "e", "\u0301", "<|endoftext|>"]
 ROWS = [(3_000 - number, text_of(prose(number, 60, 300))) for number in range(700)]
 ROWS += [(1, None), (2, ""), (None, "no id"), (5, "twice"), (5, "twice"), (5, "É 🙂"), (6, text_of(prose(6, 40_000)))]
 

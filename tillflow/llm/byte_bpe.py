@@ -18,11 +18,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHUNK_CHARS = 1 << 15
 
 # Unicode's White_Space characters, which are what tiktoken means by \s.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A character after which a match of the split pattern always ends, whatever came before: anything that white space
 # follows, and a Latin letter, digit, kana or ideograph that punctuation follows.
 _SAFE_END = re.compile(
-    rf"[^{_SPACE}](?=[{_SPACE}])|[A-Za-z0-9ぁ-ゖ一-龥](?=[!-/:-@\[-`{{-~、。，])"
+    rf"[^{_SPACE}](?=[{_SPACE}])|[A-Za-z0-9\u3041-\u3096\u4e00-\u9fa5](?=[!-/:-@\[-`{{-~\u3001\u3002\uff0c])"
 )
 _SPACES = re.compile(f"[{_SPACE}]*")
 

@@ -137,10 +137,11 @@ def _prefixes(windows: DataFrame, texts: DataFrame, sizes: list[int]) -> DataFra
             for _, shingles in sieve(Words.folded(batch["text"])):
                 yield pa.record_batch(list(np.unique(shingles, return_counts=True)), ["shingle", "seen"])
 
-    counts = map_batches(texts.select("text"), count, "shingle long, seen long")
+    partial = map_batches(texts.select("text"), count, "shingle long, seen long")
+    counts = partial.groupBy("shingle").agg(F.sum("seen").alias("seen"))
     rarity = Window.partitionBy("item_id", "words").orderBy(F.asc_nulls_first("seen"), "shingle", "offset")
     return (
-        join_lookup(members.drop("shingles"), counts.groupBy("shingle").agg(F.sum("seen").alias("seen")), "shingle", "left")
+        join_lookup(members.drop("shingles"), counts, "shingle", "left")
         .withColumn("rank", F.row_number().over(rarity))
         .where("rank <= n_shingles - needed + 1")
         .drop("seen", "rank")

@@ -37,7 +37,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 
 def whole_groups(batches: Batches, *keys: str) -> Batches:
-    """Cut batches that are sorted by numeric ``keys`` anew, so that no group straddles two. The caller bounds the groups."""
+    """Recut batches sorted by numeric ``keys``, so that no group straddles two. The caller bounds the groups."""
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
@@ -80,7 +80,7 @@ def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column]) -> D
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them, which nothing needs again."""
+    """Checkpoint ``rows`` in the shared folder, and free the shuffle files before it, which no retry needs."""
     with _freeing_shuffles(rows.sparkSession):
         return materialize(rows.select("*"))
 
@@ -106,7 +106,7 @@ def per_worker[Tool](spark: SparkSession, build: Callable[..., Tool], *arguments
 
 
 def merged_spans(grouped: DataFrame, name: str) -> DataFrame:
-    """Merge the overlapping or touching ``(start, end)`` pairs of an array column, in one pass over their sorted ends."""
+    """Merge the overlapping or touching ``(start, end)`` pairs of an array column, in one sorted pass."""
     ends = grouped.withColumns({f"span_{edge}s": F.sort_array(F.col(name)[edge]) for edge in ("start", "end")})
     merged = """zip_with(
         filter(span_starts, (at, i) -> i = 0 OR at > get(span_ends, i - 1)),

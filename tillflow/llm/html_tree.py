@@ -58,7 +58,7 @@ class Element:
 
 def parse(html: str) -> Element:
     """The page's body. Any text is accepted, in time proportional to its length."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     tree, place = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, place):
         tree.add_text(unescape(html[place : markup.start()]))

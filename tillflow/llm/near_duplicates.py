@@ -30,6 +30,8 @@ BANDS = 24
 BAND_SAMPLES = 5
 
 _ROUNDING = 1e-9
+# Too light ever to be sampled, but it has a logarithm.
+_NO_WEIGHT = 1e-30
 # Each side of a tile holds about 4 MB of vectors.
 _TILE_SHINGLES = 250_000
 _TILE_KEY = ("centre", "i", "j")
@@ -102,9 +104,10 @@ def _bucket_members(vectors: DataFrame, bands: int, band_samples: int) -> DataFr
         for batch in batches:
             # A text's own shingles act as one feature that no other text has.
             own_features = np.frombuffer(b"".join(batch["digest"].to_pylist()), np.int64)[::2]
-            parts = zip(_lists(batch["shingles"]), own_features, _lists(batch["weights"]), batch["own_weight"].to_numpy())
+            own_weights = batch["own_weight"].to_numpy().clip(min=_NO_WEIGHT)
+            parts = zip(_lists(batch["shingles"]), own_features, _lists(batch["weights"]), own_weights)
             keys = [
-                band_keys(sampler.sample(np.append(shingles, own), np.append(weights, max(own_weight, 1e-30))), bands)
+                band_keys(sampler.sample(np.append(shingles, own), np.append(weights, own_weight)), bands)
                 for shingles, own, weights, own_weight in parts
             ]
             members = batch.select(["node", "own_ratio"]).append_column("n_shingles", batch["shingles"].value_lengths())
@@ -117,7 +120,8 @@ def _bucket_members(vectors: DataFrame, bands: int, band_samples: int) -> DataFr
 def _link(vectors: DataFrame, members: DataFrame, similarity: float, slack: float) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     buckets = members.groupBy("bucket").agg(F.min(F.struct("own_ratio", "node")).alias("best"), F.count("*").alias("n"))
-    near = join_lookup(members, buckets.where("n > 1").drop("n"), "bucket").where(f"own_ratio + best.own_ratio <= {slack}")
+    shared = join_lookup(members, buckets.where("n > 1").drop("n"), "bucket")
+    near = shared.where(f"own_ratio + best.own_ratio <= {slack}")
     neighbours = settle(near.selectExpr("best.node AS centre", "node", "n_shingles").distinct())
     with_centres = neighbours.selectExpr("*", "node AS component", "node = centre AS leads")
     components = _components(_links(with_centres, vectors, similarity, slack).rows)

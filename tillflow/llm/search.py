@@ -66,7 +66,7 @@ def search(
     b: float = 0.75,
     block_terms: int = BLOCK_QUERY_TERMS,
 ) -> DataFrame:
-    """The best ``k`` documents for each of the ``queries`` (query_id, text): ``query_id``, ``rank``, ``doc_id``, ``score``.
+    """The best ``k`` documents for each of the ``queries`` (query_id, text), as (query_id, rank, doc_id, score).
 
     Each distinct word of the whole query counts once. Scores have six decimals, and of equal ones the smaller id ranks
     first. Only documents that share a word with the query are found, so a null or empty query has no rows. Rows with
@@ -82,7 +82,7 @@ def search(
                 block = pa.ipc.open_stream(batch["queries"][row].as_py()).read_all()
                 yield _search_block(_columns(batch.select(list(SHARD_COLUMNS)), row), block, k, scoring)
 
-    # Every block of queries meets every shard. Each task reads its two from the shared folder: no shuffle, no broadcast.
+    # Every block of queries meets every shard. A task reads both from the shared folder: no shuffle, no broadcast.
     meetings = index.shards.join(_query_blocks(index, queries, block_terms).hint("shuffle_replicate_nl"))
     found = map_batches(meetings, run, "query_id long, best array<struct<cost: double, doc_id: long>>")
     best = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
@@ -123,7 +123,8 @@ def _query_blocks(index: Index, queries: DataFrame, block_terms: int) -> DataFra
     """Whole queries with their terms' weights, packed into rows of about ``block_terms`` terms."""
     terms = settle(map_batches(_identified(queries, "query_id"), _query_terms, "query_id long, term long"))
     blocks = max(1, -(-terms.count() // block_terms))
-    weighted = salted_join(terms, index.weights, ["term"]).withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
+    weighted = salted_join(terms, index.weights, ["term"]).withColumn("block", block)
     return settle(weighted.groupBy("block").applyInArrow(_pack_queries, "queries binary")).coalesce(blocks)
 
 
@@ -143,7 +144,7 @@ def _pack_queries(block: pa.Table) -> pa.Table:
     return pa.table({"queries": [sink.getvalue().to_pybytes()]})
 
 
-def _search_block(columns: dict[str, np.ndarray], queries: pa.Table, k: int, scoring: dict[str, float]) -> pa.RecordBatch:
+def _search_block(columns: dict[str, np.ndarray], queries: pa.Table, k: int, scoring: dict) -> pa.RecordBatch:
     """Each query's best in one shard. A hit's ``cost`` is its negated score, so that the plain order is the ranking."""
     lists = pd.Index(columns["terms"]).get_indexer(queries["term"].to_numpy())
     queries, lists = queries.filter(lists >= 0), lists[lists >= 0]

@@ -50,7 +50,8 @@ def _pack_blocks(batches: Batches) -> Batches:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
             writer.write_batch(batch)
-        yield pa.record_batch({"n_texts": [len(batch)], "n_bytes": [batch.nbytes], "texts": [sink.getvalue().to_pybytes()]})
+        packed = sink.getvalue().to_pybytes()
+        yield pa.record_batch({"n_texts": [len(batch)], "n_bytes": [batch.nbytes], "texts": [packed]})
 
 
 def _unpack_block(packed: pa.BinaryScalar) -> pa.RecordBatch:

@@ -2,7 +2,8 @@ WITH folded AS (
     SELECT row_number() OVER () AS row_no, is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ),
 texts AS MATERIALIZED (SELECT *, len(words) AS n_words FROM folded),
 stretches AS MATERIALIZED (
@@ -13,7 +14,8 @@ stretches AS MATERIALIZED (
 windows AS (SELECT DISTINCT id AS item_id, stretch FROM stretches WHERE is_item AND len(stretch) = least(n_words, 10)),
 hit_words AS (
     SELECT d.row_no, w.item_id, unnest(range(d.place, d.place + len(w.stretch))) AS place
-    FROM (SELECT *, unnest((SELECT list(DISTINCT len(stretch)) FROM windows)) AS size FROM stretches WHERE NOT is_item) d
+    FROM (SELECT *, unnest((SELECT list(DISTINCT len(stretch)) FROM windows)) AS size
+          FROM stretches WHERE NOT is_item) d
     JOIN windows w ON d.stretch[:d.size] = w.stretch
 ),
 hits AS (

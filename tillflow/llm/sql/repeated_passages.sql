@@ -20,5 +20,6 @@ kept AS (
            string_agg(word, ' ' ORDER BY place) FILTER (NOT removed) AS kept_words
     FROM judged GROUP BY row_no
 )
-SELECT doc_id, len(words) AS n_words, coalesce(n_removed, 0) AS n_removed, sha256(coalesce(kept_words, '')) AS kept_sha256
+SELECT doc_id, len(words) AS n_words, coalesce(n_removed, 0) AS n_removed,
+       sha256(coalesce(kept_words, '')) AS kept_sha256
 FROM texts LEFT JOIN kept USING (row_no)

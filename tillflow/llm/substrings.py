@@ -65,7 +65,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     texts = docs.select(*keys.values(), whole_text()).toDF(*keys, "text").where("doc_id IS NOT NULL")
     spans = _repeated_spans(texts, window).groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("removed"))
     marked = attach(docs, merged_spans(spans, "removed"), keys).withColumn("removed", F.coalesce("removed", F.array()))
-    return with_computed(marked, _cut, "text string, n_words long, n_removed long", F.make_valid_utf8("text"), "removed")
+    schema = "text string, n_words long, n_removed long"
+    return with_computed(marked, _cut, schema, F.make_valid_utf8("text"), "removed")
 
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
@@ -121,10 +122,12 @@ def _packed_runs(batch: pa.RecordBatch, window: int, size: int, frequent: pd.Ind
     firsts, ends, minimisers = _super_kmers(words, window, size, frequent)
     texts = (b" ".join(text.split()) for text in batch["text"].cast(pa.binary()).to_pylist())
     spaced, places = b" ".join(filter(None, texts)), offsets_of(words.ends - words.starts + 1)
-    packed = [codec.compress(spaced[first : end - 1]) for first, end in zip(places[firsts].tolist(), places[ends].tolist())]
+    edges = zip(places[firsts].tolist(), places[ends].tolist())
+    packed = [codec.compress(spaced[first : end - 1]) for first, end in edges]
     owners = np.searchsorted(words.bounds, firsts, "right") - 1
     origin = batch.select(["doc_id", "text_key"]).take(owners).columns
-    return pa.record_batch([*origin, firsts - words.bounds[owners], ends - words.bounds[owners], minimisers, packed], _RUN)
+    before = words.bounds[owners]
+    return pa.record_batch([*origin, firsts - before, ends - before, minimisers, packed], _RUN)
 
 
 def _pack(batches: Batches, window: int, size: int, frequent: pd.Index, codec: Codec) -> Batches:

@@ -53,7 +53,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     text is scored as if it had been left out of the counts. With no labels every text scores 0, and with labels of one
     class only, every text scores alike.
     """
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
     labelled = join_lookup(docs.select("doc_id", whole_text().alias("text")), known, "doc_id")
     examples = settle(labelled.groupBy("text").agg((F.max("toxic") > 0).alias("toxic")))
     odds = _word_odds(examples)
@@ -62,12 +62,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         _with_segments(examples.where(F.col("toxic") == toxic), odds[column])
         for toxic, column in ((False, "without_clean"), (True, "without_toxic"))
     ]
-    segments = settle(left_out[0].union(left_out[1]).select("toxic", "n_words", F.col("passages.score").alias("scores")))
+    segments = settle(left_out[0].union(left_out[1]).selectExpr("toxic", "n_words", "passages.score AS scores"))
     rate, decay = _extreme_value_law(segments.where("NOT toxic"))
     evidence = _evidence(F.transform("scores", lambda score: _log_p_value(score, rate, decay)))
     # The evidence is a logarithm, so it takes a few thousand distinct values at most.
     histogram = segments.groupBy(F.round(evidence, 2), F.col("toxic").cast("int")).count().collect()
-    return ToxicityModel(odds["log_odds"], rate, decay, *_logistic_curve(np.array(sorted(histogram), float).reshape(-1, 3)))
+    curve = _logistic_curve(np.array(sorted(histogram), float).reshape(-1, 3))
+    return ToxicityModel(odds["log_odds"], rate, decay, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = SIGNIFICANCE) -> DataFrame:
@@ -106,7 +107,8 @@ def _word_odds(examples: DataFrame) -> pd.DataFrame:
     odds = counts.select("word", log_odds(0, 0), log_odds(0, 1), log_odds(1, 0))
     odds = odds.toDF("word", "log_odds", "without_clean", "without_toxic")
     strength = F.greatest(F.abs("without_clean"), F.abs("without_toxic"))
-    return odds.where(strength > 0).orderBy(strength.desc(), "word").limit(MODEL_WORDS).toArrow().to_pandas().set_index("word")
+    telling = odds.where(strength > 0).orderBy(strength.desc(), "word").limit(MODEL_WORDS)
+    return telling.toArrow().to_pandas().set_index("word")
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -150,7 +152,8 @@ def _word_scores(words: Words, log_odds: pd.Series) -> np.ndarray:
 def _extreme_value_law(clean: DataFrame) -> tuple[float, float]:
     """K and lambda by maximum likelihood from the segments of clean texts, plus one made-up segment that scores 1."""
     total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score)
-    words, segments, points = clean.agg(*(F.zeroifnull(F.sum(part)) for part in ("n_words", F.size("scores"), total))).first()
+    sums = (F.zeroifnull(F.sum(part)) for part in ("n_words", F.size("scores"), total))
+    words, segments, points = clean.agg(*sums).first()
     return (segments + 1) / (words + 1), (segments + 1) / (points + 1)
 
 

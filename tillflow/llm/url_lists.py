@@ -23,8 +23,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """When each entry was in force: ``pattern``, ``action``, ``category``, ``valid_from`` and ``valid_to``.
 
     An entry holds from its ``listed_at`` until, but not at, its expiry or the pattern's next entry. ``valid_to`` is
-    null if it still holds. At the same instant ``block`` prevails over ``allow`` and that over ``remove``; then the later
-    expiry, then the greater category. Entries without a host, a date or a known action are ignored.
+    null if it still holds. At the same instant ``block`` prevails over ``allow`` and that over ``remove``; then the
+    later expiry, then the greater category. Entries without a host, a date or a known action are ignored.
     """
     action = F.lower(F.trim("action"))
     precedence = F.array_position(F.array(*map(F.lit, ACTIONS)), action)
@@ -38,7 +38,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     epoch = F.lit("1970-01-01").cast(entries.schema["listed_at"].dataType)
     newest_first = with_latest(dated.withColumn("age", epoch - F.col("listed_at")), ["pattern"], ["age"], "listed_at")
     intervals = newest_first.selectExpr(
-        "pattern", "entry.action", "entry.category", "listed_at AS valid_from", "least(latest, entry.expires_at) AS valid_to"
+        "pattern",
+        "entry.action",
+        "entry.category",
+        "listed_at AS valid_from",
+        "least(latest, entry.expires_at) AS valid_to",
     )
     return intervals.where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
 

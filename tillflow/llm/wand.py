@@ -89,7 +89,7 @@ class Shard:
         return pivots, scores(pivots)
 
     def top(self, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` documents that are in any of the lists; of equals, the smaller id first."""
+        """The ids and scores of the best ``k`` documents in any of the lists; of equals, the smaller id first."""
         documents, scores = self.candidates(lists, k)
         ids, scores = self._doc_ids[documents[scores > 0]], scores[scores > 0].round(SCORE_DECIMALS)
         best = np.lexsort((ids, -scores))[:k]

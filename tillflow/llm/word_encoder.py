@@ -12,7 +12,7 @@ from tillflow.llm.words import Words
 # About 100 MB in each Python worker. Frequent words come early, so a full cache is simply left as it is.
 CACHED_WORDS = 700_000
 
-_PROBE = " It's  a\tprobe,\n\nof 12 CAFÉS - and 東京 .\r\n"
+_PROBE = " It's  a\tprobe,\n\nof 12 CAF\u00c9S - and \u6771\u4eac .\r\n"
 _SEPARATOR = "\x01"
 _WORDS_PER_CALL = 200
 

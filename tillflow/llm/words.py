@@ -134,7 +134,7 @@ def list_array(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
 
 
 def binary_array(lengths: np.ndarray, numbers: np.ndarray) -> pa.BinaryArray:
-    """Cut ``numbers`` into runs of the given lengths, each as its raw bytes, which Spark moves without looking inside."""
+    """Cut ``numbers`` into runs of the given lengths, each as raw bytes that Spark moves without looking inside."""
     edges = (offsets_of(lengths) * numbers.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(edges), pa.py_buffer(numbers)])
 
