@@ -91,4 +91,5 @@ def test_few_but_wide_rows_are_not_broadcast(spark):
     assert Lookup.of(session.range(100)).is_small
     for wide in ("repeat('x', 200)", "struct(sequence(1, 30))", "map('key', repeat('x', 200))"):
         rows = session.range(100).selectExpr("id", f"{wide} AS wide")
-        assert not any(lookup.is_small for lookup in (Lookup.of(rows), Lookup.of_written(rows), Lookup.of_at_most(rows, 100)))
+        lookups = Lookup.of(rows), Lookup.of_written(rows), Lookup.of_at_most(rows, 100)
+        assert not any(lookup.is_small for lookup in lookups)

@@ -69,7 +69,7 @@ def test_a_large_purchase_and_its_refund_widen_the_interval_at_every_size(spark)
     found = bootstrap.mean_intervals(headers).collect()
     assert len(found) == 3
     for row in found:
-        # Each of the two is drawn a Poisson(1) number of times. The quantiles 0.94 and 0.995 of the difference are 2 and 4.
+        # Each is drawn a Poisson(1) number of times. The difference's quantiles 0.94 and 0.995 are 2 and 4.
         assert -4 <= round(row.lower_bound * row.amount_count / 1e6, 6) <= -2
         assert 2 <= round(row.upper_bound * row.amount_count / 1e6, 6) <= 4
 

@@ -87,7 +87,7 @@ def test_withdrawals_are_told_from_a_day_that_ages_out(spark, tmp_path, withdraw
 
 
 def test_every_refund_is_judged_against_its_customers_last_purchase_before_it(spark, tmp_path):
-    # Customer, day of May, quantity and unit price; for a refund also its purchase's place in this list and the finding.
+    # Customer, day of May, quantity and unit price; for a refund also its purchase's place here and the finding.
     lines = [
         (1, 1, 1, 10.0),
         (1, 3, 2, 8.0),

@@ -63,8 +63,16 @@ def shop(tmp_path_factory):
 EXPECTED = {
     # Product 100 normally costs (10 + 12 + 10 + 10) / 4, and the others are only sold in the campaign.
     "campaign_results": [(7, 3, 3, 5, 8.5, 2.5, JAN_31, FEB[2])],
-    "product_price_history": [(100, JAN_30, JAN_30, 10.0, 1), (100, FEB[2], FEB[2], 12.0, 1), (100, FEB[5], FEB[5], 10.0, 1)],
-    "product_sales_share": [(100, 1, 40.5, 4, 100.0, 100.0), (200, 2, 0.0, 4, 0.0, 100.0), (300, 3, 0.0, 0, 0.0, 100.0)],
+    "product_price_history": [
+        (100, JAN_30, JAN_30, 10.0, 1),
+        (100, FEB[2], FEB[2], 12.0, 1),
+        (100, FEB[5], FEB[5], 10.0, 1),
+    ],
+    "product_sales_share": [
+        (100, 1, 40.5, 4, 100.0, 100.0),
+        (200, 2, 0.0, 4, 0.0, 100.0),
+        (300, 3, 0.0, 0, 0.0, 100.0),
+    ],
     # With none, one or two of three customers behind, a score is 1, 2 or 4.
     "customer_value": [(10, 3, 2, 50.0, 2, 4, 4), (11, 5, 1, 20.0, 1, 1, 2), (12, 0, 1, -10.0, 4, 1, 1)],
     "cohort_retention": [(JANUARY, 0, 2, 2, 100.0), (JANUARY, 1, 2, 1, 50.0), (FEBRUARY, 0, 1, 1, 100.0)],

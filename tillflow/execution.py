@@ -18,8 +18,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    # A checkpoint inherits its plan's column ids and size estimate. Joins multiply estimates, so in a loop they soon have
-    # millions of digits, and planning takes longer than the work. A fresh DataFrame over the same files has neither.
+    # A checkpoint inherits its plan's column ids, which confuse a join with ``rows``, and its size estimate. Joins
+    # multiply estimates, so in a loop they soon have millions of digits, and planning takes longer than the work.
+    # A fresh DataFrame over the same files has neither.
     stored = rows.checkpoint()._jdf
     fresh = stored.sparkSession().internalCreateDataFrame(stored.logicalPlan().rdd(), stored.schema(), False)
     return DataFrame(fresh, rows.sparkSession)

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from tillflow.execution import materialize_measured, task_count
 
-# The session settings for the most rows and bytes that a lookup table may have and still be broadcast, and their defaults.
+# The session settings for the most rows and bytes that a lookup table may have and still be broadcast, with defaults.
 BROADCAST_SETTING = "spark.tillflow.broadcastRows"
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES_SETTING = "spark.tillflow.broadcastBytes"
@@ -56,7 +56,8 @@ class Lookup:
         """Whether every executor may be given a copy."""
         settings = self.rows.sparkSession.conf
         most_rows = int(settings.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
-        return self.size <= most_rows and self.n_bytes <= int(settings.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+        most_bytes = int(settings.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+        return self.size <= most_rows and self.n_bytes <= most_bytes
 
     def renamed(self, *names: str) -> "Lookup":
         """The same table under other column names, to join it a second time."""
@@ -119,7 +120,8 @@ def _width(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, StructType):
         return sum((_width(value[field.name], field.dataType) for field in kind), _SLOT_BYTES)
     if isinstance(kind, MapType):
-        return _width(F.map_keys(value), ArrayType(kind.keyType)) + _width(F.map_values(value), ArrayType(kind.valueType))
+        of_keys = _width(F.map_keys(value), ArrayType(kind.keyType))
+        return of_keys + _width(F.map_values(value), ArrayType(kind.valueType))
     if isinstance(kind, ArrayType):
         elements = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _width(item, kind.elementType))
         return 2 * _SLOT_BYTES + F.coalesce(elements, F.lit(0))

@@ -64,7 +64,8 @@ def _prepare(swap: Swap, table: Table, vetted: DataFrame, key: str, schema: Sche
     if origins := changes.select("stored_file").distinct().collect():
         names = [unquote(row.stored_file) for row in origins if row.stored_file]
         paths = [without_wildcards(f"{table.path}/{name}") for name in names]
-        touched = table.spark.read.schema(ddl(table.schema)).parquet(*paths) if paths else no_rows(table.spark, table.schema)
+        reader = table.spark.read.schema(ddl(table.schema))
+        touched = reader.parquet(*paths) if paths else no_rows(table.spark, table.schema)
         swap.prepare(table.path, apply_changes(touched, changes, key).orderBy(key), names)
     return changes.select(*schema, "merge_action")
 

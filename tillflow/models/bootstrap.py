@@ -32,8 +32,8 @@ def mean_intervals(
         )
         .where(f"amount_count >= {min_amounts}")
     )
-    chunk = F.expr(f"pmod(xxhash64(transaction_id), ceil(amount_count / {chunk_rows}))")
-    chunked = join_lookup(amounts, stores, "store_id").select("store_id", chunk.alias("chunk"), "amount_count", "total_amount")
+    chunk = F.expr(f"pmod(xxhash64(transaction_id), ceil(amount_count / {chunk_rows})) AS chunk")
+    chunked = join_lookup(amounts, stores, "store_id").select("store_id", chunk, "amount_count", "total_amount")
     rows_before = "sum(count) OVER (PARTITION BY store_id ORDER BY chunk) - count AS rows_before"
     places = chunked.groupBy(*_CHUNK).count().selectExpr(*_CHUNK, rows_before)
     bounds = (

@@ -18,8 +18,6 @@ from tillflow.operators.pairs import Baskets, counted_pairs
 from tillflow.operators.records import dated, filled, stacked
 
 _CHOICE = ["customer_id", "product_id"]
-_RULE_BASKETS = 3
-_RULE_CONFIDENCE = 0.02
 # Popularity counts like this many lines of an average customer.
 _PRIOR_LINES = 6
 
@@ -39,13 +37,16 @@ def hold_out(bought: DataFrame, days: int = 28) -> tuple[DataFrame, DataFrame]:
     return bought.where(~is_recent), bought.where(is_recent)
 
 
-def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
-    """For each customer of ``purchases``, the ``count`` best products that they haven't bought, with scores."""
+def recommend(bought: DataFrame, count: int = 10, min_baskets: int = 3, min_confidence: float = 0.02) -> DataFrame:
+    """For each customer of ``purchases``, the ``count`` best products that they haven't bought, with scores.
+
+    One product suggests another if they share ``min_baskets`` baskets and the rule reaches ``min_confidence``.
+    """
     times_bought = materialize(bought.groupBy(*_CHOICE).agg(F.count("*").alias("times")))
     # A customer has one row per product at most, and the many more candidates stay where that row is.
     history = times_bought.repartition(task_count(bought.sparkSession), "customer_id")
     popularity = Lookup.of(_popularity(bought))
-    by_rule = join_lookup(history, _rules(bought), "product_id").selectExpr(
+    by_rule = join_lookup(history, _rules(bought, min_baskets, min_confidence), "product_id").selectExpr(
         "customer_id", "suggested AS product_id", "times * confidence AS votes"
     )
     ranks_needed = F.expr(f"explode(sequence(1, count + {count})) AS popularity_rank")
@@ -87,12 +88,12 @@ def _popularity(bought: DataFrame) -> DataFrame:
     )
 
 
-def _rules(bought: DataFrame) -> DataFrame:
+def _rules(bought: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
     """Confidences are multiples of 2**-20, so that votes add up exactly in any order."""
     both_ways = "stack(2, product_a, product_b, baskets_a, product_b, product_a, baskets_b)"
     return (
-        counted_pairs(Baskets.of(bought.withColumnRenamed("basket", "transaction_id")), _RULE_BASKETS)
+        counted_pairs(Baskets.of(bought.withColumnRenamed("basket", "transaction_id")), min_baskets)
         .selectExpr("basket_count", f"{both_ways} AS (product_id, suggested, baskets)")
         .selectExpr("product_id", "suggested", f"floor(basket_count / baskets * {2**20}) / {2**20} AS confidence")
-        .where(f"confidence >= {_RULE_CONFIDENCE}")
+        .where(f"confidence >= {min_confidence}")
     )

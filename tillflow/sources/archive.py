@@ -45,7 +45,8 @@ def records_and_refusals(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     scanned = materialize(scan_with_refusals(files))
     reasons = scanned.where("refusal IS NOT NULL").selectExpr("file_id", "refusal AS reason")
-    return scanned.where("refusal IS NULL").drop("refusal"), files.select("file_id", "file_name").join(reasons, "file_id")
+    refused = files.select("file_id", "file_name").join(reasons, "file_id")
+    return scanned.where("refusal IS NULL").drop("refusal"), refused
 
 
 def scan_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
