@@ -4,15 +4,11 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 text) and ``pages`` (page_id, url, html). Where an operator's output is bulky, its job gives counts and digests.
 """
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.byte_bpe import encode_and_decode
 from tillflow.llm.decontamination import mark_contamination
-from tillflow.llm.frames import Batches, map_batches
 from tillflow.llm.html_text import extract_text
 from tillflow.llm.language import fit_languages, identify_languages
 from tillflow.llm.near_duplicates import near_duplicate_classes
@@ -37,8 +33,8 @@ def stored_token_ids(
     """Write the documents as a token store, read it back, and give each one's place, length and checksum."""
     folder = output or new_folder(spark, "tokens")
     write_token_store(_documents(spark, data_dir), folder, read_vocabulary(WORD_TOKENIZER, tokenizer_dir), END_ID)
-    stored = read_tokens(read_index(spark, folder), folder)
-    return map_batches(stored, _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    stored = read_tokens(read_index(spark, folder), folder, packed=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +112,3 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _held_out() -> Column:
     """A fixed quarter of the ids; a row without an id isn't held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-
-
-def _checksums(batches: Batches) -> Batches:
-    for batch in batches:
-        arrays = batch["ids"].to_numpy(zero_copy_only=False)
-        figures = {"n_tokens": list(map(len, arrays)), "ids_crc32": [zlib.crc32(ids.astype("<u4")) for ids in arrays]}
-        yield pa.record_batch({"doc_id": batch["doc_id"], "start": batch["start"]} | figures)

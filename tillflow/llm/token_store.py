@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.compression import Codec, train_dictionary
 from tillflow.llm.frames import Batches, map_batches, per_worker, settle, whole_text
 from tillflow.llm.word_encoder import WordEncoder
-from tillflow.llm.words import list_array, offsets_of, runs
+from tillflow.llm.words import binary_array, list_array, offsets_of, runs
 from tillflow.sources.storage import exists, full_name, make_folder
 
 # The dictionary learns from at most this many whole documents, of at most this size. Long ones have no need of it.
@@ -81,9 +81,10 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/index")
 
 
-def read_tokens(index: DataFrame, folder: str) -> DataFrame:
+def read_tokens(index: DataFrame, folder: str, packed: bool = False) -> DataFrame:
     """``doc_id``, ``start`` and ``ids`` for rows of a store's index. Neighbouring frames are fetched in one read.
 
+    ``ids`` is an array, or if ``packed`` the bytes of little-endian 32-bit integers, as data loaders take them.
     A dictionary that doesn't have the recorded hash, or a frame that doesn't have its checksum, is an error.
     """
     folder = full_name(index.sparkSession, folder)
@@ -91,13 +92,13 @@ def read_tokens(index: DataFrame, folder: str) -> DataFrame:
     def read(batches: Batches) -> Batches:
         codec_of = cache(lambda digest: Codec(_read_dictionary(folder, digest)))
         for stretch in chain.from_iterable(map(_stretches, batches)):
-            yield _read_frames(stretch, folder, codec_of(stretch["dictionary_sha256"][0].as_py()))
+            yield _read_frames(stretch, folder, codec_of(stretch["dictionary_sha256"][0].as_py()), packed)
 
     places = index.select("doc_id", "file", "offset", "length", "start", "n_tokens", "id_bytes", "dictionary_sha256")
     # An index is tiny beside the frames, so its own splits would give a few tasks all the reading.
     files = max(1, places.select("file").distinct().count())
     by_file = places.repartitionByRange(files, "start").sortWithinPartitions("start")
-    return map_batches(by_file, read, "doc_id long, start long, ids array<int>")
+    return map_batches(by_file, read, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 
 def _sample_records(texts: DataFrame, encoder: Callable[[], WordEncoder], size: int) -> list[bytes]:
@@ -145,15 +146,16 @@ def _stretches(places: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield places.slice(start, length)
 
 
-def _read_frames(stretch: pa.RecordBatch, folder: str, codec: Codec) -> pa.RecordBatch:
+def _read_frames(stretch: pa.RecordBatch, folder: str, codec: Codec, packed: bool) -> pa.RecordBatch:
     [first] = stretch[:1].to_pylist()
     edges = offsets_of(stretch["length"].to_numpy()).tolist()
     with _open(f"{folder}/{first['file']}") as file:
         frames = file.read_at(edges[-1], first["offset"])
     records = [codec.decompress(frames[start:end]) for start, end in zip(edges, edges[1:])]
-    ids = np.frombuffer(b"".join(records), f"<u{first['id_bytes']}").astype(np.int32)
+    ids = np.frombuffer(b"".join(records), f"<u{first['id_bytes']}").astype("<i4")
     counts = np.array([len(record) // first["id_bytes"] for record in records])
-    return pa.record_batch({"doc_id": stretch["doc_id"], "start": stretch["start"], "ids": list_array(counts, ids)})
+    per_document = binary_array(counts, ids) if packed else list_array(counts, ids)
+    return stretch.select(["doc_id", "start"]).append_column("ids", per_document)
 
 
 def _read_dictionary(folder: str, digest: str) -> bytes:
