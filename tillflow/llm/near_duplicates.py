@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.execution import task_count
 from tillflow.joins import Lookup, join_lookup
 from tillflow.llm.frames import Batches, attach, map_batches, settle, settle_lookup, text_digest, whole_groups
 from tillflow.llm.shingle_weights import shared_vectors
@@ -32,8 +33,9 @@ BAND_SAMPLES = 5
 _ROUNDING = 1e-9
 # Too light ever to be sampled, but it has a logarithm.
 _NO_WEIGHT = 1e-30
-# Each side of a tile holds about 4 MB of vectors.
+# Each side of a tile holds about 4 MB of vectors at most.
 _TILE_SHINGLES = 250_000
+_TILES_PER_TASK = 4
 _TILE_KEY = ("centre", "i", "j")
 
 
@@ -122,7 +124,9 @@ def _link(vectors: DataFrame, members: DataFrame, similarity: float, slack: floa
     buckets = members.groupBy("bucket").agg(F.min(F.struct("own_ratio", "node")).alias("best"), F.count("*").alias("n"))
     shared = join_lookup(members, buckets.where("n > 1").drop("n"), "bucket")
     near = shared.where(f"own_ratio + best.own_ratio <= {slack}")
-    neighbours = settle(near.selectExpr("best.node AS centre", "node", "n_shingles").distinct())
+    found = settle_lookup(near.selectExpr("best.node AS centre", "node", "n_shingles").distinct())
+    fair_share = max(found.size, 1) / (_TILES_PER_TASK * task_count(vectors.sparkSession))
+    neighbours = found.rows.withColumn("shares", F.lit(1 / fair_share))
     with_centres = neighbours.selectExpr("*", "node AS component", "node = centre AS leads")
     components = _components(_links(with_centres, vectors, similarity, slack).rows)
 
@@ -146,10 +150,11 @@ def _links(neighbours: DataFrame, vectors: DataFrame, similarity: float, slack:
     """Compare each text that ``leads`` with its neighbours in other components, and link the components that match.
 
     A neighbourhood is a grid of tiles, its leading texts dealt over the rows and all its texts over the columns.
+    There are enough for each to fit in memory, and for a neighbourhood with many tasks' ``shares`` to keep them busy.
     """
+    parts = f"ceil(greatest(sum(n_shingles) {{0}} / {_TILE_SHINGLES}, sqrt(sum(shares) {{0}})))"
     grids = neighbours.groupBy("centre").agg(
-        F.expr(f"ceil(sum(n_shingles) FILTER (WHERE leads) / {_TILE_SHINGLES}) AS n_rows"),
-        F.expr(f"ceil(sum(n_shingles) / {_TILE_SHINGLES}) AS n_columns"),
+        F.expr(parts.format("FILTER (WHERE leads)")).alias("n_rows"), F.expr(parts.format("")).alias("n_columns")
     )
     down = "transform(sequence(1, n_rows), i -> struct(i, pmod(hash(node), n_columns) + 1 AS j, false AS leads))"
     across = "transform(sequence(1, n_columns), j -> struct(pmod(xxhash64(node), n_rows) + 1 AS i, j, true AS leads))"
