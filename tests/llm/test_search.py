@@ -37,7 +37,8 @@ QUERIES |= {77: ROWS[77][1], -1: "TIED!", -2: "w1", -3: "rare", -4: "absent", -5
 
 
 @pytest.mark.parametrize("shard_bytes", [1, 1 << 30])
-def test_results_are_those_of_scoring_every_document(spark, spark_in_small_batches, shard_bytes):
+def test_results_are_those_of_scoring_every_document(spark, spark_in_small_batches, shard_bytes, monkeypatch):
+    monkeypatch.setattr("tillflow.llm.search._MERGED_AT_ONCE", 16)
     session = spark_in_small_batches if shard_bytes == 1 else spark
     index = build_index(with_clashes(documents(session, ROWS), "score").coalesce(2), shard_bytes)
     queries = table(session, [*QUERIES.items(), (-2, "w1"), (None, "w1")], "query_id long, text string")
