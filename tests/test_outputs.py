@@ -18,11 +18,30 @@ from tillflow.plans.plain_sql import plain_sql
 from tillflow.schemas import DETAILS, FEED, HEADERS
 from tillflow.sources import tables
 from tillflow.sources.batched import KeyedTable
+from tillflow.sources.csv_tables import read_csv, write_csv
 from tillflow.sources.landing import land_feed, open_delivery, read_deliveries
 
 PAIRS = {"key": "bigint", "value": "string"}
 
 
+@pytest.mark.parametrize("write, read", [(tables.save, tables.read_table), (write_csv, read_csv)])
+def test_writing_an_output_again_keeps_the_earlier_one_aside(spark, tmp_path, write, read):
+    for value in ("earlier", "later"):
+        write(frame(spark, [(1, value)], PAIRS), str(tmp_path), "pairs")
+    [kept] = tmp_path.glob("_replaced/*")
+    assert_same_rows(read(spark, str(tmp_path), "pairs", PAIRS), [(1, "later")])
+    assert_same_rows(read(spark, str(kept), "pairs", PAIRS), [(1, "earlier")])
+
+
+def test_only_the_partitions_written_again_are_set_aside(spark, tmp_path):
+    for rows in ([(1, "a"), (2, "b: c"), (3, None)], [(4, "b: c")], []):
+        tables.save_partitions(frame(spark, rows, PAIRS), str(tmp_path), "pairs", "value")
+    [kept] = tmp_path.glob("_replaced/*")
+    assert_same_rows(tables.read_table(spark, str(tmp_path), "pairs", PAIRS), [(1, "a"), (3, None), (4, "b: c")])
+    assert_same_rows(tables.read_table(spark, str(kept), "pairs", PAIRS), [(2, "b: c")])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_replaced", "pairs.parquet"]
+
+
 def test_a_keyed_table_shows_the_latest_rows_across_snapshots(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_after=2), {}
     for batch, changes in enumerate([{1: "a", 2: "b"}, {1: None}, {3: "c"}, {}, {2: "d"}]):
@@ -118,7 +137,9 @@ def test_publishing_replaces_the_charts_and_nothing_else(spark, odd_dir, empty_d
     bystander.write_text("keep me")
     sales.sales_report_refresh(spark, odd_dir, str(tmp_path))
     assert sales.sales_report_refresh(spark, empty_dir, str(tmp_path)).isEmpty()
-    assert {path.stem for path in Path(tmp_path).iterdir()} == {"per_day", "mean_total", "name_total", "share", "notes"}
+    charts = {"per_day", "mean_total", "name_total", "share"}
+    assert {path.stem for path in tmp_path.iterdir()} == charts | {"notes", "_replaced"}
+    assert {path.stem for path in tmp_path.glob("_replaced/*/*")} == charts
 
 
 def test_publishing_without_a_store_list_says_so(spark, tmp_path):

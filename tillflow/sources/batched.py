@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import Schema, ddl
-from tillflow.sources.storage import data_files, exists, touch
+from tillflow.sources.storage import data_files, exists, touch, vacate
 from tillflow.sources.tables import no_rows
 
 _CHANGES = "changes"
@@ -49,12 +49,12 @@ class BatchedTable:
         return self._read([batch]).drop("batch")
 
     def _write(self, rows: DataFrame, batch: int, marker: str) -> None:
-        writer = rows.select(*self.schema).write.mode("overwrite")
+        writer = rows.select(*self.schema).write.mode("append")
         if any(exists(self.spark, self._marker(batch, kind)) for kind in (_CHANGES, _SNAPSHOT)):
             # A replayed micro-batch must still be computed, or the stream wouldn't save its state.
             writer.format("noop").save()
         else:
-            writer.parquet(f"{self.path}/batch={batch}")
+            writer.parquet(vacate(self.spark, self.path, f"batch={batch}"))
             touch(self.spark, self._marker(batch, marker))
 
     def _marker(self, batch: int, kind: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.values import present
 from tillflow.schemas import Schema, ddl
+from tillflow.sources.storage import vacate
 
 # Standard CSV: quotes are doubled, a backslash is ordinary, and outer white space is part of a value.
 DIALECT = {
@@ -24,9 +25,8 @@ WRITE_OPTIONS = {**DIALECT, "lineSep": "\n", "maxRecordsPerFile": "1000000"}
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` to the subfolder ``name``, replacing it: UTF-8, a name line, nulls as empty fields."""
-    writer = rows.write.mode("overwrite").options(**WRITE_OPTIONS, partitionOverwriteMode="static")
-    writer.partitionBy(list(partition_by)).csv(f"{folder}/{name}")
+    """Write ``rows`` to the subfolder ``name``, setting an earlier one aside: UTF-8, a name line, nulls as empty."""
+    rows.write.options(**WRITE_OPTIONS).partitionBy(list(partition_by)).csv(vacate(rows.sparkSession, folder, name))
 
 
 def read_csv(spark: SparkSession, folder: str, name: str, schema: Schema | None = None) -> DataFrame:

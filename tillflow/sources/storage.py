@@ -5,6 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
+from posixpath import dirname
 
 from pyspark.sql import SparkSession
 
@@ -33,10 +35,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillflow/{purpose}-{uuid.uuid4().hex}"
 
 
+def timed_name() -> str:
+    """A name that nothing has used yet, and that sorts by the second in which it was given."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder for the length of a ``with`` block; it is removed afterwards."""
-    folder = new_folder(spark, purpose)
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+    """A new folder, hidden in ``parent`` or else in the shared one, that is removed after the ``with`` block."""
+    folder = f"{parent}/_{purpose}-{uuid.uuid4().hex}" if parent else new_folder(spark, purpose)
     system, path = _locate(spark, folder)
     system.mkdirs(path)
     try:
@@ -89,6 +96,16 @@ def move_into(spark: SparkSession, location: str, folder: str) -> None:
         raise OSError(f"Could not move {location} into {folder}")
 
 
+def vacate(spark: SparkSession, folder: str, name: str) -> str:
+    """The path ``name`` below ``folder``, free to be written. What was there is kept in the folder's ``_replaced``."""
+    location = f"{folder}/{name}"
+    if exists(spark, location):
+        keeping = dirname(f"{folder}/_replaced/{timed_name()}/{name}")
+        make_folder(spark, keeping)
+        move_into(spark, location, keeping)
+    return location
+
+
 def data_files(spark: SparkSession, location: str) -> dict[str, int]:
     """The path and size of a file, or of each file in a folder that Spark doesn't count as hidden."""
     system, path = _locate(spark, location)

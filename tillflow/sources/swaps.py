@@ -5,15 +5,13 @@ are the new ones moved in, and then the old ones moved out. Whoever writes next
 Nothing is deleted: the old files end up in ``merges/<name>/replaced``.
 """
 
-import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.sources.storage import data_files, exists, make_folder, move_into, touch
+from tillflow.sources.storage import data_files, exists, make_folder, move_into, timed_name, touch
 
 _UNDER_WAY = "_merging"
 _FINISHED = "merges"
@@ -30,7 +28,7 @@ class Swap:
     @classmethod
     def begin(cls, spark: SparkSession, folder: str) -> "Swap":
         """A new exchange, named by the time."""
-        return cls(spark, folder, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+        return cls(spark, folder, timed_name())
 
     @property
     def work_folder(self) -> str:

@@ -1,11 +1,13 @@
 """The tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
+from posixpath import basename
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillflow import schemas
 from tillflow.schemas import Schema, ddl
-from tillflow.sources.storage import exists, require_path
+from tillflow.sources.storage import data_files, exists, make_folder, move_into, require_path, scratch_folder, vacate
 
 
 def table_path(folder: str, name: str) -> str:
@@ -39,19 +41,24 @@ def file_stream(spark: SparkSession, schema: Schema) -> DataStreamReader:
 
 
 def save(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``rows`` as the table ``name`` of an output folder, replacing that table, and read it back."""
-    path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    """Write ``rows`` as the table ``name`` of an output folder, and read it back. An earlier one is set aside."""
+    path = vacate(rows.sparkSession, folder, basename(table_path(folder, name)))
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def save_partitions(rows: DataFrame, folder: str, name: str, column: str) -> None:
-    """Write one subfolder of the table ``name`` per value of ``column``, replacing only those subfolders.
+    """Write one subfolder of the table ``name`` per value of ``column``, setting aside only those that it replaces.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
-    writer = rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(table_path(folder, name))
+    spark, path = rows.sparkSession, table_path(folder, name)
+    with scratch_folder(spark, "incoming", folder) as incoming:
+        rows.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(incoming)
+        make_folder(spark, path)
+        for partition in data_files(spark, incoming):
+            vacate(spark, folder, f"{basename(path)}/{basename(partition)}")
+            move_into(spark, partition, path)
 
 
 def stored_headers(spark: SparkSession, folder: str) -> DataFrame:
