@@ -17,7 +17,7 @@ from tillflow.plans import loading, sales, upkeep
 from tillflow.plans.plain_sql import plain_sql
 from tillflow.schemas import DETAILS, FEED, HEADERS
 from tillflow.sources import tables
-from tillflow.sources.batched import KeyedTable
+from tillflow.sources.batched import BatchedTable, KeyedTable
 from tillflow.sources.csv_tables import read_csv, write_csv
 from tillflow.sources.landing import land_feed, open_delivery, read_deliveries
 
@@ -43,7 +43,7 @@ def test_only_the_partitions_written_again_are_set_aside(spark, tmp_path):
 
 
 def test_a_keyed_table_shows_the_latest_rows_across_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_after=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_after=2, fold_after=2), {}
     for batch, changes in enumerate([{1: "a", 2: "b"}, {1: None}, {3: "c"}, {}, {2: "d"}]):
         before, expected = expected, expected | changes
         table.upsert(frame(spark, list(changes.items()), PAIRS), batch)
@@ -52,6 +52,32 @@ def test_a_keyed_table_shows_the_latest_rows_across_snapshots(spark, tmp_path):
     assert all("batch=4" in file for file in table.read().inputFiles())
 
 
+def folders_read(table: BatchedTable) -> set[str]:
+    return {Path(file).parent.name for file in table.read().inputFiles()}
+
+
+def test_appended_batches_are_folded_and_every_earlier_state_stays_readable(spark, tmp_path):
+    table, rows = BatchedTable(spark, str(tmp_path), PAIRS, fold_after=2), [(key // 2, "a") for key in range(7)]
+    for batch in [*range(7), 3, 5]:
+        table.append(frame(spark, [rows[batch]], PAIRS), batch)
+    assert folders_read(table) == {"3", "5", "batch=6"} and table.next_batch() == 7
+    for batch in range(8):
+        assert_same_rows(table.read(before=batch), rows[:batch])
+    assert_same_rows(table.read_batch(3), [rows[3]])
+
+
+def test_folds_allow_for_snapshots_skipped_numbers_and_stops(spark, tmp_path):
+    table = BatchedTable(spark, str(tmp_path), PAIRS, fold_after=2)
+    table.append(frame(spark, [(0, "superseded")], PAIRS), 5)
+    table.replace(frame(spark, [(1, "a")], PAIRS), 998)
+    with stop_at(BatchedTable, "_fold", 0), pytest.raises(Stop):
+        table.append(frame(spark, [(2, "b")], PAIRS), 999)
+    frame(spark, [(0, "half written")], PAIRS).write.parquet(f"{tmp_path}/_folds/1007")
+    table.append(frame(spark, [(3, "c")], PAIRS), 1007)
+    assert folders_read(table) == {"1007"}
+    assert_same_rows(table.read(), [(1, "a"), (2, "b"), (3, "c")])
+
+
 def test_an_unfinished_batch_is_unseen_and_a_finished_one_is_final(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     frame(spark, [(1, "half written")], PAIRS).write.parquet(f"{tmp_path}/batch=0")

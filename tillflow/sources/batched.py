@@ -3,11 +3,16 @@
 Batch ``n`` lives in ``batch=n`` and counts only once a marker file says that it is complete. A stop
 in the middle of a write therefore shows readers nothing, and no write touches an earlier batch. Markers are
 filed by the thousand and read from the newest back, so what lies before the latest snapshot is never listed.
+
+Appended batches are folded: every 32 are copied into one folder under ``_folds``, every 32 of those into another, and
+so on. Both the folders that a read opens and the times that a row is copied grow with the logarithm of the batches.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from math import inf
 from posixpath import basename
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +23,16 @@ from tillflow.sources.tables import no_rows
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+# Followed by the first batch of the fold. It sorts after the marker of its last batch, so a reader meets it first.
+_FOLD = "fold-from-"
+
+
+class _Part(NamedTuple):
+    """A folder that stands for the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
 
 
 @dataclass(frozen=True)
@@ -27,14 +42,16 @@ class BatchedTable:
     spark: SparkSession
     path: str
     schema: Schema
+    fold_after: int = field(default=32, kw_only=True)
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
-        return next((batch + 1 for batch, _ in self._newest_first()), 0)
+        return next((part.last + 1 for part in self._live_parts()), 0)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add rows as batch number ``batch``, unless that batch is complete already."""
         self._write(rows, batch, _CHANGES)
+        self._fold(batch)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole content as of batch number ``batch``, unless that batch is complete already."""
@@ -42,11 +59,11 @@ class BatchedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The content now, or as it was before a given batch."""
-        return self._read(self._live_batches(before)).drop("batch")
+        return self._read([part.folder for part in self._live_parts(before)])
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one complete batch."""
-        return self._read([batch]).drop("batch")
+        return self._read([f"batch={batch}"])
 
     def _write(self, rows: DataFrame, batch: int, marker: str) -> None:
         writer = rows.select(*self.schema).write.mode("append")
@@ -57,31 +74,47 @@ class BatchedTable:
             writer.parquet(vacate(self.spark, self.path, f"batch={batch}"))
             touch(self.spark, self._marker(batch, marker))
 
+    def _fold(self, batch: int) -> None:
+        """Copy the longest run that ends with ``batch``, and whose length is a power of ``fold_after``, into one part.
+
+        A fold only saves work, so one that a stop or a skipped number prevents is made up for by the next larger one.
+        """
+        length = 1
+        while self.fold_after > 1 and (batch + 1) % (length * self.fold_after) == 0:
+            length *= self.fold_after
+        if length == 1:
+            return
+        parts = [part for part in self._live_parts(batch + 1) if part.last > batch - length]
+        if len(parts) > 1:
+            rows = self._read([part.folder for part in parts]).hint("rebalance")
+            rows.write.parquet(vacate(self.spark, self.path, f"_folds/{batch}"))
+            touch(self.spark, self._marker(batch, f"{_FOLD}{parts[-1].first}"))
+
     def _marker(self, batch: int, kind: str) -> str:
         return f"{self.path}/_complete/{batch // 1000:09}/{batch:012}.{kind}"
 
-    def _newest_first(self) -> Iterator[tuple[int, str]]:
-        index = f"{self.path}/_complete"
+    def _live_parts(self, before: int | None = None) -> Iterator[_Part]:
+        """The parts that make up the content, newest first."""
+        index, covered_from = f"{self.path}/_complete", inf if before is None else before
         for thousand in sorted(data_files(self.spark, index), reverse=True) if exists(self.spark, index) else []:
-            for marker in sorted(data_files(self.spark, thousand), reverse=True):
-                batch, kind = basename(marker).split(".")
-                yield int(batch), kind
-
-    def _live_batches(self, before: int | None) -> list[int]:
-        live = []
-        for batch, kind in self._newest_first():
-            if before is None or batch < before:
-                live.append(batch)
-                if kind == _SNAPSHOT:
-                    break
-        return sorted(live)
-
-    def _read(self, batches: list[int]) -> DataFrame:
-        schema = {**self.schema, "batch": "bigint"}
-        if not batches:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+            if int(basename(thousand)) * 1000 < covered_from:
+                for part in map(_marked_part, sorted(data_files(self.spark, thousand), reverse=True)):
+                    if part.last < covered_from:
+                        covered_from = part.first
+                        yield part
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+
+def _marked_part(marker: str) -> _Part:
+    number, kind = basename(marker).split(".")
+    batch = int(number)
+    if kind.startswith(_FOLD):
+        return _Part(int(kind.removeprefix(_FOLD)), batch, f"_folds/{batch}")
+    return _Part(0 if kind == _SNAPSHOT else batch, batch, f"batch={batch}")
 
 
 @dataclass(frozen=True)
@@ -97,17 +130,28 @@ class KeyedTable(BatchedTable):
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace rows, at most one per key, as batch number ``batch``."""
-        earlier = self._live_batches(batch)
+        earlier = list(self._live_parts(batch))
         if len(earlier) < self.snapshot_after:
             self.append(rows, batch)
         else:
             changes = rows.select(*self.schema, F.lit(batch).alias("batch"))
-            self.replace(self._latest(changes.unionByName(self._read(earlier))), batch)
+            self.replace(self._latest(changes.unionByName(self._read_numbered(earlier))), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest row of every key, now or as it was before a given batch."""
-        batches = self._live_batches(before)
-        return self._latest(self._read(batches)) if len(batches) > 1 else self._read(batches).drop("batch")
+        parts = list(self._live_parts(before))
+        rows = self._read_numbered(parts)
+        return self._latest(rows) if len(parts) > 1 else rows.drop("batch")
+
+    def _fold(self, batch: int) -> None:
+        """A fold would lose the order of a key's rows. Snapshots take its place."""
+
+    def _read_numbered(self, parts: list[_Part]) -> DataFrame:
+        schema = {**self.schema, "batch": "bigint"}
+        if not parts:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{part.folder}" for part in parts))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.schema if name not in self.key))
