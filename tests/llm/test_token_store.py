@@ -1,3 +1,4 @@
+import tracemalloc
 from functools import cache
 from itertools import accumulate
 
@@ -41,6 +42,17 @@ def store(spark, tmp_path_factory):
     return folder
 
 
+def test_texts_without_spaces_do_not_pile_up_in_the_word_cache():
+    texts = pa.array(["-".join(prose(number, 1_000)) for number in range(100)])
+    encoder = encoders(WORD_TOKENIZER)[1]
+    encoder.serialize(pa.array(["warm up"]))
+    tracemalloc.start()
+    encoder.serialize(texts)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < texts.nbytes / 10
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     st.lists(st.lists(st.sampled_from(PIECES), max_size=15).map("".join), min_size=1, max_size=4),

@@ -11,6 +11,8 @@ from tillflow.llm.words import Words
 
 # About 100 MB in each Python worker. Frequent words come early, so a full cache is simply left as it is.
 CACHED_WORDS = 700_000
+# A longer word seldom comes twice, and in a script without spaces it may be a whole text.
+CACHED_WORD_BYTES = 48
 
 _PROBE = " It's  a\tprobe,\n\nof 12 CAF\u00c9S - and \u6771\u4eac .\r\n"
 _SEPARATOR = "\x01"
@@ -55,7 +57,7 @@ class WordEncoder:
             new_words = [words[place] for place in places]
             new_records = self._encode_each(new_words)
             if len(self._known) < CACHED_WORDS:
-                self._known.update(zip(new_words, new_records))
+                self._known.update(pair for pair in zip(new_words, new_records) if len(pair[0]) <= CACHED_WORD_BYTES)
             for place, record in zip(places, new_records):
                 records[place] = record
         return records
