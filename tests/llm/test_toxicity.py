@@ -59,6 +59,14 @@ def test_the_same_passage_is_less_surprising_in_a_longer_text(spark, model):
     assert long.passages[0].p_value == pytest.approx(1_000 * short.passages[0].p_value, rel=0.05)
 
 
+def test_a_bounded_model_keeps_the_most_telling_words(spark):
+    texts = ["calm snarf"] * 40 + ["calm zonk"] * 15 + ["calm"] * 200
+    docs = documents(spark, [(n, f"{text} w{n}") for n, text in enumerate(texts)])
+    marks = labels(spark, [(n, int(text != "calm")) for n, text in enumerate(texts)])
+    scored = score_toxicity(documents(spark, [(1, "snarf"), (2, "zonk")]), fit_toxicity(docs, marks, model_words=1))
+    assert [len(row.passages) for row in scored.collect()] == [1, 0]
+
+
 def test_empty_tables(spark, model):
     docs = documents(spark, [(1, "snarf")])
     assert score_toxicity(docs.limit(0), model).collect() == []

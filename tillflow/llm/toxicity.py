@@ -46,17 +46,19 @@ class ToxicityModel:
     slope: float
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, model_words: int = MODEL_WORDS) -> ToxicityModel:
     """Learn from the whole ``text`` of every document that has a row in ``labels`` (doc_id, toxic as 0 or 1).
 
     Null ids and labels are ignored. Copies of a text count once, as toxic if any of them is. For the calibration, each
     text is scored as if it had been left out of the counts. With no labels every text scores 0, and with labels of one
     class only, every text scores alike.
+
+    All words are counted. The model is broadcast, so it keeps the ``model_words`` most telling of them at most.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
     labelled = join_lookup(docs.select("doc_id", whole_text().alias("text")), known, "doc_id")
     examples = settle(labelled.groupBy("text").agg((F.max("toxic") > 0).alias("toxic")))
-    odds = _word_odds(examples)
+    odds = _word_odds(examples, model_words)
 
     left_out = [
         _with_segments(examples.where(F.col("toxic") == toxic), odds[column])
@@ -91,7 +93,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     )
 
 
-def _word_odds(examples: DataFrame) -> pd.DataFrame:
+def _word_odds(examples: DataFrame, model_words: int) -> pd.DataFrame:
     """By word hash: ``log_odds``, and what they would be without one clean or one toxic text that has the word."""
     partial = map_batches(examples, _count_words, "word long, toxic long, clean long")
     counts = settle(partial.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
@@ -107,7 +109,7 @@ def _word_odds(examples: DataFrame) -> pd.DataFrame:
     odds = counts.select("word", log_odds(0, 0), log_odds(0, 1), log_odds(1, 0))
     odds = odds.toDF("word", "log_odds", "without_clean", "without_toxic")
     strength = F.greatest(F.abs("without_clean"), F.abs("without_toxic"))
-    telling = odds.where(strength > 0).orderBy(strength.desc(), "word").limit(MODEL_WORDS)
+    telling = odds.where(strength > 0).orderBy(strength.desc(), "word").limit(model_words)
     return telling.toArrow().to_pandas().set_index("word")
 
 
