@@ -88,9 +88,8 @@ def price_history(headers: DataFrame, details: DataFrame) -> DataFrame:
     sales don't end a period. The windows see one row per product and day.
     """
     lines = details.where("campaign_id IS NULL").withColumn("price", finite("price_at_purchase"))
-    sale_days = Lookup.of_at_most(_sale_days(headers), headers.count())
     daily_prices = (
-        join_lookup(filled(lines, "product_id", "price"), sale_days, "transaction_id")
+        with_sale_day(filled(lines, "product_id", "price"), headers)
         .groupBy("product_id", "sale_day", "price")
         .agg(F.count("*").alias("line_count"))
         .groupBy("product_id", "sale_day")
@@ -111,6 +110,11 @@ def price_history(headers: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def with_sale_day(details: DataFrame, headers: DataFrame) -> DataFrame:
+    """The details that have a dated header, with its ``sale_day``. One purchase may hold any share of them."""
+    return join_lookup(details, Lookup.of_at_most(_sale_days(headers), headers.count()), "transaction_id")
+
+
 def _revenue_and_units(price: str = "total_price", quantity: str = "quantity") -> list[Column]:
     return [money_sum(price).alias("revenue"), F.expr(f"coalesce(sum({quantity}), 0) AS units")]
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import baskets, products
+from tillflow.operators import baskets, effects, products
 from tillflow.sources.tables import stored_details, stored_headers
 
 
@@ -21,6 +21,16 @@ def campaign_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.campaign_results(stored_headers(spark, data_dir), stored_details(spark, data_dir))
 
 
+def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each campaign sold more of its products than the days before and all other products would suggest."""
+    return effects.campaign_uplift(stored_headers(spark, data_dir), stored_details(spark, data_dir))
+
+
+def revenue_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into units, prices, products entering and leaving, and refunds."""
+    return effects.revenue_changes(stored_headers(spark, data_dir), stored_details(spark, data_dir))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's normal price over time, rebuilt from the prices paid."""
     return products.price_history(stored_headers(spark, data_dir), stored_details(spark, data_dir))

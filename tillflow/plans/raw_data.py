@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import feed, feed_changes, feed_checks
+from tillflow.operators import drift, feed, feed_changes, feed_checks
 from tillflow.plans.workspace import output_folder
 from tillflow.sources import archive, tables
 
@@ -73,3 +73,8 @@ def withdrawn_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days new purchases take to reach the feed, which tells when a day's figures are complete."""
     return feed_checks.arrival_delays(tables.feed(spark, data_dir), tables.stored_headers(spark, data_dir))
+
+
+def delivery_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivery's new amounts are distributed unlike the stored ones, as after a change of unit."""
+    return drift.amount_drift(tables.feed(spark, data_dir), tables.stored_headers(spark, data_dir))
