@@ -45,12 +45,14 @@ def test_a_rejected_delivery_is_salvaged_and_a_compaction_keeps_every_table(tmp_
     assert main(["compact", warehouse, first]) == 0
     for command in ("load", "salvage"):
         assert main([command, str(export), first, "--day", "2024-05-02"]) == 1
+    assert main(["erase-lapsed", first, "2024-01-01"]) == 0
     assert main(["compact", first, second]) == 0
     assert main(["export", second, str(tmp_path / "months"), "--months", "2024-05"]) == 0
 
     assert capsys.readouterr().out.splitlines() == [
         "2024-05-02 id_mismatch: +0 headers, +0 details",
         "purchases: 1 broken, 1 loaded",
+        "Erased 0 customers from 0 rows",
         "folder=2024-05 line_count=1 transaction_count=1 header_total=5.0 line_total=0.0",
     ]
     for name in SIDE_TABLES:

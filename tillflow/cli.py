@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillflow.loads import batch, corrections, daily, exports, first_load, quarantine
+from tillflow.loads import batch, corrections, daily, exports, first_load, quarantine, retention, rollback
 from tillflow.operators.offers import SET_ASIDE
 from tillflow.plans import catalog
 from tillflow.session import build_session
@@ -21,12 +21,12 @@ from tillflow.streaming.loading import IncrementalLoad
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. For a scheduler's alerts, the exit status is 1 if input was rejected and 2 for a wrong path."""
+    """Run one command. For a scheduler's alerts, the status is 1 if input was rejected, 2 for a wrong path or day."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         return options.command(options) or 0
-    except FileNotFoundError as error:
+    except (FileNotFoundError, rollback.UnknownDelivery) as error:
         print(error, file=sys.stderr)
         return 2
 
@@ -52,6 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     command("load-batch", _load_batch, "data_dir", "warehouse")
     command("add-late-lines", _add_late_lines, "data_dir", "warehouse")
     command("merge", _merge, "data_dir", "warehouse")
+    command("take-back", _take_back, "landing", "warehouse").add_argument("day", type=date.fromisoformat)
+    command("erase-lapsed", _erase_lapsed, "warehouse").add_argument("cutoff", type=date.fromisoformat)
     command("compact", _compact, "warehouse", "target")
     export = command("export", _export, "warehouse", "output")
     export.add_argument("--months", nargs="+", metavar="YYYY-MM", help="default: all")
@@ -114,6 +116,19 @@ def _merge(options: argparse.Namespace) -> None:
     print(f"Rows set aside and files replaced are in {merge.folder}")
 
 
+def _take_back(options: argparse.Namespace) -> int:
+    """Take one day's delivery back out of the warehouse, and load the later ones again."""
+    return _report(rollback.take_back(options.day, options.landing, _existing_warehouse(options)))
+
+
+def _erase_lapsed(options: argparse.Namespace) -> None:
+    """Erase the ids of customers who have bought nothing on or after the cutoff day."""
+    erasure = retention.erase_lapsed_customers(build_session(), options.warehouse, options.cutoff)
+    print(f"Erased {erasure.customers} customers from {erasure.rows} rows")
+    if erasure.rows:
+        print(f"The replaced files still hold their ids. Delete {erasure.folder} to be rid of them")
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Write the warehouse's next generation as few files in key order."""
     _existing_warehouse(options).compact_to(options.target)

@@ -1,18 +1,17 @@
 """Bring corrections and late lines into the stored tables."""
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillflow.execution import materialize, run_together
+from tillflow.execution import materialize, materialize_measured, run_together
 from tillflow.joins import Lookup, join_null_safe
 from tillflow.operators.merges import apply_changes, effective_changes, late_lines, vetted_details, vetted_headers
 from tillflow.operators.records import as_records
-from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS, Schema, ddl
-from tillflow.sources.storage import without_wildcards
-from tillflow.sources.swaps import Swap
-from tillflow.sources.tables import no_rows, save
+from tillflow.schemas import DETAIL_KEY, DETAILS, HEADER_KEY, HEADERS, Schema
+from tillflow.sources.swaps import Swap, files_of, read_files, with_file_name
+from tillflow.sources.tables import save
 from tillflow.sources.warehouse import Table, Warehouse
 
 
@@ -59,13 +58,11 @@ def append_late_lines(details: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _prepare(swap: Swap, table: Table, vetted: DataFrame, key: str, schema: Schema) -> DataFrame:
     """Write the new files of one table, and return its changes."""
-    stored = table.read().selectExpr("*", "_metadata.file_name AS stored_file")
-    changes = materialize(effective_changes(vetted.where("reason IS NULL"), stored, key, schema))
-    if origins := changes.select("stored_file").distinct().collect():
-        names = [unquote(row.stored_file) for row in origins if row.stored_file]
-        paths = [without_wildcards(f"{table.path}/{name}") for name in names]
-        reader = table.spark.read.schema(ddl(table.schema))
-        touched = reader.parquet(*paths) if paths else no_rows(table.spark, table.schema)
+    effective = effective_changes(vetted.where("reason IS NULL"), with_file_name(table.read()), key, schema)
+    changes, figures = materialize_measured(effective, changed=F.count("*"))
+    if figures["changed"]:
+        names = files_of(changes)
+        touched = read_files(table.spark, table.path, names, table.schema)
         swap.prepare(table.path, apply_changes(touched, changes, key).orderBy(key), names)
     return changes.select(*schema, "merge_action")
 

@@ -5,12 +5,15 @@ transaction and lines that come after it are ignored. Every delivery gets a line
 first status that applies:
 
 ``missing_columns``  a name line lacks one of the twelve columns
+``taken_back``       a rollback has barred it
 ``long_record``      a record has more values than the name line
 ``id_mismatch``      a row's two transaction ids differ as text, or one is missing
 ``bad_value``        a row has no detail key, or an unreadable number
 ``duplicate_key``    its new rows repeat a key, or use a detail key that is stored with other values
 ``nothing_new``      all its transactions are stored
 ``loaded``           its new transactions were appended
+
+A rollback changes the lines that it reverses to ``undone``. A delivery that has no other line is pending again.
 """
 
 import logging
@@ -34,10 +37,13 @@ from tillflow.schemas import DETAILS, HEADER_KEY, HEADERS
 from tillflow.sources.landing import Delivery, delivery_folders, open_delivery, read_deliveries
 from tillflow.sources.storage import scratch_folder
 from tillflow.sources.tables import save
-from tillflow.sources.warehouse import RUN_LOG, Warehouse
+from tillflow.sources.warehouse import RUN_LOG, TAKEN_BACK, UNDONE, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The lines of the run log that an intent counts as earlier loads.
+_PAST_LOADS = ("loaded", UNDONE)
+
 
 @dataclass(frozen=True, order=True)
 class Outcome:
@@ -97,20 +103,31 @@ def load_delivery(location: str, warehouse: Warehouse, day: date | None = None)
 
 def load_pending(landing: str, warehouse: Warehouse) -> list[Outcome]:
     """Load every delivery of a landing folder that the run log doesn't have yet. This is also the restart."""
-    groups = stopped_first(pending_deliveries(landing, warehouse), warehouse)
+    return load_stopped_first(pending_deliveries(landing, warehouse), warehouse)
+
+
+def load_stopped_first(pending: Sequence[Delivery], warehouse: Warehouse) -> list[Outcome]:
+    """Complete those of the pending deliveries that a stopped run began to write, and then load the others."""
+    groups = stopped_first(pending, warehouse)
     return sorted(outcome for deliveries in groups for outcome in load_deliveries(deliveries, warehouse))
 
 
 def pending_deliveries(landing: str, warehouse: Warehouse) -> list[Delivery]:
     """The deliveries of a landing folder that no run has finished, in date order."""
-    finished = {row.delivery_date for row in warehouse.run_log.read().select("delivery_date").distinct().collect()}
+    warehouse.finish_swaps()
+    finished = {line.delivery_date for line in warehouse.run_log.read().collect() if line.status != UNDONE}
     folders = delivery_folders(warehouse.spark, landing)
     return [open_delivery(warehouse.spark, location) for day, location in folders.items() if day not in finished]
 
 
 def stopped_first(pending: Sequence[Delivery], warehouse: Warehouse) -> tuple[list[Delivery], list[Delivery]]:
     """The pending deliveries that a stopped run began to write, which must be completed first, and the others."""
-    stopped = [delivery for delivery in pending if recorded_intents(warehouse, delivery.day)]
+    loads = warehouse.days_logged(*_PAST_LOADS)
+    stopped = [
+        delivery
+        for delivery in pending
+        if any(intent.earlier_loads == loads[delivery.day] for intent in recorded_intents(warehouse, delivery.day))
+    ]
     return stopped, [delivery for delivery in pending if delivery not in stopped]
 
 
@@ -147,8 +164,10 @@ def staged_load(feed: DataFrame, warehouse: Warehouse) -> Iterator[StagedLoad]:
     warehouse.create()
     with scratch_folder(warehouse.spark, "staging") as staging:
         lines = save(read_lines(feed).drop("raw"), staging, "normalized_lines")
-        deliveries = sorted(delivery_faults(lines).collect())
-        sound_days = [delivery.delivery_date for delivery in deliveries if delivery.fault is None]
+        barred = warehouse.days_logged(TAKEN_BACK)
+        checked = sorted(delivery_faults(lines).collect())
+        deliveries = [(day, feed_rows, TAKEN_BACK if day in barred else fault) for day, feed_rows, fault in checked]
+        sound_days = [day for day, _, fault in deliveries if fault is None]
         if not sound_days:
             yield StagedLoad(warehouse, [Outcome(*delivery) for delivery in deliveries])
             return
@@ -191,10 +210,11 @@ def _intents(
 ) -> list[Intent]:
     """What each accepted delivery adds, if anything. Where a stopped run recorded that and never logged it, its
     numbers hold, so a restart doesn't change the log."""
+    past_loads = warehouse.run_log.read().where(F.col("status").isin(*_PAST_LOADS))
     entries = stacked(
         new_headers.selectExpr("loaded_on", "1 AS header"),
         new_details.selectExpr("loaded_on", "1 AS detail"),
-        warehouse.run_log.read().where("status = 'loaded'").selectExpr("delivery_date AS loaded_on", "1 AS logged"),
+        past_loads.selectExpr("delivery_date AS loaded_on", "1 AS logged"),
     )
     counted = entries.groupBy("loaded_on").agg(*map(F.count, ("logged", "header", "detail"))).collect()
     counts = {day: numbers for day, *numbers in counted}

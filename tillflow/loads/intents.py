@@ -11,7 +11,7 @@ from tillflow.sources.warehouse import Warehouse
 class Intent:
     """A delivery of ``feed_rows`` is to add so many ``headers`` and ``details``.
 
-    ``earlier_loads`` counts the loads of that day in the run log. Once there are more, the intent is fulfilled.
+    ``earlier_loads`` counts that day's loads in the run log, undone or not. Once there are more, it is fulfilled.
     """
 
     day: date
@@ -35,5 +35,11 @@ def recorded_intents(warehouse: Warehouse, day: date) -> list[Intent]:
     return [Intent(day, *map(int, path.rpartition("/")[2].split("_"))) for path in paths]
 
 
+def begun_days(warehouse: Warehouse) -> set[date]:
+    """The deliveries that any load began to write."""
+    paths = matching(warehouse.spark, f"{without_wildcards(warehouse.folder)}/_intents/*")
+    return {date.fromisoformat(path.rpartition("/")[2]) for path in paths}
+
+
 def _folder(warehouse: Warehouse, day: date) -> str:
     return f"{warehouse.folder}/_intents/{day}"

@@ -7,12 +7,12 @@ from tillflow.execution import materialize, run_together
 from tillflow.functions.values import read_integer
 from tillflow.joins import Lookup, join_lookup, join_null_safe
 from tillflow.operators.delta import near_batch
-from tillflow.operators.feed import read_lines, stored_form
+from tillflow.operators.feed import delivered_on, read_lines, stored_form
 from tillflow.operators.offers import OFFER, SET_ASIDE, key_claims, offer_outcomes, offered_lines
 from tillflow.schemas import DETAIL_KEY, DETAILS, FEED, HEADER_KEY
 from tillflow.sources.storage import scratch_folder
 from tillflow.sources.tables import save, save_partitions
-from tillflow.sources.warehouse import Warehouse
+from tillflow.sources.warehouse import TAKEN_BACK, Warehouse
 
 
 def load_with_quarantine(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -21,9 +21,12 @@ def load_with_quarantine(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     Two more tables are kept in the warehouse folder, each with one partition per delivery that a rerun
     replaces. ``quarantine`` has the raw rows that were set aside. ``key_claims`` remembers who offered which
     detail key, so that loading day by day gives the same outcomes as loading all deliveries in one call.
+    A delivery that was taken back is passed over.
     """
     spark = warehouse.spark
     warehouse.create()
+    if barred := warehouse.days_logged(TAKEN_BACK):
+        feed = feed.where(~delivered_on(barred))
     with scratch_folder(spark, "staging") as staging:
         lines = save(read_lines(feed).drop("raw", "spelling"), staging, "normalized_lines")
         offered, _ = run_together(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.execution import run_together
-from tillflow.loads import batch, daily, exports, first_load, quarantine
+from tillflow.loads import batch, daily, exports, first_load, quarantine, rollback
 from tillflow.operators import feed_checks, store_sales
 from tillflow.operators.records import as_records
 from tillflow.plans.workspace import output_folder, working_copy
@@ -50,6 +50,22 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str, output: str | Non
     return counted.selectExpr(HEADER_KEY, "loaded_on", "coalesce(count, 0) AS detail_count")
 
 
+def rollback_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rollback drill: load all deliveries, take back the one that added most headers, and redo the later ones.
+
+    One row per record appended before or after, with the delivery that added it each time and its final amount.
+    """
+    folder = output_folder(spark, output)
+    landing, warehouse = _landing_and_warehouse(spark, data_dir, folder)
+    outcomes = daily.load_pending(landing, warehouse)
+    key = ["record_type", "record_id"]
+    before = tables.save(_appended(warehouse).selectExpr(*key, "loaded_on AS loaded_before"), folder, "first_loaded")
+    if largest := max(outcomes, key=lambda outcome: outcome.headers_added, default=None):
+        rollback.take_back(largest.delivery_date, landing, warehouse)
+    final = ["loaded_on AS loaded_after", "coalesce(total_amount, total_price) AS amount"]
+    return before.join(_appended(warehouse).selectExpr(*key, *final), key, "full")
+
+
 def feed_to_sales_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From raw rows to insight: load all deliveries, then save and return sales per store, largest first."""
     folder = output_folder(spark, output)
@@ -109,3 +125,8 @@ def _landing_and_warehouse(spark: SparkSession, data_dir: str, output: str | Non
 
 def _contents(warehouse: Warehouse) -> DataFrame:
     return as_records(warehouse.headers.read(), warehouse.details.read())
+
+
+def _appended(warehouse: Warehouse) -> DataFrame:
+    records = as_records(warehouse.headers.read(), warehouse.details.read(), trailing=["loaded_on"])
+    return records.where("loaded_on IS NOT NULL")

@@ -1,9 +1,11 @@
 """Keeping the stored tables and what is derived from them up to date, and handing them over."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.loads import corrections, exports
+from tillflow.loads import corrections, exports, retention
 from tillflow.loads.derived import DailySummary, HeaderHistory
 from tillflow.operators.merges import with_merge_action
 from tillflow.operators.records import as_records
@@ -30,6 +32,17 @@ def merge_late_lines(spark: SparkSession, data_dir: str, output: str | None = No
     return corrections.append_late_lines(tables.staged_details(spark, data_dir), warehouse)
 
 
+def anonymize_lapsed_customers(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = date(2024, 10, 1)
+) -> DataFrame:
+    """Erase the ids of customers with no purchase since the cutoff; every stored and waiting header afterwards."""
+    folder = f"{output_folder(spark, output)}/warehouse"
+    Warehouse(spark, folder).require_unused()
+    for name in retention.HEADER_TABLES:
+        tables.save(tables.read_table(spark, data_dir, name), folder, name)
+    return retention.headers_after(spark, folder, retention.erase_lapsed_customers(spark, folder, cutoff))
+
+
 def transaction_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every version of each header, with the deliveries between which it was valid.
 

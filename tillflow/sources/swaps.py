@@ -8,10 +8,13 @@ Nothing is deleted: the old files end up in ``merges/<name>/replaced``.
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from posixpath import basename
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.sources.storage import data_files, exists, make_folder, move_into, timed_name, touch
+from tillflow.schemas import Schema, ddl
+from tillflow.sources.storage import data_files, exists, make_folder, move_into, timed_name, touch, without_wildcards
+from tillflow.sources.tables import no_rows
 
 _UNDER_WAY = "_merging"
 _FINISHED = "merges"
@@ -35,16 +38,24 @@ class Swap:
         """Where it is prepared. Anything else that is written here is kept with the old files."""
         return f"{self.folder}/{_UNDER_WAY}/{self.name}"
 
-    def prepare(self, table: str, rows: DataFrame, old_files: Iterable[str]) -> None:
-        """Write the rows that are to take the place of the named files of the table at the path ``table``."""
-        rows.write.parquet(self._part("incoming", table))
+    def prepare(self, table: str, rows: DataFrame, old_files: Iterable[str]) -> list[str]:
+        """Write rows that are to take the place of the named files of the table at the path ``table``, and return the
+        names of their files. Several calls for one table add up."""
+        earlier = set(self._files("incoming", table))
+        rows.write.mode("append").parquet(self._part("incoming", table))
         for name in old_files:
             touch(self.spark, f"{self._part('outgoing', table)}/{name}")
+        return [basename(file) for file in self._files("incoming", table) if file not in earlier]
 
-    def switch(self, tables: Sequence[str]) -> str:
-        """Put all that is prepared into effect, table by table, and return the folder that keeps the old files."""
+    def switch(self, first: Sequence[str]) -> str:
+        """Put all that is prepared into effect, table by table and beginning with those in ``first``. Returns the
+        folder that keeps the old files."""
+        incoming = f"{self.work_folder}/incoming"
+        make_folder(self.spark, incoming)
         touch(self.spark, f"{self.work_folder}/_READY")
-        for table in tables:
+        prepared = {f"{self.folder}/{basename(path)}" for path in data_files(self.spark, incoming)}
+        for table in [*(path for path in first if path in prepared), *sorted(prepared.difference(first))]:
+            make_folder(self.spark, table)
             for file in self._files("incoming", table):
                 move_into(self.spark, file, table)
             make_folder(self.spark, self._part("replaced", table))
@@ -68,3 +79,21 @@ def finish_swaps(spark: SparkSession, folder: str, tables: Sequence[str]) -> Non
         for path in data_files(spark, f"{folder}/{_UNDER_WAY}"):
             if exists(spark, f"{path}/_READY"):
                 Swap(spark, folder, basename(path)).switch(tables)
+
+
+def with_file_name(table: DataFrame) -> DataFrame:
+    """Add ``stored_file`` to rows that come straight from Parquet files."""
+    return table.selectExpr("*", "_metadata.file_name AS stored_file")
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    """The names of the files that hold some rows of ``with_file_name``."""
+    return [unquote(row.stored_file) for row in rows.select("stored_file").distinct().collect() if row.stored_file]
+
+
+def read_files(spark: SparkSession, table: str, names: Sequence[str], schema: Schema) -> DataFrame:
+    """All rows of the named files of a table, which must be a folder."""
+    if basename(table) in names:
+        raise ValueError(f"{table} is a single file; only a table that is a folder can have files exchanged")
+    paths = [without_wildcards(f"{table}/{name}") for name in names]
+    return spark.read.schema(ddl(schema)).parquet(*paths) if paths else no_rows(spark, schema)

@@ -1,7 +1,9 @@
 """The tables that loads write to."""
 
 import secrets
+from collections import Counter
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,17 @@ RUN_LOG = {
     "headers_added": "bigint",
     "details_added": "bigint",
 }
-SIDE_TABLES = {"run_log": RUN_LOG, "stores": STORES, "quarantine": QUARANTINE, "key_claims": KEY_CLAIMS}
+# The statuses that a rollback leaves in the run log: of the loads that it reversed, and of the delivery that it bars.
+UNDONE = "undone"
+TAKEN_BACK = "taken_back"
+ERASURE_LOG = {"cutoff": "date", "customers_erased": "bigint", "rows_erased": "bigint"}
+SIDE_TABLES = {
+    "run_log": RUN_LOG,
+    "erasure_log": ERASURE_LOG,
+    "stores": STORES,
+    "quarantine": QUARANTINE,
+    "key_claims": KEY_CLAIMS,
+}
 
 _KEPT_BY_DELIVERY = ("quarantine", "key_claims")
 
@@ -67,10 +79,19 @@ class Warehouse:
         self.run_log = Table(spark, table_path(folder, "run_log"), RUN_LOG)
 
     def create(self) -> None:
-        """Create the header and detail tables if absent, and complete a merge that was stopped while it switched."""
+        """Create the header and detail tables if absent, and make them ready to be written."""
         run_together(self.spark, self.headers.create, self.details.create)
+        self.finish_swaps()
+
+    def finish_swaps(self) -> None:
+        """Complete a merge, an erasure or a rollback that was stopped while it switched files."""
         finish_swaps(self.spark, self.folder, self.in_writing_order)
 
+    def days_logged(self, *statuses: str) -> Counter[date]:
+        """How many lines with one of these statuses the run log has for each delivery."""
+        lines = self.run_log.read()
+        return Counter(line.delivery_date for line in lines.where(lines.status.isin(*statuses)).collect())
+
     @property
     def in_writing_order(self) -> list[str]:
         """The paths of the two tables, details first, since a header marks its transaction as complete."""
@@ -106,7 +127,7 @@ class Warehouse:
         Daily appends leave many small files whose key ranges overlap. After this, a load's look-up of its keys
         can skip all the Parquet row groups outside their range.
         """
-        finish_swaps(self.spark, self.folder, self.in_writing_order)
+        self.finish_swaps()
         headers, details = self.headers.read().orderBy(HEADER_KEY), self.details.read().orderBy(DETAIL_KEY)
         compacted = self._written_to(folder, headers, details)
         self.carry_side_tables_to(folder)
