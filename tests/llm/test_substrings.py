@@ -1,11 +1,16 @@
 import random
 import re
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import assert_clashes_kept, documents, prose, text_of, with_clashes
 from tests.support import assert_same_rows
+from tillflow.llm import substrings
+from tillflow.llm.compression import Codec, train_dictionary
 from tillflow.llm.substrings import remove_repeated_passages
+from tillflow.llm.words import Words
 
 
 def brute_force(rows: list[tuple], window: int) -> list[tuple]:
@@ -61,6 +66,21 @@ def test_a_tiny_vocabulary_in_which_every_shingle_is_frequent(spark_in_small_bat
     assert_like_brute_force(spark_in_small_batches, rows, window)
 
 
+def test_a_task_that_runs_again_on_reordered_rows_sends_each_bucket_the_same(monkeypatch):
+    passages = [text_of(prose(number, 120)) for number in range(5)]
+    frequent = pd.Index(Words.verbatim(pa.array(passages)).shingles(5)).unique()
+    rows = [{"doc_id": number % 50, "text_key": number % 5, "text": passages[number % 5]} for number in range(60)]
+    monkeypatch.setattr(substrings, "_HELD_RUNS", 10)
+
+    def sent(seed: int) -> set[tuple]:
+        batches = pa.Table.from_pylist(random.Random(seed).sample(rows, len(rows))).to_batches(4)
+        packed = substrings._pack(iter(batches), 50, 5, frequent, Codec(train_dictionary([])))
+        return {tuple(run.values()) for batch in packed for run in batch.to_pylist()}
+
+    assert sent(1) == sent(2)
+    assert {doc_id for doc_id, *_, packed in sent(1) if packed} == set(range(5))
+
+
 def test_the_rest_of_the_text_is_left_as_it_is(spark):
     rows = [(1, "b c d"), (2, " a\n\nb  c\td e\nf "), (3, None), (4, "b c d")]
     result = remove_repeated_passages(documents(spark, rows), 3).orderBy("doc_id").collect()

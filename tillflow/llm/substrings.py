@@ -131,24 +131,32 @@ def _packed_runs(batch: pa.RecordBatch, window: int, size: int, frequent: pd.Ind
 
 
 def _pack(batches: Batches, window: int, size: int, frequent: pd.Index, codec: Codec) -> Batches:
-    held = pa.RecordBatch.from_pylist([], _RUN)
+    """What goes to which bucket depends on the task's rows but not on their order. A lost task may get them in another
+    order when it runs again, and by then some buckets have used what its first attempt sent."""
+    held, most_held = pa.RecordBatch.from_pylist([], _RUN), _HELD_RUNS
     for batch in batches:
         packed = _packed_runs(batch, window, size, frequent, codec)
         is_frequent = packed["minimiser"].to_numpy() >= _FREQUENT_BIT
         yield packed.filter(~is_frequent)
         held = pa.concat_batches([held, packed.filter(is_frequent)])
-        if len(held) > _HELD_RUNS:
-            yield from _combine(held)
-            held = held[:0]
+        if len(held) > most_held:
+            held, decided = _combine(held)
+            most_held = max(_HELD_RUNS, 2 * len(held))
+            yield decided
     yield from _combine(held)
 
 
-def _combine(held: pa.RecordBatch) -> Batches:
-    """Send the earliest of equal strings to their bucket. The others are decided, and may go to any."""
+def _combine(held: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The earliest of equal strings, which are for their bucket, and the others, which are decided and go to any."""
     earliest, repeats = _split_repeats(held.sort_by([("packed", "ascending"), ("doc_id", "ascending")]))
-    yield from pa.table(earliest).group_by(_RUN.names, use_threads=False).aggregate([]).to_batches()
-    anywhere = repeats["text_key"].to_numpy() + repeats["doc_id"].to_numpy() + np.arange(len(repeats))
-    yield pa.record_batch([*repeats.columns, anywhere, pa.nulls(len(repeats), pa.binary())], _RUN)
+    repeats = _distinct(repeats)
+    anywhere = sum(repeats[name].to_numpy() for name in ("text_key", "doc_id", "start"))
+    return _distinct(earliest), pa.record_batch([*repeats.columns, anywhere, pa.nulls(len(repeats), pa.binary())], _RUN)
+
+
+def _distinct(rows: pa.RecordBatch) -> pa.RecordBatch:
+    groups = pa.table(rows).group_by(rows.schema.names, use_threads=False).aggregate([])
+    return pa.concat_batches([rows[:0], *groups.to_batches()])
 
 
 def _split_repeats(sorted_runs: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
