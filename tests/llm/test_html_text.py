@@ -30,6 +30,8 @@ CASES = {
     "spans": ("<table><td rowspan=2>a<td colspan=2>long one<tr><td>b<td>c</table>", "a  long one\n   b  c"),
     "tall cells": ("<table><td>a<br>bb<td><table><td>c<td>d</table></table>", "a   c  d\nbb"),
     "table order": ("<table><tfoot><td>f<tbody><td>b</td>x<caption>c</caption></table>", "x\nc\nb\nf"),
+    "long references": (f"<a title='&#{'1' * 5_000}'>&#{'0' * 5_000}65;&#{'9' * 5_000};&#00000000;", "A\ufffd\ufffd"),
+    "plaintext": ("a<plaintext><b>b</b>  &amp;</plaintext>", "a\n\n<b>b</b>  &amp;</plaintext>"),
     "stray cell": ("<td>a</td></table></div>b", "ab"),
 }
 FORMS = ["<{}>", "</{}>", "<{} style=x>", "word"]
@@ -54,6 +56,17 @@ def test_deep_nesting_keeps_all_text(opening):
     assert render(f"{opening}x" * 3_000).count("x") == 3_000
 
 
+@pytest.mark.parametrize(
+    "cells",
+    ["<tr><td rowspan=0>x" * 4_000, "<tr><td rowspan=0 colspan=9>x" * 2_000, "<td>x" * 4_000 + "<br>x" * 4_000],
+    ids=["staircase", "wide staircase", "tall last cell"],
+)
+def test_a_huge_table_keeps_all_text_and_gets_bounded_padding(cells):
+    text = render(f"<table>{cells}")
+    assert text.count("x") == cells.count("x")
+    assert max(map(len, re.findall(" +", text))) <= 1_000
+
+
 @pytest.mark.parametrize("unclosed", ["<a ", "<!--", "<a b='", "</", "<!"])
 def test_unclosed_markup_takes_linear_time(unclosed):
     assert render("text" + unclosed * 200_000) == "text"

@@ -16,15 +16,18 @@ _NEVER_SHOWN = frozenset(
     """audio canvas colgroup datalist defs desc iframe metadata noembed noframes noscript rp script style template title
     video""".split()
 )
-_SET_APART = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre table xmp".split())
+_SET_APART = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p plaintext pre table xmp".split())
 _OWN_LINE = BLOCKS | CELLS | {"caption", "option", "textarea", "tr"}
-_KEEPS_SPACE = frozenset({"listing", "pre", "textarea", "xmp"})
+_KEEPS_SPACE = frozenset({"listing", "plaintext", "pre", "textarea", "xmp"})
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 
 # A wider cell is written whole, but the rest of its column isn't padded to match.
 ALIGNED_WIDTH = 60
+# Cells that begin further right than this just follow one another, so a table's text stays in proportion to its source.
+ALIGNED_LINE = 1_000
 _GUTTER = 2
 _MOST_COLUMNS_SPANNED = 100
+_ALIGNED_COLUMNS = ALIGNED_LINE // (1 + _GUTTER)
 
 _SPACES = re.compile(r"[\t\n\f\r ]{2,}|[\t\n\f\r]")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space|list-style(?:-type)?)\s*:\s*([a-z-]+)")
@@ -209,7 +212,7 @@ def _draw_table(table: Element, page: _Page, style: _Style) -> None:
     reached = 0
     for column, cells in sorted(ending.items()):
         needs = (edges[cell.column] + min(max(map(_width, cell.lines)), ALIGNED_WIDTH) + _GUTTER for cell in cells)
-        edges[column] = reached = max([reached, *needs])
+        edges[column] = reached = min(max([reached, *needs]), ALIGNED_LINE)
     for row in filter(None, rows):
         page.separate(1)
         page.write_exactly("\n".join(_row_lines(row, edges)))
@@ -242,7 +245,8 @@ def _place_cells(rows: list[list[tuple[Element, _Style]]]) -> list[list[_Cell]]:
                 column += 1
             end = column + min(max(_number(element, "colspan", 1), 1), _MOST_COLUMNS_SPANNED)
             if (depth := _number(element, "rowspan", 1)) != 1:
-                taken_until.update(dict.fromkeys(range(column, end), number + (depth or len(rows))))
+                spanned = range(column, min(end, _ALIGNED_COLUMNS))
+                taken_until.update(dict.fromkeys(spanned, number + (depth or len(rows))))
             _draw_children(element, content := _Page(), style)
             if lines := content.finish():
                 placed[-1].append(_Cell(column, end, lines, element.attributes.get("align", "").lower() == "right"))

@@ -7,14 +7,14 @@ from html import unescape
 
 # Element names, by how the HTML standard treats them.
 VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
-RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
+RAW_TEXT = frozenset("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
 CELLS = frozenset({"td", "th"})
 ROW_GROUPS = frozenset({"thead", "tbody", "tfoot"})
 BLOCKS = HEADINGS | LISTS | frozenset(
     """address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form header
-    hgroup hr legend li listing main nav p pre search section summary table xmp""".split()
+    hgroup hr legend li listing main nav p plaintext pre search section summary table xmp""".split()
 )
 _TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 _TABLE_PARTS = ROW_GROUPS | CELLS | {"caption", "colgroup", "tr"}
@@ -45,6 +45,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""", re.ASCII)
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW_TEXT}
+_RAW_TEXT_END["plaintext"] = re.compile(r"\Z")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
 class Element:
@@ -61,7 +63,7 @@ def parse(html: str) -> Element:
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     tree, place = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, place):
-        tree.add_text(unescape(html[place : markup.start()]))
+        tree.add_text(_decoded(html[place : markup.start()]))
         place, name = markup.end(), (markup[2] or "").lower()
         if markup[1]:
             tree.end(name)
@@ -69,17 +71,22 @@ def parse(html: str) -> Element:
             end = _RAW_TEXT_END[name].search(html, place)
             content, place = html[place : end.start()], end.end()
             tree.start(name, markup[3])
-            tree.add_text(unescape(content) if name == "textarea" else content)
+            tree.add_text(_decoded(content) if name == "textarea" else content)
             tree.end(name)
         elif name:
             tree.start(name, markup[3])
-    tree.add_text(unescape(html[place:]))
+    tree.add_text(_decoded(html[place:]))
     return tree.body
 
 
+def _decoded(text: str) -> str:
+    """Resolve character references. Python refuses very long numbers, and eight digits are past Unicode already."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _attributes(source: str) -> dict[str, str]:
     """Of a repeated name the first counts."""
-    return {name.lower(): unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(source))}
+    return {name.lower(): _decoded("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(source))}
 
 
 class _TreeBuilder:
