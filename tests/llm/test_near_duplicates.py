@@ -9,7 +9,8 @@ import pytest
 from tests.llm.support import assert_clashes_kept, documents, folded_words, prose, text_of, with_clashes
 from tests.support import assert_same_rows
 from tillflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from tillflow.llm.weighted_minhash import WeightedSampler
+from tillflow.llm.shingle_weights import shared_vectors
+from tillflow.llm.weighted_minhash import Tile, WeightedSampler
 
 
 def edited(words: list[str], seed: object, edits: int) -> list[str]:
@@ -22,13 +23,14 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     tf = {t: Counter(tuple(w[at : at + 5]) for at in range(max(len(w) - 4, bool(w)))) for t, w in split.items()}
     df = Counter(shingle for counts in tf.values() for shingle in counts)
     idf = {shingle: 1 + math.log((1 + len(tf)) / (1 + count)) for shingle, count in df.items()}
-    vectors = {t: {s: (1 + math.log(count)) * idf[s] for s, count in counts.items()} for t, counts in tf.items()}
-    totals = {text: sum(vector.values()) for text, vector in vectors.items()}
-    classes = {text: {text} for text in vectors}
-    for one, other in combinations(vectors, 2):
-        common = sum(min(vectors[one][s], vectors[other][s]) for s in vectors[one].keys() & vectors[other].keys())
-        if common and common / (totals[one] + totals[other] - common) >= 0.8:
-            classes.update(dict.fromkeys(merged := classes[one] | classes[other], merged))
+    classes = {text: {text} for text in tf}
+    for scale in (idf, dict.fromkeys(idf, 1)):
+        vectors = {t: {s: (1 + math.log(count)) * scale[s] for s, count in counts.items()} for t, counts in tf.items()}
+        totals = {text: sum(vector.values()) for text, vector in vectors.items()}
+        for one, other in combinations(vectors, 2):
+            common = sum(min(vectors[one][s], vectors[other][s]) for s in vectors[one].keys() & vectors[other].keys())
+            if common and common / (totals[one] + totals[other] - common) >= 0.8:
+                classes.update(dict.fromkeys(merged := classes[one] | classes[other], merged))
     members = [[other_id for other_id, other in rows if (other or "") in classes[text or ""]] for _, text in rows]
     return [(row[0], min(set(ids) - {None}, default=None), len(ids)) for row, ids in zip(rows, members)]
 
@@ -72,6 +74,24 @@ def test_chains_and_crowded_buckets_lose_no_link(spark_in_small_batches, monkeyp
     assert_like_brute_force(spark_in_small_batches, chain + twins)
 
 
+@pytest.mark.parametrize("copies", [20, 1_000])
+def test_near_copies_are_found_however_many_there_are(spark, copies):
+    base = prose("base", 300)
+    # Made-up edits: six leave a copy at least 0.81 alike with the base, and thirty leave it far below the threshold.
+    group = [(0, text_of(base))] + [(n, text_of(edited(base, n, 6))) for n in range(1, copies + 1)]
+    strangers = [(n, text_of(edited(base, n, 30))) for n in range(5_000, 5_010)]
+    result = near_duplicate_classes(documents(spark, group + strangers)).drop("text").collect()
+    expected = [(n, 0, len(group)) for n, _ in group] + [(n, n, 1) for n, _ in strangers]
+    assert_same_rows([tuple(row) for row in result], expected)
+
+
+def test_copies_that_differ_in_boilerplate_are_found(spark):
+    story, footer = prose("story", 100), prose("footer", 40)
+    others = [(n, text_of(prose(n, 100), footer)) for n in range(2, 100)]
+    docs = documents(spark, [(0, text_of(story)), (1, text_of(story, footer)), *others])
+    assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == [0, *range(2, 100)]
+
+
 def test_one_row_of_each_class_stays(spark):
     kept = drop_near_duplicates(with_clashes(documents(spark, ODD_ROWS))).collect()
     assert_same_rows([row[:2] for row in kept], [ODD_ROWS[place] for place in (0, 2, 3, 4, 6, 8, 10, 12)])
@@ -82,6 +102,15 @@ def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_a_bound_is_never_below_the_similarity(spark):
+    base = prose("base", 200, vocabulary=3)
+    rows = [(n, text_of(edited(base, n // 2, n % 9), base[: n % 30], prose(n % 5, 10))) for n in range(60)]
+    (vectors,) = shared_vectors(documents(spark, rows), 5, 1.0).toArrow().combine_chunks().to_batches()
+    tile, everyone = Tile(vectors), np.arange(len(rows))
+    for one in everyone:
+        assert (tile.upper_bounds(one, everyone) >= tile.similarities(one, everyone) - 1e-12).all()
+
+
 @pytest.mark.parametrize("size", [3, 600])
 def test_samples_agree_as_often_as_the_weighted_similarity(size):
     generator = np.random.default_rng(size)

@@ -1,8 +1,12 @@
-"""Near-duplicate documents by weighted MinHash over TF-IDF shingles.
+"""Near-duplicate documents by weighted MinHash over TF-IDF and TF shingles.
 
 Texts that agree in a whole band of consistent weighted samples share a bucket. Two texts of a bucket are linked if
 their weighted Jaccard similarity, computed exactly, reaches the threshold, and a class is all that links connect.
 
+Every text is sampled under both weightings, and either can make a link. TF-IDF finds copies that differ in boilerplate.
+But the more near copies a text has, the less it weighs what they share against their edits, so alone it would break
+large groups up. TF depends on the two texts only, and holds a group together at any size.
+
 A bucket is never expanded into pairs, nor gathered in one task. Its centre is the text that has the least of its own,
 and the buckets of one centre make up a neighbourhood. First each text is compared with its centres, which usually joins
 them all. Then whatever lies outside a neighbourhood's largest class is compared with the other classes there. Both go
@@ -20,20 +24,21 @@ from tillflow.execution import task_count
 from tillflow.joins import Lookup, join_lookup
 from tillflow.llm.frames import Batches, attach, map_batches, settle, settle_lookup, text_digest, whole_groups
 from tillflow.llm.shingle_weights import shared_vectors
-from tillflow.llm.weighted_minhash import Tile, WeightedSampler, band_keys
+from tillflow.llm.weighted_minhash import WEIGHTINGS, Tile, WeightedSampler, band_keys, weights_of
 from tillflow.llm.words import runs
 from tillflow.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# A pair at a similarity of 0.8 shares no bucket once in 14,000 times, and one at 0.9 once in two billion.
+# Under each weighting, a pair at a similarity of 0.8 shares no bucket once in 14,000 times, and one at 0.9 once in two
+# billion.
 BANDS = 24
 BAND_SAMPLES = 5
 
 _ROUNDING = 1e-9
 # Too light ever to be sampled, but it has a logarithm.
 _NO_WEIGHT = 1e-30
-# Each side of a tile holds about 4 MB of vectors at most.
+# Each side of a tile holds about 6 MB of vectors at most.
 _TILE_SHINGLES = 250_000
 _TILES_PER_TASK = 4
 _TILE_KEY = ("centre", "i", "j")
@@ -50,7 +55,8 @@ def near_duplicate_classes(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A text with fewer
     words than a shingle is one shingle. One without words only joins its exact copies, and null equals empty. Exact
-    copies count once in the document frequencies, so adding a copy changes no similarity.
+    copies count once in the document frequencies, so adding a copy changes no similarity. Texts that reach
+    ``similarity`` by TF weights are near copies whatever else the corpus holds, even if what they share is a template.
 
     Classes depend on the texts alone, so ids may be null or repeat. A class without any id has a null ``class_id``.
     """
@@ -86,7 +92,7 @@ def _classes_of_texts(docs: DataFrame, similarity: float, shingle_words: int, ba
     # Two texts are no more similar than 1 / (1 + the sum of their own ratios).
     slack = 1 / similarity - 1 + _ROUNDING
     vectors = settle(shared_vectors(docs, shingle_words, slack).withColumn("node", F.monotonically_increasing_id()))
-    components = _link(vectors, _bucket_members(vectors, bands, samples), similarity, slack)
+    components = _link(vectors, _bucket_members(vectors, len(WEIGHTINGS) * bands, samples), similarity, slack)
 
     texts = docs.groupBy(text_digest().alias("digest")).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
     linked = vectors.select("node", "digest").join(components, "node").select("digest", "component")
@@ -106,13 +112,15 @@ def _bucket_members(vectors: DataFrame, bands: int, band_samples: int) -> DataFr
         for batch in batches:
             # A text's own shingles act as one feature that no other text has.
             own_features = np.frombuffer(b"".join(batch["digest"].to_pylist()), np.int64)[::2]
-            own_weights = batch["own_weight"].to_numpy().clip(min=_NO_WEIGHT)
-            parts = zip(_lists(batch["shingles"]), own_features, _lists(batch["weights"]), own_weights)
+            lengths = batch["shingles"].value_lengths()
+            listed, own_weights = weights_of(batch)
+            by_text = np.split(listed, np.cumsum(lengths)[:-1], 1)
+            parts = zip(_lists(batch["shingles"]), own_features, by_text, own_weights.clip(min=_NO_WEIGHT).T)
             keys = [
-                band_keys(sampler.sample(np.append(shingles, own), np.append(weights, own_weight)), bands)
+                band_keys(sampler.sample(np.append(shingles, own), np.column_stack([weights, own_weight])), bands)
                 for shingles, own, weights, own_weight in parts
             ]
-            members = batch.select(["node", "own_ratio"]).append_column("n_shingles", batch["shingles"].value_lengths())
+            members = batch.select(["node", "own_ratio"]).append_column("n_shingles", lengths)
             members = members.take(np.repeat(np.arange(len(batch)), bands))
             yield members.append_column("bucket", pa.array(np.concatenate(keys)))
 
@@ -181,6 +189,7 @@ def _links_in(rows: pa.RecordBatch, similarity: float, slack: float) -> Iterator
     leads, own_ratios = rows["leads"].to_numpy(zero_copy_only=False), rows["own_ratio"].to_numpy()
     for lead in np.flatnonzero(leads):
         others = np.flatnonzero(~leads & (components != components[lead]) & (own_ratios + own_ratios[lead] <= slack))
+        others = others[tile.upper_bounds(lead, others) >= similarity - 2 * _ROUNDING]
         similar = others[tile.similarities(lead, others) >= similarity - _ROUNDING]
         if len(similar):
             joined = np.isin(components, components[[lead, *similar]])

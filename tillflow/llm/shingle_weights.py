@@ -1,4 +1,4 @@
-"""TF-IDF weights of word shingles, from exact document frequencies over all distinct texts.
+"""TF-IDF and TF weights of word shingles, from exact document frequencies over all distinct texts.
 
 A corpus has about as many distinct shingles as words, so the frequencies fit in no broadcast. Instead the texts are
 cut into blocks. Each block sends its own counts, packed, to the buckets that own the shingles, and gets the totals
@@ -14,7 +14,10 @@ from tillflow.llm.frames import Batches, bucket_count, map_batches, settle, text
 from tillflow.llm.words import Words, binary_array, counted_pairs, list_array, numbers_in, runs
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
-_VECTOR_SCHEMA = "digest binary, shingles array<long>, weights array<double>, own_weight double, own_ratio double"
+_VECTOR_SCHEMA = (
+    "digest binary, shingles array<long>, weights array<double>, own_weight double, "
+    "tf_weights array<double>, own_tf_weight double, own_ratio double"
+)
 
 
 def shared_vectors(docs: DataFrame, shingle_words: int, max_own_ratio: float) -> DataFrame:
@@ -22,7 +25,8 @@ def shared_vectors(docs: DataFrame, shingle_words: int, max_own_ratio: float) ->
 
     A shingle weighs ``(1 + ln tf) * (1 + ln((1 + texts) / (1 + df)))``. ``shingles`` lists the shared ones in ascending
     order, with their ``weights``. Those that only this text has can never match, so they are summed as ``own_weight``.
-    ``own_ratio`` is that over the shared weight; texts above ``max_own_ratio`` are left out.
+    ``tf_weights`` and ``own_tf_weight`` are the same by ``1 + ln tf`` alone. ``own_ratio`` is the own over the shared
+    weight, by the weighting that makes it smaller; texts above ``max_own_ratio`` are left out.
     """
     texts = docs.select(whole_text().alias("text")).distinct().select(text_digest().alias("digest"), "text")
     packed = map_batches(texts, _pack_blocks, "n_texts long, n_bytes long, texts binary")
@@ -95,10 +99,14 @@ def _vectors(
 ) -> pa.Table:
     shingles, owners, counts = _term_frequencies(block, shingle_words)
     frequencies = np.repeat(frequencies, runs(shingles)[1])
-    weights = (1 + np.log(counts)) * (1 + np.log((1 + n_texts) / (1 + frequencies)))
+    tf_weights = 1 + np.log(counts)
+    weights = tf_weights * (1 + np.log((1 + n_texts) / (1 + frequencies)))
     is_shared = frequencies > 1
-    own, shared = (np.bincount(owners, weights * part, len(block)).astype(float) for part in (~is_shared, is_shared))
-    kept = (shared > 0) & (own <= max_own_ratio * shared)
+    own, shared = (
+        np.array([np.bincount(owners, weighting * part, len(block)) for weighting in (weights, tf_weights)], float)
+        for part in (~is_shared, is_shared)
+    )
+    kept = ((shared > 0) & (own <= max_own_ratio * shared)).any(0)
 
     listed = np.flatnonzero(is_shared & kept[owners])
     listed = listed[np.argsort(owners[listed], kind="stable")]
@@ -108,7 +116,9 @@ def _vectors(
             "digest": block["digest"].filter(kept),
             "shingles": list_array(lengths, shingles[listed]),
             "weights": list_array(lengths, weights[listed]),
-            "own_weight": own[kept],
-            "own_ratio": own[kept] / shared[kept],
+            "own_weight": own[0, kept],
+            "tf_weights": list_array(lengths, tf_weights[listed]),
+            "own_tf_weight": own[1, kept],
+            "own_ratio": (own[:, kept] / shared[:, kept]).min(0),
         }
     )

@@ -6,6 +6,8 @@ import pyarrow.compute as pc
 
 from tillflow.llm.words import mix, offsets_of, ranges
 
+WEIGHTINGS = ("weight", "tf_weight")
+
 _DRAWS = 5
 _FEATURES_AT_ONCE = 256
 
@@ -19,14 +21,19 @@ class WeightedSampler:
         self._multipliers = seeds[:, 1:].astype(np.uint32) | np.uint32(1)
 
     def sample(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """A 64-bit hash per sample, of the feature that it picks and the level that the feature's weight reaches."""
+        """A 64-bit hash per sample, of the feature that it picks and the level that the feature's weight reaches.
+
+        ``weights`` may have a row for each of several weightings. Each then gets an equal run of the samples, so that
+        they don't miss the same pairs.
+        """
+        weights = np.atleast_2d(weights)
         every = np.arange(self._multipliers.shape[1])
         least, picks = np.full(len(every), np.inf, np.float32), np.zeros(len(every), np.uint64)
         for first in range(0, len(features), _FEATURES_AT_ONCE):
             some = features[first : first + _FEATURES_AT_ONCE].view(np.uint64)
-            log_weights = np.log(weights[first : first + _FEATURES_AT_ONCE]).astype(np.float32)
+            log_weights = np.log(weights[:, first : first + _FEATURES_AT_ONCE]).astype(np.float32)
             r, c, beta = self._draw(some)
-            level = np.floor(log_weights / r + beta)
+            level = np.floor(np.repeat(log_weights, len(every) // len(weights), 0) / r + beta)
             log_a = np.log(c) - r * (level - beta + 1)
             best = log_a.argmin(1)
             better = log_a[every, best] < least
@@ -47,24 +54,49 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
     return placed.reshape(bands, -1).sum(1).view(np.int64)
 
 
+def weights_of(vectors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The listed weights of some vectors end to end, and their own weights; both have a row for each weighting."""
+    listed = np.stack([vectors[f"{name}s"].flatten().to_numpy() for name in WEIGHTINGS])
+    return listed, np.stack([vectors[f"own_{name}"].to_numpy() for name in WEIGHTINGS])
+
+
 class Tile:
     """Some weighted vectors, any one of which can be compared with many others at once."""
 
-    COLUMNS = ("shingles", "weights", "own_weight", "own_ratio")
+    COLUMNS = ("shingles", "weights", "own_weight", "tf_weights", "own_tf_weight", "own_ratio")
 
     def __init__(self, vectors: pa.RecordBatch):
         self._lengths = vectors["shingles"].value_lengths().to_numpy()
         self._starts = offsets_of(self._lengths)
         self._features = pc.dictionary_encode(vectors["shingles"].flatten()).indices.to_numpy()
-        self._weights = vectors["weights"].flatten().to_numpy()
-        self._totals = np.add.reduceat(self._weights, self._starts[:-1]) + vectors["own_weight"].to_numpy()
+        self._weights, own_weights = weights_of(vectors)
+        self._totals = np.add.reduceat(self._weights, self._starts[:-1], 1) + own_weights
+
+        # The features that most vectors have fill over half of a matrix, so it is never much larger than the lists.
+        self._is_usual = 2 * np.bincount(self._features) > len(vectors)
+        usual = self._is_usual[self._features]
+        owners = np.repeat(np.arange(len(vectors)), self._lengths)[usual]
+        columns = np.cumsum(self._is_usual)[self._features[usual]] - 1
+        self._usual_roots = np.zeros((*self._totals.shape, self._is_usual.sum()))
+        self._usual_roots[:, owners, columns] = np.sqrt(self._weights[:, usual])
+        self._unusual_totals = np.add.reduceat(self._weights * ~usual, self._starts[:-1], 1)
+
+    def upper_bounds(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Never below ``similarities``, and much quicker: the smaller of two weights is at most their geometric mean,
+        and the features that few vectors have are all taken to match."""
+        usual = (self._usual_roots @ self._usual_roots[:, one, :, None])[:, others, 0]
+        unusual = np.minimum(self._unusual_totals[:, [one]], self._unusual_totals[:, others])
+        return self._best_jaccard(one, others, usual + unusual)
 
     def similarities(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Weighted Jaccard: the sum of the smaller weight of each feature, over the sum of the larger."""
+        """Weighted Jaccard: the sum of the smaller weight of each feature, over the sum of the larger, by the weighting
+        that makes it higher."""
         own, lengths = slice(*self._starts[one : one + 2]), self._lengths[others]
-        weight_of = np.zeros(len(self._features))
-        weight_of[self._features[own]] = self._weights[own]
+        weight_of = np.zeros((len(self._weights), len(self._is_usual)))
+        weight_of[:, self._features[own]] = self._weights[:, own]
         places = ranges(self._starts[others], lengths)
-        smaller = np.minimum(weight_of[self._features[places]], self._weights[places])
-        common = np.add.reduceat(smaller, offsets_of(lengths)[:-1])
-        return common / (self._totals[one] + self._totals[others] - common)
+        smaller = np.minimum(weight_of.take(self._features[places], 1), self._weights.take(places, 1))
+        return self._best_jaccard(one, others, np.add.reduceat(smaller, offsets_of(lengths)[:-1], 1))
+
+    def _best_jaccard(self, one: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
+        return (common / (self._totals[:, [one]] + self._totals[:, others] - common)).max(0)
