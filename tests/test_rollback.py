@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import astuple
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -88,6 +89,24 @@ def test_an_unknown_day_or_a_lost_later_delivery_changes_nothing(tmp_path, landi
     assert "2024-05-04, 2024-05-05" in capsys.readouterr().err and data_files(*tables) == written
 
 
+def test_the_drill_parses_its_deliveries_once_with_repeated_rows_and_missing_keys_among_them(spark, tmp_path):
+    deliveries = {**DELIVERIES, 6: [record("", 81)], 7: [record(9, "")]}
+    rows = [(*line.split(","), MAY[day]) for day, lines in deliveries.items() for line in lines]
+    with patch.object(daily, "read_lines", wraps=daily.read_lines) as typing:
+        records = rollback_delivery(spark, write_tables(tmp_path, transaction_feed=rows))
+
+    headers = records.where("record_type = 'header'").selectExpr("record_id", "day(loaded_before)", "day(loaded_after)")
+    assert_same_rows(headers, [(1, 1, 1), (2, 2, 4), (3, 2, None), (4, 4, 3), (5, 4, 4), (6, 2, None), (7, 5, None)])
+    assert typing.call_count == 1
+
+
+def test_a_delivery_that_lands_after_the_others_were_normalized_is_read_from_its_files(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    with daily.normalized_once(spark, [open_delivery(spark, deliver(tmp_path, 1, [record(1, 11)]))]) as read:
+        deliver(tmp_path, 2, [record(2, 21)])
+        assert [outcome.status for outcome in daily.load_pending(str(tmp_path), warehouse, read)] == ["loaded"] * 2
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_the_drill_leaves_what_loading_only_the_others_gives(request, spark, tmp_path, tables):
     def appended(data_dir: str) -> dict[tuple, tuple]:

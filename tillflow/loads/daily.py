rollback_delivery: parse each delivery once for both loads

Symptom: After taking a delivery back, the drill read, typed, checked and split the later deliveries' CSV files a second time, though none of that depends on the warehouse.
Evidence: On 0.08 GB the job read 50,831,871 rows in 62 file scans and 121 stages, and shuffled 130 MB. Parsing 1,266,469 lines again was its second costliest stage.
Fix: The typed lines, delivery checks and distinct headers are staged once per run and handed to both loads. Later deliveries are still judged again against the rewound tables; take_back on its own reads the files as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1635 -> 1298 s, shuffle 2.67 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 10.15 -> 7.59 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7028 -> 5283 s, shuffle 25.06 -> 22.96 GB, spill 5.48 -> 6.13 GB, read 63.94 -> 47.49 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 1342 -> 1208 MB; with hot keys, at 1 GB of input CPU 1949 -> 1330 s, shuffle 4.66 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 11.77 -> 7.79 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -17,13 +17,13 @@ A rollback changes the lines that it reverses to ``undone``. A delivery that has
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.execution import literal_rows, run_together
@@ -61,6 +61,32 @@ class Outcome:
         return self.status not in ("loaded", "nothing_new")
 
 
+@dataclass(frozen=True)
+class NormalizedFeed:
+    """The part of a load that doesn't depend on the warehouse: the typed ``lines``, the ``checks`` of
+    ``delivery_faults``, and the distinct ``headers`` of the deliveries that pass them."""
+
+    lines: DataFrame
+    checks: list[Row]
+    headers: DataFrame
+
+    @classmethod
+    def of(cls, feed: DataFrame, staging: str) -> "NormalizedFeed":
+        """Type, check and split raw rows into a staging folder."""
+        lines = save(read_lines(feed).drop("raw"), staging, "normalized_lines")
+        checks = sorted(delivery_faults(lines).collect())
+        sound = lines.where(delivered_on(check.delivery_date for check in checks if check.fault is None))
+        return cls(lines, checks, save(distinct_headers(sound, ["delivery_date"]), staging, "normalized_headers"))
+
+    def only(self, days: Collection[date]) -> "NormalizedFeed":
+        """The deliveries of these days."""
+        checks = [check for check in self.checks if check.delivery_date in days]
+        return NormalizedFeed(self.lines.where(delivered_on(days)), checks, self.headers.where(delivered_on(days)))
+
+
+Reader = Callable[[Sequence[Delivery]], DataFrame | NormalizedFeed]
+
+
 @dataclass(frozen=True)
 class StagedLoad:
     """Deliveries that are decided, with their new rows staged and the warehouse still untouched.
@@ -101,15 +127,15 @@ def load_delivery(location: str, warehouse: Warehouse, day: date | None = None)
     return load_deliveries([open_delivery(warehouse.spark, location, day)], warehouse)[0]
 
 
-def load_pending(landing: str, warehouse: Warehouse) -> list[Outcome]:
+def load_pending(landing: str, warehouse: Warehouse, read: Reader | None = None) -> list[Outcome]:
     """Load every delivery of a landing folder that the run log doesn't have yet. This is also the restart."""
-    return load_stopped_first(pending_deliveries(landing, warehouse), warehouse)
+    return load_stopped_first(pending_deliveries(landing, warehouse), warehouse, read)
 
 
-def load_stopped_first(pending: Sequence[Delivery], warehouse: Warehouse) -> list[Outcome]:
+def load_stopped_first(pending: Sequence[Delivery], warehouse: Warehouse, read: Reader | None = None) -> list[Outcome]:
     """Complete those of the pending deliveries that a stopped run began to write, and then load the others."""
     groups = stopped_first(pending, warehouse)
-    return sorted(outcome for deliveries in groups for outcome in load_deliveries(deliveries, warehouse))
+    return sorted(outcome for deliveries in groups for outcome in load_deliveries(deliveries, warehouse, read))
 
 
 def pending_deliveries(landing: str, warehouse: Warehouse) -> list[Delivery]:
@@ -131,14 +157,26 @@ def stopped_first(pending: Sequence[Delivery], warehouse: Warehouse) -> tuple[li
     return stopped, [delivery for delivery in pending if delivery not in stopped]
 
 
-def load_deliveries(
-    deliveries: Sequence[Delivery],
-    warehouse: Warehouse,
-    read: Callable[[Sequence[Delivery]], DataFrame] | None = None,
-) -> list[Outcome]:
+@contextmanager
+def normalized_once(spark: SparkSession, deliveries: Sequence[Delivery]) -> Iterator[Reader]:
+    """A reader for a run that loads these deliveries more than once: they are normalized now, and stay staged as long
+    as the ``with`` block lasts. A load that includes any other delivery reads the files as usual."""
+    readable = [delivery for delivery in deliveries if not delivery.missing_columns]
+    with scratch_folder(spark, "staging") as staging:
+        feed = NormalizedFeed.of(read_deliveries(spark, readable), staging) if readable else None
+
+        def read(wanted: Sequence[Delivery]) -> DataFrame | NormalizedFeed:
+            if feed and set(wanted).issubset(readable):
+                return feed.only({delivery.day for delivery in wanted})
+            return read_deliveries(spark, wanted)
+
+        yield read
+
+
+def load_deliveries(deliveries: Sequence[Delivery], warehouse: Warehouse, read: Reader | None = None) -> list[Outcome]:
     """Load CSV deliveries of different days, with the result of loading them one by one in date order.
 
-    Their rows come from their files, unless a stream that has them already gives its own way to ``read`` them.
+    Their rows come from their files, unless a caller that has them already gives its own way to ``read`` them.
     """
     warehouse.create()
     read = read or partial(read_deliveries, warehouse.spark)
@@ -150,8 +188,8 @@ def load_deliveries(
     return sorted(outcomes + rowless)
 
 
-def load_feed(feed: DataFrame, warehouse: Warehouse) -> list[Outcome]:
-    """Load raw rows that carry their ``delivery_date``, with the result of loading one delivery at a time."""
+def load_feed(feed: DataFrame | NormalizedFeed, warehouse: Warehouse) -> list[Outcome]:
+    """Load feed rows that carry their ``delivery_date``, with the result of loading one delivery at a time."""
     with staged_load(feed, warehouse) as load:
         load.append_details()
         load.append_headers()
@@ -159,20 +197,19 @@ def load_feed(feed: DataFrame, warehouse: Warehouse) -> list[Outcome]:
 
 
 @contextmanager
-def staged_load(feed: DataFrame, warehouse: Warehouse) -> Iterator[StagedLoad]:
+def staged_load(feed: DataFrame | NormalizedFeed, warehouse: Warehouse) -> Iterator[StagedLoad]:
     """Make every check and stage the new rows; the staging folder lasts as long as the ``with`` block."""
     warehouse.create()
     with scratch_folder(warehouse.spark, "staging") as staging:
-        lines = save(read_lines(feed).drop("raw"), staging, "normalized_lines")
+        feed = feed if isinstance(feed, NormalizedFeed) else NormalizedFeed.of(feed, staging)
         barred = warehouse.days_logged(TAKEN_BACK)
-        checked = sorted(delivery_faults(lines).collect())
-        deliveries = [(day, feed_rows, TAKEN_BACK if day in barred else fault) for day, feed_rows, fault in checked]
+        deliveries = [(day, feed_rows, TAKEN_BACK if day in barred else fault) for day, feed_rows, fault in feed.checks]
         sound_days = [day for day, _, fault in deliveries if fault is None]
         if not sound_days:
             yield StagedLoad(warehouse, [Outcome(*delivery) for delivery in deliveries])
             return
 
-        rejected, new_headers, new_details = _stage_new_rows(lines, sound_days, warehouse, staging)
+        rejected, new_headers, new_details = _stage_new_rows(feed.only(sound_days), warehouse, staging)
         accepted = {day: feed_rows for day, feed_rows, fault in deliveries if not fault and day not in rejected}
         intents = _intents(new_headers, new_details, accepted, warehouse)
         added = {intent.day: (intent.headers, intent.details) for intent in intents}
@@ -184,14 +221,13 @@ def staged_load(feed: DataFrame, warehouse: Warehouse) -> Iterator[StagedLoad]:
 
 
 def _stage_new_rows(
-    lines: DataFrame, days: list[date], warehouse: Warehouse, staging: str
+    sound: NormalizedFeed, warehouse: Warehouse, staging: str
 ) -> tuple[set[date], DataFrame, DataFrame]:
-    """Of the sound deliveries ``days``: those rejected for their keys, and the rows that the others add."""
-    sound = lines.where(delivered_on(days))
-    headers = save(distinct_headers(sound, ["delivery_date"]), staging, "normalized_headers")
+    """Of the sound deliveries: those rejected for their keys, and the rows that the others add."""
+    headers = sound.headers
     stored = stored_ids(warehouse.headers.read(), headers)
     unstored = Lookup.of(sending_days(headers).join(stored, HEADER_KEY, "left_anti"))
-    candidates = join_lookup(sound.select("delivery_date", *DETAILS), unstored, HEADER_KEY)
+    candidates = join_lookup(sound.lines.select("delivery_date", *DETAILS), unstored, HEADER_KEY)
     details = compare_with_stored(save(candidates, staging, "unstored_details"), warehouse.details.read())
     rejected = key_rejections(details)
 

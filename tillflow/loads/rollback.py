@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.execution import literal_rows, run_together
 from tillflow.loads import daily
-from tillflow.loads.daily import Outcome
+from tillflow.loads.daily import Outcome, Reader
 from tillflow.loads.intents import begun_days
 from tillflow.sources.landing import delivery_folders
 from tillflow.sources.swaps import Swap, files_of, read_files, with_file_name
@@ -24,20 +24,20 @@ class UnknownDelivery(LookupError):
     """No load of that day ever began."""
 
 
-def take_back(day: date, landing: str, warehouse: Warehouse) -> list[Outcome]:
+def take_back(day: date, landing: str, warehouse: Warehouse, read: Reader | None = None) -> list[Outcome]:
     """Remove what the delivery of ``day`` added, bar it for good, and return the new outcomes of those after it.
 
     All of these must still be in the landing folder; otherwise nothing is changed. Rejected ones are judged again too.
     Rows of earlier deliveries, and rows that came in some other way, stay as they are. Salvages of the later deliveries
     and corrections to their rows have to be repeated. A rerun completes a stopped rollback, and does nothing after a
-    finished one.
+    finished one. A caller that has the later deliveries' rows already may give its own way to ``read`` them.
     """
     warehouse.finish_swaps()
     if day not in warehouse.days_logged(TAKEN_BACK):
         _rewind(day, landing, warehouse)
     undone = warehouse.days_logged(UNDONE)
     again = [delivery for delivery in daily.pending_deliveries(landing, warehouse) if delivery.day in undone]
-    return daily.load_stopped_first(again, warehouse)
+    return daily.load_stopped_first(again, warehouse, read)
 
 
 def _rewind(day: date, landing: str, warehouse: Warehouse) -> None:

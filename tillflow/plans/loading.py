@@ -57,11 +57,13 @@ def rollback_delivery(spark: SparkSession, data_dir: str, output: str | None = N
     """
     folder = output_folder(spark, output)
     landing, warehouse = _landing_and_warehouse(spark, data_dir, folder)
-    outcomes = daily.load_pending(landing, warehouse)
     key = ["record_type", "record_id"]
-    before = tables.save(_appended(warehouse).selectExpr(*key, "loaded_on AS loaded_before"), folder, "first_loaded")
-    if largest := max(outcomes, key=lambda outcome: outcome.headers_added, default=None):
-        rollback.take_back(largest.delivery_date, landing, warehouse)
+    with daily.normalized_once(spark, daily.pending_deliveries(landing, warehouse)) as read:
+        outcomes = daily.load_pending(landing, warehouse, read)
+        first_loaded = _appended(warehouse).selectExpr(*key, "loaded_on AS loaded_before")
+        before = tables.save(first_loaded, folder, "first_loaded")
+        if largest := max(outcomes, key=lambda outcome: outcome.headers_added, default=None):
+            rollback.take_back(largest.delivery_date, landing, warehouse, read)
     final = ["loaded_on AS loaded_after", "coalesce(total_amount, total_price) AS amount"]
     return before.join(_appended(warehouse).selectExpr(*key, *final), key, "full")
 
