@@ -2,11 +2,13 @@
 
 from datetime import date
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from tests import odd_tables
 from tests.support import Stop, assert_same_rows, data_files, frame, session_with, stop_at, table_rows
+from tests.test_daily_load import record
 from tillflow.loads import batch, corrections, quarantine
 from tillflow.operators.offers import SET_ASIDE
 from tillflow.plans import loading
@@ -113,6 +115,33 @@ def test_quarantine_outcomes_do_not_depend_on_how_deliveries_are_grouped(spark,
     assert_same_rows(quarantine.load_with_quarantine(frame(spark, rows, FEED), at_once), first.union(second))
 
 
+def test_quarantine_load_settles_null_and_repeated_keys_with_one_look_at_the_stored_details(spark, tmp_path):
+    # Made-up rows. Key 20 is stored without a transaction, and key 30 without its header.
+    warehouse = Warehouse(spark, str(tmp_path))
+    stored = [detail(10, 1), detail(20, None), detail(30, 3)]
+    warehouse.append(frame(spark, [header(1)], HEADERS), frame(spark, stored, DETAILS))
+    offers = [
+        (1, 1, "resent", [record(1, 10)]),
+        (1, 2, "key_clash", [record(2, 20)]),
+        (1, 3, "loaded", [record(3, 30), record(3, 31), record(3, 31)]),
+        (1, 4, "broken", [record(4, 40), record(4, 40, "x"), record(4, 41, "x"), record(4, "")]),
+        (1, None, "broken", [record("", 41)]),
+        (2, 3, "resent", [record(3, 31)]),
+        (2, 5, "key_clash", [record(5, 40)]),
+        (2, 6, "loaded", [record(6, 41)]),
+        (3, 3, "key_clash", [record(3, 31)]),
+        (3, 7, "key_clash", [record(7, 31)]),
+    ]
+    rows = [(*line.split(","), date(2024, 5, day)) for day, _, _, lines in offers for line in lines]
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        outcomes = quarantine.load_with_quarantine(frame(spark, rows, FEED), warehouse)
+
+    assert_same_rows(outcomes, [(date(2024, 5, day), key, outcome, len(lines)) for day, key, outcome, lines in offers])
+    keys = warehouse.details.read().select("transaction_detail_id", "transaction_id")
+    assert_same_rows(keys, [(10, 1), (20, None), (30, 3), (31, 3), (41, 6)])
+    assert [call.args[0] for call in read.call_args_list].count(warehouse.details) == 1
+
+
 def test_upsert_sets_rows_aside_and_is_repeatable(spark, warehouse):
     headers = frame(spark, [header(1, None), header(2), header(2), header(3), header(3, 6.0)], HEADERS)
     lines = [detail(20, 2), detail(21, 2), detail(None, 1), detail(30, 3), detail(10, 1), detail(10, 1, 6.0)]

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tillflow.execution import materialize, run_together
 from tillflow.functions.values import read_integer
 from tillflow.joins import Lookup, join_lookup, join_null_safe
-from tillflow.operators.delta import near_batch
 from tillflow.operators.feed import delivered_on, read_lines, stored_form
-from tillflow.operators.offers import OFFER, SET_ASIDE, key_claims, offer_outcomes, offered_lines
+from tillflow.operators.offers import OFFER, SET_ASIDE, first_claims, key_claims, offer_outcomes, offered_lines
 from tillflow.schemas import DETAIL_KEY, DETAILS, FEED, HEADER_KEY
 from tillflow.sources.storage import scratch_folder
 from tillflow.sources.tables import save, save_partitions
@@ -28,18 +27,15 @@ def load_with_quarantine(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     if barred := warehouse.days_logged(TAKEN_BACK):
         feed = feed.where(~delivered_on(barred))
     with scratch_folder(spark, "staging") as staging:
-        lines = save(read_lines(feed).drop("raw", "spelling"), staging, "normalized_lines")
-        offered, _ = run_together(
-            spark,
-            lambda: save(offered_lines(lines), staging, "offered_lines"),
-            lambda: save_partitions(key_claims(lines), warehouse.folder, "key_claims", "delivery_date"),
-        )
-        claims = warehouse.side_table("key_claims")
-        offers = materialize(offer_outcomes(offered, claims, warehouse.headers.read(), warehouse.details.read()))
+        offered = save(offered_lines(read_lines(feed)), staging, "offered_lines")
+        save_partitions(key_claims(offered), warehouse.folder, "key_claims", "delivery_date")
+        claims = first_claims(warehouse.side_table("key_claims"), offered, warehouse.details.read())
+        claims = save(claims, staging, "first_claims")
+        offers = materialize(offer_outcomes(offered, claims, warehouse.headers.read()))
         run_together(
             spark,
             lambda: save_partitions(_set_aside(feed, offers), warehouse.folder, "quarantine", "delivery_date"),
-            lambda: _append(offers.where("outcome = 'loaded'"), offered, warehouse, staging),
+            lambda: _append(offers.where("outcome = 'loaded'"), offered, claims, warehouse, staging),
         )
     return offers.select(*OFFER, "outcome", "feed_rows")
 
@@ -56,11 +52,11 @@ def _set_aside(feed: DataFrame, offers: DataFrame) -> DataFrame:
     return join_null_safe(identified, reasons, ["delivery_date", "id_as_read"]).select(*FEED, "reason")
 
 
-def _append(loaded: DataFrame, offered: DataFrame, warehouse: Warehouse, staging: str) -> None:
+def _append(loaded: DataFrame, offered: DataFrame, claims: DataFrame, warehouse: Warehouse, staging: str) -> None:
     accepted = Lookup.of_written(loaded.select(*OFFER))
     if accepted.size == 0:
         return
     details = join_lookup(offered, accepted, OFFER, "left_semi").selectExpr(*DETAILS, "delivery_date AS loaded_on")
-    stored_keys = near_batch(warehouse.details.read().select(DETAIL_KEY), offered, DETAIL_KEY)
+    stored_keys = claims.where("stored").select(DETAIL_KEY)
     new_details = save(details.join(stored_keys, DETAIL_KEY, "left_anti"), staging, "new_details")
     warehouse.append(stored_form(loaded).withColumnRenamed("delivery_date", "loaded_on"), new_details)

@@ -1,7 +1,7 @@
 """Weigh each transaction of each delivery on its own, instead of accepting or rejecting whole deliveries.
 
 An offer is all rows of one delivery with the same transaction id; rows without a readable id form one
-offer per delivery, with a null id. The window here sees at most one row per delivery.
+offer per delivery, with a null id. The windows here see at most one row per delivery and per stored owner.
 """
 
 from datetime import date
@@ -23,39 +23,56 @@ _DETAIL_VALUES = [name for name in DETAILS if name not in (HEADER_KEY, DETAIL_KE
 
 def offered_lines(lines: DataFrame) -> DataFrame:
     """One row per offer and detail key, with its values, ``feed_rows``, and whether its rows are ``broken``
-    or in ``conflict``. The values mean something only if they are neither."""
+    or in ``conflict``. The values mean something only if they are neither. ``claimed`` says that one is sound."""
     values = [*HEADER_VALUES, *_DETAIL_VALUES]
     return lines.groupBy(*OFFER, DETAIL_KEY).agg(
         *(F.expr(f"min({name}) AS {name}") for name in values),
         F.count("*").alias("feed_rows"),
         F.expr("count(fault) > 0 AS broken"),
+        F.expr("count(fault) < count(*) AS claimed"),
         F.expr(f"{_any_varies(values)} AS conflict"),
     )
 
 
-def key_claims(lines: DataFrame) -> DataFrame:
+def key_claims(offered: DataFrame) -> DataFrame:
     """Per delivery and detail key, the lowest and highest transaction id under which a sound row has it."""
     return (
-        lines.where("fault IS NULL")
+        offered.where("claimed")
         .groupBy("delivery_date", DETAIL_KEY)
         .agg(F.min(HEADER_KEY).alias("lowest_id"), F.max(HEADER_KEY).alias("highest_id"))
     )
 
 
-def offer_outcomes(
-    offered: DataFrame, claims: DataFrame, stored_headers: DataFrame, stored_details: DataFrame
-) -> DataFrame:
+def first_claims(claims: DataFrame, offered: DataFrame, stored_details: DataFrame) -> DataFrame:
+    """The distinct claims on the offered detail keys, each with the day ``since`` which it has been made.
+
+    A stored detail counts as a claim from before all deliveries, and is marked as ``stored``.
+    """
+    stored_claims = stored_details.selectExpr(
+        DETAIL_KEY, f"{HEADER_KEY} AS lowest_id", f"{HEADER_KEY} AS highest_id", f"DATE '{date.min}' AS delivery_date"
+    )
+    delivered_claims = claims.selectExpr(*KEY_CLAIMS, "false AS stored")
+    both = delivered_claims.unionByName(stored_claims.withColumn("stored", F.lit(True)))
+    return (
+        near_batch(both, offered, DETAIL_KEY)
+        .groupBy(DETAIL_KEY, "lowest_id", "highest_id")
+        .agg(F.min("delivery_date").alias("since"), F.bool_or("stored").alias("stored"))
+    )
+
+
+def offer_outcomes(offered: DataFrame, claims: DataFrame, stored_headers: DataFrame) -> DataFrame:
     """One row per offer with its header values, ``feed_rows`` and the first ``outcome`` that applies.
 
     ``broken``: it has a broken row. ``conflict``: its rows disagree on the header, or differing rows share a
     detail key. ``key_clash``: one of its detail keys is stored, or in ``claims`` up to its day, under another
     transaction. ``resent``: it is stored, or an earlier offer of it is loaded. Otherwise ``loaded``.
+    The ``claims`` are those of ``first_claims``.
     """
     objection = f"""CASE WHEN any(broken) THEN 'broken'
                          WHEN any(conflict) OR {_any_varies(HEADER_VALUES)} THEN 'conflict'
                          WHEN any(clashes_from <= delivery_date) THEN 'key_clash' END AS objection"""
     offers = (
-        join_lookup(offered, _clashing_keys(claims, offered, stored_details), DETAIL_KEY, "left")
+        join_lookup(offered, _clashing_keys(claims), DETAIL_KEY, "left")
         .groupBy(*OFFER)
         .agg(
             *(F.expr(f"min({name}) AS {name}") for name in HEADER_VALUES),
@@ -77,28 +94,13 @@ def offer_outcomes(
     )
 
 
-def _clashing_keys(claims: DataFrame, offered: DataFrame, stored_details: DataFrame) -> DataFrame:
-    """The offered detail keys that have a second or a null owner, and in ``clashes_from`` the day since when.
-
-    A stored detail counts as a claim from before all deliveries.
-    """
-    stored_claims = stored_details.selectExpr(
-        DETAIL_KEY, f"{HEADER_KEY} AS lowest_id", f"{HEADER_KEY} AS highest_id", f"DATE '{date.min}' AS delivery_date"
-    )
-    claims = near_batch(claims.select(*KEY_CLAIMS).unionByName(stored_claims), offered, DETAIL_KEY)
-    contested = (
-        claims.groupBy(DETAIL_KEY)
-        .agg(
-            F.expr("min_by(lowest_id, delivery_date) AS owner"),
-            F.expr("min(lowest_id) < max(highest_id) OR count(lowest_id) < count(*) AS contested"),
-        )
-        .where("contested")
-    )
+def _clashing_keys(claims: DataFrame) -> DataFrame:
+    """The detail keys that have a second or a null owner, and in ``clashes_from`` the day since when."""
     return (
-        join_lookup(claims, contested, DETAIL_KEY)
+        claims.withColumn("owner", F.min_by("lowest_id", "since").over(Window.partitionBy(DETAIL_KEY)))
         .where("NOT (lowest_id <=> owner AND highest_id <=> owner)")
         .groupBy(DETAIL_KEY)
-        .agg(F.min("delivery_date").alias("clashes_from"))
+        .agg(F.min("since").alias("clashes_from"))
     )
 
 
