@@ -7,6 +7,7 @@ from dataclasses import astuple
 from datetime import date
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -194,6 +195,39 @@ def test_a_stopped_delivery_is_completed_and_logged_before_later_ones(warehouse,
     assert appends == [*first_day, ("stored_details", 2), ("stored_transactions", 2), ("run_log", 2)]
 
 
+def test_a_restart_compares_stopped_and_later_deliveries_with_the_stored_tables_once(warehouse, tmp_path):
+    deliver(tmp_path, 1, [record(1, 10)])
+    with stop_at(Table, "append", 1), pytest.raises(Stop):
+        daily.load_pending(str(tmp_path), warehouse)
+    later = [
+        ("duplicate_key", [record(2, 10)]),
+        ("duplicate_key", [record(3, 30), record(3, 30)]),
+        ("id_mismatch", [record("", 40)]),
+        ("bad_value", [record(4, "")]),
+        ("nothing_new", []),
+        ("loaded", [record(1, 10), record(1, 10), record(3, 30)]),
+    ]
+    for day, (_, records) in enumerate(later, start=2):
+        deliver(tmp_path, day, records)
+
+    with patch.object(daily, "compare_with_stored", wraps=daily.compare_with_stored) as comparing:
+        outcomes = daily.load_pending(str(tmp_path), warehouse)
+    assert [outcome.status for outcome in outcomes] == ["loaded", *(status for status, _ in later)]
+    assert_same_rows(warehouse.run_log.read(), map(astuple, outcomes))
+    assert_same_rows(contents(warehouse).select("record_id"), [(1,), (3,), (10,), (30,)])
+    assert comparing.call_count == 1
+
+
+def test_a_stopped_delivery_keeps_its_transactions_when_an_earlier_day_lands_late(warehouse, tmp_path):
+    deliver(tmp_path, 2, [record(1, 10)])
+    with stop_at(Table, "append", 1), pytest.raises(Stop):
+        daily.load_pending(str(tmp_path), warehouse)
+    deliver(tmp_path, 1, [record(1, 11)])
+
+    assert [outcome.status for outcome in daily.load_pending(str(tmp_path), warehouse)] == ["nothing_new", "loaded"]
+    assert_same_rows(contents(warehouse).select("record_id"), [(1,), (10,)])
+
+
 def test_files_that_a_killed_append_left_uncommitted_are_not_stored_by_the_restart(spark, warehouse, tmp_path):
     # Where Hadoop's committer keeps the output of a finished task until its job ends.
     finished_task = f"{warehouse.details.path}/_temporary/0/task_202405010000_0001_m_000000"

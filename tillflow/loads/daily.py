@@ -107,6 +107,16 @@ class StagedLoad:
         """The outcomes of the deliveries that add rows."""
         return [outcome for outcome in self.outcomes if outcome.status == "loaded"]
 
+    def only(self, days: Collection[date]) -> "StagedLoad":
+        """The part of the load that belongs to the deliveries of these days, to be written by itself."""
+        outcomes = [outcome for outcome in self.outcomes if outcome.delivery_date in days]
+        intents = [intent for intent in self.intents if intent.day in days]
+        if not intents:
+            return StagedLoad(self.warehouse, outcomes)
+        added = F.col("loaded_on").isin(sorted(days))
+        new_headers, new_details = self.new_headers.where(added), self.new_details.where(added)
+        return StagedLoad(self.warehouse, outcomes, new_headers, new_details, intents)
+
     def append_details(self) -> None:
         """Step one. Rejections are logged here, so that a restart can't weigh them against later deliveries."""
         _record(self.warehouse, [outcome for outcome in self.outcomes if outcome.status != "loaded"])
@@ -133,9 +143,17 @@ def load_pending(landing: str, warehouse: Warehouse, read: Reader | None = None)
 
 
 def load_stopped_first(pending: Sequence[Delivery], warehouse: Warehouse, read: Reader | None = None) -> list[Outcome]:
-    """Complete those of the pending deliveries that a stopped run began to write, and then load the others."""
-    groups = stopped_first(pending, warehouse)
-    return sorted(outcome for deliveries in groups for outcome in load_deliveries(deliveries, warehouse, read))
+    """Complete those of the pending deliveries that a stopped run began to write, and then load the others.
+
+    All are decided in one comparison with the stored tables. That goes by date, so it takes two if a delivery has
+    landed whose day lies before that of a stopped one.
+    """
+    stopped, others = stopped_first(pending, warehouse)
+    stopped_days = {delivery.day for delivery in stopped}
+    last_stopped = max(stopped_days, default=date.min)
+    if any(delivery.day < last_stopped for delivery in others):
+        return sorted(load_deliveries(stopped, warehouse, read) + load_deliveries(others, warehouse, read))
+    return load_deliveries(pending, warehouse, read, stopped_days)
 
 
 def pending_deliveries(landing: str, warehouse: Warehouse) -> list[Delivery]:
@@ -173,26 +191,34 @@ def normalized_once(spark: SparkSession, deliveries: Sequence[Delivery]) -> Iter
         yield read
 
 
-def load_deliveries(deliveries: Sequence[Delivery], warehouse: Warehouse, read: Reader | None = None) -> list[Outcome]:
+def load_deliveries(
+    deliveries: Sequence[Delivery], warehouse: Warehouse, read: Reader | None = None, stopped: Collection[date] = ()
+) -> list[Outcome]:
     """Load CSV deliveries of different days, with the result of loading them one by one in date order.
 
     Their rows come from their files, unless a caller that has them already gives its own way to ``read`` them.
+    ``stopped`` is as in ``load_feed``.
     """
     warehouse.create()
     read = read or partial(read_deliveries, warehouse.spark)
     readable = [delivery for delivery in deliveries if not delivery.missing_columns]
-    outcomes = load_feed(read(readable), warehouse) if readable else []
+    outcomes = load_feed(read(readable), warehouse, stopped) if readable else []
     with_rows = {outcome.delivery_date for outcome in outcomes}
     rowless = [_outcome_without_rows(delivery) for delivery in deliveries if delivery.day not in with_rows]
     _record(warehouse, rowless)
     return sorted(outcomes + rowless)
 
 
-def load_feed(feed: DataFrame | NormalizedFeed, warehouse: Warehouse) -> list[Outcome]:
-    """Load feed rows that carry their ``delivery_date``, with the result of loading one delivery at a time."""
+def load_feed(feed: DataFrame | NormalizedFeed, warehouse: Warehouse, stopped: Collection[date] = ()) -> list[Outcome]:
+    """Load feed rows that carry their ``delivery_date``, with the result of loading one delivery at a time.
+
+    The ``stopped`` days, which must be the earliest, are written and logged before anything of a later one is.
+    """
     with staged_load(feed, warehouse) as load:
-        load.append_details()
-        load.append_headers()
+        later = {outcome.delivery_date for outcome in load.outcomes}.difference(stopped)
+        for part in (load.only(stopped), load.only(later)):
+            part.append_details()
+            part.append_headers()
         return load.outcomes
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillflow.execution import materialize
 from tillflow.joins import Lookup, join_lookup
+from tillflow.operators.feed import delivered_on
 from tillflow.schemas import DETAIL_KEY, HEADER_KEY
 
 # Over the lines that have one detail key in one delivery: whether they break a primary key if they are new.
@@ -34,9 +35,12 @@ def sending_days(headers: DataFrame) -> DataFrame:
 
 
 def is_new(rejected: Collection[date]) -> Column:
-    """Whether a row is from the first delivery that holds its transaction and isn't rejected."""
+    """Whether a row is from the first delivery that holds its transaction and isn't rejected.
+
+    The test of the day alone reaches the Parquet scan, which then skips the rejected deliveries.
+    """
     accepted = F.array_except("sent_on", F.lit(sorted(rejected)).cast("array<date>"))
-    return F.col("delivery_date") == F.array_min(accepted)
+    return ~delivered_on(rejected) & (F.col("delivery_date") == F.array_min(accepted))
 
 
 def key_rejections(details: DataFrame) -> set[date]:
